@@ -1,0 +1,32 @@
+"""Intermediate results that a job uses more than once."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ledgerflow.session import scratch_folder
+
+
+class StagingArea:
+    """A private folder under ``spark.checkpoint.dir`` that lasts for one ``with`` block.
+
+    Staged rows survive the loss of executors, and read back with their true size, so that Spark
+    can choose joins by it.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "StagingArea":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for folder in self._folders:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once; the result can be read until the block ends."""
+        folder = scratch_folder(self._spark, "staged")
+        self._folders.append(folder)
+        df.write.parquet(folder)
+        return self._spark.read.schema(df.schema).parquet(folder)

@@ -1,0 +1,72 @@
+"""Backfilling a stream job from stored logs, batch by batch."""
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgerflow.sources.files import Files
+from ledgerflow.sources.store import TableStore
+
+
+class Log(NamedTuple):
+    """Stored rows to replay. With ``order_by``, no batch holds a lower value than one before."""
+
+    name: str
+    rows: DataFrame
+    order_by: str | None = None
+
+
+def replay(
+    logs: Sequence[Log], store: TableStore, start: Callable[..., StreamingQuery], batches: int
+) -> None:
+    """Feed all rows of the logs, unchanged, to a job that takes one file stream per log.
+
+    Each log is cut into batches once. They enter the job's inbox one at a time, and the job runs
+    until it has caught up. Calling this again on the same store continues where it stopped.
+
+    Args:
+        start: Starts the job on the streams, with a trigger that ends when it has caught up.
+    """
+    files = Files(store.spark, store.root)
+    homes = [f"{store.root}/replays/{log.name}" for log in logs]
+    waiting = [_cut_once(log, home, batches, files) for log, home in zip(logs, homes)]
+    streams = [
+        store.spark.readStream.schema(log.rows.schema)
+        .option("recursiveFileLookup", "true")
+        .parquet(f"{home}/inbox")
+        for log, home in zip(logs, homes)
+    ]
+    if any(files.names(f"{home}/inbox") for home in homes):
+        start(*streams).awaitTermination()
+    names = {name for folder in waiting for name in files.names(folder)}
+    for number in sorted(int(name.removeprefix("batch=")) for name in names):
+        for folder, home in zip(waiting, homes):
+            if files.exists(f"{folder}/batch={number}"):
+                files.rename(f"{folder}/batch={number}", f"{home}/inbox/{number}")
+        start(*streams).awaitTermination()
+
+
+def _cut_once(log: Log, home: str, batches: int, files: Files) -> str:
+    """Write the log as one folder per batch, unless an earlier attempt completed."""
+    attempts = [f"{home}/waiting/{name}" for name in files.names(f"{home}/waiting")]
+    if attempts and files.exists(f"{home}/inbox"):
+        return attempts[-1]
+    folder = f"{home}/waiting/{len(attempts):06d}"
+    _number_batches(log, batches).drop("limits").write.parquet(folder, partitionBy="batch")
+    if not files.names(folder):
+        # An empty log is one empty batch, so that the job still publishes its tables.
+        log.rows.limit(0).write.parquet(f"{folder}/batch=0")
+    files.make_folder(f"{home}/inbox")
+    return folder
+
+
+def _number_batches(log: Log, batches: int) -> DataFrame:
+    if log.order_by is None:
+        return log.rows.withColumn("batch", F.pmod(F.xxhash64(*log.rows.columns), batches))
+    shares = [(number + 1) / batches for number in range(batches)]
+    limits = log.rows.agg(F.percentile_approx(log.order_by, shares)).scalar()
+    passed = F.filter("limits", lambda limit: limit < F.col(log.order_by))
+    return log.rows.withColumn("limits", limits).withColumn("batch", F.size(passed))
