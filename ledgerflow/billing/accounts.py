@@ -9,7 +9,7 @@ from ledgerflow.operators.columns import stack
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import TOTAL
-from ledgerflow.session import checkpoint
+from ledgerflow.session import materialise
 
 
 def summarise_accounts(products: DataFrame, lines: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def group_linked_users(products: DataFrame) -> DataFrame:
 
     Each holder of a name is linked to its lowest holder only, never to all the others.
     """
-    holders = checkpoint(
+    holders = materialise(
         products.where("userid IS NOT NULL")
         .select("userid", plain_name("domain").alias("name"))
         .distinct()

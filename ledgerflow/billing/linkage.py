@@ -1,93 +1,112 @@
 """Linking invoice lines to the product they most likely bill.
 
 ``relid`` can be missing, and domain and hosting ids overlap. A line is never compared with all of
-its user's products. From each table it gets two candidates, the product with its id and the one
-that last took the name in its description, and the evidence for them is weighed.
+its user's products. Its clues, which most lines of a product share, are looked up once in an
+index of the products, and the evidence for the few candidates found there is weighed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.billing.purchases import PRODUCT
 from ledgerflow.functions.text import DOMAIN_NAME, plain_name
-from ledgerflow.operators.columns import compute_once, stack
-from ledgerflow.operators.ordered import over_earlier_rows, over_whole_group, scan_groups
+from ledgerflow.operators.columns import compute_once
 from ledgerflow.operators.skew import find_hot_keys, lookup_join
+from ledgerflow.session import materialise
 
-# How the types of lines that bill each table's products begin, in lower case.
+# How the types of lines that bill each table's products begin, in any case.
 TYPE_PREFIXES = {"domain": "domain", "hosting": "hosting|addon|setup"}
-# What each kind of evidence adds to a candidate's score; together they make 1.
-EVIDENCE_WEIGHTS = {"id": 0.4, "name": 0.35, "type": 0.15, "dates": 0.1}
+# The points that each kind of evidence gives a candidate, 100 in all.
+POINTS = {"id": 40, "name": 30, "type": 15, "billing_day": 8, "lifetime": 7}
+
+_LINK = ["source_table", "product_id", "product_name", "evidence", "score"]
 
 
 def link_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``source_table``, ``product_id``, ``product_name``, ``evidence`` and ``score``.
 
     They are null on lines that seem to bill no product. A link needs the id or the name; only a
-    line that offers neither, and does not have ``relid`` 0, is linked by type and dates alone.
+    line that offers neither, and does not have ``relid`` 0, is linked by its type and dates.
     """
-    product = F.struct(
-        "registered", "source_table", "id", plain_name("domain").alias("name"), "nextduedate"
-    )
-    held = products.dropna(subset=["id", "userid"]).select("userid", product.alias("product"))
     name = F.lower(F.regexp_extract(F.coalesce("description", F.lit("")), DOMAIN_NAME, 0))
     hints = [F.when(F.col("type").rlike(f"(?i)^ *({p})"), t) for t, p in TYPE_PREFIXES.items()]
-    clues = compute_once(lines, {"name": name, "hinted_table": F.coalesce(*hints)})
-
-    candidates = [F.col(f"{table}_by_id") for table in TYPE_PREFIXES]
-    candidates += [F.coalesce(f"{table}_latest", f"{table}_first") for table in TYPE_PREFIXES]
-    best = F.greatest(*map(_weigh, candidates))
-    shown = ("source_table", "product_id", "product_name", "evidence", "score")
-    return compute_once(_with_candidates(clues, held), {"best": best}).select(
-        *lines.columns, *[f"best.{field}" for field in shown]
+    clues = F.struct(
+        F.col("relid").alias("id"),
+        name.alias("name"),
+        F.coalesce(*hints).alias("type"),
+        F.day("duedate").alias("billing_day"),
     )
+    hot = find_hot_keys(lines, ["userid"])
+    described = lines.withColumn("clues", clues)
+    asked = described.select("userid", "clues").distinct()
+    searches = _index_keys(F.col("clues.id"), F.col("clues.billing_day"), F.col("clues.name"))
+    found = lookup_join(
+        asked.withColumn("key", searches), _index(products), ["userid", "key"], "inner", hot
+    )
+    joined = lookup_join(described, materialise(_shortlists(found)), ["userid", "clues"], hot=hot)
+    best = F.array_max(F.transform("candidates", _final_score))
+    linked = compute_once(joined, {"best": best})
+    return linked.select(*lines.columns, *[f"best.{field}" for field in _LINK])
 
 
-def _with_candidates(lines: DataFrame, held: DataFrame) -> DataFrame:
-    product = F.col("product")
-    of_table = {table: F.when(product["source_table"] == table, product) for table in TYPE_PREFIXES}
-    hot = find_hot_keys(lines, ["userid"])
-    by_id = held.groupBy("userid", product["id"].alias("relid")).agg(
-        *[F.max(value).alias(f"{table}_by_id") for table, value in of_table.items()]
+def _index_keys(product_id: Column, billing_day: Column, *names: Column) -> Column:
+    """One row per key: the id, and each name alone and with the day of the month."""
+    keys = [F.concat(F.lit("#"), product_id)]
+    for name in names:
+        keys += [F.concat(F.lit(":"), name), F.concat(billing_day, F.lit(":"), name)]
+    return F.explode(F.array(*keys))
+
+
+def _index(products: DataFrame) -> DataFrame:
+    """Per user, key and table, the product registered first and the one that runs longest."""
+    product = F.struct(
+        "id",
+        plain_name("domain").alias("name"),
+        F.col("source_table").alias("type"),
+        F.day("nextduedate").alias("billing_day"),
+        "registered",
+        "nextduedate",
+    )
+    held = products.dropna(subset=["id", "userid"]).select("userid", product.alias("product"))
+    # Products are also listed under the empty name, where lines without a name find them.
+    names = F.col("product.name"), F.lit("")
+    keys = _index_keys(F.col("product.id"), F.col("product.billing_day"), *names)
+    oldest = F.min(F.struct("product.registered", "product"))["product"]
+    longest = F.max(F.struct("product.nextduedate", "product"))["product"]
+    return (
+        held.withColumn("key", keys)
+        .where("key IS NOT NULL")
+        .groupBy("userid", "key", "product.type")
+        .agg(F.array_distinct(F.array(oldest, longest)).alias("products"))
+        .select("userid", "key", F.explode("products").alias("product"))
     )
 
-    # Products also line up under the empty name, where the lines without a name find them.
-    registrations = held.select(
-        "userid",
-        F.explode(F.array(product["name"], F.lit(""))).alias("name"),
-        product["registered"].alias("duedate"),
+
+def _shortlists(found: DataFrame) -> DataFrame:
+    """Gather each set of clues' candidates: at most two per table under each of three keys."""
+    kinds = ("id", "name", "type", "billing_day")
+    agrees = {kind: F.col(f"clues.{kind}") == F.col(f"product.{kind}") for kind in kinds}
+    no_other_clue = F.isnull("clues.id") & (F.col("clues.name") == "")
+    candidate = F.struct(
+        sum(F.when(it, POINTS[kind]).otherwise(0) for kind, it in agrees.items()).alias("points"),
+        F.concat_ws(",", *[F.when(it, kind) for kind, it in agrees.items()]).alias("evidence"),
         "product",
     )
-    events = stack([registrations, lookup_join(lines, by_id, PRODUCT, hot=hot)])
-    scans = {f"{table}_latest": over_earlier_rows(F.max, it) for table, it in of_table.items()}
-    scans |= {f"{table}_first": over_whole_group(F.min, it) for table, it in of_table.items()}
-    return scan_groups(
-        events.withColumn("is_line", product.isNull()),
-        ["userid", "name"],
-        ["duedate", "is_line"],
-        scans,
-        hot,
-    ).where("is_line")
-
-
-def _weigh(candidate: Column) -> Column:
-    """Score a candidate as a struct that sorts by score; null if the evidence is too weak."""
-    found = {
-        "id": candidate["id"] == F.col("relid"),
-        "name": candidate["name"] == F.col("name"),
-        "type": candidate["source_table"] == F.col("hinted_table"),
-        "dates": F.col("duedate").between(candidate["registered"], candidate["nextduedate"]),
-    }
-    no_other_clue = F.isnull("relid") & (F.col("name") == "")
-    enough = found["id"] | found["name"] | (no_other_clue & found["type"] & found["dates"])
-    score = sum(F.when(it, EVIDENCE_WEIGHTS[kind]).otherwise(0) for kind, it in found.items())
-    return F.when(
-        enough,
-        F.struct(
-            F.round(score, 2).alias("score"),
-            candidate["source_table"].alias("source_table"),
-            candidate["id"].alias("product_id"),
-            candidate["name"].alias("product_name"),
-            F.concat_ws(",", *[F.when(it, kind) for kind, it in found.items()]).alias("evidence"),
-        ),
+    return (
+        found.where(agrees["id"] | agrees["name"] | (no_other_clue & agrees["type"]))
+        .groupBy("userid", "clues")
+        .agg(F.array_distinct(F.collect_list(candidate)).alias("candidates"))
+    )
+
+
+def _final_score(candidate: Column) -> Column:
+    """Add the evidence of the line's own date, in a struct that sorts by score."""
+    product = candidate["product"]
+    in_force = F.col("duedate").between(product["registered"], product["nextduedate"])
+    return F.struct(
+        (candidate["points"] + F.when(in_force, POINTS["lifetime"]).otherwise(0)).alias("score"),
+        product["registered"],
+        product["type"].alias("source_table"),
+        product["id"].alias("product_id"),
+        product["name"].alias("product_name"),
+        F.concat_ws(",", candidate["evidence"], F.when(in_force, "lifetime")).alias("evidence"),
     )

@@ -16,7 +16,7 @@ from ledgerflow.operators.nearest import nearest_spans
 from ledgerflow.operators.skew import many_to_many_join
 from ledgerflow.rates.conversion import rate_series
 from ledgerflow.schemas import DESTINATION, PAIR, SOURCE, TOTAL
-from ledgerflow.session import checkpoint
+from ledgerflow.session import materialise
 
 
 def active_product_lines(lines: DataFrame, domain: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def most_invoiced_users(lines: DataFrame, year: int, month: int, top: int = 10)
 
 def in_other_currencies(lines: DataFrame, rates: DataFrame, base: Column) -> DataFrame:
     """Restate each month's revenue in every currency quoted from the base, day by day."""
-    daily = checkpoint(
+    daily = materialise(
         lines.dropna(subset=["duedate", "amount"])
         .groupBy("duedate")
         .agg(F.count("*").alias("lines"), F.sum("amount").cast(TOTAL).alias("billed"))

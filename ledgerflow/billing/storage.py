@@ -11,6 +11,7 @@ from ledgerflow.operators.integrity import Checked, promote, require_clean
 from ledgerflow.operators.keyed import latest_per_key
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import INVOICE, Table
+from ledgerflow.session import materialise
 from ledgerflow.sources.store import Commit, TableStore, stored_year, years_of
 
 # The stored invoice table. Files written before the label was added read it as null.
@@ -73,7 +74,7 @@ def merge_invoice_lines(commit: Commit, added: DataFrame) -> DataFrame:
             added.select(*INVOICE.columns, F.lit(True).alias("is_added")),
         ]
     )
-    relabelled = commit.stage(label_purchases(both))
+    relabelled = materialise(label_purchases(both))
     years = years_of(relabelled.where("is_added OR NOT former_type <=> purchase_type"), "duedate")
     rewritten = relabelled.where(stored_year("duedate").isin(years))
     merged = conform(stack([stored_lines("left_anti", years), rewritten]), LABELLED_INVOICE)

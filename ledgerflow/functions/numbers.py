@@ -14,7 +14,9 @@ _TOO_SMALL_TO_INVERT = Decimal("1e-8")
 
 _INTEGER = r"\A *[+-]?\d++ *\z"
 _NUMBER = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+_PLAIN_NUMBER = r"\A-?\d++\.?\d*+\z"
 _VANISHING = r"\A[^1-9eE]*+[eE]|[eE]-0*+\d{5}"
+_VAST = r"[eE]\+?0*+\d{5}"
 
 
 def invertible(rate: Column) -> Column:
@@ -52,9 +54,10 @@ def parse_integer(text: Column) -> Column:
 
 def parse_decimal(text: Column, data_type: DecimalType) -> Column:
     """Read a plain or scientific number, rounded half up; null if it is none or does not fit."""
-    # Spark refuses "0e99" as too large and would expand "1e-999999999" digit by digit.
-    castable = F.when(text.rlike(_VANISHING), "0").otherwise(text)
-    return F.when(text.rlike(_NUMBER), castable.try_cast(data_type))
+    # Spark refuses "0e99" as too large, and even try_cast fails on exponents of many digits.
+    tamed = F.when(text.rlike(_VANISHING), "0").when(~text.rlike(_VAST), text)
+    castable = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_NUMBER), tamed)
+    return castable.try_cast(data_type)
 
 
 def parse_whole_number(text: Column) -> Column:

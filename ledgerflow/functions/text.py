@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A dotted name that ends in letters, such as "my-shop.example", inside running text.
-DOMAIN_NAME = r"(?<![\p{L}\p{M}\d.-])(?:[\p{L}\p{M}\d-]++\.(?=[\p{L}\d]))++\p{L}{2,}+"
+DOMAIN_NAME = r"(?<![^ (])(?=[^ .]++\.)(?:[\p{L}\p{M}\d-]++\.(?=[\p{L}\d]))++\p{L}{2,}+"
 
 
 def text_length(text: Column | str) -> Column:

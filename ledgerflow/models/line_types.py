@@ -9,41 +9,40 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import DOMAIN_NAME
-from ledgerflow.operators.columns import compute_once
 from ledgerflow.operators.skew import lookup_join
-from ledgerflow.session import checkpoint
+from ledgerflow.session import materialise
 
 _PROFILE = ["wording", "amount_band"]
 
 
 def with_profile(lines: DataFrame) -> DataFrame:
     """Add the description without names, numbers and punctuation, and the amount's band."""
-    words = F.regexp_replace(F.coalesce("description", F.lit("")), rf"{DOMAIN_NAME}|\P{{L}}", " ")
-    band = F.signum("amount") * F.ceil(2 * F.log2(1 + F.abs("amount")))
-    return compute_once(
-        lines,
+    between_words = rf"(?:{DOMAIN_NAME}| |[^\p{{L}} ]++)++"
+    words = F.regexp_replace(F.coalesce("description", F.lit("")), between_words, " ")
+    band = F.signum("amount") * F.ceil(2 * F.log2(1 + F.abs("amount").cast("double")))
+    return lines.withColumns(
         {
-            "wording": F.lower(F.trim(F.regexp_replace(words, "  +", " "))),
+            "wording": F.lower(F.trim(words)),
             "amount_band": F.coalesce(band.cast("int").cast("string"), F.lit("none")),
-        },
+        }
     )
 
 
 def predict_types(lines: DataFrame, is_example: Column) -> DataFrame:
     """Learn ``known_type`` from the example lines, and add ``predicted_type`` to all others."""
     is_example = is_example.eqNullSafe(True) & F.isnotnull("known_type")
-    label = F.when(is_example, F.col("known_type")).alias("label")
-    profiles = checkpoint(with_profile(lines).groupBy(*_PROFILE, label).count())
-    rules = _learn_rules(profiles.where("label IS NOT NULL"))
+    examples = with_profile(lines.where(is_example)).withColumn("label", F.col("known_type"))
+    rules = materialise(_learn_rules(examples.groupBy(*_PROFILE, "label").count()))
 
-    asked = _with_clues(profiles.where("label IS NULL").select(*_PROFILE))
+    others = materialise(with_profile(lines.where(~is_example)))
+    asked = _with_clues(others.select(*_PROFILE).distinct())
     answers = (
         lookup_join(asked, rules, ["clue"], "inner")
         .groupBy(*_PROFILE)
         .agg(F.max(F.struct("reliability", "label"))["label"].alias("predicted_type"))
     )
-    others = with_profile(lines.where(~is_example))
-    return lookup_join(others, answers, _PROFILE).select(*lines.columns, "predicted_type")
+    predicted = lookup_join(others, materialise(answers), _PROFILE)
+    return predicted.select(*lines.columns, "predicted_type")
 
 
 def _with_clues(profiles: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.billing.purchases import PRODUCT, product_lines
-from ledgerflow.session import checkpoint
+from ledgerflow.session import materialise
 
 # From the most to the least telling. Each takes at most 14 values.
 FEATURES = ["months_overdue", "cycle_months", "months_billed", "years_billed"]
@@ -56,7 +56,7 @@ def predict_renewals(lines: DataFrame, year: int) -> DataFrame:
 
     Only lines due up to ``year`` affect it; later lines supply just the outcome, ``renewed``.
     """
-    examples = checkpoint(product_years(lines).where(F.col("year") <= year))
+    examples = materialise(product_years(lines).where(F.col("year") <= year))
     known = F.col("year") < year
     rhythms = examples.groupBy(*FEATURES).agg(
         F.count_if(known).alias("examples"), F.count_if(known & F.col("renewed")).alias("renewals")

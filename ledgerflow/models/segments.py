@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import TOTAL
-from ledgerflow.session import checkpoint
+from ledgerflow.session import materialise
 
 MEASURES = ["line_count", "total_amount", "product_count"]
 
@@ -26,7 +26,7 @@ def user_measures(lines: DataFrame) -> DataFrame:
 
 def segment_users(lines: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
     """Add each user's k-means ``segment`` over the standardised logarithms of the measures."""
-    users = checkpoint(user_measures(lines))
+    users = materialise(user_measures(lines))
     logs = [F.log1p(F.greatest(F.col(name), F.lit(0))) for name in MEASURES]
     moments = [F.array(*map(moment, logs)) for moment in (F.avg, F.stddev_pop)]
     means, spreads = users.agg(*moments).first()

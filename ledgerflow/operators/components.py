@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.skew import lookup_join
-from ledgerflow.session import checkpoint
+from ledgerflow.session import materialise
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _distinct_edges(edges.toDF("a", "b"))
     passes = []
     while not edges.isEmpty():
-        merges = checkpoint(_choose_merges(edges, seed=len(passes)))
+        merges = materialise(_choose_merges(edges, seed=len(passes)))
         passes.append(merges)
         for end in ("a", "b"):
             edges = _relabel(edges, end, merges)
@@ -31,13 +31,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return edges.toDF("node", "component")
     labels = passes.pop()
     for merges in reversed(passes):
-        labels = checkpoint(_relabel(merges, "component", labels))
+        labels = materialise(_relabel(merges, "component", labels))
     return labels
 
 
 def _distinct_edges(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return checkpoint(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
+    return materialise(edges.where(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:

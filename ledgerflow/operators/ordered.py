@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.ordering import ascending, sort_key
 from ledgerflow.operators.columns import stack
 from ledgerflow.operators.skew import HotKeys, find_hot_keys, most_pieces
-from ledgerflow.session import checkpoint
+from ledgerflow.session import materialise
 
 Aggregate = Callable[[str], Column]
 
@@ -114,12 +114,12 @@ def _look_back(name: str, scan: Scan, window: WindowSpec) -> Column:
 def _cut_into_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number contiguous ranges of the sort order; even identical rows span several ranges.
 
-    The range bounds are sampled anew on each evaluation, so the result is fixed by a checkpoint.
+    The range bounds are sampled anew on each evaluation, so the result is written down.
     """
     ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
         most_pieces(rows.sparkSession), *ascending([*order, "_slice"])
     )
-    return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
+    return materialise(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
 def _edges(

@@ -18,7 +18,7 @@ DEFAULT_HOT_KEY_ROWS = 250_000
 MAX_HOT_KEYS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
-_BYTES_PER_ROW = 64
+_BYTES_PER_ROW = 32
 _SALT = "_salt"
 
 

@@ -12,6 +12,7 @@ from ledgerflow.operators.integrity import note_faults, note_repeated_keys, row_
 from ledgerflow.operators.keyed import first_per_key
 from ledgerflow.rates.currencies import note_unknown_currencies
 from ledgerflow.schemas import CURRENCIES, DATE, DOMAIN, HOSTING, INVOICE, RATE_KEY, RATES, Table
+from ledgerflow.session import materialise
 from ledgerflow.sources.csv import data_records, parse_records, rejected_files, without_files
 from ledgerflow.sources.inputs import read_dated, read_deliveries, read_table
 from ledgerflow.sources.store import Commit, TableStore
@@ -46,7 +47,7 @@ def rate_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None
     checked = note_unknown_currencies(checked, read_table(spark, data_dir, CURRENCIES))
     store = TableStore(spark, out_dir)
     with store.commit() as commit:
-        checked = note_repeated_keys(commit.stage(checked), ["file_id", *RATE_KEY])
+        checked = note_repeated_keys(materialise(checked), ["file_id", *RATE_KEY])
         accepted = _accept_files(commit, checked, "rejected_rate_files")
         loaded = first_per_key(accepted.select(*RATES.columns, "file_id"), RATE_KEY, ["file_id"])
         commit.replace("delivered_rates", loaded, by_year_of=DATE)
@@ -82,7 +83,7 @@ def domain_delivery_upsert(
         extract = note_repeated_keys(read_dated(spark, data_dir, DOMAIN), DOMAIN.key)
         stored = extract.where("reason IS NULL").dropna(subset=DOMAIN.required)[DOMAIN.columns]
     with store.commit() as commit:
-        checked = commit.stage(_check_kind(read_deliveries(spark, data_dir), "domain", DOMAIN))
+        checked = materialise(_check_kind(read_deliveries(spark, data_dir), "domain", DOMAIN))
         delivered = _accept_files(commit, checked, "rejected_domain_files")
         commit.replace(DOMAIN.name, upsert_products(stored, delivered, DOMAIN))
     return store.read(DOMAIN.name)
@@ -103,7 +104,7 @@ def invoice_delivery_merge(
     if store.has("merged_invoice_files"):
         records = without_files(records, store.read("merged_invoice_files"))
     with store.commit() as commit:
-        checked = commit.stage(_check_kind(records, "invoice", INVOICE))
+        checked = materialise(_check_kind(records, "invoice", INVOICE))
         added = _accept_files(commit, checked, "rejected_invoice_files")
         commit.append("merged_invoice_files", added.select("file_kind", "file_id").distinct())
         commit.replace("delivery_effects", merge_invoice_lines(commit, added))
@@ -128,5 +129,5 @@ def _accept_files(commit: Commit, checked: DataFrame, report: str) -> DataFrame:
 def _load_staging(commit: Commit, records: DataFrame, table: Table) -> None:
     # Staging has no keys, so only the user is required.
     checked = _check_kind(records, table.name, replace(table, required=("userid",)))
-    accepted = _accept_files(commit, commit.stage(checked), f"rejected_{table.name}_files")
+    accepted = _accept_files(commit, materialise(checked), f"rejected_{table.name}_files")
     commit.replace(f"staged_{table.name}", accepted.select("file_id", *table.columns))

@@ -35,7 +35,8 @@ def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invoice_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how close each combination of five columns comes to identifying a line."""
-    return keys.search_keys(read_table(spark, data_dir, INVOICE_EXTRACT), LINE_IDENTITY)
+    lines = read_table(spark, data_dir, INVOICE_EXTRACT)
+    return keys.search_keys(lines, LINE_IDENTITY, selective=["description", "invoiceid"])
 
 
 def key_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from ledgerflow.rates import changes, currencies, means, quotes, reverse, select
 from ledgerflow.rates.assembly import rate_candidates
 from ledgerflow.rates.storage import merge_into_store, publish_rates, seed_rates
 from ledgerflow.schemas import CHANGES, CURRENCIES, DATE, QUOTES, RATES
+from ledgerflow.session import materialise
 from ledgerflow.sources.inputs import read_parquet_or_csv, read_table
 from ledgerflow.sources.store import TableStore
 
@@ -31,8 +32,8 @@ def rate_table_build(
 
     store = TableStore(spark, out_dir)
     with store.commit() as commit:
-        known = commit.stage(listed.accepted.select(*CURRENCIES.columns))
-        chosen, dropped = split_by_reason(commit.stage(rate_candidates(feed, quoted, known)))
+        known = materialise(listed.accepted.select(*CURRENCIES.columns))
+        chosen, dropped = split_by_reason(materialise(rate_candidates(feed, quoted, known)))
         if strict:
             require_clean(listed.rejected, CURRENCIES.name)
             require_clean(dropped.where("origin = 'feed'"), RATES.name)
@@ -66,7 +67,7 @@ def rate_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | None =
     seed_rates(store, means.refresh_means(read_table(spark, data_dir, RATES)))
     with store.commit() as commit:
         decided = changes.deciding_changes(read_table(spark, data_dir, CHANGES))
-        merge_into_store(commit, commit.stage(decided))
+        merge_into_store(commit, materialise(decided))
     return store.read(RATES.name, schema=RATES.schema)
 
 
@@ -98,7 +99,7 @@ def external_quotes_append(
         read_table(spark, data_dir, CURRENCIES),
     )
     with store.commit() as commit:
-        accepted, rejected = split_by_reason(commit.stage(checked))
+        accepted, rejected = split_by_reason(materialise(checked))
         commit.append(RATES.name, quotes.both_directions(accepted, "quote_id"))
         commit.replace("rejected_quotes", rejected)
     return store.read(RATES.name).where("quote_id IS NOT NULL").select(*RATES.columns, "quote_id")

@@ -8,6 +8,7 @@ from ledgerflow.rates import submissions
 from ledgerflow.rates.lookups import RESPONSE_SCHEMA, lookup_rates, responses
 from ledgerflow.rates.storage import seed_rates
 from ledgerflow.schemas import CURRENCIES, LOOKUPS, RATE_NUMBERS, RATES, SUBMISSIONS, TAG
+from ledgerflow.session import materialise
 from ledgerflow.sources.inputs import read_table
 from ledgerflow.sources.store import TableStore
 
@@ -25,8 +26,8 @@ def rate_submissions_ingest(
     currencies = read_table(spark, data_dir, CURRENCIES)
     parsed = submissions.parse_submissions(read_table(spark, data_dir, SUBMISSIONS))
     with store.commit() as commit:
-        checked = submissions.check_submissions(commit.stage(parsed), stored, currencies)
-        checked = commit.stage(checked)
+        checked = submissions.check_submissions(materialise(parsed), stored, currencies)
+        checked = materialise(checked)
         commit.append(RATES.name, checked.where("reason IS NULL").select(*RATES.columns))
         commit.replace("rejected_submissions", submissions.rejections(checked))
         commit.replace("submission_outcomes", submissions.outcomes(checked))

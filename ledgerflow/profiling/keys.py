@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.columns import stack
+from ledgerflow.operators.ordered import over_whole_group, scan_groups
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -27,31 +28,77 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def search_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Measure how close each non-empty subset of the columns comes to identifying a row."""
-    subsets = [s for size in range(1, len(columns) + 1) for s in combinations(columns, size)]
-    in_subset = {name: F.grouping(name) == 0 for name in columns}
-    label = F.concat_ws(",", *[F.when(chosen, name) for name, chosen in in_subset.items()])
-    has_null = F.greatest(F.lit(False), *[it & F.isnull(name) for name, it in in_subset.items()])
-    groups = (
-        df.groupBy(*columns)
-        .agg(F.count("*").alias("copies"))
-        .groupingSets(subsets, *columns)
-        .agg(label.alias("key_columns"), has_null.alias("has_null"), F.sum("copies").alias("rows"))
-    )
-    every_subset = df.sparkSession.range(1).select(
-        F.explode(F.lit([",".join(subset) for subset in subsets])).alias("key_columns"),
-        F.lit(True).alias("has_null"),
-        F.lit(0).alias("rows"),
-    )
-    keyed_rows = F.when(F.col("has_null"), 0).otherwise(F.col("rows"))
+def search_keys(df: DataFrame, columns: Sequence[str], selective: Sequence[str] = ()) -> DataFrame:
+    """Measure how close each non-empty subset of the columns comes to identifying a row.
+
+    Only repeated keys are counted; the unique ones follow from the number of rows.
+
+    Args:
+        selective: Columns whose values are often unique, the most selective first. A row that is
+            unique in one of them is skipped for all subsets with it, which changes only the cost.
+    """
+    repeated, remaining = [], list(columns)
+    for pivot in selective:
+        suspects = _rows_sharing(df.select(*remaining), pivot)
+        subsets = [subset for subset in _subsets(remaining) if pivot in subset]
+        repeated.append(_repeated_keys(suspects.withColumn("count", F.lit(1)), subsets))
+        remaining.remove(pivot)
+    if remaining:
+        repeated.append(_repeated_keys(df.groupBy(*remaining).count(), _subsets(remaining)))
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
     return (
-        stack([groups.drop(*columns), every_subset])
+        stack([*repeated, _null_counts(df, columns)])
         .groupBy("key_columns")
         .agg(
-            F.sum(F.col("rows") - keyed_rows).alias("null_rows"),
-            F.count_if(keyed_rows > 0).alias("distinct_keys"),
-            F.sum(F.when(keyed_rows > 1, keyed_rows).otherwise(0)).alias("repeated_rows"),
-            F.max(keyed_rows).alias("largest_group"),
+            total("null_rows").alias("null_rows"),
+            (total("keyed_rows") - total("repeats") + F.count("repeats")).alias("distinct_keys"),
+            total("repeats").alias("repeated_rows"),
+            F.greatest(F.max("repeats"), F.least(total("keyed_rows"), F.lit(1))).alias(
+                "largest_group"
+            ),
         )
     )
+
+
+def _subsets(columns: Sequence[str]) -> list[tuple[str, ...]]:
+    return [s for size in range(1, len(columns) + 1) for s in combinations(columns, size)]
+
+
+def _rows_sharing(df: DataFrame, column: str) -> DataFrame:
+    """Keep the rows whose value occurs again; a hash collision merely keeps a few more."""
+    hashed = df.where(F.isnotnull(column)).withColumn("_hash", F.xxhash64(column))
+    sizes = scan_groups(hashed, ["_hash"], ["_hash"], {"_rows": over_whole_group(F.sum, F.lit(1))})
+    return sizes.where("_rows > 1").select(*df.columns)
+
+
+def _repeated_keys(counted: DataFrame, subsets: Sequence[tuple[str, ...]]) -> DataFrame:
+    """One row per subset and repeated key without a null, with its number of ``repeats``."""
+    in_subset = {name: F.grouping(name) == 0 for name in max(subsets, key=len)}
+    label = F.concat_ws(",", *[F.when(chosen, name) for name, chosen in in_subset.items()])
+    has_null = F.greatest(F.lit(False), *[it & F.isnull(name) for name, it in in_subset.items()])
+    return (
+        counted.groupingSets(subsets, *in_subset)
+        .agg(label.alias("key_columns"), F.when(~has_null, F.sum("count")).alias("repeats"))
+        .where("repeats > 1")
+        .select("key_columns", "repeats")
+    )
+
+
+def _null_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Count each subset's rows with and without a null, from the patterns of nulls that occur."""
+    bits = {name: 1 << position for position, name in enumerate(columns)}
+    pattern = sum(F.when(F.isnull(name), bit).otherwise(0) for name, bit in bits.items())
+    # The extra pattern without rows keeps all subsets in the report when the table is empty.
+    no_rows = df.sparkSession.sql("SELECT 0 AS pattern, 0 AS count")
+    patterns = no_rows.union(df.groupBy(pattern).count())
+    masks = {",".join(subset): sum(map(bits.get, subset)) for subset in _subsets(columns)}
+    subsets = F.map_from_arrays(F.lit(list(masks)), F.lit(list(masks.values())))
+    has_null = F.col("pattern").bitwiseAND(F.col("mask")) != 0
+    return patterns.select("*", F.explode(subsets).alias("key_columns", "mask")).select(
+        "key_columns",
+        F.when(has_null, F.col("count")).alias("null_rows"),
+        F.when(~has_null, F.col("count")).alias("keyed_rows"),
+    )

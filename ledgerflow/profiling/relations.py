@@ -34,11 +34,6 @@ class Relation(NamedTuple):
     def __str__(self) -> str:
         return f"{self.left}={self.right}"
 
-    def normalised(self) -> "Relation":
-        """The same join with the left columns sorted, so that more candidates share a key."""
-        left, right = zip(*sorted(zip(self.left.columns, self.right.columns, strict=True)))
-        return Relation(Key(self.left.table, left), Key(self.right.table, right))
-
 
 def key(table: str, *columns: str) -> Key:
     """Name a key."""
@@ -49,20 +44,28 @@ def match_histogram(tables: Mapping[str, DataFrame], relations: Sequence[Relatio
     """Count per ``relation`` the ``keys`` that have so many ``left_rows`` and ``right_rows``.
 
     Rows with a null in the key are counted as one key that is not ``complete``. Every relation
-    has at least one row, even if its tables are empty.
+    has at least one row, even if its tables are empty. List the largest table first.
     """
     dtypes = {name: dict(df.dtypes) for name, df in tables.items()}
-    by_types = defaultdict(list)
+    by_types = defaultdict(dict)
     for relation in relations:
-        left = relation.normalised().left
-        by_types[tuple(dtypes[left.table][name] for name in left.columns)].append(relation)
+        aligned = _aligned(relation, list(tables))
+        types = tuple(dtypes[aligned.left.table][name] for name in aligned.left.columns)
+        by_types[types][str(relation)] = aligned
     return stack([_histogram(tables, group, types) for types, group in by_types.items()])
 
 
+def _aligned(relation: Relation, table_order: Sequence[str]) -> Relation:
+    """Reorder a join to sort the columns of its larger table, which then has fewer keys."""
+    leader = min(relation, key=lambda side: table_order.index(side.table)).columns
+    order = sorted(range(len(leader)), key=leader.__getitem__)
+    return Relation(*[key(side.table, *[side.columns[i] for i in order]) for side in relation])
+
+
 def _histogram(
-    tables: Mapping[str, DataFrame], relations: Sequence[Relation], types: Sequence[str]
+    tables: Mapping[str, DataFrame], relations: Mapping[str, Relation], types: Sequence[str]
 ) -> DataFrame:
-    keys = sorted({side for relation in relations for side in relation.normalised()})
+    keys = sorted(set().union(*relations.values()))
     parts = [f"part_{position}" for position in range(len(types))]
     counts = {side: f"rows_{number}" for number, side in enumerate(keys)}
 
@@ -71,13 +74,9 @@ def _histogram(
         values = [F.when(complete, F.col(c)).alias(p) for c, p in zip(side.columns, parts)]
         return F.struct(F.lit(keys.index(side)).alias("side"), *values)
 
-    def sides(relation: Relation) -> Column:
-        left, right = (counts[side] for side in relation.normalised())
-        return F.struct(
-            F.lit(str(relation)).alias("relation"),
-            F.col(left).alias("left_rows"),
-            F.col(right).alias("right_rows"),
-        )
+    def sides(name: str) -> Column:
+        left, right = (counts[side] for side in relations[name])
+        return F.expr(f"struct('{name}' AS relation, {left} AS left_rows, {right} AS right_rows)")
 
     occurrences = [
         tables[name].select(F.inline(F.array(*[occurrence(k) for k in keys if k.table == name])))

@@ -19,7 +19,7 @@ from ledgerflow.operators.skew import HotKeys, find_hot_keys, lookup_join
 from ledgerflow.rates.changes import rate_events
 from ledgerflow.rates.conversion import converted
 from ledgerflow.schemas import DATE, FORWARD, PAIR, RATE_KEY
-from ledgerflow.session import checkpoint
+from ledgerflow.session import materialise
 
 # Two bits fewer than a long has, so that masks and their bounds stay positive.
 MASK_DAYS = 62
@@ -31,7 +31,7 @@ def convert_as_known(requests: DataFrame, rates: DataFrame, changes: DataFrame)
     Adds ``rate_date``, ``rate``, ``change_id`` (null for a stored row) and ``converted_amount``.
     """
     hot = find_hot_keys(requests.select(*PAIR).union(changes.select(*PAIR)), PAIR)
-    versions = checkpoint(_versions_in_force(rates, changes, hot))
+    versions = materialise(_versions_in_force(rates, changes, hot))
     dated = _choose_dates(requests, versions, hot)
     latest = over_earlier_rows(F.max, F.col("version"))
     updates = versions.select(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.columns import stack
 from ledgerflow.schemas import DATE, DESTINATION, FORWARD, SOURCE
-from ledgerflow.session import checkpoint
+from ledgerflow.session import materialise
 
 _PLACE = [DATE, "currency_key"]
 
@@ -16,12 +16,12 @@ def shortest_routes(rates: DataFrame, base: Column) -> DataFrame:
     A breadth-first search of unlimited depth, one join per hop. Among equally short routes the
     lowest previous currency wins.
     """
-    steps = checkpoint(_steps(rates).where(F.col("currency_key") != base))
+    steps = materialise(_steps(rates).where(F.col("currency_key") != base))
     frontier = steps.where(F.col("previous_key") == base).withColumn("hops", F.lit(1))
     levels = [frontier]
     while True:
         # Every step has a step back, so only the last two levels can be reached again.
-        frontier = checkpoint(_advance(frontier, steps, visited=levels[-2:], hops=len(levels) + 1))
+        frontier = materialise(_advance(frontier, steps, visited=levels[-2:], hops=len(levels) + 1))
         if frontier.isEmpty():
             return stack(levels).select(*_PLACE, "hops", "previous_key", "rate")
         levels.append(frontier)

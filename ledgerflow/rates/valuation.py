@@ -13,7 +13,7 @@ from ledgerflow.functions.dates import month_start
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import DATE, DESTINATION, FORWARD, SOURCE
-from ledgerflow.session import checkpoint
+from ledgerflow.session import materialise
 
 # A month with this many currencies is a 32 MB matrix, which one task solves directly.
 MAX_CURRENCIES_PER_TASK = 2_000
@@ -30,7 +30,7 @@ def fit_currency_values(
 
     Months with more currencies than one task should hold are solved across the cluster.
     """
-    links = checkpoint(_links(rates).withColumn("is_base", F.col("currency_key") == base))
+    links = materialise(_links(rates).withColumn("is_base", F.col("currency_key") == base))
     sizes = links.groupBy("month_start").agg(F.count_distinct("currency_key").alias("size"))
     large = [row[0] for row in sizes.where(F.col("size") > max_currencies_per_task).collect()]
     is_large = F.col("month_start").isin(large)
@@ -90,9 +90,9 @@ def _solve_per_task(links: DataFrame) -> DataFrame:
 
 def _solve_across_tasks(links: DataFrame) -> DataFrame:
     """Run conjugate gradients with a diagonal preconditioner, all months in one system."""
-    links = checkpoint(_linked_to_base(links).where("NOT is_base"))
+    links = materialise(_linked_to_base(links).where("NOT is_base"))
     residual, direction, count = F.col("residual"), F.col("direction"), F.col("quote_count")
-    state = checkpoint(
+    state = materialise(
         links.groupBy(*_NODE)
         .agg(F.sum("quotes").alias("quote_count"), F.sum("pull").alias("residual"))
         .withColumns({"log_value": F.lit(0.0), "direction": residual / count})
@@ -112,7 +112,7 @@ def _solve_across_tasks(links: DataFrame) -> DataFrame:
         )
         image = count * direction - F.coalesce("drawn", F.lit(0.0))
         state = state.join(drawn, _NODE, "left").withColumn("image", image)
-        state = checkpoint(state.drop("drawn"))
+        state = materialise(state.drop("drawn"))
         step = error / total(direction * F.col("image"))
         state = state.withColumns(
             {

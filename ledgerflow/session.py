@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +22,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; the library also runs without them."""
@@ -46,7 +50,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+def materialise(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``df`` once into the shared folder, where it outlives any executor.
+
+    The result is a Parquet table, which reads back with its true size. ``df.checkpoint()`` would
+    keep the estimate of the plan it replaces, and in a loop of joins that grows without bound.
+
+    Args:
+        reader: The session that the result belongs to, if not that of ``df``.
+    """
+    folder = scratch_folder(df.sparkSession, "intermediate")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    df.write.parquet(folder)
+    return (reader or df.sparkSession).read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def discarding_intermediates(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, delete what `materialise` wrote inside it."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -13,7 +13,7 @@ from ledgerflow.operators.columns import compute_once
 from ledgerflow.operators.integrity import first_fault
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import Table
-from ledgerflow.session import checkpoint
+from ledgerflow.session import materialise
 
 # An unclosed quote would join the rest of its file into one record. Beyond this many lines it
 # is reported as several malformed records, so that no task has to hold it whole.
@@ -27,7 +27,7 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     may hold line breaks, and unlike with Spark's ``multiLine`` option a large file is still read
     by many tasks: a line starts a record if an even number of quotes precede it in the file.
     """
-    lines = checkpoint(
+    lines = materialise(
         spark.read.text(list(paths), lineSep="\n").select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("split"),

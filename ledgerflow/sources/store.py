@@ -10,20 +10,22 @@ import copy
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerflow.operators.keyed import latest_per_key
-from ledgerflow.session import scratch_folder
+from ledgerflow.session import discarding_intermediates, scratch_folder
 from ledgerflow.sources.files import Files
-from ledgerflow.sources.staging import StagingArea
 
 # Upserts are merged when a table is read, and folded into one folder when there are this many.
 MAX_UPSERT_FOLDERS = 16
+CONCURRENT_WRITES = 4
 
 _WHOLE_TABLE = "all"
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
@@ -78,12 +80,17 @@ class Snapshot:
 
 
 class Commit:
-    """Changes that become visible together; reads see the changes made so far."""
+    """Changes that become visible together; reads see the changes made so far.
 
-    def __init__(self, snapshot: Snapshot, files: Files, staging: StagingArea):
+    Writes to different tables run side by side, so small ones fill the gaps that large ones
+    leave on the cluster. A failed write raises when its table is next used or the commit ends.
+    """
+
+    def __init__(self, snapshot: Snapshot, files: Files, writers: Executor):
         self._snapshot = snapshot
         self._files = files
-        self._staging = staging
+        self._writers = writers
+        self._running: dict[str, Future[dict[str, str]]] = {}
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
@@ -91,21 +98,20 @@ class Commit:
 
     def read(self, name: str, years: Iterable[int] | None = None) -> DataFrame:
         """Read a table, or some years of it."""
+        self._await(name)
         return self._snapshot.read(name, years)
 
-    def stage(self, df: DataFrame) -> DataFrame:
-        """Compute an intermediate result once, for use until the commit ends."""
-        return self._staging.stage(df)
-
     def replace(
         self, name: str, df: DataFrame, by_year_of: str | None = None, file_format: str = "parquet"
     ) -> None:
         """Create or replace a table, optionally with one folder per year of a date column."""
+        self._await(name)
         self._snapshot.tables[name] = _StoredTable({}, file_format, by_year_of)
         self.append(name, df)
 
     def replace_years(self, name: str, df: DataFrame, years: Iterable[int]) -> None:
         """Replace what ``read(name, years)`` returns; a year left without rows disappears."""
+        self._await(name)
         table = self._snapshot.tables[name]
         for part in map(str, years) if table.by_year_of else [_WHOLE_TABLE]:
             table.folders.pop(part, None)
@@ -113,24 +119,39 @@ class Commit:
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows, and any new columns, to a table; it is created if need be."""
+        self._await(name)
         table = self._snapshot.tables.setdefault(name, _StoredTable({}))
         table.schema = _widened(table.schema, df.schema)
         path = f"{name}/{self._snapshot.version:08d}-{uuid.uuid4().hex[:12]}"
-        for part, folder in self._write(df, table, path).items():
-            table.folders.setdefault(part, []).append(folder)
+        write = inheritable_thread_target(self._snapshot.spark)(self._write)
+        self._running[name] = self._writers.submit(write, df, table, path)
 
     def upsert(self, name: str, df: DataFrame, key: Sequence[str]) -> None:
-        """Set the rows of some keys, at a cost that follows the new rows and not the table."""
+        """Set the rows of some keys, at a cost that follows the new rows and not the table.
+
+        A table takes one upsert per commit, with at most one row per key.
+        """
         version = F.lit(self._snapshot.version).cast("bigint")
         if self.has(name) and len(self._snapshot.folders(name)) >= MAX_UPSERT_FOLDERS:
             self.replace(name, self.read(name).withColumn("_version", version - 1))
         self.append(name, df.withColumn("_version", version))
         self._snapshot.tables[name].upsert_key = list(key)
 
+    def finish_writes(self) -> None:
+        """Wait for all writes."""
+        for name in list(self._running):
+            self._await(name)
+
     def mark_applied(self, stream: str, batch_id: int) -> None:
         """Record, together with the tables, that a stream's batch has been applied."""
         self._snapshot.applied_batches[stream] = batch_id
 
+    def _await(self, name: str) -> None:
+        if name in self._running:
+            for part, folder in self._running[name].result().items():
+                self._snapshot.tables[name].folders.setdefault(part, []).append(folder)
+            del self._running[name]
+
     def _write(self, df: DataFrame, table: _StoredTable, path: str) -> dict[str, str]:
         folder = f"{self._snapshot.root}/{path}"
         options = _JSON_OPTIONS if table.file_format == "json" else {}
@@ -177,12 +198,18 @@ class TableStore:
 
     @contextmanager
     def commit(self) -> Iterator[Commit]:
-        """Publish everything that the block writes, or nothing if it raises."""
+        """Publish everything that the block writes, or nothing if it raises.
+
+        Intermediate results made inside the block are discarded with it, so afterwards read the
+        published tables and not the DataFrames that were built there.
+        """
         current = self.snapshot()
         tables, batches = copy.deepcopy(current.tables), dict(current.applied_batches)
         draft = Snapshot(self.spark, self.root, current.version + 1, tables, batches)
-        with StagingArea(self.spark) as staging:
-            yield Commit(draft, self._files, staging)
+        with discarding_intermediates(self.spark), ThreadPoolExecutor(CONCURRENT_WRITES) as writers:
+            commit = Commit(draft, self._files, writers)
+            yield commit
+            commit.finish_writes()
         manifest = {
             "tables": {name: asdict(table) for name, table in tables.items()},
             "applied_batches": batches,
