@@ -8,7 +8,7 @@ from ledgerflow.functions.dates import in_period
 from ledgerflow.functions.text import plain_name
 from ledgerflow.operators.columns import stack
 from ledgerflow.operators.keyed import flag_present
-from ledgerflow.operators.skew import lookup_join, many_to_many_join
+from ledgerflow.operators.skew import find_hot_keys, lookup_join, many_to_many_join, with_true_size
 from ledgerflow.schemas import TOTAL
 
 # The status of a product that is in use; case and spaces matter.
@@ -76,7 +76,8 @@ def match_by_name(hosting: DataFrame, domain: DataFrame) -> DataFrame:
         .when(F.col("count") > 0, "other_user")
         .otherwise("unregistered")
     )
-    return lookup_join(flag_present(hosted, owners, "is_own"), counts, ["domain_name"]).select(
+    flagged, hot = flag_present(hosted, owners, "is_own"), find_hot_keys(hosted, ["domain_name"])
+    return lookup_join(flagged, counts, ["domain_name"], hot=hot).select(
         *hosted.columns,
         F.coalesce("count", F.lit(0)).alias("owner_count"),
         kind.alias("match_kind"),
@@ -105,7 +106,7 @@ def unheld_products(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def falling_due(products: DataFrame, lines: DataFrame, year: int, month: int) -> DataFrame:
     """List the active products next due in a month, with the last day's billing before that."""
-    due = (
+    due = with_true_size(
         products.where((F.col("status") == ACTIVE) & in_period(F.col("nextduedate"), year, month))
         .select("source_table", "id", "userid", "nextduedate")
         .dropna()

@@ -7,10 +7,11 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.plans.catalog import JOBS
-from ledgerflow.session import build_session
+from ledgerflow.session import build_session, discarding_intermediates
 from ledgerflow.sources.store import TableStore
 
 _READERS = {int: int, str: str, datetime.date: datetime.date.fromisoformat}
@@ -57,14 +58,23 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a job. A report is stored under its own name if there is an output folder."""
     options = vars(build_parser().parse_args(argv))
     name, data_dir, out_dir, show = map(options.pop, ("job", "input", "output", "show"))
-    job, spark = JOBS[name], SparkSession.getActiveSession() or build_session()
+    spark = SparkSession.getActiveSession() or build_session()
     try:
-        result = job(spark, data_dir, **options, **({"out_dir": out_dir} if _writes(job) else {}))
-    except (FileNotFoundError, ValueError) as error:
+        with discarding_intermediates(spark):
+            result = _run(spark, name, data_dir, out_dir, options)
+            if show:
+                result.show(show, truncate=60)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         print(f"ledgerflow: {error}", file=sys.stderr)
         return 1
-    if out_dir and not _writes(job):
-        result = TableStore(spark, out_dir).publish(name, result)
-    if show:
-        result.show(show, truncate=60)
     return 0
+
+
+def _run(
+    spark: SparkSession, name: str, data_dir: str, out_dir: str | None, options: dict[str, object]
+) -> DataFrame:
+    job = JOBS[name]
+    if _writes(job):
+        return job(spark, data_dir, out_dir, **options)
+    result = job(spark, data_dir, **options)
+    return TableStore(spark, out_dir).publish(name, result) if out_dir else result

@@ -75,17 +75,26 @@ def predict_renewals(lines: DataFrame, year: int) -> DataFrame:
 def prediction_quality(predictions: DataFrame) -> DataFrame:
     """One row with the area under the ROC curve and the squared error beside a constant's."""
     outcome = F.col("renewed").cast("int")
-    steps = predictions.groupBy(F.round(F.col("probability") * _SCORE_STEPS).alias("step")).agg(
+    steps = predictions.groupBy(F.floor(F.col("probability") * _SCORE_STEPS).alias("step")).agg(
         F.sum(outcome).cast("double").alias("kept"),
         F.sum(1 - outcome).cast("double").alias("lost"),
         F.sum((F.col("probability") - outcome) ** 2).alias("squared_error"),
     )
-    # The window sees one row per step of the score, not one per product.
-    outranked = F.sum("lost").over(Window.orderBy("step")) - F.col("lost") / 2
+
+    def climb(so_far: Column, step: Column) -> Column:
+        outranked = so_far["lost"] + step["lost"] / 2
+        return F.struct(
+            (so_far["lost"] + step["lost"]).alias("lost"),
+            (so_far["pairs"] + step["kept"] * outranked).alias("pairs"),
+        )
+
+    # The curve has one point per step of the score, not one per product.
+    curve = F.sort_array(F.collect_list(F.struct("step", "kept", "lost")))
+    ordered_pairs = F.aggregate(curve, F.expr("struct(0D AS lost, 0D AS pairs)"), climb)["pairs"]
     kept, lost = F.sum("kept"), F.sum("lost")
-    return steps.withColumn("outranked", outranked).agg(
+    return steps.agg(
         F.coalesce(kept + lost, F.lit(0)).cast("bigint").alias("products"),
-        F.try_divide(F.sum(F.col("kept") * F.col("outranked")), kept * lost).alias("roc_area"),
+        F.try_divide(ordered_pairs, kept * lost).alias("roc_area"),
         (F.sum("squared_error") / (kept + lost)).alias("mean_squared_error"),
         (kept * lost / (kept + lost) ** 2).alias("constant_squared_error"),
     )

@@ -14,7 +14,8 @@ from ledgerflow.functions.dates import day_first_date
 from ledgerflow.functions.text import text_length
 from ledgerflow.operators.columns import compute_once
 from ledgerflow.operators.keyed import flag_present
-from ledgerflow.operators.skew import lookup_join
+from ledgerflow.operators.ordered import number_rows
+from ledgerflow.operators.skew import HotKeys, lookup_join, with_true_size
 from ledgerflow.schemas import Table
 
 
@@ -51,10 +52,19 @@ def row_faults(table: Table) -> dict[str, Column]:
 def note_repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Give the reason ``duplicate_key`` to all rows of a key that occurs more than once."""
     repeated = df.dropna(subset=list(key)).groupBy(*key).count().where("count > 1").drop("count")
-    flagged = flag_present(df, repeated, "_repeated")
+    flagged = flag_present(df, with_true_size(repeated), "_repeated")
     return note_faults(flagged, {"duplicate_key": F.col("_repeated")}).drop("_repeated")
 
 
+def note_all_but_first(
+    df: DataFrame, key: Sequence[str], order: Sequence[str], reason: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """Of each key's rows that have no ``reason`` yet, give one to all but the first."""
+    marked = df.withColumn("_faulty", F.isnotnull("reason"))
+    numbered = number_rows(marked, key, ["_faulty", *order], "_number", hot)
+    return note_faults(numbered, {reason: F.col("_number") > 1}).drop("_faulty", "_number")
+
+
 def note_violations(df: DataFrame, table: Table) -> DataFrame:
     """Check required columns, widths and the primary key."""
     checked = note_faults(df, row_faults(table))

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.ordering import sort_key
-from ledgerflow.operators.ordered import number_rows
-from ledgerflow.operators.skew import lookup_join
+from ledgerflow.operators.skew import HotKeys, lookup_join
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -28,22 +27,14 @@ def _one_per_key(
     return chosen.select(*[name if name in keys else f"_row.{name}" for name in df.columns])
 
 
-def flag_present(df: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+def flag_present(
+    df: DataFrame, keys: DataFrame, name: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add a boolean that tells whether the row's key is in ``keys``, a table of distinct keys."""
-    joined = lookup_join(df, keys.withColumn(name, F.lit(True)), keys.columns)
+    joined = lookup_join(df, keys.withColumn(name, F.lit(True)), keys.columns, hot=hot)
     return joined.select(*df.columns, F.col(name).isNotNull().alias(name))
 
 
-def flag_first(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], eligible: Column, name: str
-) -> DataFrame:
-    """Add a boolean that is true on the first eligible row of each key."""
-    # The other rows are scattered over groups of their own, where they hold nothing up.
-    scattered = df.withColumn("_apart", F.when(~eligible, F.xxhash64(*order)))
-    numbered = number_rows(scattered, [*keys, "_apart"], order, name)
-    return numbered.withColumn(name, eligible & (F.col(name) == 1)).drop("_apart")
-
-
 def update_from(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
     """Overwrite the target's columns, also with nulls, where a source row has the same key.
 

@@ -12,7 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys, fits_broadcast
+from ledgerflow.operators.skew import (
+    NO_HOT_KEYS,
+    HotKeys,
+    find_hot_keys,
+    fits_broadcast,
+    with_true_size,
+)
 
 # Days within REACH_DAYS of an observation are found through blocks of BLOCK_DAYS days. The few
 # spans that stretch further are tested one by one, so a long gap never multiplies rows.
@@ -89,7 +95,7 @@ def nearest_join(
 
     rows = hot.salt(left).withColumn("_block", _block(day))
     rows = probe(rows, near, [*series, "_block"], "_near")
-    rows = probe(rows, far, series, "_far")
+    rows = probe(rows, with_true_size(far), series, "_far")
     match = F.coalesce("_near", "_far")
     return rows.select(*left.columns, *[match[name].alias(name) for name in values])
 

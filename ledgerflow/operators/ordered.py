@@ -83,9 +83,11 @@ def scan_groups(
     )
 
 
-def number_rows(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+def number_rows(
+    df: DataFrame, group: Sequence[str], order: Sequence[str], name: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number`` but 64 bits wide."""
-    counted = scan_groups(df, group, order, {name: over_earlier_rows(F.sum, F.lit(1))})
+    counted = scan_groups(df, group, order, {name: over_earlier_rows(F.sum, F.lit(1))}, hot)
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 

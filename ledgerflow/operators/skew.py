@@ -6,12 +6,15 @@ every row takes part in the result whether or not its key was found to be hot.
 
 import math
 import re
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.columns import stack
+from ledgerflow.session import materialise
+
 HOT_KEY_ROWS_SETTING = "spark.ledgerflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 # Bounds the broadcast list of hot keys. A key outside the list has under 1/50,000 of the rows.
@@ -32,30 +35,46 @@ def most_pieces(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """The size that ``explain("cost")`` shows; huge when Spark does not know it."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def input_bytes(df: DataFrame) -> int:
+    """The size of everything that ``df`` reads; huge when Spark does not know it."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether ``df`` is under the session's threshold, so that Spark broadcasts it unasked."""
+    """Whether the size that ``explain("cost")`` shows lets Spark broadcast ``df`` unasked."""
     threshold = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
-    return estimated_bytes(df) <= int(number) * 1024 ** "bkmgtp".index(unit)
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= int(number) * 1024 ** "bkmgtp".index(unit)
+
+
+def with_true_size(df: DataFrame) -> DataFrame:
+    """Materialise a result that is usually far smaller than Spark's estimate of it.
+
+    Spark can then plan a broadcast, where it would otherwise find out only after shuffling the
+    other side of the join.
+    """
+    return df if fits_broadcast(df) else materialise(df)
 
 
-@dataclass(frozen=True)
 class HotKeys:
     """The hot values of some key columns, each with the number of pieces to cut it into.
 
-    With no hot value the object is false, and `salt` and `replicate` change nothing.
+    They are looked for on first use. With none, the object is false and `salt` and `replicate`
+    change nothing.
     """
 
-    keys: Sequence[str] = ()
-    values: DataFrame | None = None
+    def __init__(self, keys: Sequence[str], find: Callable[[], DataFrame | None]):
+        self._keys = keys
+        self._find = find
+
+    @cached_property
+    def _values(self) -> DataFrame | None:
+        return self._find()
 
     def __bool__(self) -> bool:
-        return self.values is not None
+        return self._values is not None
 
     @property
     def salt_columns(self) -> list[str]:
@@ -85,24 +104,28 @@ class HotKeys:
         return self._join(df, "left_semi"), self._join(df, "left_anti")
 
     def _join(self, df: DataFrame, how: str) -> DataFrame:
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
-        return df.join(F.broadcast(self.values), same_key, how)
+        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self._keys]
+        return df.join(F.broadcast(self._values), same_key, how)
 
 
-NO_HOT_KEYS = HotKeys()
+NO_HOT_KEYS = HotKeys((), lambda: None)
 
 
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """Find the keys with more than `hot_key_rows` rows; tiny inputs are not even sampled."""
-    limit = hot_key_rows(df.sparkSession)
-    if estimated_bytes(df) <= limit * _BYTES_PER_ROW:
-        return NO_HOT_KEYS
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    counts = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
-    return _heaviest(counts, keys, F.col("count") / math.ceil(limit * fraction))
+    """The keys with more than `hot_key_rows` rows; tiny inputs are not even sampled."""
+
+    def find() -> DataFrame | None:
+        limit = hot_key_rows(df.sparkSession)
+        if input_bytes(df) <= limit * _BYTES_PER_ROW:
+            return None
+        fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
+        counts = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+        return _heaviest(counts, keys, F.col("count") / math.ceil(limit * fraction))
 
+    return HotKeys(keys, find)
 
-def _heaviest(counts: DataFrame, keys: Sequence[str], load: Column) -> HotKeys:
+
+def _heaviest(counts: DataFrame, keys: Sequence[str], load: Column) -> DataFrame | None:
     """Fix the keys whose load, in units of one task's share, exceeds 1."""
     spark = counts.sparkSession
     pieces = F.least(F.ceil(load), F.lit(most_pieces(spark))).cast("int")
@@ -113,7 +136,7 @@ def _heaviest(counts: DataFrame, keys: Sequence[str], load: Column) -> HotKeys:
         .select(*[F.col(key).alias(f"_hot_{key}") for key in keys], pieces.alias("_pieces"))
         .toArrow()
     )
-    return HotKeys(keys, spark.createDataFrame(values)) if values.num_rows else NO_HOT_KEYS
+    return spark.createDataFrame(values) if values.num_rows else None
 
 
 def lookup_join(
@@ -125,14 +148,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join skewed ``facts`` to a table with few rows per key (inner, left, semi or anti).
 
-    A small lookup table is left for Spark to broadcast. Otherwise the ``hot`` keys, found by
-    sampling unless given, are salted.
+    A small lookup table is left for Spark to broadcast. A large one is first cut down to the keys
+    of the facts if those are small, such as a stream's batch, so that it is only scanned. The
+    ``hot`` keys, found by sampling unless given, are salted.
     """
     if fits_broadcast(lookup):
-        hot = NO_HOT_KEYS
-    elif hot is None:
+        return facts.join(lookup, list(on), how)
+    if fits_broadcast(facts):
+        lookup = lookup.join(facts.select(*on).distinct(), list(on), "left_semi")
+    if hot is None:
         hot = find_hot_keys(facts, on)
-    return _salted_join(facts, lookup, on, how, hot)
+    return hot.salt(facts).join(hot.replicate(lookup), [*on, *hot.salt_columns], how).drop(_SALT)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -141,25 +167,24 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     A key is hot here if it yields many result rows, however small its input, which adaptive
     execution cannot see. Its larger side is cut into pieces and its smaller side copied to each.
     """
-    limit = hot_key_rows(left.sparkSession)
-    if estimated_bytes(left) + estimated_bytes(right) <= limit * _BYTES_PER_ROW:
-        return left.join(right, list(on))
+    spark = left.sparkSession
     sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
-    counts = sides.dropna().groupBy(*on).agg(
-        F.count_if("_left").alias("lefts"), F.count_if(~F.col("_left")).alias("rights")
-    )
-    load = F.col("lefts").cast("double") * F.col("rights") / limit
-    left_hot = _heaviest(counts.where("lefts >= rights"), on, load)
-    right_hot = _heaviest(counts.where("lefts < rights"), on, load)
-    if not right_hot:
-        return _salted_join(left, right, on, "inner", left_hot)
-    cut_right = right_hot.salt(right).withColumnRenamed(_SALT, "_right_salt")
-    copied_left = right_hot.replicate(left).withColumnRenamed(_SALT, "_right_salt")
-    joined = _salted_join(copied_left, cut_right, [*on, "_right_salt"], "inner", left_hot)
-    return joined.drop("_right_salt")
-
-
-def _salted_join(
-    cut: DataFrame, copied: DataFrame, on: Sequence[str], how: str, hot: HotKeys
-) -> DataFrame:
-    return hot.salt(cut).join(hot.replicate(copied), [*on, *hot.salt_columns], how).drop(_SALT)
+    lefts, rights = F.count_if("_left"), F.count_if(~F.col("_left"))
+    load = lefts.cast("double") * rights / hot_key_rows(spark)
+    loads = sides.dropna().groupBy(*on).agg(load.alias("load"), (lefts >= rights).alias("cut_left"))
+    loads = materialise(loads.where("load > 1"))
+    if loads.isEmpty():
+        return left.join(right, list(on))
+
+    def hot_keys(among: DataFrame) -> HotKeys:
+        return HotKeys(on, lambda: _heaviest(among, on, F.col("load")))
+
+    results = []
+    for cut_left in (True, False):
+        if hot := hot_keys(loads.where(F.col("cut_left") == cut_left)):
+            (hot_left, left), (hot_right, right) = hot.split(left), hot.split(right)
+            cut, copied = (hot_left, hot_right) if cut_left else (hot_right, hot_left)
+            # With a stated number of partitions, the pieces are not merged again for being small.
+            pieces = hot.salt(cut).repartition(most_pieces(spark), *on, _SALT)
+            results.append(pieces.join(hot.replicate(copied), [*on, _SALT]).drop(_SALT))
+    return stack([left.join(right, list(on)), *results])

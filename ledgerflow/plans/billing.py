@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.billing import purchases, revenue
 from ledgerflow.billing.products import PRODUCT_COLUMNS, all_products
 from ledgerflow.billing.storage import load_extracts, read_invoices
+from ledgerflow.functions.dates import in_period
 from ledgerflow.profiling.candidates import SINGLE_COLUMN, TWO_COLUMN
 from ledgerflow.profiling.relations import match_counts
 from ledgerflow.rates.currencies import base_currency
@@ -91,9 +92,18 @@ def user_invoice_history(
     spark: SparkSession, data_dir: str, userid: int | None = None, per_user: int = 10
 ) -> DataFrame:
     """Show the earliest labelled lines of every user, or of one."""
-    lines = read_dated(spark, data_dir, INVOICE)
-    chosen = lines if userid is None else lines.where(F.col("userid") == userid)
-    return purchases.earliest_lines(chosen, per_user)
+    return purchases.earliest_lines(_lines_of(spark, data_dir, userid), per_user)
+
+
+def invoices_in_period(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = 2018,
+    month: int | None = 8,
+    userid: int | None = None,
+) -> DataFrame:
+    """Select the invoice lines due in a calendar month or year, of every user or of one."""
+    return _lines_of(spark, data_dir, userid).where(in_period(F.col("duedate"), year, month))
 
 
 def ambiguous_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,5 +165,10 @@ def _extracts(spark: SparkSession, data_dir: str, *tables: Table) -> list[tuple[
     return [(table, read_parquet_or_csv(spark, data_dir, table.as_extract())) for table in tables]
 
 
+def _lines_of(spark: SparkSession, data_dir: str, userid: int | None) -> DataFrame:
+    lines = read_dated(spark, data_dir, INVOICE)
+    return lines if userid is None else lines.where(F.col("userid") == userid)
+
+
 def _lines_and_domains(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_dated(spark, data_dir, INVOICE), read_table(spark, data_dir, DOMAIN_EXTRACT)

@@ -72,6 +72,8 @@ SELECT (row_number() OVER (
 FROM ({PURCHASE_LABELS}) WHERE userid IS NOT NULL QUALIFY history_no <= 10
 """
 
+INVOICES_IN_PERIOD = f"SELECT * FROM {LINES} WHERE year(duedate) = 2018 AND month(duedate) = 8"
+
 AMBIGUOUS_INVOICE_LINES = f"""
 WITH copies AS (
     SELECT *, row_number() OVER (PARTITION BY line) AS copy_no FROM {LINES} line

@@ -1,5 +1,6 @@
 """Building, maintaining and reading the rate table."""
 
+import datetime
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,16 +20,17 @@ def rate_table_build(
 ) -> DataFrame:
     """Build the rate table from the feed, its mirrors and external quotes, with all four means.
 
-    Currencies and rates may be Parquet or CSV. Both tables are replaced together with their
-    quarantines and the audits of the means. With ``strict``, one faulty currency or feed row
-    publishes nothing.
+    The inputs may be Parquet or CSV, and the quotes may be absent. The currency and rate tables
+    are replaced together with their quarantines and the audits of the means. With ``strict``, one
+    faulty currency or feed row publishes nothing.
     """
     # An overlong name or symbol is no ground for dropping all rates of a currency.
     keys_only = replace(CURRENCIES, widths={})
     listed = split_by_reason(
         note_violations(read_parquet_or_csv(spark, data_dir, CURRENCIES), keys_only)
     )
-    feed, quoted = read_parquet_or_csv(spark, data_dir, RATES), read_table(spark, data_dir, QUOTES)
+    feed = read_parquet_or_csv(spark, data_dir, RATES)
+    quoted = read_parquet_or_csv(spark, data_dir, QUOTES, optional=True)
 
     store = TableStore(spark, out_dir)
     with store.commit() as commit:
@@ -135,6 +137,18 @@ def rates_in_period(
     return selection.of_period(rates, year, month)
 
 
+def rates_on_date(
+    spark: SparkSession,
+    data_dir: str,
+    date: datetime.date = datetime.date(2019, 12, 2),
+    source: int | None = None,
+    destination: int | None = None,
+) -> DataFrame:
+    """Look up the rates stored for exactly one date, of all pairs or of one."""
+    rates = selection.of_pair(read_table(spark, data_dir, RATES), source, destination)
+    return selection.on_date(rates, date)
+
+
 def rates_preview(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
     """Show the first rows of the rate table in key order."""
     return selection.preview(read_table(spark, data_dir, RATES), rows)

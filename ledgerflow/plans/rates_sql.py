@@ -102,6 +102,8 @@ SELECT * FROM currency_conversion_f
 WHERE year(conversion_date) = 2019 AND month(conversion_date) = 12
 """
 
+RATES_ON_DATE = "SELECT * FROM currency_conversion_f WHERE conversion_date = DATE '2019-12-02'"
+
 RATES_PREVIEW = f"SELECT * FROM currency_conversion_f ORDER BY {KEY} LIMIT 100"
 
 RATES_WITH_CURRENCIES = """

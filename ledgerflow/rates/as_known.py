@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.columns import stack
 from ledgerflow.operators.nearest import nearest_join
 from ledgerflow.operators.ordered import Scan, over_earlier_rows, over_whole_group, scan_groups
-from ledgerflow.operators.skew import HotKeys, find_hot_keys, lookup_join
+from ledgerflow.operators.skew import HotKeys, find_hot_keys, lookup_join, with_true_size
 from ledgerflow.rates.changes import rate_events
 from ledgerflow.rates.conversion import converted
 from ledgerflow.schemas import DATE, FORWARD, PAIR, RATE_KEY
@@ -104,7 +104,7 @@ def _choose_dates(requests: DataFrame, versions: DataFrame, hot: HotKeys) -> Dat
 
 def _blocks_to_probe(rows: DataFrame, flips: DataFrame, hot: HotKeys) -> DataFrame:
     """Repeat each request per ``block`` that could beat its steady ``rate_date``, at least once."""
-    blocks = (
+    blocks = with_true_size(
         flips.groupBy(*PAIR, "block")
         .agg(F.min("requested_at").alias("since"))
         .groupBy(*PAIR)

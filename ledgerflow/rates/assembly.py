@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.columns import stack
-from ledgerflow.operators.integrity import first_fault, note_faults, note_violations
-from ledgerflow.operators.keyed import flag_first
+from ledgerflow.operators.integrity import first_fault, note_all_but_first, note_violations
 from ledgerflow.rates.currencies import note_unknown_currencies
 from ledgerflow.rates.quotes import both_directions, note_unusable
 from ledgerflow.rates.reverse import inversion_faults, with_mirrors
@@ -34,5 +33,5 @@ def rate_candidates(rates: DataFrame, quotes: DataFrame, currencies: DataFrame)
     candidates = stack(
         [from_feed.drop("is_mirror", "_obstacle"), from_quotes.withColumn("origin", F.lit("quote"))]
     ).withColumn("_rank", F.array_position(F.lit(ORIGINS), F.col("origin")))
-    chosen = flag_first(candidates, RATE_KEY, ["_rank", "quote_id"], F.isnull("reason"), "_first")
-    return note_faults(chosen, {"displaced": ~F.col("_first")}).drop("_rank", "_first")
+    chosen = note_all_but_first(candidates, RATE_KEY, ["_rank", "quote_id"], "displaced")
+    return chosen.drop("_rank")

@@ -47,7 +47,8 @@ def cross_rates(rates: DataFrame, base: Column) -> DataFrame:
     from_base = positive.where(F.col(SOURCE) == base).select(DATE, DESTINATION, FORWARD)
     implied = F.col("to_destination").cast("double") / F.col("to_source")
     return (
-        positive.join(from_base.toDF(DATE, SOURCE, "to_source"), [DATE, SOURCE])
+        positive.where(F.col(SOURCE) != base)
+        .join(from_base.toDF(DATE, SOURCE, "to_source"), [DATE, SOURCE])
         .join(from_base.toDF(DATE, DESTINATION, "to_destination"), [DATE, DESTINATION])
         .select(*RATE_KEY, F.col(FORWARD).alias("direct_rate"), implied.alias("implied_rate"))
         .withColumn("ratio", F.col("direct_rate") / F.col("implied_rate"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.columns import stack
 from ledgerflow.operators.keyed import latest_per_key, update_from
 from ledgerflow.operators.ordered import from_next_row, over_earlier_rows, scan_groups
-from ledgerflow.operators.skew import find_hot_keys
+from ledgerflow.operators.skew import find_hot_keys, with_true_size
 from ledgerflow.rates.means import refresh_means
 from ledgerflow.schemas import DATE, FORWARD, INVERSE, PAIR, RATE_KEY, TAG
 
@@ -37,7 +37,7 @@ def apply_changes(rates: DataFrame, decided: DataFrame) -> DataFrame:
 def merge_changes(rates: DataFrame, decided: DataFrame) -> DataFrame:
     """`apply_changes`, then recompute the means of the pairs and years that were touched."""
     group = [*PAIR, "_year"]
-    touched = decided.withColumn("_year", F.year(DATE)).select(*group).distinct()
+    touched = with_true_size(decided.withColumn("_year", F.year(DATE)).select(*group).distinct())
     dated = rates.withColumn("_year", F.year(DATE))
     reopened, settled = (
         dated.join(touched, group, how).select(*rates.columns) for how in ("left_semi", "left_anti")

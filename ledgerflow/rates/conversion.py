@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import month_start
 from ledgerflow.functions.numbers import total_times_rate
 from ledgerflow.operators.nearest import nearest_join, nearest_spans
-from ledgerflow.operators.skew import NO_HOT_KEYS, HotKeys
+from ledgerflow.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from ledgerflow.schemas import (
     CONVERTED,
     DATE,
@@ -33,12 +33,15 @@ def with_nearest_rate(
     return nearest_join(requests, rate_series(rates, *keep), PAIR, DATE, "rate_date", hot)
 
 
-def convert_amounts(requests: DataFrame, rates: DataFrame, *keep: str) -> DataFrame:
+def convert_amounts(
+    requests: DataFrame, rates: DataFrame, *keep: str, hot: HotKeys | None = None
+) -> DataFrame:
     """Add the nearest rate and the unrounded ``converted_amount``, null without a rate.
 
     Only the directed pair is used: there is no identity rate, inversion or detour.
     """
-    return with_nearest_rate(requests, rates, *keep).withColumn("converted_amount", converted())
+    rated = with_nearest_rate(requests, rates, *keep, hot=hot)
+    return rated.withColumn("converted_amount", converted())
 
 
 def converted() -> Column:
@@ -58,7 +61,8 @@ def convert_via_base(requests: DataFrame, rates: DataFrame, base: Column) -> Dat
     legs = {}
     for side in PAIR:
         leg = from_base.toDF(side, "_leg_date", f"_{side}_rate")
-        rows = nearest_join(rows, leg, [side], DATE, "_leg_date").drop("_leg_date")
+        hot = find_hot_keys(requests, [side])
+        rows = nearest_join(rows, leg, [side], DATE, "_leg_date", hot).drop("_leg_date")
         legs[side] = F.when(F.col(side) == base, 1.0).otherwise(F.col(f"_{side}_rate"))
 
     detour = F.when(F.isnotnull(DATE), legs[DESTINATION] / legs[SOURCE])
@@ -71,9 +75,10 @@ def convert_via_base(requests: DataFrame, rates: DataFrame, base: Column) -> Dat
 
 def restatements(requests: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Keep the requests that convert differently under two rate tables, with both results."""
+    hot = find_hot_keys(requests, PAIR)
     for state, rates in (("before", before), ("after", after)):
         names = {"rate_date": f"rate_date_{state}", "converted_amount": f"amount_{state}"}
-        requests = convert_amounts(requests, rates).drop("rate").withColumnsRenamed(names)
+        requests = convert_amounts(requests, rates, hot=hot).drop("rate").withColumnsRenamed(names)
     return requests.where(~F.col("amount_before").eqNullSafe(F.col("amount_after")))
 
 
@@ -82,7 +87,8 @@ def audit_conversion(rates: DataFrame, amount: int = 100) -> DataFrame:
     columns = [*RATE_KEY, FORWARD, INVERSE]
     requests = rates.select(*columns, F.lit(amount).cast(MONEY).alias("amount"))
     manual = (F.col("amount") * F.col(FORWARD)).alias("manual_check")
-    return convert_amounts(requests, rates).select(*columns, "converted_amount", manual)
+    audited = convert_amounts(requests, rates, hot=NO_HOT_KEYS)
+    return audited.select(*columns, "converted_amount", manual)
 
 
 def rate_calendar(rates: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.columns import stack
 from ledgerflow.operators.integrity import note_faults
 from ledgerflow.operators.keyed import flag_present
 from ledgerflow.operators.skew import lookup_join
@@ -52,12 +53,12 @@ def daily_sheets(currencies: DataFrame, rates: DataFrame) -> DataFrame:
         return F.sort_array(F.collect_list(F.when(wanted, F.col("entry"))))
 
     both_sides = F.array(seen_from(SOURCE, DESTINATION), seen_from(DESTINATION, SOURCE))
-    sheets = (
-        rates.select(DATE, F.inline(both_sides))
-        .groupBy("currency_key", DATE)
+    sides = rates.select(DATE, F.inline(both_sides))
+    codes = currencies.select("currency_key", "currency_code")
+    quoted = lookup_join(sides, codes, ["currency_key"], "inner")
+    idle = codes.join(sides.select("currency_key").distinct(), "currency_key", "left_anti")
+    return (
+        stack([quoted, idle])
+        .groupBy("currency_key", DATE, "currency_code")
         .agg(entries(F.col("out")).alias("outgoing"), entries(~F.col("out")).alias("incoming"))
     )
-    lists = [F.coalesce(name, F.array()).alias(name) for name in ("outgoing", "incoming")]
-    return currencies.join(sheets, "currency_key", "left").select(
-        "currency_key", DATE, "currency_code", *lists
-    )

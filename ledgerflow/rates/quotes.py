@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.numbers import reciprocal
-from ledgerflow.operators.integrity import note_faults
-from ledgerflow.operators.keyed import flag_first, flag_present
+from ledgerflow.operators.integrity import note_all_but_first, note_faults
+from ledgerflow.operators.keyed import flag_present
+from ledgerflow.operators.skew import find_hot_keys
 from ledgerflow.rates.currencies import note_unknown_currencies
 from ledgerflow.rates.reverse import inversion_faults
 from ledgerflow.schemas import (
@@ -39,11 +40,11 @@ def check_quotes(quotes: DataFrame, rates: DataFrame, currencies: DataFrame) ->
     """
     either_way = {"_low": F.least(*PAIR), "_high": F.greatest(*PAIR)}
     key = [DATE, *either_way]
-    checked = note_unusable(quotes, currencies).withColumns(either_way)
-    checked = flag_present(checked, rates.withColumns(either_way).select(key).distinct(), "_stored")
+    keyed, stored = quotes.withColumns(either_way), rates.withColumns(either_way).select(key)
+    hot = find_hot_keys(keyed, key)
+    checked = flag_present(note_unusable(keyed, currencies), stored.distinct(), "_stored", hot)
     checked = note_faults(checked, {"already_stored": F.col("_stored")})
-    checked = flag_first(checked, key, ["quote_id"], F.isnull("reason"), "_first")
-    checked = note_faults(checked, {"quoted_before": ~F.col("_first")})
+    checked = note_all_but_first(checked, key, ["quote_id"], "quoted_before", hot)
     return checked.select(*quotes.columns, "reason")
 
 

@@ -27,9 +27,9 @@ def of_period(rates: DataFrame, year: int, month: int | None = None) -> DataFram
     return rates.where(in_period(F.col(DATE), year, month))
 
 
-def rate_on(rates: DataFrame, date: datetime.date, source: int, destination: int) -> DataFrame:
-    """The row with exactly this key, if there is one; no nearby date is tried."""
-    return of_pair(rates, source, destination).where(F.col(DATE) == date)
+def on_date(rates: DataFrame, date: datetime.date) -> DataFrame:
+    """Keep exactly one date; no nearby date is tried."""
+    return rates.where(F.col(DATE) == date)
 
 
 def preview(rates: DataFrame, rows: int) -> DataFrame:

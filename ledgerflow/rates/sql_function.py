@@ -1,26 +1,27 @@
 """The conversion as a function for SQL users."""
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.nearest import nearest_spans, split_spans
+from ledgerflow.operators.skew import with_true_size
 from ledgerflow.rates.conversion import rate_series
 from ledgerflow.schemas import PAIR
 
+# No stored key is null. Comparing with <=> makes Spark shuffle each subquery's result afresh,
+# which is the plan shape in which adaptive execution can split the rows of a hot pair.
 _DEFINITION = """
 CREATE OR REPLACE TEMPORARY FUNCTION {name}(
     amount DECIMAL(17,2), day DATE, source BIGINT, destination BIGINT)
 RETURNS DECIMAL(38,14)
 COMMENT 'The amount at the rate of the directed pair that is nearest to the day.'
 RETURN amount * coalesce(
-    (SELECT max(rate) FROM {near}
-     WHERE source_currency_key = source AND destination_currency_key = destination
-       AND date_from_unix_date(day_number) = day),
+    (SELECT max(rate) FROM {name}_calendar
+     WHERE source_currency_key <=> source AND destination_currency_key = destination
+       AND calendar_date = day),
     {name}_span_rate(
-        (SELECT collect_list(struct(span_start, span_end, rate)) FROM {far}
-         WHERE source_currency_key = source AND destination_currency_key = destination),
+        (SELECT first(spans) FROM {name}_long_spans
+         WHERE source_currency_key <=> source AND destination_currency_key = destination),
         day))
 """
 _SPAN_RATE = """
@@ -42,8 +43,11 @@ def register_conversion(rates: DataFrame, name: str = "convert_currency") -> Non
         raise ValueError(f"{name!r} is not a plain function name.")
     near, far = split_spans(nearest_spans(rate_series(rates), PAIR, "rate_date"), "rate_date")
     days = F.sequence(F.unix_date("span_start"), F.unix_date("span_end"))
-    views = {part: f"{name}_{part}_{uuid.uuid4().hex}" for part in ("near", "far")}
-    near.withColumn("day_number", F.explode(days)).createTempView(views["near"])
-    far.createTempView(views["far"])
-    rates.sparkSession.sql(_SPAN_RATE.format(name=name))
-    rates.sparkSession.sql(_DEFINITION.format(name=name, **views))
+    calendar = near.withColumn("number", F.explode(days)).select(
+        *PAIR, F.date_from_unix_date("number").alias("calendar_date"), "rate"
+    )
+    spans = F.collect_list(F.struct("span_start", "span_end", "rate")).alias("spans")
+    calendar.createOrReplaceTempView(f"{name}_calendar")
+    with_true_size(far.groupBy(*PAIR).agg(spans)).createOrReplaceTempView(f"{name}_long_spans")
+    for definition in (_SPAN_RATE, _DEFINITION):
+        rates.sparkSession.sql(definition.format(name=name))

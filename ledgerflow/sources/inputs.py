@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.columns import parse_dates, stack
+from ledgerflow.operators.columns import conform, parse_dates, stack
 from ledgerflow.schemas import CSV_RECORDS, Table
 from ledgerflow.sources.csv import data_records, parse_records, read_csv_records
 from ledgerflow.sources.files import Files
@@ -34,11 +34,14 @@ def report_on_each(
     return stack([df.select(F.lit(name).alias("table_name"), "*") for name, df in reports.items()])
 
 
-def read_parquet_or_csv(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_parquet_or_csv(
+    spark: SparkSession, folder: str, table: Table, optional: bool = False
+) -> DataFrame:
     """Read a table from Parquet if it is there, else from a CSV file with a header.
 
     The CSV file of an extract may be named with or without ``stg_``. Its rows come with their
     place, their text and a ``reason`` if they cannot be read, which the load's checks keep.
+    An ``optional`` table is empty if neither file exists.
     """
     files = Files(spark, folder)
     if files.exists(f"{folder}/{table.name}.parquet"):
@@ -46,6 +49,8 @@ def read_parquet_or_csv(spark: SparkSession, folder: str, table: Table) -> DataF
     for name in (table.name, table.name.removeprefix("stg_")):
         if files.exists(path := f"{folder}/{name}.csv"):
             return parse_records(data_records(read_csv_records(spark, [path])), table)
+    if optional:
+        return conform(spark.range(0).drop("id"), table.schema)
     raise FileNotFoundError(f"{folder} has neither {table.name}.parquet nor {table.name}.csv.")
 
 

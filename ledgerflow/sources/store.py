@@ -222,6 +222,22 @@ class TableStore:
             commit.replace(name, df, by_year_of)
         return self.read(name)
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that the newest version no longer uses, for a retention job to expire.
+
+        Folders of a commit that is still running are not listed.
+        """
+        snapshot = self.snapshot()
+        superseded = []
+        for name in snapshot.tables:
+            used = set(snapshot.folders(name))
+            for written in self._files.names(f"{self.root}/{name}"):
+                folder = f"{self.root}/{name}/{written}"
+                if folder not in used and written[:8] <= f"{snapshot.version:08d}":
+                    years = [f"{folder}/{n}" for n in self._files.names(folder) if "=" in n]
+                    superseded += [path for path in years or [folder] if path not in used]
+        return superseded
+
     def _manifest(self, version: int) -> str:
         return f"{self.root}/manifests/{version:012d}.json"
 

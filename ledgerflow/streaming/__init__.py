@@ -1 +1,4 @@
-"""Structured Streaming jobs that keep stored tables current."""
+"""Structured Streaming jobs that keep stored tables current.
+
+Each takes streaming DataFrames and returns a writer, for the caller to give a trigger and start.
+"""

@@ -4,34 +4,32 @@ No line is too late to count, so neither stream has a watermark.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.billing.purchases import PRODUCT, first_purchases
 from ledgerflow.billing.revenue import active_domain_counts, active_revenue, sum_totals
 from ledgerflow.functions.dates import month_start
 from ledgerflow.operators.columns import parse_dates, stack
 from ledgerflow.sources.store import Commit, TableStore
-from ledgerflow.streaming.sink import AVAILABLE_NOW, Trigger, start_stream
+from ledgerflow.streaming.sink import store_writer
 
 FIRST_PURCHASES = "first_purchases"
 ACTIVE_REVENUE = "active_revenue"
 
 
-def stream_first_purchases(
-    lines: DataFrame, store: TableStore, trigger: Trigger = AVAILABLE_NOW
-) -> StreamingQuery:
+def stream_first_purchases(lines: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep `FIRST_PURCHASES` current; the state is one row per product, whatever its lines."""
 
     def apply_batch(commit: Commit, changed: DataFrame) -> None:
         commit.upsert(FIRST_PURCHASES, changed, PRODUCT)
 
     products = first_purchases(parse_dates(lines, ["duedate"]))
-    return start_stream(products, store, FIRST_PURCHASES, apply_batch, trigger, "update")
+    return store_writer(products, store, FIRST_PURCHASES, apply_batch, "update")
 
 
 def stream_active_revenue(
-    lines: DataFrame, domain: DataFrame, store: TableStore, trigger: Trigger = AVAILABLE_NOW
-) -> StreamingQuery:
+    lines: DataFrame, domain: DataFrame, store: TableStore
+) -> DataStreamWriter:
     """Keep `ACTIVE_REVENUE`, the monthly revenue of active products by type, current."""
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
@@ -44,4 +42,4 @@ def stream_active_revenue(
     monthly = parse_dates(lines, ["duedate"]).select(
         "invoiceid", "userid", "amount", month_start("duedate")
     )
-    return start_stream(monthly, store, ACTIVE_REVENUE, apply_batch, trigger)
+    return store_writer(monthly, store, ACTIVE_REVENUE, apply_batch)

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.operators.columns import stack
 from ledgerflow.rates.conversion import convert_amounts
 from ledgerflow.schemas import PAIR, TOTAL
 from ledgerflow.sources.store import Commit, TableStore
-from ledgerflow.streaming.sink import AVAILABLE_NOW, Trigger, start_stream
+from ledgerflow.streaming.sink import store_writer
 
 CONVERSIONS = "conversions"
 DAILY_TOTALS = "daily_conversion_totals"
@@ -16,8 +16,8 @@ _GROUP = ["request_day", *PAIR]
 
 
 def stream_conversions(
-    requests: DataFrame, rates: DataFrame, store: TableStore, trigger: Trigger = AVAILABLE_NOW
-) -> StreamingQuery:
+    requests: DataFrame, rates: DataFrame, store: TableStore
+) -> DataStreamWriter:
     """Append each request once to `CONVERSIONS`, and keep `DAILY_TOTALS` per pair current.
 
     A repeat may come at any time, so Spark's state keeps every request id and has no watermark.
@@ -34,7 +34,7 @@ def stream_conversions(
         commit.upsert(DAILY_TOTALS, totals, _GROUP)
 
     distinct = requests.dropDuplicates(["request_id"])
-    return start_stream(distinct, store, CONVERSIONS, apply_batch, trigger)
+    return store_writer(distinct, store, CONVERSIONS, apply_batch)
 
 
 def _contributions(converted: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from ledgerflow.sources.files import Files
 from ledgerflow.sources.store import TableStore
@@ -20,15 +20,12 @@ class Log(NamedTuple):
 
 
 def replay(
-    logs: Sequence[Log], store: TableStore, start: Callable[..., StreamingQuery], batches: int
+    logs: Sequence[Log], store: TableStore, job: Callable[..., DataStreamWriter], batches: int
 ) -> None:
     """Feed all rows of the logs, unchanged, to a job that takes one file stream per log.
 
     Each log is cut into batches once. They enter the job's inbox one at a time, and the job runs
     until it has caught up. Calling this again on the same store continues where it stopped.
-
-    Args:
-        start: Starts the job on the streams, with a trigger that ends when it has caught up.
     """
     files = Files(store.spark, store.root)
     homes = [f"{store.root}/replays/{log.name}" for log in logs]
@@ -39,14 +36,15 @@ def replay(
         .parquet(f"{home}/inbox")
         for log, home in zip(logs, homes)
     ]
+    writer = job(*streams).trigger(availableNow=True)
     if any(files.names(f"{home}/inbox") for home in homes):
-        start(*streams).awaitTermination()
+        writer.start().awaitTermination()
     names = {name for folder in waiting for name in files.names(folder)}
     for number in sorted(int(name.removeprefix("batch=")) for name in names):
         for folder, home in zip(waiting, homes):
             if files.exists(f"{folder}/batch={number}"):
                 files.rename(f"{folder}/batch={number}", f"{home}/inbox/{number}")
-        start(*streams).awaitTermination()
+        writer.start().awaitTermination()
 
 
 def _cut_once(log: Log, home: str, batches: int, files: Files) -> str:

@@ -40,11 +40,13 @@ def test_the_slower_of_two_writers_fails(spark, store):
 def test_replacing_years_leaves_the_others_in_place(spark, store):
     rows = [(dt.date(year, 5, 1), 1) for year in (2018, 2019, 2020)] + [(None, 1)]
     store.publish("a", frame(spark, rows, "day date, v int"), by_year_of="day")
+    replaced = store.snapshot().folders("a", [2019, 2020])
     untouched = store.snapshot().folders("a", [2018])
     with store.commit() as commit:
         commit.replace_years("a", frame(spark, [(rows[1][0], 2)], "day date, v int"), [2019, 2020])
     assert_same_rows(store.read("a"), [rows[0], (rows[1][0], 2), (None, 1)])
     assert store.snapshot().folders("a", [2018, 2020]) == untouched
+    assert store.superseded_folders() == replaced
 
 
 def test_an_added_column_is_null_in_older_files(spark, store):
