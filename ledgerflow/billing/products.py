@@ -8,7 +8,13 @@ from ledgerflow.functions.dates import in_period
 from ledgerflow.functions.text import plain_name
 from ledgerflow.operators.columns import stack
 from ledgerflow.operators.keyed import flag_present
-from ledgerflow.operators.skew import find_hot_keys, lookup_join, many_to_many_join, with_true_size
+from ledgerflow.operators.skew import (
+    NO_HOT_KEYS,
+    find_hot_keys,
+    lookup_join,
+    many_to_many_join,
+    with_true_size,
+)
 from ledgerflow.schemas import TOTAL
 
 # The status of a product that is in use; case and spaces matter.
@@ -97,9 +103,10 @@ def unheld_products(lines: DataFrame, products: DataFrame) -> DataFrame:
             F.max("duedate").alias("last_duedate"),
         )
     )
-    unheld = billed.join(held.distinct(), PRODUCT, "left_anti")
+    # An anti join would be pushed below the aggregation, where one product can have most lines.
+    unheld = flag_present(billed, held.distinct(), "is_held", NO_HOT_KEYS).where("NOT is_held")
     problem = F.when(F.col("exists"), "other_user").otherwise("no_product")
-    return flag_present(unheld, held.select("relid").distinct(), "exists").select(
+    return flag_present(with_true_size(unheld), held.select("relid").distinct(), "exists").select(
         *PRODUCT, problem.alias("problem"), *billed.drop(*PRODUCT).columns
     )
 

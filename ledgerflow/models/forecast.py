@@ -1,50 +1,56 @@
-"""Forecasting monthly revenue as a linear trend with a seasonal correction."""
+"""Forecasting monthly revenue as a linear trend with a seasonal correction.
+
+Slope, level and season are all medians, so one unusual invoice does not bend the forecast.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.schemas import TOTAL
 
-HISTORY_YEARS = 3
-# With fewer months than this, a slope is mostly noise and the forecast is their mean.
-MIN_MONTHS_FOR_TREND = 6
+HISTORY_MONTHS = 36
 
 
 def forecast_revenue(lines: DataFrame, year: int) -> DataFrame:
-    """Forecast the twelve months of ``year`` from the years before, beside what was billed.
-
-    Each month is corrected by how far the same month lay off the trend before, taking the
-    median so that one unusual invoice does not become a season.
-    """
+    """Forecast the twelve months of ``year`` from the years before, beside what was billed."""
     # Months count from January of the forecast year, so history is negative.
-    index = (F.year("duedate") - year) * 12 + F.month("duedate") - 1
-    monthly = (
-        lines.withColumn("index", index)
-        .where(F.col("index").between(-12 * HISTORY_YEARS, 11))
-        .groupBy("index")
-        .agg(F.sum("amount").cast(TOTAL).alias("revenue"))
+    month = F.col("month")
+    totals = (
+        lines.withColumn("month", (F.year("duedate") - year) * 12 + F.month("duedate") - 1)
+        .where(month.between(-HISTORY_MONTHS, 11))
+        .groupBy("month")
+        .agg(F.sum("amount").alias("revenue"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "revenue"))).alias("by_month"))
     )
-    past = F.when(F.col("index") < 0, F.col("revenue").cast("double"))
-    has_trend = F.count(past) >= MIN_MONTHS_FOR_TREND
-    intercept = F.when(has_trend, F.regr_intercept(past, "index"))
-    fit = monthly.agg(
-        F.when(has_trend, F.regr_slope(past, "index")).otherwise(0).alias("slope"),
-        F.coalesce(intercept, F.avg(past), F.lit(0)).alias("intercept"),
-        F.map_from_entries(F.collect_list(F.struct("index", "revenue"))).alias("revenue_by_index"),
-    )
-
-    def trend(at: Column) -> Column:
-        return F.col("intercept") + F.col("slope") * at
 
     def billed(at: Column) -> Column:
-        return F.try_element_at("revenue_by_index", at)
-
-    month = F.col("index")
-    same_month = [month - 12 * back for back in range(1, HISTORY_YEARS + 1)]
-    misses = F.array(*[F.coalesce(billed(at) - trend(at), F.lit(0)) for at in same_month])
-    season = F.sort_array(misses)[HISTORY_YEARS // 2]
-    return fit.withColumn("index", F.explode(F.sequence(F.lit(0), F.lit(11)))).select(
-        F.make_date(F.lit(year), month + 1, F.lit(1)).alias("month_start"),
-        F.round(trend(month) + season, 2).alias("forecast_revenue"),
-        F.coalesce(billed(month), F.lit(0)).cast(TOTAL).alias("actual_revenue"),
+        return F.try_element_at("by_month", at)
+
+    def trend(at: Column) -> Column:
+        return F.col("level") + F.col("slope") * at
+
+    def miss(at: Column) -> Column:
+        return F.coalesce(billed(at) - trend(at), F.lit(0))
+
+    yearly_growth = _median(range(12 - HISTORY_MONTHS, 0), lambda at: billed(at) - billed(at - 12))
+    level = _median(range(-12, 0), lambda at: billed(at) - F.col("slope") * at)
+    season = _median(range(-HISTORY_MONTHS, 0, 12), lambda back: miss(month + back))
+    return (
+        totals.withColumn("slope", yearly_growth / 12)
+        .withColumn("level", level)
+        .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(11))))
+        .select(
+            F.make_date(F.lit(year), month + 1, F.lit(1)).alias("month_start"),
+            F.round(trend(month) + season, 2).alias("forecast_revenue"),
+            F.coalesce(billed(month), F.lit(0)).cast(TOTAL).alias("actual_revenue"),
+        )
     )
+
+
+def _median(months: range, value: Callable[[Column], Column]) -> Column:
+    """The median of a value over the months in which it is not null; 0 if there are none."""
+    values = F.sort_array(F.array_compact(F.transform(F.lit(list(months)), value)))
+    lower, upper = (F.get(values, F.shiftright(F.size(values) - i, 1)) for i in (1, 0))
+    return F.coalesce((lower + upper).cast("double") / 2, F.lit(0))

@@ -8,17 +8,17 @@ rules are a table, so neither the vocabulary nor the number of types is limited.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import DOMAIN_NAME
 from ledgerflow.operators.skew import lookup_join
 from ledgerflow.session import materialise
 
 _PROFILE = ["wording", "amount_band"]
+# A word with a digit or an inner dot, such as a date or a domain name, and the space before it.
+_VARIABLE_WORD = r" [^ .\d]*+(?:\d|\.[^ ])[^ ]*+"
 
 
 def with_profile(lines: DataFrame) -> DataFrame:
-    """Add the description without names, numbers and punctuation, and the amount's band."""
-    between_words = rf"(?:{DOMAIN_NAME}| |[^\p{{L}} ]++)++"
-    words = F.regexp_replace(F.coalesce("description", F.lit("")), between_words, " ")
+    """Add the description without names, dates and numbers, and the amount's band."""
+    words = F.regexp_replace(F.concat_ws(" ", F.lit(""), "description"), _VARIABLE_WORD, "")
     band = F.signum("amount") * F.ceil(2 * F.log2(1 + F.abs("amount").cast("double")))
     return lines.withColumns(
         {

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.ordering import ascending, sort_key
 from ledgerflow.operators.columns import stack
-from ledgerflow.operators.skew import HotKeys, find_hot_keys, most_pieces
+from ledgerflow.operators.skew import HotKeys, find_hot_keys, keep_apart, most_pieces
 from ledgerflow.session import materialise
 
 Aggregate = Callable[[str], Column]
@@ -75,9 +75,10 @@ def scan_groups(
         return _apply_windows(rows, group, order, scans)
 
     hot_rows, other_rows = hot.split(rows)
-    sliced = _cut_into_slices(hot_rows, [*group, *order])
+    sliced = _cut_into_slices(materialise(hot_rows), [*group, *order])
     padded = stack([sliced.withColumn("_edge", F.lit(0)), *_edges(sliced, group, order, scans)])
-    scanned = _apply_windows(padded, [*group, "_slice"], ["_edge", *order], scans)
+    slices = [*group, "_slice"]
+    scanned = _apply_windows(keep_apart(padded, slices), slices, ["_edge", *order], scans)
     return _apply_windows(other_rows, group, order, scans).unionByName(
         scanned.where(F.col("_edge") == 0).drop("_slice", "_edge")
     )

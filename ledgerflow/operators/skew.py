@@ -35,10 +35,16 @@ def most_pieces(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def input_bytes(df: DataFrame) -> int:
-    """The size of everything that ``df`` reads; huge when Spark does not know it."""
+def keep_apart(df: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """Shuffle by piece, such that adaptive execution cannot merge pieces that compress well."""
+    return df.repartition(most_pieces(df.sparkSession), *piece)
+
+
+def _is_tiny(df: DataFrame) -> bool:
+    """Whether everything that ``df`` reads is known to be about one task's share, or less."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    return size <= hot_key_rows(df.sparkSession) * _BYTES_PER_ROW
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -55,7 +61,7 @@ def with_true_size(df: DataFrame) -> DataFrame:
     Spark can then plan a broadcast, where it would otherwise find out only after shuffling the
     other side of the join.
     """
-    return df if fits_broadcast(df) else materialise(df)
+    return df if _is_tiny(df) or fits_broadcast(df) else materialise(df)
 
 
 class HotKeys:
@@ -115,9 +121,9 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys with more than `hot_key_rows` rows; tiny inputs are not even sampled."""
 
     def find() -> DataFrame | None:
-        limit = hot_key_rows(df.sparkSession)
-        if input_bytes(df) <= limit * _BYTES_PER_ROW:
+        if _is_tiny(df):
             return None
+        limit = hot_key_rows(df.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
         counts = df.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
         return _heaviest(counts, keys, F.col("count") / math.ceil(limit * fraction))
@@ -167,10 +173,9 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
     A key is hot here if it yields many result rows, however small its input, which adaptive
     execution cannot see. Its larger side is cut into pieces and its smaller side copied to each.
     """
-    spark = left.sparkSession
     sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
     lefts, rights = F.count_if("_left"), F.count_if(~F.col("_left"))
-    load = lefts.cast("double") * rights / hot_key_rows(spark)
+    load = (lefts + 1.0) * (rights + 1.0) / hot_key_rows(left.sparkSession)
     loads = sides.dropna().groupBy(*on).agg(load.alias("load"), (lefts >= rights).alias("cut_left"))
     loads = materialise(loads.where("load > 1"))
     if loads.isEmpty():
@@ -184,7 +189,6 @@ def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> D
         if hot := hot_keys(loads.where(F.col("cut_left") == cut_left)):
             (hot_left, left), (hot_right, right) = hot.split(left), hot.split(right)
             cut, copied = (hot_left, hot_right) if cut_left else (hot_right, hot_left)
-            # With a stated number of partitions, the pieces are not merged again for being small.
-            pieces = hot.salt(cut).repartition(most_pieces(spark), *on, _SALT)
+            pieces = keep_apart(hot.salt(cut), [*on, _SALT])
             results.append(pieces.join(hot.replicate(copied), [*on, _SALT]).drop(_SALT))
     return stack([left.join(right, list(on)), *results])

@@ -12,22 +12,28 @@ from ledgerflow.operators.ordered import over_whole_group, scan_groups
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Count rows, values and distinct values of each column; a key has all three equal."""
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.isnotnull(name)).alias("non_null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-        )
-        for name in df.columns
-    ]
+    cells = df.select(F.posexplode(F.array(*[F.col(name).cast("string") for name in df.columns])))
+    values = cells.groupBy("pos", "col").count()
+    # These rows count nothing, and keep every column in the report when the table is empty.
+    positions = df.sparkSession.range(0, len(df.columns), 1, 1).selectExpr("int(id) AS pos")
     return (
-        df.agg(F.array(*profiles).alias("profiles"))
-        .select(F.inline("profiles"))
+        stack([values, positions])
+        .groupBy("pos")
+        .agg(
+            _total("count").alias("row_count"),
+            _total(F.when(F.isnotnull("col"), F.col("count"))).alias("non_null_count"),
+            F.count("col").alias("distinct_count"),
+        )
+        .select(F.get(F.lit(df.columns), "pos").alias("column_name"), "*")
         .withColumn("is_key", F.col("row_count") == F.col("distinct_count"))
+        .drop("pos")
     )
 
 
+def _total(counts: Column | str) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
+
+
 def search_keys(df: DataFrame, columns: Sequence[str], selective: Sequence[str] = ()) -> DataFrame:
     """Measure how close each non-empty subset of the columns comes to identifying a row.
 
@@ -46,19 +52,15 @@ def search_keys(df: DataFrame, columns: Sequence[str], selective: Sequence[str]
     if remaining:
         repeated.append(_repeated_keys(df.groupBy(*remaining).count(), _subsets(remaining)))
 
-    def total(name: str) -> Column:
-        return F.coalesce(F.sum(name), F.lit(0))
-
+    keyed, repeats = _total("keyed_rows"), _total("repeats")
     return (
         stack([*repeated, _null_counts(df, columns)])
         .groupBy("key_columns")
         .agg(
-            total("null_rows").alias("null_rows"),
-            (total("keyed_rows") - total("repeats") + F.count("repeats")).alias("distinct_keys"),
-            total("repeats").alias("repeated_rows"),
-            F.greatest(F.max("repeats"), F.least(total("keyed_rows"), F.lit(1))).alias(
-                "largest_group"
-            ),
+            _total("null_rows").alias("null_rows"),
+            (keyed - repeats + F.count("repeats")).alias("distinct_keys"),
+            repeats.alias("repeated_rows"),
+            F.greatest(F.max("repeats"), F.least(keyed, F.lit(1))).alias("largest_group"),
         )
     )
 

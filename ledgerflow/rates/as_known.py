@@ -31,7 +31,7 @@ def convert_as_known(requests: DataFrame, rates: DataFrame, changes: DataFrame)
     Adds ``rate_date``, ``rate``, ``change_id`` (null for a stored row) and ``converted_amount``.
     """
     hot = find_hot_keys(requests.select(*PAIR).union(changes.select(*PAIR)), PAIR)
-    versions = materialise(_versions_in_force(rates, changes, hot))
+    versions = materialise(_versions_in_force(rates, changes))
     dated = _choose_dates(requests, versions, hot)
     latest = over_earlier_rows(F.max, F.col("version"))
     updates = versions.select(
@@ -47,7 +47,7 @@ def convert_as_known(requests: DataFrame, rates: DataFrame, changes: DataFrame)
     )
 
 
-def _versions_in_force(rates: DataFrame, changes: DataFrame, hot: HotKeys) -> DataFrame:
+def _versions_in_force(rates: DataFrame, changes: DataFrame) -> DataFrame:
     """A version lasts until the first higher-numbered change, which may even precede it."""
     deletes = F.col("op") == "delete"
     scans = {
@@ -58,7 +58,7 @@ def _versions_in_force(rates: DataFrame, changes: DataFrame, hot: HotKeys) -> Da
     events = rate_events(rates, changes).withColumn("highest_first", F.bitwise_not("change_id"))
     always = F.lit("0001-01-01").cast("timestamp_ntz")
     return (
-        scan_groups(events, RATE_KEY, ["highest_first"], scans, hot)
+        scan_groups(events, RATE_KEY, ["highest_first"], scans, find_hot_keys(changes, RATE_KEY))
         .where(~deletes)
         .select(
             *PAIR,
@@ -130,6 +130,10 @@ def _as_of(
     events = stack(
         [updates.withColumn("is_probe", F.lit(False)), probes.withColumn("is_probe", F.lit(True))]
     )
+    if hot:
+        # Hot and other groups are read separately, which would repeat all the steps so far.
+        events = materialise(events)
+        hot = find_hot_keys(events, group)
     scanned = scan_groups(events, group, ["requested_at", "is_probe"], {"state": state}, hot)
     return scanned.where("is_probe").select(*probes.columns, "state")
 
