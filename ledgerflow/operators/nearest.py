@@ -17,6 +17,7 @@ from ledgerflow.operators.skew import (
     HotKeys,
     find_hot_keys,
     fits_broadcast,
+    needed_rows,
     with_true_size,
 )
 
@@ -71,7 +72,8 @@ def nearest_join(
         hot: The hot series of ``left``, if known; found by sampling when they matter.
     """
     values = [name for name in right.columns if name not in by]
-    spans = nearest_spans(right.dropna(subset=[*by, right_on]), by, right_on)
+    observations = needed_rows(right.dropna(subset=[*by, right_on]), left, by)
+    spans = nearest_spans(observations, by, right_on)
     near, far = split_spans(spans, right_on)
     blocks = F.sequence(_block(F.col("span_start")), _block(F.col("span_end")))
     near = near.withColumn("_block", F.explode(blocks))

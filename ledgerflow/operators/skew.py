@@ -145,6 +145,13 @@ def _heaviest(counts: DataFrame, keys: Sequence[str], load: Column) -> DataFrame
     return spark.createDataFrame(values) if values.num_rows else None
 
 
+def needed_rows(lookup: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Cut a large table down to the keys of few facts, such as a stream's batch, while scanning."""
+    if fits_broadcast(lookup) or not fits_broadcast(facts):
+        return lookup
+    return lookup.join(facts.select(*on).distinct(), list(on), "left_semi")
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -154,17 +161,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join skewed ``facts`` to a table with few rows per key (inner, left, semi or anti).
 
-    A small lookup table is left for Spark to broadcast. A large one is first cut down to the keys
-    of the facts if those are small, such as a stream's batch, so that it is only scanned. The
-    ``hot`` keys, found by sampling unless given, are salted.
+    A small lookup table is left for Spark to broadcast. Otherwise the ``hot`` keys, found by
+    sampling unless given, are salted.
     """
     if fits_broadcast(lookup):
         return facts.join(lookup, list(on), how)
-    if fits_broadcast(facts):
-        lookup = lookup.join(facts.select(*on).distinct(), list(on), "left_semi")
     if hot is None:
         hot = find_hot_keys(facts, on)
-    return hot.salt(facts).join(hot.replicate(lookup), [*on, *hot.salt_columns], how).drop(_SALT)
+    copied = hot.replicate(needed_rows(lookup, facts, on))
+    return hot.salt(facts).join(copied, [*on, *hot.salt_columns], how).drop(_SALT)
 
 
 def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

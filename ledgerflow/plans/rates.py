@@ -64,7 +64,10 @@ def rate_mean_update_one(
 
 
 def rate_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the change log into the stored rate table and keep its means right."""
+    """Merge the change log into the stored rate table and keep its means right.
+
+    Each run trusts its log to be no older than the last; `rate_changes_stream` does not.
+    """
     store = TableStore(spark, out_dir)
     seed_rates(store, means.refresh_means(read_table(spark, data_dir, RATES)))
     with store.commit() as commit:

@@ -1,5 +1,6 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -34,14 +35,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting unset, and then gets a temporary folder.
+    Where that is unset, the context's checkpoint folder serves. Only a local session may have
+    neither, and then gets a temporary folder.
     """
     context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None):
+        return f"{named.rstrip('/')}/ledgerflow-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None and not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="ledgerflow-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
     return context.getCheckpointDir()
 
 

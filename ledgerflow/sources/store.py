@@ -101,6 +101,14 @@ class Commit:
         self._await(name)
         return self._snapshot.read(name, years)
 
+    def last_appended(self, name: str) -> DataFrame:
+        """Read back the rows of the latest `append` to a table that is not stored by year."""
+        self._await(name)
+        table = self._snapshot.tables[name]
+        folder = f"{self._snapshot.root}/{table.folders[_WHOLE_TABLE][-1]}"
+        schema = StructType.fromJson(table.schema)
+        return self._snapshot.spark.read.load(folder, format=table.file_format, schema=schema)
+
     def replace(
         self, name: str, df: DataFrame, by_year_of: str | None = None, file_format: str = "parquet"
     ) -> None:

@@ -10,6 +10,7 @@ from ledgerflow.billing.purchases import PRODUCT, first_purchases
 from ledgerflow.billing.revenue import active_domain_counts, active_revenue, sum_totals
 from ledgerflow.functions.dates import month_start
 from ledgerflow.operators.columns import parse_dates, stack
+from ledgerflow.session import materialise
 from ledgerflow.sources.store import Commit, TableStore
 from ledgerflow.streaming.sink import store_writer
 
@@ -31,9 +32,10 @@ def stream_active_revenue(
     lines: DataFrame, domain: DataFrame, store: TableStore
 ) -> DataStreamWriter:
     """Keep `ACTIVE_REVENUE`, the monthly revenue of active products by type, current."""
+    domain_counts = materialise(active_domain_counts(domain))
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        report = active_revenue(batch, active_domain_counts(domain), "month_start")
+        report = active_revenue(batch, domain_counts, "month_start")
         if commit.has(ACTIVE_REVENUE):
             both = stack([report, commit.read(ACTIVE_REVENUE)])
             report = sum_totals(both, "month_start", "product_type")

@@ -24,9 +24,8 @@ def stream_conversions(
     """
 
     def apply_batch(commit: Commit, batch: DataFrame) -> None:
-        converted = convert_amounts(batch, rates)
-        commit.append(CONVERSIONS, converted)
-        totals = _sum_totals(_contributions(converted))
+        commit.append(CONVERSIONS, convert_amounts(batch, rates))
+        totals = _sum_totals(_contributions(commit.last_appended(CONVERSIONS)))
         if commit.has(DAILY_TOTALS):
             stored = commit.read(DAILY_TOTALS)
             same_group = [stored[name].eqNullSafe(totals[name]) for name in _GROUP]

@@ -5,10 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from ledgerflow.operators.skew import HOT_KEY_ROWS_SETTING
 from ledgerflow.session import build_session
 from tests.awkward_tables import awkward_tables
-from tests.support import INPUT_TABLES, settings, write_tables
+from tests.support import AS_IF_LARGE, INPUT_TABLES, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -27,8 +26,7 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Take the paths meant for big data: nothing fits a broadcast, and small keys are hot."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "6"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

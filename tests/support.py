@@ -11,6 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerflow import schemas
+from ledgerflow.operators.skew import HOT_KEY_ROWS_SETTING
+
+# Takes the paths meant for big data: nothing fits a broadcast, and small keys are hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "6"}
 
 INPUT_TABLES = {
     table.name: table

@@ -11,6 +11,7 @@ from ledgerflow.billing.storage import labelled_table, read_invoices
 from ledgerflow.operators.columns import conform
 from ledgerflow.operators.integrity import LoadRejected
 from ledgerflow.plans import billing, deliveries, rates, service
+from ledgerflow.plans.catalog import JOBS, expected_sql
 from ledgerflow.rates import means
 from ledgerflow.rates.lookups import RESPONSE_SCHEMA
 from ledgerflow.schemas import FORWARD, INVOICE, RATES
@@ -189,3 +190,9 @@ def test_a_delivery_merge_equals_a_full_relabelling(spark, sample_dir, store):
     assert_same_rows(read_invoices(store), labelled_table(everything))
     assert effects.where("effect = 'backdated'").count() > 0
     assert None not in reasons(store.read("rejected_invoice_files"))
+
+
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not expected_sql(job)])
+def test_empty_tables_give_only_the_rows_that_always_exist(spark, empty_dir, name):
+    fixed_rows = {"key_profile_approx": 22, "key_overlap_approx": 21, "revenue_forecast": 12}
+    assert len(JOBS[name](spark, empty_dir).collect()) == fixed_rows.get(name, 0)

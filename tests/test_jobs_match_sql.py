@@ -1,31 +1,49 @@
-"""Every job whose result SQL can state returns exactly that result."""
+"""Every job runs on every kind of input, and returns exactly what its SQL states, if it has any."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from ledgerflow.plans.catalog import JOBS, expected_sql
-from tests.support import assert_matches_sql, settings
-
-each_job = pytest.mark.parametrize(
-    "job", [pytest.param(job, id=name) for name, job in JOBS.items() if expected_sql(job)]
-)
-
-
-@each_job
-def test_on_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, expected_sql(job))
-
-
-@each_job
-def test_on_awkward_tables_as_if_large(spark, awkward_dir, as_if_large, job):
-    with settings(spark, {"spark.sql.session.timeZone": "America/Sao_Paulo"}):
-        assert_matches_sql(job(spark, awkward_dir), awkward_dir, expected_sql(job))
-
-
-@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
-def test_on_empty_tables(spark, empty_dir, job):
-    result = job(spark, empty_dir)
-    if sql := expected_sql(job):
-        assert_matches_sql(result, empty_dir, sql)
-    else:
-        fixed_rows = {"key_profile_approx": 22, "key_overlap_approx": 21, "revenue_forecast": 12}
-        assert len(result.collect()) == fixed_rows.get(job.__name__, 0)
+from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+
+UNUSUAL_SESSION = {
+    "spark.sql.ansi.enabled": "false",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.session.timeZone": "America/Sao_Paulo",
+}
+SCENARIOS = {
+    "sample": ("sample_dir", {}),
+    "awkward": ("awkward_dir", UNUSUAL_SESSION),
+    "awkward_as_if_large": ("awkward_dir", AS_IF_LARGE),
+    "empty": ("empty_dir", {}),
+}
+
+
+@pytest.fixture(scope="module", params=SCENARIOS)
+def checks(request, spark):
+    """Start the selected jobs of a scenario side by side, since each keeps few cores busy."""
+    fixture, session_settings = SCENARIOS[request.param]
+    folder = request.getfixturevalue(fixture)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["checks"] == request.param
+    ]
+
+    def check(job):
+        result = job(spark, folder)
+        if sql := expected_sql(job):
+            assert_matches_sql(result, folder, sql)
+        else:
+            assert result.toArrow().num_rows > 0 or request.param == "empty"
+
+    with settings(spark, session_settings), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(check, JOBS[name]) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job(checks, name):
+    checks[name].result()

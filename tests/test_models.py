@@ -29,7 +29,6 @@ def test_renewals_are_predicted_well_and_the_quality_is_reported(spark, folder,
     kept, lost = rows.renewed.sum(), (~rows.renewed).sum()
     roc_area = (rows.probability.rank()[rows.renewed].sum() - kept * (kept + 1) / 2) / (kept * lost)
     error = ((rows.probability - rows.renewed) ** 2).mean()
-    print("QUALITY", roc_area, error, rows.renewed.var(ddof=0))
     assert roc_area >= 0.72 and error < rows.renewed.var(ddof=0)
     reported = TableStore(spark, tmp_path).read("renewal_quality").first()
     expected = (len(rows), roc_area, error, rows.renewed.var(ddof=0))
@@ -54,7 +53,6 @@ def test_later_and_undated_lines_do_not_affect_predictions(spark, sample_dir):
 def test_line_types_are_predicted_well_and_the_accuracy_is_reported(spark, folder, tmp_path):
     rows = models.invoice_type_prediction(spark, folder, str(tmp_path)).toArrow().to_pandas()
     accuracy = (rows.known_type == rows.predicted_type).sum() / rows.known_type.count()
-    print("QUALITY", accuracy)
     assert accuracy >= 0.9
     assert TableStore(spark, tmp_path).read("type_accuracy").first().accuracy == accuracy
 
@@ -83,7 +81,6 @@ def test_the_forecast_is_close(spark, folder):
         WHERE year(duedate) = 2021 GROUP BY 1"""
     assert_same_rows([(month, actual) for month, _, actual in rows], run_sql(folder, sql))
     error = sum(abs(forecast - float(actual)) for _, forecast, actual in rows)
-    print("QUALITY", error / float(sum(row[2] for row in rows)))
     assert error <= (0.08 if folder.endswith("sf0.1") else 0.2) * float(sum(r[2] for r in rows))
 
 
@@ -94,7 +91,6 @@ def test_segments_are_tight_and_stable(spark, folder):
     centres = features.groupby(users.segment).mean()
     distances = ((features.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     own = distances[np.arange(len(users)), users.segment]
-    print("QUALITY", own.sum() / features.size, (own == distances.min(axis=1)).mean())
     assert list(centres.index) == list(range(6))
     assert own.sum() <= 0.25 * features.size and (own == distances.min(axis=1)).mean() >= 0.95
 
@@ -121,7 +117,6 @@ def test_linkage_recovers_hidden_product_ids(spark, sample_dir):
     hidden = lines.withColumns({"hidden": F.col("relid"), "relid": F.lit(None).cast("bigint")})
     links = link_lines(hidden, products).toArrow().to_pandas()
     correct = (links.product_id == links.hidden).sum()
-    print("QUALITY", correct / len(links), correct / links.product_id.count())
     assert correct >= 0.9 * len(links) and correct >= 0.95 * links.product_id.count()
 
 
