@@ -7,7 +7,7 @@ from ledgerflow.billing.products import ACTIVE
 from ledgerflow.functions.text import plain_name
 from ledgerflow.operators.columns import stack
 from ledgerflow.operators.components import connected_components
-from ledgerflow.operators.skew import lookup_join
+from ledgerflow.operators.joins import lookup_join
 from ledgerflow.schemas import TOTAL
 from ledgerflow.session import materialise
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import DOMAIN_NAME, plain_name
 from ledgerflow.operators.columns import compute_once
-from ledgerflow.operators.skew import find_hot_keys, lookup_join
+from ledgerflow.operators.joins import lookup_join
+from ledgerflow.operators.skew import find_hot_keys
 from ledgerflow.session import materialise
 
 # How the types of lines that bill each table's products begin, in any case.

@@ -7,14 +7,9 @@ from ledgerflow.billing.purchases import PRODUCT, product_lines
 from ledgerflow.functions.dates import in_period
 from ledgerflow.functions.text import plain_name
 from ledgerflow.operators.columns import stack
+from ledgerflow.operators.joins import lookup_join, many_to_many_join, with_true_size
 from ledgerflow.operators.keyed import flag_present
-from ledgerflow.operators.skew import (
-    NO_HOT_KEYS,
-    find_hot_keys,
-    lookup_join,
-    many_to_many_join,
-    with_true_size,
-)
+from ledgerflow.operators.skew import NO_HOT_KEYS, find_hot_keys
 from ledgerflow.schemas import TOTAL
 
 # The status of a product that is in use; case and spaces matter.

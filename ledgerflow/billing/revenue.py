@@ -12,8 +12,8 @@ from ledgerflow.billing.products import ACTIVE
 from ledgerflow.billing.purchases import PRODUCT
 from ledgerflow.functions.dates import in_period, month_start
 from ledgerflow.functions.numbers import total_times_rate
+from ledgerflow.operators.joins import many_to_many_join
 from ledgerflow.operators.nearest import nearest_spans
-from ledgerflow.operators.skew import many_to_many_join
 from ledgerflow.rates.conversion import rate_series
 from ledgerflow.schemas import DESTINATION, PAIR, SOURCE, TOTAL
 from ledgerflow.session import materialise

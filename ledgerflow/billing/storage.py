@@ -8,8 +8,8 @@ from ledgerflow.billing.purchases import PRODUCT, label_purchases
 from ledgerflow.functions.ordering import sort_key
 from ledgerflow.operators.columns import conform, stack
 from ledgerflow.operators.integrity import Checked, promote, require_clean
+from ledgerflow.operators.joins import lookup_join
 from ledgerflow.operators.keyed import latest_per_key
-from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import INVOICE, Table
 from ledgerflow.session import materialise
 from ledgerflow.sources.store import Commit, TableStore, stored_year, years_of

@@ -8,7 +8,7 @@ rules are a table, so neither the vocabulary nor the number of types is limited.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.skew import lookup_join
+from ledgerflow.operators.joins import lookup_join
 from ledgerflow.session import materialise
 
 _PROFILE = ["wording", "amount_band"]

@@ -8,7 +8,7 @@ the number of passes grows with the logarithm of the longest chain, on ever fewe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.skew import lookup_join
+from ledgerflow.operators.joins import lookup_join
 from ledgerflow.session import materialise
 
 

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import day_first_date
 from ledgerflow.functions.text import text_length
 from ledgerflow.operators.columns import compute_once
+from ledgerflow.operators.joins import lookup_join, with_true_size
 from ledgerflow.operators.keyed import flag_present
 from ledgerflow.operators.ordered import number_rows
-from ledgerflow.operators.skew import HotKeys, lookup_join, with_true_size
+from ledgerflow.operators.skew import HotKeys
 from ledgerflow.schemas import Table
 
 

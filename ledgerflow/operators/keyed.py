@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.ordering import sort_key
-from ledgerflow.operators.skew import HotKeys, lookup_join
+from ledgerflow.operators.joins import lookup_join
+from ledgerflow.operators.skew import HotKeys
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

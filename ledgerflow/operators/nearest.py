@@ -12,14 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.skew import (
-    NO_HOT_KEYS,
-    HotKeys,
-    find_hot_keys,
-    fits_broadcast,
-    needed_rows,
-    with_true_size,
-)
+from ledgerflow.operators.joins import needed_rows, with_true_size
+from ledgerflow.operators.sizes import fits_broadcast
+from ledgerflow.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 
 # Days within REACH_DAYS of an observation are found through blocks of BLOCK_DAYS days. The few
 # spans that stretch further are tested one by one, so a long gap never multiplies rows.

@@ -1,19 +1,17 @@
-"""Joins that stay balanced when a few keys hold a large share of the rows.
+"""Finding the few keys that hold a large share of the rows, and cutting them into pieces.
 
 A sample of the key columns finds the hot keys. It only steers how rows are spread over tasks:
 every row takes part in the result whether or not its key was found to be hot.
 """
 
 import math
-import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.columns import stack
-from ledgerflow.session import materialise
+from ledgerflow.operators.sizes import input_bytes
 
 HOT_KEY_ROWS_SETTING = "spark.ledgerflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
@@ -35,33 +33,14 @@ def most_pieces(spark: SparkSession) -> int:
     return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def keep_apart(df: DataFrame, piece: Sequence[str]) -> DataFrame:
-    """Shuffle by piece, such that adaptive execution cannot merge pieces that compress well."""
-    return df.repartition(most_pieces(df.sparkSession), *piece)
-
-
-def _is_tiny(df: DataFrame) -> bool:
+def is_tiny(df: DataFrame) -> bool:
     """Whether everything that ``df`` reads is known to be about one task's share, or less."""
-    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
-    return size <= hot_key_rows(df.sparkSession) * _BYTES_PER_ROW
-
+    return input_bytes(df) <= hot_key_rows(df.sparkSession) * _BYTES_PER_ROW
 
-def fits_broadcast(df: DataFrame) -> bool:
-    """Whether the size that ``explain("cost")`` shows lets Spark broadcast ``df`` unasked."""
-    threshold = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= int(number) * 1024 ** "bkmgtp".index(unit)
 
-
-def with_true_size(df: DataFrame) -> DataFrame:
-    """Materialise a result that is usually far smaller than Spark's estimate of it.
-
-    Spark can then plan a broadcast, where it would otherwise find out only after shuffling the
-    other side of the join.
-    """
-    return df if _is_tiny(df) or fits_broadcast(df) else materialise(df)
+def keep_apart(df: DataFrame, piece: Sequence[str]) -> DataFrame:
+    """Shuffle by piece, such that adaptive execution cannot merge pieces that compress well."""
+    return df.repartition(most_pieces(df.sparkSession), *piece)
 
 
 class HotKeys:
@@ -121,7 +100,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys with more than `hot_key_rows` rows; tiny inputs are not even sampled."""
 
     def find() -> DataFrame | None:
-        if _is_tiny(df):
+        if is_tiny(df):
             return None
         limit = hot_key_rows(df.sparkSession)
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
@@ -131,8 +110,13 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     return HotKeys(keys, find)
 
 
+def overloaded_keys(loads: DataFrame, keys: Sequence[str], load: Column) -> HotKeys:
+    """The keys of a table with one row per key whose ``load`` exceeds one task's share, 1."""
+    return HotKeys(keys, lambda: _heaviest(loads, keys, load))
+
+
 def _heaviest(counts: DataFrame, keys: Sequence[str], load: Column) -> DataFrame | None:
-    """Fix the keys whose load, in units of one task's share, exceeds 1."""
+    """Fetch the list once, so that both sides of a join and every retry see the same."""
     spark = counts.sparkSession
     pieces = F.least(F.ceil(load), F.lit(most_pieces(spark))).cast("int")
     values = (
@@ -143,57 +127,3 @@ def _heaviest(counts: DataFrame, keys: Sequence[str], load: Column) -> DataFrame
         .toArrow()
     )
     return spark.createDataFrame(values) if values.num_rows else None
-
-
-def needed_rows(lookup: DataFrame, facts: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Cut a large table down to the keys of few facts, such as a stream's batch, while scanning."""
-    if fits_broadcast(lookup) or not fits_broadcast(facts):
-        return lookup
-    return lookup.join(facts.select(*on).distinct(), list(on), "left_semi")
-
-
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Join skewed ``facts`` to a table with few rows per key (inner, left, semi or anti).
-
-    A small lookup table is left for Spark to broadcast. Otherwise the ``hot`` keys, found by
-    sampling unless given, are salted.
-    """
-    if fits_broadcast(lookup):
-        return facts.join(lookup, list(on), how)
-    if hot is None:
-        hot = find_hot_keys(facts, on)
-    copied = hot.replicate(needed_rows(lookup, facts, on))
-    return hot.salt(facts).join(copied, [*on, *hot.salt_columns], how).drop(_SALT)
-
-
-def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner-join two tables that may both repeat a key many times.
-
-    A key is hot here if it yields many result rows, however small its input, which adaptive
-    execution cannot see. Its larger side is cut into pieces and its smaller side copied to each.
-    """
-    sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
-    lefts, rights = F.count_if("_left"), F.count_if(~F.col("_left"))
-    load = (lefts + 1.0) * (rights + 1.0) / hot_key_rows(left.sparkSession)
-    loads = sides.dropna().groupBy(*on).agg(load.alias("load"), (lefts >= rights).alias("cut_left"))
-    loads = materialise(loads.where("load > 1"))
-    if loads.isEmpty():
-        return left.join(right, list(on))
-
-    def hot_keys(among: DataFrame) -> HotKeys:
-        return HotKeys(on, lambda: _heaviest(among, on, F.col("load")))
-
-    results = []
-    for cut_left in (True, False):
-        if hot := hot_keys(loads.where(F.col("cut_left") == cut_left)):
-            (hot_left, left), (hot_right, right) = hot.split(left), hot.split(right)
-            cut, copied = (hot_left, hot_right) if cut_left else (hot_right, hot_left)
-            pieces = keep_apart(hot.salt(cut), [*on, _SALT])
-            results.append(pieces.join(hot.replicate(copied), [*on, _SALT]).drop(_SALT))
-    return stack([left.join(right, list(on)), *results])

@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.columns import stack
+from ledgerflow.operators.joins import lookup_join, with_true_size
 from ledgerflow.operators.nearest import nearest_join
 from ledgerflow.operators.ordered import Scan, over_earlier_rows, over_whole_group, scan_groups
-from ledgerflow.operators.skew import HotKeys, find_hot_keys, lookup_join, with_true_size
+from ledgerflow.operators.skew import HotKeys, find_hot_keys
 from ledgerflow.rates.changes import rate_events
 from ledgerflow.rates.conversion import converted
 from ledgerflow.schemas import DATE, FORWARD, PAIR, RATE_KEY

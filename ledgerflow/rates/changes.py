@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.columns import stack
+from ledgerflow.operators.joins import with_true_size
 from ledgerflow.operators.keyed import latest_per_key, update_from
 from ledgerflow.operators.ordered import from_next_row, over_earlier_rows, scan_groups
-from ledgerflow.operators.skew import find_hot_keys, with_true_size
+from ledgerflow.operators.skew import find_hot_keys
 from ledgerflow.rates.means import refresh_means
 from ledgerflow.schemas import DATE, FORWARD, INVERSE, PAIR, RATE_KEY, TAG
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.columns import stack
 from ledgerflow.operators.integrity import note_faults
+from ledgerflow.operators.joins import lookup_join
 from ledgerflow.operators.keyed import flag_present
-from ledgerflow.operators.skew import lookup_join
 from ledgerflow.schemas import DATE, DESTINATION, FORWARD, PAIR, SOURCE
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.joins import with_true_size
 from ledgerflow.operators.nearest import nearest_spans, split_spans
-from ledgerflow.operators.skew import with_true_size
 from ledgerflow.rates.conversion import rate_series
 from ledgerflow.schemas import PAIR
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_start
 from ledgerflow.operators.components import connected_components
-from ledgerflow.operators.skew import lookup_join
+from ledgerflow.operators.joins import lookup_join
 from ledgerflow.schemas import DATE, DESTINATION, FORWARD, SOURCE
 from ledgerflow.session import materialise
 
@@ -30,7 +30,7 @@ def fit_currency_values(
 
     Months with more currencies than one task should hold are solved across the cluster.
     """
-    links = materialise(_links(rates).withColumn("is_base", F.col("currency_key") == base))
+    links = materialise(_links(rates).withColumn("is_base", base.eqNullSafe(F.col("currency_key"))))
     sizes = links.groupBy("month_start").agg(F.count_distinct("currency_key").alias("size"))
     large = [row[0] for row in sizes.where(F.col("size") > max_currencies_per_task).collect()]
     is_large = F.col("month_start").isin(large)

@@ -11,7 +11,7 @@ from ledgerflow.functions.dates import day_first_date, iso_date
 from ledgerflow.functions.numbers import parse_decimal, parse_integer
 from ledgerflow.operators.columns import compute_once
 from ledgerflow.operators.integrity import first_fault
-from ledgerflow.operators.skew import lookup_join
+from ledgerflow.operators.joins import lookup_join
 from ledgerflow.schemas import Table
 from ledgerflow.session import materialise
 
@@ -23,7 +23,7 @@ MAX_LINES_PER_RECORD = 10_000
 def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Read CSV files as ``file_path``, ``record_no`` and ``record_text``.
 
-    A record is numbered by the line on which it starts, so the header is record 1. Quoted fields
+    A record is numbered by the line on which it starts, and line 1 is the header. Quoted fields
     may hold line breaks, and unlike with Spark's ``multiLine`` option a large file is still read
     by many tasks: a line starts a record if an even number of quotes precede it in the file.
     """
@@ -40,16 +40,15 @@ def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     overrun = F.floor((F.col("line_no") - F.col("record_no")) / MAX_LINES_PER_RECORD)
     parts = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
     text = F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "")
+    # The stray quote keeps the remainder of an overlong record from passing as data.
+    cut_mark = F.when(F.col("overrun") > 0, '..."').otherwise("")
     return (
         placed.groupBy("file_path", "record_no", overrun.alias("overrun"))
         .agg(F.min("line_no").alias("first_line"), text.alias("text"))
         .select(
             "file_path",
             F.col("first_line").alias("record_no"),
-            # The stray quote keeps the remainder of an overlong record from passing as data.
-            F.concat(F.when(F.col("overrun") > 0, '..."').otherwise(""), "text").alias(
-                "record_text"
-            ),
+            F.concat(cut_mark, "text").alias("record_text"),
         )
     )
 
@@ -60,15 +59,20 @@ def _place_lines(lines: DataFrame) -> DataFrame:
     Lines are counted within their split, and one summary row per split carries the counts on.
     """
     in_split = Window.partitionBy("file_path", "split").orderBy("position")
-    quotes_before = F.sum("quotes").over(in_split) - F.col("quotes")
-    counted = lines.withColumns({"line": F.row_number().over(in_split), "odd": quotes_before % 2})
+    # The header is never checked, so a stray quote in it must not swallow the lines after it.
+    is_header = (F.col("split") == 0) & (F.col("line") == 1)
+    counted = (
+        lines.withColumn("line", F.row_number().over(in_split))
+        .withColumn("quotes", F.when(is_header, 0).otherwise(F.col("quotes")))
+        .withColumn("odd", (F.sum("quotes").over(in_split) - F.col("quotes")) % 2)
+    )
 
+    # Which lines start a record depends on whether the split begins inside quotes; note both.
+    last_starts = [F.max(F.when(F.col("odd") == odd, F.col("line"))) for odd in (0, 1)]
     summaries = counted.groupBy("file_path", "split").agg(
         F.count("*").alias("lines"),
         F.sum("quotes").alias("quotes"),
-        F.array(*[F.max(F.when(F.col("odd") == odd, F.col("line"))) for odd in (0, 1)]).alias(
-            "last_start"
-        ),
+        F.array(*last_starts).alias("last_start"),
     )
     earlier_splits = (
         Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)

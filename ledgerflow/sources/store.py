@@ -23,8 +23,8 @@ from ledgerflow.operators.keyed import latest_per_key
 from ledgerflow.session import discarding_intermediates, scratch_folder
 from ledgerflow.sources.files import Files
 
-# Upserts are merged when a table is read, and folded into one folder when there are this many.
-MAX_UPSERT_FOLDERS = 16
+# The number of appends or upserts after which `Commit.compact` folds a table's folders.
+MAX_FOLDERS = 16
 CONCURRENT_WRITES = 4
 
 _WHOLE_TABLE = "all"
@@ -137,14 +137,20 @@ class Commit:
     def upsert(self, name: str, df: DataFrame, key: Sequence[str]) -> None:
         """Set the rows of some keys, at a cost that follows the new rows and not the table.
 
-        A table takes one upsert per commit, with at most one row per key.
+        A table takes one upsert per commit, with at most one row per key. Reads merge them.
         """
         version = F.lit(self._snapshot.version).cast("bigint")
-        if self.has(name) and len(self._snapshot.folders(name)) >= MAX_UPSERT_FOLDERS:
-            self.replace(name, self.read(name).withColumn("_version", version - 1))
+        self.compact(name)
         self.append(name, df.withColumn("_version", version))
         self._snapshot.tables[name].upsert_key = list(key)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table if many small writes have made it slow to read."""
+        self._await(name)
+        table = self._snapshot.tables.get(name)
+        if table and any(len(folders) >= MAX_FOLDERS for folders in table.folders.values()):
+            self.replace(name, self.read(name), table.by_year_of, table.file_format)
+
     def finish_writes(self) -> None:
         """Wait for all writes."""
         for name in list(self._running):

@@ -60,7 +60,7 @@ def test_records_are_typed_or_given_a_reason(spark):
 def test_records_with_line_breaks_survive_file_splits(spark, tmp_path, line_end):
     generator = random.Random(4)
     texts = ["plain", 'say "hi"', "two\nlines", "a\r\n\r\nb", '"\n"', "long\n" * 90]
-    records = [csv_line([n, *generator.choices(texts, k=2)]) for n in range(60)]
+    records = ['odd"header'] + [csv_line([n, *generator.choices(texts, k=2)]) for n in range(60)]
     (path := tmp_path / "split.csv").write_bytes((line_end.join(records) + line_end).encode())
     starts = [1 + sum(text.count("\n") + 1 for text in records[:n]) for n in range(len(records))]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):

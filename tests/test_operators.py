@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerflow.operators import keyed, ordered, skew
+from ledgerflow.operators import joins, keyed, ordered
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.nearest import nearest_join
 from tests.support import assert_same_rows, frame, settings, tuples
@@ -29,18 +29,18 @@ def largest_task_share(df):
 def test_lookup_join_equals_a_plain_join(spark, as_if_large, how):
     facts = frame(spark, skewed_rows(1, 300, hot_key=1), "k int, v int")
     lookup = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (None, "d"), (9, "e")], "k int, w string")
-    assert_same_rows(skew.lookup_join(facts, lookup, ["k"], how), facts.join(lookup, "k", how))
+    assert_same_rows(joins.lookup_join(facts, lookup, ["k"], how), facts.join(lookup, "k", how))
 
 
 def test_many_to_many_join_with_a_hot_key_on_each_side(spark, as_if_large):
     left = frame(spark, skewed_rows(1, 120, hot_key=1), "k int, v int")
     right = frame(spark, skewed_rows(2, 120, hot_key=2), "k int, w int")
-    assert_same_rows(skew.many_to_many_join(left, right, ["k"]), left.join(right, "k"))
+    assert_same_rows(joins.many_to_many_join(left, right, ["k"]), left.join(right, "k"))
 
 
 def test_identical_rows_are_spread_over_tasks(spark, as_if_large):
     copies = spark.range(0, 6400, numPartitions=64).selectExpr("id DIV 10000 AS k")
-    joined = skew.lookup_join(copies, spark.range(5).selectExpr("id AS k", "id AS w"), ["k"])
+    joined = joins.lookup_join(copies, spark.range(5).selectExpr("id AS k", "id AS w"), ["k"])
     numbered = ordered.number_rows(copies.withColumn("v", F.col("k")), ["k"], ["v"], "n")
     assert largest_task_share(joined) < 0.35
     assert largest_task_share(numbered) < 0.35

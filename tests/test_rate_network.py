@@ -92,3 +92,8 @@ def test_months_too_large_for_one_task_give_the_same_values(spark):
     rates = frame(spark, rows, RATES.schema)
     fitted = fit_currency_values(rates, F.lit(0), max_currencies_per_task=2)
     assert_same_rows(fitted, expected_values(rows, 0))
+
+
+def test_without_a_base_currency_nothing_is_reachable(spark):
+    rates, base = frame(spark, [(DAY, 1, 2, Decimal(2))], RATES.schema), F.lit(None).cast("bigint")
+    assert shortest_routes(rates, base).isEmpty() and fit_currency_values(rates, base).isEmpty()

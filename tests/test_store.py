@@ -59,7 +59,7 @@ def test_an_added_column_is_null_in_older_files(spark, store):
 
 
 def test_upserts_are_merged_and_folded(spark, store, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_UPSERT_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     expected = {}
     for step in range(7):
         rows = [(step % 4, step), (None, step)]
