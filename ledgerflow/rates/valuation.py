@@ -1,7 +1,8 @@
 """One consistent monthly value per currency, fitted to all quoted pairs by least squares.
 
 The quotes of a month are first reduced to a count and a sum of logarithms per pair. What is left
-is a linear system with one unknown per currency: the weighted Laplacian of the quote graph.
+is a linear system with one unknown per currency: the weighted Laplacian of the quote graph. It
+is solved by conjugate gradients with a diagonal preconditioner.
 """
 
 import numpy as np
@@ -15,24 +16,24 @@ from ledgerflow.operators.joins import lookup_join
 from ledgerflow.schemas import DATE, DESTINATION, FORWARD, SOURCE
 from ledgerflow.session import materialise
 
-# A month with this many currencies is a 32 MB matrix, which one task solves directly.
-MAX_CURRENCIES_PER_TASK = 2_000
+# A month with this many links is about 70 MB, and holds all pairs of 1,400 currencies.
+MAX_LINKS_PER_TASK = 2_000_000
 
 _NODE = ["month_start", "currency_key"]
 _SOLUTION = "month_start date, currency_key bigint, log_value double, quote_count bigint"
-_RELATIVE_SQUARED_RESIDUAL = 1e-26
+_RELATIVE_SQUARED_RESIDUAL = 1e-28
 
 
 def fit_currency_values(
-    rates: DataFrame, base: Column, max_currencies_per_task: int = MAX_CURRENCIES_PER_TASK
+    rates: DataFrame, base: Column, max_links_per_task: int = MAX_LINKS_PER_TASK
 ) -> DataFrame:
     """Fit ``fitted_rate``, in units per base unit, to each month's currencies linked to the base.
 
-    Months with more currencies than one task should hold are solved across the cluster.
+    Months with more links than one task should hold are solved across the cluster.
     """
     links = materialise(_links(rates).withColumn("is_base", base.eqNullSafe(F.col("currency_key"))))
-    sizes = links.groupBy("month_start").agg(F.count_distinct("currency_key").alias("size"))
-    large = [row[0] for row in sizes.where(F.col("size") > max_currencies_per_task).collect()]
+    sizes = links.groupBy("month_start").count()
+    large = [row[0] for row in sizes.where(F.col("count") > max_links_per_task).collect()]
     is_large = F.col("month_start").isin(large)
 
     solution = _solve_per_task(links.where(~is_large))
@@ -64,32 +65,34 @@ def _solve_per_task(links: DataFrame) -> DataFrame:
     # Defined here so that it travels with the task and executors need not install this package.
     def solve(month: pd.DataFrame) -> pd.DataFrame:
         keys, own = np.unique(month["currency_key"], return_inverse=True)
-        weights = np.zeros((len(keys), len(keys)))
-        weights[own, np.searchsorted(keys, month["neighbour"])] = month["quotes"]
+        other, quotes = np.searchsorted(keys, month["neighbour"]), month["quotes"].to_numpy()
+        count = np.bincount(own, quotes)
         is_base = np.bincount(own, month["is_base"]) > 0
 
-        linked, frontier = is_base.copy(), is_base
-        while frontier.any():
-            frontier = weights[frontier].any(axis=0) & ~linked
-            linked |= frontier
+        linked = is_base.copy()
+        while (reached := other[linked[own] & ~linked[other]]).size:
+            linked[reached] = True
         free = linked & ~is_base
 
-        quote_count = weights.sum(axis=1)
-        laplacian = (np.diag(quote_count) - weights)[np.ix_(free, free)]
-        return pd.DataFrame(
-            {
-                "month_start": month["month_start"].iloc[0],
-                "currency_key": keys[free],
-                "log_value": np.linalg.solve(laplacian, np.bincount(own, month["pull"])[free]),
-                "quote_count": quote_count[free].astype("int64"),
-            }
-        )
+        value, residual = np.zeros(len(keys)), free * np.bincount(own, month["pull"])
+        direction = residual / count
+        error = residual @ direction
+        goal = error * _RELATIVE_SQUARED_RESIDUAL
+        while error > goal:
+            image = free * (count * direction - np.bincount(own, quotes * direction[other]))
+            step = error / (direction @ image)
+            value, residual = value + step * direction, residual - step * image
+            previous, error = error, residual @ (residual / count)
+            direction = residual / count + error / previous * direction
+
+        solved = {"currency_key": keys, "log_value": value, "quote_count": count.astype("int64")}
+        return pd.DataFrame(solved)[free].assign(month_start=month["month_start"].iloc[0])
 
     return links.groupBy("month_start").applyInPandas(solve, _SOLUTION)
 
 
 def _solve_across_tasks(links: DataFrame) -> DataFrame:
-    """Run conjugate gradients with a diagonal preconditioner, all months in one system."""
+    """Take the same steps as `_solve_per_task` with joins, all months in one system."""
     links = materialise(_linked_to_base(links).where("NOT is_base"))
     residual, direction, count = F.col("residual"), F.col("direction"), F.col("quote_count")
     state = materialise(

@@ -90,7 +90,7 @@ def test_months_too_large_for_one_task_give_the_same_values(spark):
         for a, b in pairs[month]
     ]
     rates = frame(spark, rows, RATES.schema)
-    fitted = fit_currency_values(rates, F.lit(0), max_currencies_per_task=2)
+    fitted = fit_currency_values(rates, F.lit(0), max_links_per_task=2)
     assert_same_rows(fitted, expected_values(rows, 0))
 
 
