@@ -25,8 +25,9 @@ _LINK = ["source_table", "product_id", "product_name", "evidence", "score"]
 def link_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``source_table``, ``product_id``, ``product_name``, ``evidence`` and ``score``.
 
-    They are null on lines that seem to bill no product. A link needs the id or the name; only a
-    line that offers neither, and does not have ``relid`` 0, is linked by its type and dates.
+    They are null on lines that seem to bill no product. A link needs the id or the name, and
+    both if the line's type points to the other table. Only a line that offers neither, and does
+    not have ``relid`` 0, is linked by its type and dates.
     """
     name = F.lower(F.regexp_extract(F.coalesce("description", F.lit("")), DOMAIN_NAME, 0))
     hints = [F.when(F.col("type").rlike(f"(?i)^ *({p})"), t) for t, p in TYPE_PREFIXES.items()]
@@ -37,13 +38,14 @@ def link_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.day("duedate").alias("billing_day"),
     )
     hot = find_hot_keys(lines, ["userid"])
-    described = lines.withColumn("clues", clues)
-    asked = described.select("userid", "clues").distinct()
+    described = lines.withColumn("clues", clues).withColumn("clues_id", F.xxhash64("clues"))
+    asked = described.select("userid", "clues_id", "clues").distinct()
     searches = _index_keys(F.col("clues.id"), F.col("clues.billing_day"), F.col("clues.name"))
     found = lookup_join(
         asked.withColumn("key", searches), _index(products), ["userid", "key"], "inner", hot
     )
-    joined = lookup_join(described, materialise(_shortlists(found)), ["userid", "clues"], hot=hot)
+    shortlists = materialise(_shortlists(found))
+    joined = lookup_join(described, shortlists, ["clues_id", "userid"], hot=hot)
     best = F.array_max(F.transform("candidates", _final_score))
     linked = compute_once(joined, {"best": best})
     return linked.select(*lines.columns, *[f"best.{field}" for field in _LINK])
@@ -87,15 +89,26 @@ def _shortlists(found: DataFrame) -> DataFrame:
     kinds = ("id", "name", "type", "billing_day")
     agrees = {kind: F.col(f"clues.{kind}") == F.col(f"product.{kind}") for kind in kinds}
     no_other_clue = F.isnull("clues.id") & (F.col("clues.name") == "")
+    plausible = F.when(~agrees["type"], agrees["id"] & agrees["name"]).otherwise(
+        agrees["id"] | agrees["name"] | (no_other_clue & agrees["type"])
+    )
     candidate = F.struct(
         sum(F.when(it, POINTS[kind]).otherwise(0) for kind, it in agrees.items()).alias("points"),
         F.concat_ws(",", *[F.when(it, kind) for kind, it in agrees.items()]).alias("evidence"),
         "product",
     )
+    # Only those that the date of a line could still put first are worth carrying to the lines.
+    close_enough = F.col("most_points") - POINTS["lifetime"]
+    contenders = F.array_distinct(F.filter("candidates", lambda c: c["points"] >= close_enough))
     return (
-        found.where(agrees["id"] | agrees["name"] | (no_other_clue & agrees["type"]))
-        .groupBy("userid", "clues")
-        .agg(F.array_distinct(F.collect_list(candidate)).alias("candidates"))
+        found.where(plausible)
+        .select("userid", "clues_id", candidate.alias("candidate"))
+        .groupBy("userid", "clues_id")
+        .agg(
+            F.collect_list("candidate").alias("candidates"),
+            F.max("candidate.points").alias("most_points"),
+        )
+        .select("userid", "clues_id", contenders.alias("candidates"))
     )
 
 

@@ -111,10 +111,13 @@ def external_quotes_append(
 
 
 def rates_mirror(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the reverse direction of every rate; ``unmirrored_rates`` says why some have none."""
+    """Store every rate with its reverse direction; ``unmirrored_rates`` says why some have none."""
     rates = read_table(spark, data_dir, RATES)
-    TableStore(spark, out_dir).publish("unmirrored_rates", reverse.unmirrored(rates))
-    return reverse.mirror_rates(rates)
+    store = TableStore(spark, out_dir)
+    with store.commit() as commit:
+        commit.replace(RATES.name, reverse.mirror_rates(rates), by_year_of=DATE)
+        commit.replace("unmirrored_rates", reverse.unmirrored(rates))
+    return store.read(RATES.name)
 
 
 def rates_backfill_inverse(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,7 @@ def test_linkage_weighs_id_name_type_and_dates(spark, either_size):
         (4, 1, "Hosting", None, "Plan - b.test", None, day): ("hosting", 8),
         (5, 1, "Domain", None, "Renewal", None, day): ("domain", 7),
         (6, 1, "Fee", 0, "Reminder", None, day): (None, None),
+        (8, 1, "Hosting", 99, "Plan - a.test", None, day): (None, None),
         (7, 2, "Domain", 7, "Renewal - a.test", None, day): (None, None),
     }
     products = all_products(domain, frame(spark, hosted, HOSTING.schema))
