@@ -15,6 +15,7 @@ from ledgerflow.operators.ordered import (
     over_whole_group,
     scan_groups,
 )
+from ledgerflow.operators.skew import HotKeys
 from ledgerflow.schemas import INVOICE, TOTAL
 
 PRODUCT = ["userid", "relid"]
@@ -29,12 +30,14 @@ def product_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.isnotnull("userid") & (F.col("relid") != 0))
 
 
-def label_purchases(lines: DataFrame, label_all: bool = False) -> DataFrame:
+def label_purchases(
+    lines: DataFrame, label_all: bool = False, hot: HotKeys | None = None
+) -> DataFrame:
     """Add ``purchase_order``, from 1 per product, and ``purchase_type``, new or renew.
 
     A line with a null in `LINE_IDENTITY` takes its number but no label, unless ``label_all``.
     """
-    numbered = number_rows(lines, PRODUCT, PURCHASE_ORDER, "purchase_order")
+    numbered = number_rows(lines, PRODUCT, PURCHASE_ORDER, "purchase_order", hot)
     return numbered.withColumn("purchase_type", _label(F.col("purchase_order"), label_all))
 
 

@@ -7,9 +7,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerflow.billing.purchases import PRODUCT, label_purchases
 from ledgerflow.functions.ordering import sort_key
 from ledgerflow.operators.columns import conform, stack
-from ledgerflow.operators.integrity import Checked, promote, require_clean
-from ledgerflow.operators.joins import lookup_join
+from ledgerflow.operators.integrity import promote, require_clean
+from ledgerflow.operators.joins import lookup_join, with_true_size
 from ledgerflow.operators.keyed import latest_per_key
+from ledgerflow.operators.skew import HotKeys, find_hot_keys
 from ledgerflow.schemas import INVOICE, Table
 from ledgerflow.session import materialise
 from ledgerflow.sources.store import Commit, TableStore, stored_year, years_of
@@ -18,9 +19,9 @@ from ledgerflow.sources.store import Commit, TableStore, stored_year, years_of
 LABELLED_INVOICE = StructType([*INVOICE.schema, StructField("purchase_type", StringType())])
 
 
-def labelled_table(lines: DataFrame) -> DataFrame:
+def labelled_table(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Shape typed lines as the stored invoice table."""
-    return conform(label_purchases(lines), LABELLED_INVOICE)
+    return conform(label_purchases(lines, hot=hot), LABELLED_INVOICE)
 
 
 def read_invoices(store: TableStore) -> DataFrame:
@@ -36,16 +37,18 @@ def load_extracts(
     Raises:
         LoadRejected: In strict mode, before anything is written, if any row is faulty.
     """
-    checked: dict[str, Checked] = {table.name: promote(df, table) for table, df in extracts}
+    loads = [(table.name, extract, promote(extract, table)) for table, extract in extracts]
     if strict:
-        for name, rows in checked.items():
+        for name, _, rows in loads:
             require_clean(rows.rejected, name)
-    for name, rows in checked.items():
+    for name, extract, rows in loads:
+        commit.replace(f"{name}_quarantine", rows.rejected)
         if name == INVOICE.name:
-            commit.replace(name, labelled_table(rows.accepted), by_year_of="duedate")
+            # Sampling the extract reads two columns; sampling the accepted rows would check all.
+            hot = find_hot_keys(extract, PRODUCT)
+            commit.replace(name, labelled_table(rows.accepted, hot), by_year_of="duedate")
         else:
             commit.replace(name, rows.accepted)
-        commit.replace(f"{name}_quarantine", rows.rejected)
 
 
 def upsert_products(stored: DataFrame, delivered: DataFrame, table: Table) -> DataFrame:
@@ -61,7 +64,7 @@ def merge_invoice_lines(commit: Commit, added: DataFrame) -> DataFrame:
     Only products that gain lines are relabelled, and only years with a change are rewritten.
     The result can be read until the commit ends.
     """
-    gaining = added.select(*PRODUCT).distinct()
+    gaining = with_true_size(added.select(*PRODUCT).distinct())
 
     def stored_lines(how: str, years: list[int] | None = None) -> DataFrame:
         stored = conform(commit.read(INVOICE.name, years), LABELLED_INVOICE)

@@ -12,6 +12,11 @@ def text_length(text: Column | str) -> Column:
     return F.length(F.rtrim(text))
 
 
+def exceeds(text: Column | str, width: int) -> Column:
+    """Whether the `text_length` is over a width. Counting bytes is free and clears most texts."""
+    return (F.octet_length(text) > width) & (text_length(text) > width)
+
+
 def plain_name(text: Column | str) -> Column:
     """Lower case without surrounding spaces; null if nothing remains."""
     return F.nullif(F.lower(F.trim(text)), F.lit(""))

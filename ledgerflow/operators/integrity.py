@@ -5,13 +5,15 @@ null on good rows. The others list violations for a report.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import day_first_date
-from ledgerflow.functions.text import text_length
+from ledgerflow.functions.text import exceeds, text_length
 from ledgerflow.operators.columns import compute_once
 from ledgerflow.operators.joins import lookup_join, with_true_size
 from ledgerflow.operators.keyed import flag_present
@@ -46,7 +48,7 @@ def note_faults(df: DataFrame, faults: Mapping[str, Column]) -> DataFrame:
 def row_faults(table: Table) -> dict[str, Column]:
     """The conditions under which a row lacks a required value or exceeds a width."""
     missing = {f"missing:{name}": F.isnull(name) for name in table.required}
-    too_long = {f"too_long:{name}": text_length(name) > n for name, n in table.widths.items()}
+    too_long = {f"too_long:{name}": exceeds(name, n) for name, n in table.widths.items()}
     return missing | too_long
 
 
@@ -108,7 +110,7 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def null_violations(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """Repeat each row once per required column that is null, named in ``column_name``."""
-    any_null = " OR ".join(f"`{name}` IS NULL" for name in required)
+    any_null = reduce(or_, map(F.isnull, required))
     missing = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in required]))
     return df.where(any_null).withColumn("column_name", F.explode(missing))
 
@@ -124,9 +126,8 @@ def length_violations(df: DataFrame, widths: Mapping[str, int]) -> DataFrame:
         )
         for name, width in widths.items()
     ]
-    # Counting bytes is free and rules out nearly every row.
-    suspect = " OR ".join(f"octet_length(`{name}`) > {width}" for name, width in widths.items())
-    measured = df.where(suspect).select("*", F.inline(F.array(*texts)))
+    any_too_long = reduce(or_, [exceeds(name, width) for name, width in widths.items()])
+    measured = df.where(any_too_long).select("*", F.inline(F.array(*texts)))
     return measured.where("text_length > max_length")
 
 

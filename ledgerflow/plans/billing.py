@@ -40,7 +40,7 @@ def billing_report_run(
     The extracts may be Parquet or CSV. The tables, their quarantines, ``relationship_report``
     and ``revenue_report`` are published together; with ``strict``, only if no row is faulty.
     """
-    tables = (DOMAIN, HOSTING, INVOICE)
+    tables = (INVOICE, HOSTING, DOMAIN)
     store = TableStore(spark, out_dir)
     with store.commit() as commit:
         load_extracts(commit, _extracts(spark, data_dir, *tables), strict)

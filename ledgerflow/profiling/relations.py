@@ -7,6 +7,7 @@ value costs one row instead of the product of its two counts.
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import permutations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -103,13 +104,35 @@ def match_counts(tables: Mapping[str, DataFrame], relations: Sequence[Relation])
     matching = sum_over_keys("left_rows * right_rows")
     percentage = F.try_divide(matching, F.expr("sum(keys * left_rows)")) * 100
     return (
-        match_histogram(tables, relations)
+        match_histogram(_without_unmatchable(tables, relations), relations)
         .groupBy("relation")
         .agg(matching.alias("matching_count"), percentage.alias("percentage"))
         .orderBy(F.desc("percentage"), "relation")
     )
 
 
+def _without_unmatchable(
+    tables: Mapping[str, DataFrame], relations: Sequence[Relation]
+) -> dict[str, DataFrame]:
+    """Blank the largest table's values that lie outside the range of all they are compared with.
+
+    They match nothing, just like nulls, which are counted without being shuffled.
+    """
+    largest = next(iter(tables))
+    partners = defaultdict(set)
+    for own, other in (sides for relation in relations for sides in permutations(relation)):
+        if own.table == largest:
+            for column, partner in zip(own.columns, other.columns, strict=True):
+                partners[column].add((other.table, partner))
+
+    def in_range(column: str) -> Column:
+        values = stack([tables[t].select(F.col(c).alias("v")) for t, c in sorted(partners[column])])
+        limits = values.agg(F.struct(F.min("v").alias("low"), F.max("v").alias("high"))).scalar()
+        return F.when(F.col(column).between(limits["low"], limits["high"]), F.col(column))
+
+    return {**tables, largest: tables[largest].withColumns({c: in_range(c) for c in partners})}
+
+
 def try_foreign_keys(tables: Mapping[str, DataFrame], relations: Sequence[Relation]) -> DataFrame:
     """Tell whether each relation ``holds`` as a foreign key, and by how much it fails."""
     parent_unique = sum_over_keys("1", "right_rows > 1") == 0

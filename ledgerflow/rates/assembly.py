@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.columns import stack
 from ledgerflow.operators.integrity import first_fault, note_all_but_first, note_violations
+from ledgerflow.operators.skew import find_hot_keys
 from ledgerflow.rates.currencies import note_unknown_currencies
 from ledgerflow.rates.quotes import both_directions, note_unusable
 from ledgerflow.rates.reverse import inversion_faults, with_mirrors
@@ -33,5 +34,7 @@ def rate_candidates(rates: DataFrame, quotes: DataFrame, currencies: DataFrame)
     candidates = stack(
         [from_feed.drop("is_mirror", "_obstacle"), from_quotes.withColumn("origin", F.lit("quote"))]
     ).withColumn("_rank", F.array_position(F.lit(ORIGINS), F.col("origin")))
-    chosen = note_all_but_first(candidates, RATE_KEY, ["_rank", "quote_id"], "displaced")
+    offered = stack([rates.select(*RATE_KEY), both_directions(quotes).select(*RATE_KEY)])
+    hot = find_hot_keys(offered, RATE_KEY)
+    chosen = note_all_but_first(candidates, RATE_KEY, ["_rank", "quote_id"], "displaced", hot)
     return chosen.drop("_rank")
