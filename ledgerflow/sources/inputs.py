@@ -13,9 +13,14 @@ from ledgerflow.sources.files import Files
 _DELIVERY_PATH = r"/([^/]+)/(\d+)[^/]*\z"
 
 
+def table_path(folder: str, table: Table) -> str:
+    """Where an input table lies: a Parquet file, or a folder of them."""
+    return f"{folder}/{table.name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read ``<folder>/<table>.parquet``, a file or a folder of files."""
-    return spark.read.schema(table.schema).parquet(f"{folder}/{table.name}.parquet")
+    """Read an input table as it is."""
+    return spark.read.schema(table.schema).parquet(table_path(folder, table))
 
 
 def read_dated(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -44,7 +49,7 @@ def read_parquet_or_csv(
     An ``optional`` table is empty if neither file exists.
     """
     files = Files(spark, folder)
-    if files.exists(f"{folder}/{table.name}.parquet"):
+    if files.exists(table_path(folder, table)):
         return read_table(spark, folder, table)
     for name in (table.name, table.name.removeprefix("stg_")):
         if files.exists(path := f"{folder}/{name}.csv"):

@@ -1,70 +1,94 @@
-"""Backfilling a stream job from stored logs, batch by batch."""
+"""Running a stream job over stored tables, batch by batch, until it has caught up.
+
+All rows arrive unchanged. Calling a replay again on the same store continues where it stopped.
+"""
 
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgerflow.schemas import Table
 from ledgerflow.sources.files import Files
+from ledgerflow.sources.inputs import read_table, table_path
 from ledgerflow.sources.store import TableStore
 
+Job = Callable[..., DataStreamWriter]
+
+
+class Replay:
+    """Feeds the tables of an input folder to a job that writes to ``store``."""
+
+    def __init__(self, store: TableStore, data_dir: str, batches: int):
+        if batches < 1:
+            raise ValueError("A replay needs at least one batch.")
+        self._spark = store.spark
+        self._root = f"{store.root}/replays"
+        self._files = Files(store.spark, store.root)
+        self._data_dir = data_dir
+        self._batches = batches
+
+    def in_any_order(self, table: Table, job: Job) -> None:
+        """Stream a table's files, a share of them per batch.
+
+        A folder of files is read in place, and a later run picks up files added since. A single
+        file would be a single batch, so it is first copied into several.
+        """
+        rows = read_table(self._spark, self._data_dir, table)
+        path, home = table_path(self._data_dir, table), f"{self._root}/{table.name}"
+        if len(rows.inputFiles()) < 2 or self._files.exists(home):
+            number = F.pmod(F.xxhash64(*table.columns), self._batches)
+            path = self._cut_once(rows.withColumn("batch", number), home)
+        file_count = len(self._spark.read.schema(table.schema).parquet(path).inputFiles())
+        share = max(1, file_count // self._batches)
+        stream = self._stream(table, path, maxFilesPerTrigger=share)
+        job(stream.select(*table.columns)).trigger(availableNow=True).start().awaitTermination()
+
+    def in_order(self, logs: Sequence[tuple[Table, str]], job: Job) -> None:
+        """Stream each table so that no batch has a lower value in its column than one before.
+
+        A file stream promises no order, so each table is cut into ranges of that column, which
+        enter the job's inbox one at a time while the job is not running.
+        """
+        homes = [f"{self._root}/{table.name}_by_{column}" for table, column in logs]
+        waiting = [self._cut_once(self._by_range(*log), home) for log, home in zip(logs, homes)]
+        inboxes = [f"{home}/inbox" for home in homes]
+        for inbox in inboxes:
+            self._files.make_folder(inbox)
+        streams = [
+            self._stream(table, inbox, recursiveFileLookup=True)
+            for (table, _), inbox in zip(logs, inboxes)
+        ]
+        writer = job(*streams).trigger(availableNow=True)
+
+        if any(map(self._files.names, inboxes)):
+            writer.start().awaitTermination()
+        names = {name for folder in waiting for name in self._files.names(folder)}
+        for number in sorted(int(name.removeprefix("batch=")) for name in names):
+            for folder, inbox in zip(waiting, inboxes):
+                if self._files.exists(f"{folder}/batch={number}"):
+                    self._files.rename(f"{folder}/batch={number}", f"{inbox}/{number}")
+            writer.start().awaitTermination()
+
+    def _stream(self, table: Table, path: str, **options: int | bool) -> DataFrame:
+        return self._spark.readStream.schema(table.schema).options(**options).parquet(path)
+
+    def _by_range(self, table: Table, column: str) -> DataFrame:
+        rows = read_table(self._spark, self._data_dir, table)
+        shares = [(number + 1) / self._batches for number in range(self._batches)]
+        limits = rows.agg(F.percentile_approx(column, shares)).scalar()
+        passed = F.size(F.filter("limits", lambda limit: limit < F.col(column)))
+        return rows.withColumn("limits", limits).select(*table.columns, passed.alias("batch"))
 
-class Log(NamedTuple):
-    """Stored rows to replay. With ``order_by``, no batch holds a lower value than one before."""
-
-    name: str
-    rows: DataFrame
-    order_by: str | None = None
-
-
-def replay(
-    logs: Sequence[Log], store: TableStore, job: Callable[..., DataStreamWriter], batches: int
-) -> None:
-    """Feed all rows of the logs, unchanged, to a job that takes one file stream per log.
-
-    Each log is cut into batches once. They enter the job's inbox one at a time, and the job runs
-    until it has caught up. Calling this again on the same store continues where it stopped.
-    """
-    files = Files(store.spark, store.root)
-    homes = [f"{store.root}/replays/{log.name}" for log in logs]
-    waiting = [_cut_once(log, home, batches, files) for log, home in zip(logs, homes)]
-    streams = [
-        store.spark.readStream.schema(log.rows.schema)
-        .option("recursiveFileLookup", "true")
-        .parquet(f"{home}/inbox")
-        for log, home in zip(logs, homes)
-    ]
-    writer = job(*streams).trigger(availableNow=True)
-    if any(files.names(f"{home}/inbox") for home in homes):
-        writer.start().awaitTermination()
-    names = {name for folder in waiting for name in files.names(folder)}
-    for number in sorted(int(name.removeprefix("batch=")) for name in names):
-        for folder, home in zip(waiting, homes):
-            if files.exists(f"{folder}/batch={number}"):
-                files.rename(f"{folder}/batch={number}", f"{home}/inbox/{number}")
-        writer.start().awaitTermination()
-
-
-def _cut_once(log: Log, home: str, batches: int, files: Files) -> str:
-    """Write the log as one folder per batch, unless an earlier attempt completed."""
-    attempts = [f"{home}/waiting/{name}" for name in files.names(f"{home}/waiting")]
-    if attempts and files.exists(f"{home}/inbox"):
-        return attempts[-1]
-    folder = f"{home}/waiting/{len(attempts):06d}"
-    _number_batches(log, batches).drop("limits").write.parquet(folder, partitionBy="batch")
-    if not files.names(folder):
-        # An empty log is one empty batch, so that the job still publishes its tables.
-        log.rows.limit(0).write.parquet(f"{folder}/batch=0")
-    files.make_folder(f"{home}/inbox")
-    return folder
-
-
-def _number_batches(log: Log, batches: int) -> DataFrame:
-    if log.order_by is None:
-        return log.rows.withColumn("batch", F.pmod(F.xxhash64(*log.rows.columns), batches))
-    shares = [(number + 1) / batches for number in range(batches)]
-    limits = log.rows.agg(F.percentile_approx(log.order_by, shares)).scalar()
-    passed = F.filter("limits", lambda limit: limit < F.col(log.order_by))
-    return log.rows.withColumn("limits", limits).withColumn("batch", F.size(passed))
+    def _cut_once(self, numbered: DataFrame, home: str) -> str:
+        """Write one folder per ``batch``, unless an earlier attempt completed."""
+        completed = f"{home}/_completed_attempt"
+        if not self._files.exists(completed):
+            attempt = f"attempt-{len(self._files.names(home))}"
+            numbered.write.parquet(f"{home}/{attempt}", partitionBy="batch")
+            if not self._files.names(f"{home}/{attempt}"):
+                # An empty table is one empty batch, so that the job still publishes its tables.
+                numbered.drop("batch").limit(0).write.parquet(f"{home}/{attempt}/batch=0")
+            self._files.publish_text(completed, attempt)
+        return f"{home}/{self._files.read_text(completed)}"

@@ -32,21 +32,22 @@ INPUT_TABLES = {
 }
 
 
-def _arrow(rows, schema):
+def arrow_table(rows, schema):
+    """An Arrow table of tuples under a Spark schema."""
     return pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], to_arrow_schema(schema))
 
 
 def frame(spark, rows, schema):
     """A DataFrame of tuples; columns left off the end of a tuple are null."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.createDataFrame(_arrow(rows, schema), schema)
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
 def write_tables(folder, tables):
     """Write lists of tuples as the input tables of the same names, and return the folder."""
     Path(folder).mkdir(exist_ok=True)
     for name, rows in tables.items():
-        pq.write_table(_arrow(rows, INPUT_TABLES[name].schema), f"{folder}/{name}.parquet")
+        pq.write_table(arrow_table(rows, INPUT_TABLES[name].schema), f"{folder}/{name}.parquet")
     return str(folder)
 
 
