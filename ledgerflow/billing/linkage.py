@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.text import DOMAIN_NAME, plain_name
 from ledgerflow.operators.columns import compute_once
 from ledgerflow.operators.joins import lookup_join
+from ledgerflow.operators.sizes import on_all_cores
 from ledgerflow.operators.skew import find_hot_keys
 from ledgerflow.session import materialise
 
@@ -38,7 +39,8 @@ def link_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.day("duedate").alias("billing_day"),
     )
     hot = find_hot_keys(lines, ["userid"])
-    described = lines.withColumn("clues", clues).withColumn("clues_id", F.xxhash64("clues"))
+    described = on_all_cores(lines).withColumn("clues", clues)
+    described = described.withColumn("clues_id", F.xxhash64("clues"))
     asked = described.select("userid", "clues_id", "clues").distinct()
     searches = _index_keys(F.col("clues.id"), F.col("clues.billing_day"), F.col("clues.name"))
     found = lookup_join(

@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import DataFrame
 
+_NOT_WORTH_SPREADING = 2**20
+_SMALLEST_SPLIT = 4 * 2**20
+
 
 def input_bytes(df: DataFrame) -> int:
     """The size of everything that ``df`` reads; huge when Spark does not know it."""
@@ -17,3 +20,11 @@ def fits_broadcast(df: DataFrame) -> bool:
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size) <= int(number) * 1024 ** "bkmgtp".index(unit)
+
+
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Spread an input that has too few file splits for the cores, ahead of costly work per row."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or not _NOT_WORTH_SPREADING < input_bytes(df) < cores * _SMALLEST_SPLIT:
+        return df
+    return df.repartition(cores)

@@ -20,6 +20,8 @@ MAX_HOT_KEYS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _BYTES_PER_ROW = 32
+# Pieces reach tasks by hash, which fills them evenly only if each gets several.
+_PIECES_PER_TASK = 4
 _SALT = "_salt"
 
 
@@ -29,8 +31,8 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 
 def most_pieces(spark: SparkSession) -> int:
-    """The most pieces worth cutting: enough for hashing to fill the shuffle partitions evenly."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The most pieces worth cutting: enough to fill all shuffle partitions."""
+    return _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def is_tiny(df: DataFrame) -> bool:
@@ -118,7 +120,7 @@ def overloaded_keys(loads: DataFrame, keys: Sequence[str], load: Column) -> HotK
 def _heaviest(counts: DataFrame, keys: Sequence[str], load: Column) -> DataFrame | None:
     """Fetch the list once, so that both sides of a join and every retry see the same."""
     spark = counts.sparkSession
-    pieces = F.least(F.ceil(load), F.lit(most_pieces(spark))).cast("int")
+    pieces = F.least(F.ceil(load * _PIECES_PER_TASK), F.lit(most_pieces(spark))).cast("int")
     values = (
         counts.where(load > 1)
         .orderBy(load.desc())

@@ -12,8 +12,8 @@ from ledgerflow.operators.ordered import over_whole_group, scan_groups
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Count rows, values and distinct values of each column; a key has all three equal."""
-    cells = df.select(F.posexplode(F.array(*[F.col(name).cast("string") for name in df.columns])))
-    values = cells.groupBy("pos", "col").count()
+    cells = F.posexplode(F.array(*[F.col(name).cast("string") for name in df.columns]))
+    values = df.select(cells).groupBy("pos", "col").count()
     # These rows count nothing, and keep every column in the report when the table is empty.
     positions = df.sparkSession.range(0, len(df.columns), 1, 1).selectExpr("int(id) AS pos")
     return (

@@ -12,6 +12,7 @@ from ledgerflow.functions.numbers import parse_decimal, parse_integer
 from ledgerflow.operators.columns import compute_once
 from ledgerflow.operators.integrity import first_fault
 from ledgerflow.operators.joins import lookup_join
+from ledgerflow.operators.sizes import on_all_cores
 from ledgerflow.schemas import Table
 from ledgerflow.session import materialise
 
@@ -107,7 +108,7 @@ def parse_records(records: DataFrame, table: Table) -> DataFrame:
     """
     record, fields = F.col("record_text"), F.col("_fields")
     texts = {name: F.col(f"_text_{name}") for name in table.columns}
-    split = compute_once(records, {"_fields": raw_fields(record)}).withColumns(
+    split = compute_once(on_all_cores(records), {"_fields": raw_fields(record)}).withColumns(
         {f"_text_{name}": field_text(F.get(fields, i)) for i, name in enumerate(table.columns)}
     )
     typed = compute_once(
