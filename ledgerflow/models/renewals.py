@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerflow.billing.purchases import PRODUCT, product_lines
 from ledgerflow.session import materialise
 
-# From the most to the least telling. Each takes at most 14 values.
+# From the most to the least telling. Each takes at most 13 values.
 FEATURES = ["months_overdue", "cycle_months", "months_billed", "years_billed"]
 # The number of examples at which a rhythm's own rate weighs as much as the coarser one.
 PRIOR_STRENGTH = 20
@@ -21,8 +21,9 @@ _SCORE_STEPS = 10_000
 def product_years(lines: DataFrame) -> DataFrame:
     """One row per product and billed ``year``: `FEATURES` known by then, and ``renewed``."""
     of_product = Window.partitionBy(*PRODUCT).orderBy("year")
+    # "months" has one bit per billed month; "recent" puts them above those of the year before.
     months = F.col("months")
-    # One bit per month: the year before in bits 0 to 11 and this year in bits 12 to 23.
+    months_until_january = 13 - F.length(F.bin(months))
     continues = F.lag("year").over(of_product) == F.col("year") - 1
     year_before = F.when(continues, F.lag(months).over(of_product)).otherwise(0)
     # The months between the last two bills; 13 stands for more than a year, or no earlier bill.
@@ -42,7 +43,7 @@ def product_years(lines: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "months_overdue": F.greatest(13 - F.length(F.bin(months)) - cycle, F.lit(0)),
+                "months_overdue": F.greatest(months_until_january - cycle, F.lit(0)),
                 "cycle_months": cycle,
                 "months_billed": F.bit_count(months),
             }

@@ -116,7 +116,8 @@ def _blocks_to_probe(rows: DataFrame, flips: DataFrame, hot: HotKeys) -> DataFra
 
     def could_win(entry: Column) -> Column:
         distance = F.greatest(entry["block"] - asked, asked - entry["block"] - (MASK_DAYS - 1))
-        return (entry["since"] <= F.col("requested_at")) & (distance <= F.coalesce(limit, distance))
+        in_reach = limit.isNull() | ((limit > 0) & (distance <= limit))
+        return asked.isNotNull() & in_reach & (entry["since"] <= F.col("requested_at"))
 
     candidates = F.filter("blocks", could_win)["block"]
     return lookup_join(rows, blocks, PAIR, hot=hot).select(

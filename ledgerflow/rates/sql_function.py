@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.joins import with_true_size
 from ledgerflow.operators.nearest import nearest_spans, split_spans
 from ledgerflow.rates.conversion import rate_series
-from ledgerflow.schemas import PAIR
+from ledgerflow.schemas import PAIR, RATE_KEY
 
 # No stored key is null. Comparing with <=> makes Spark shuffle each subquery's result afresh,
 # which is the plan shape in which adaptive execution can split the rows of a hot pair.
@@ -41,7 +41,8 @@ def register_conversion(rates: DataFrame, name: str = "convert_currency") -> Non
     """
     if not name.isidentifier():
         raise ValueError(f"{name!r} is not a plain function name.")
-    near, far = split_spans(nearest_spans(rate_series(rates), PAIR, "rate_date"), "rate_date")
+    series = rate_series(rates.dropna(subset=RATE_KEY))
+    near, far = split_spans(nearest_spans(series, PAIR, "rate_date"), "rate_date")
     days = F.sequence(F.unix_date("span_start"), F.unix_date("span_end"))
     calendar = near.withColumn("number", F.explode(days)).select(
         *PAIR, F.date_from_unix_date("number").alias("calendar_date"), "rate"
