@@ -17,6 +17,8 @@ from ledgerflow.sources.store import Commit, TableStore, stored_year, years_of
 
 # The stored invoice table. Files written before the label was added read it as null.
 LABELLED_INVOICE = StructType([*INVOICE.schema, StructField("purchase_type", StringType())])
+# Lists the delivered files whose lines the stored invoice table holds.
+MERGED_FILES = "merged_invoice_files"
 
 
 def labelled_table(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -47,6 +49,7 @@ def load_extracts(
             # Sampling the extract reads two columns; sampling the accepted rows would check all.
             hot = find_hot_keys(extract, PRODUCT)
             commit.replace(name, labelled_table(rows.accepted, hot), by_year_of="duedate")
+            commit.drop(MERGED_FILES)
         else:
             commit.replace(name, rows.accepted)
 

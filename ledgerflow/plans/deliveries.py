@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.billing.products import PRODUCT_COLUMNS, all_products
-from ledgerflow.billing.storage import labelled_table, merge_invoice_lines, upsert_products
+from ledgerflow.billing.storage import (
+    MERGED_FILES,
+    labelled_table,
+    merge_invoice_lines,
+    upsert_products,
+)
 from ledgerflow.operators.columns import stack
 from ledgerflow.operators.integrity import note_faults, note_repeated_keys, row_faults
 from ledgerflow.operators.keyed import first_per_key
@@ -101,12 +106,12 @@ def invoice_delivery_merge(
         extract = labelled_table(read_dated(spark, data_dir, INVOICE))
         store.publish(INVOICE.name, extract, by_year_of="duedate")
     records = read_deliveries(spark, data_dir)
-    if store.has("merged_invoice_files"):
-        records = without_files(records, store.read("merged_invoice_files"))
+    if store.has(MERGED_FILES):
+        records = without_files(records, store.read(MERGED_FILES))
     with store.commit() as commit:
         checked = materialise(_check_kind(records, "invoice", INVOICE))
         added = _accept_files(commit, checked, "rejected_invoice_files")
-        commit.append("merged_invoice_files", added.select("file_kind", "file_id").distinct())
+        commit.append(MERGED_FILES, added.select("file_kind", "file_id").distinct())
         commit.replace("delivery_effects", merge_invoice_lines(commit, added))
     return store.read("delivery_effects")
 

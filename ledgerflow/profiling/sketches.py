@@ -1,8 +1,12 @@
-"""Estimates from one pass, where only fixed-size sketches cross the network."""
+"""Estimates from one pass, where only fixed-size sketches cross the network.
+
+Every input split yields its own sketches, and a large table has hundreds of thousands of splits.
+They are therefore merged in two steps, so that no task receives them all.
+"""
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_start
@@ -10,27 +14,43 @@ from ledgerflow.operators.columns import stack
 from ledgerflow.profiling.relations import Key, Relation
 from ledgerflow.schemas import MONEY
 
-# Sketch sizes: distinct counts have a standard error near 0.7%, ranks an error under 0.1%, and
+# Sketch sizes: distinct counts have a standard error near 0.8%, ranks an error near 0.1%, and
 # frequencies an error under 0.1% of the column's values.
 DISTINCT_LOG_SIZE = 14
 QUANTILE_SIZE = 4096
 FREQUENT_ITEMS = 4096
+MERGE_LANES = 1024
+
+
+def _in_lanes(df: DataFrame, *group: Column | str) -> GroupedData:
+    return df.withColumn("lane", F.spark_partition_id() % MERGE_LANES).groupBy(*group, "lane")
 
 
 def estimate_columns(df: DataFrame) -> DataFrame:
     """Count rows and values of each column, and estimate its distinct values."""
 
-    def profile(name: str) -> Column:
+    def summary(name: str) -> Column:
         # Hashing lets the sketch take every type, and empty text, which it would skip.
         sketch = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), DISTINCT_LOG_SIZE)
+        counts = F.count("*").alias("rows"), F.count(name).alias("values")
+        return F.struct(*counts, sketch.alias("sketch")).alias(name)
+
+    def profile(name: str) -> Column:
+        rows, values = (F.coalesce(F.sum(f"{name}.{n}"), F.lit(0)) for n in ("rows", "values"))
+        estimate = F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch"))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count(name).alias("non_null_count"),
-            F.least(F.hll_sketch_estimate(sketch), F.count(name)).alias("distinct_estimate"),
+            rows.alias("row_count"),
+            values.alias("non_null_count"),
+            F.least(estimate, values).alias("distinct_estimate"),
         )
 
-    return df.agg(F.array(*map(profile, df.columns)).alias("profiles")).select(F.inline("profiles"))
+    return (
+        _in_lanes(df)
+        .agg(*map(summary, df.columns))
+        .agg(F.array(*map(profile, df.columns)).alias("profiles"))
+        .select(F.inline("profiles"))
+    )
 
 
 def estimate_overlaps(tables: Mapping[str, DataFrame], relations: Sequence[Relation]) -> DataFrame:
@@ -52,29 +72,24 @@ def estimate_overlaps(tables: Mapping[str, DataFrame], relations: Sequence[Relat
         )
 
     per_table = [
-        tables[name].agg(*[sketch(side) for side in sketch_of if side.table == name])
+        _in_lanes(tables[name]).agg(*[sketch(side) for side in sketch_of if side.table == name])
         for name in sorted({side.table for side in sketch_of})
     ]
-    together = stack(per_table).agg(*[F.first(n, True).alias(n) for n in sketch_of.values()])
-    return together.select(F.inline(F.array(*map(overlap, relations))))
+    merged = [F.theta_union_agg(name, DISTINCT_LOG_SIZE).alias(name) for name in sketch_of.values()]
+    return stack(per_table).agg(*merged).select(F.inline(F.array(*map(overlap, relations))))
 
 
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.0075) -> DataFrame:
     """List the values estimated to fill at least ``share`` of a column's non-null rows."""
-
-    def summary(name: str) -> Column:
-        top = f"approx_top_k(`{name}`, {int(1 / share) + 1}, {FREQUENT_ITEMS})"
-        items = F.expr(f"{top} FILTER (WHERE `{name}` IS NOT NULL)")
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            items.alias("items"),
-            F.count(name).alias("non_null_count"),
-        )
-
+    sketch = F.expr(f"approx_top_k_accumulate(value, {FREQUENT_ITEMS})")
+    merged = F.expr(f"approx_top_k_combine(sketch, {FREQUENT_ITEMS})")
+    leaders = F.expr(f"approx_top_k_estimate(sketch, {int(1 / share) + 1})")
     return (
-        df.agg(F.array(*map(summary, columns)).alias("summaries"))
-        .select(F.inline("summaries"))
-        .select("column_name", F.inline("items"), "non_null_count")
+        _in_lanes(df.unpivot([], list(columns), "column_name", "value").dropna(), "column_name")
+        .agg(F.count("*").alias("values"), sketch.alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("values").alias("values"), merged.alias("sketch"))
+        .select("column_name", F.inline(leaders), "values")
         .toDF("column_name", "key_value", "count_estimate", "non_null_count")
         .where(F.col("count_estimate") >= F.col("non_null_count") * share)
     )
@@ -86,27 +101,29 @@ def amount_quantiles(lines: DataFrame, percents: Sequence[int] = (50, 90, 99)) -
     The sketch holds whole cents; ``percentile_approx`` would pass large amounts through a double.
     """
     sketch = F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("bigint"), QUANTILE_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SIZE)
 
     def quantile(percent: int) -> Column:
-        cents = F.kll_sketch_get_quantile_bigint(sketch, F.lit(percent / 100))
+        cents = F.kll_sketch_get_quantile_bigint(merged, F.lit(percent / 100))
         return (cents.cast("decimal(19,0)") / 100).cast(MONEY).alias(f"p{percent}")
 
+    billed = lines.dropna(subset=["duedate", "amount"])
     return (
-        lines.dropna(subset=["duedate", "amount"])
-        .groupBy("type", F.year("duedate").alias("year"))
-        .agg(F.count("*").alias("line_count"), *map(quantile, percents))
+        _in_lanes(billed, "type", F.year("duedate").alias("year"))
+        .agg(F.count("*").alias("lines"), sketch.alias("sketch"))
+        .groupBy("type", "year")
+        .agg(F.sum("lines").alias("line_count"), *map(quantile, percents))
     )
 
 
 def billed_users(lines: DataFrame, trailing_months: int = 12) -> DataFrame:
     """Estimate each due month's distinct users, and by merging sketches the trailing ones."""
+    sketch = F.hll_sketch_agg("userid", DISTINCT_LOG_SIZE)
     months = (
-        lines.dropna(subset=["duedate", "userid"])
-        .groupBy(month_start("duedate"))
-        .agg(
-            F.count("*").alias("lines"),
-            F.hll_sketch_agg("userid", DISTINCT_LOG_SIZE).alias("users"),
-        )
+        _in_lanes(lines.dropna(subset=["duedate", "userid"]), month_start("duedate"))
+        .agg(F.count("*").alias("lines"), sketch.alias("users"))
+        .groupBy("month_start")
+        .agg(F.sum("lines").alias("lines"), F.hll_union_agg("users").alias("users"))
     )
     own_month = F.col("later") == 0
     return (

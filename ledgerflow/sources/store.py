@@ -144,6 +144,11 @@ class Commit:
         self.append(name, df.withColumn("_version", version))
         self._snapshot.tables[name].upsert_key = list(key)
 
+    def drop(self, name: str) -> None:
+        """Take a table, if it exists, out of the manifest; its files stay."""
+        self._await(name)
+        self._snapshot.tables.pop(name, None)
+
     def compact(self, name: str) -> None:
         """Rewrite a table if many small writes have made it slow to read."""
         self._await(name)

@@ -77,7 +77,8 @@ class Replay:
     def _by_range(self, table: Table, column: str) -> DataFrame:
         rows = read_table(self._spark, self._data_dir, table)
         shares = [(number + 1) / self._batches for number in range(self._batches)]
-        limits = rows.agg(F.percentile_approx(column, shares)).scalar()
+        # The limits only balance the batches, so a coarse summary of each split is enough.
+        limits = rows.agg(F.percentile_approx(column, shares, 20 * self._batches)).scalar()
         passed = F.size(F.filter("limits", lambda limit: limit < F.col(column)))
         return rows.withColumn("limits", limits).select(*table.columns, passed.alias("batch"))
 

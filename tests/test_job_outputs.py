@@ -192,6 +192,15 @@ def test_a_delivery_merge_equals_a_full_relabelling(spark, sample_dir, store):
     assert None not in reasons(store.read("rejected_invoice_files"))
 
 
+def test_deliveries_are_merged_again_after_the_table_is_rebuilt(spark, tmp_path, store):
+    records = [(1, "invoice", 1, "header"), (1, "invoice", 2, "2,1,Domain,7,a.test,5,1/1/2020,")]
+    folder = write_tables(tmp_path, {"stg_invoice": [(1, 1)], "csv_records": records})
+    for _ in range(2):
+        assert billing.invoice_table_build(spark, folder, store.root).count() == 1
+        deliveries.invoice_delivery_merge(spark, folder, store.root)
+        assert read_invoices(store).count() == 2
+
+
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not expected_sql(job)])
 def test_empty_tables_give_only_the_rows_that_always_exist(spark, empty_dir, name):
     fixed_rows = {"key_profile_approx": 22, "key_overlap_approx": 21, "revenue_forecast": 12}
