@@ -5,6 +5,7 @@ every row takes part in the result whether or not its key was found to be hot.
 """
 
 import math
+import re
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -76,7 +77,8 @@ class HotKeys:
         """
         if not self:
             return df
-        piece = F.pmod(F.hash(*df.columns, F.spark_partition_id()), "_pieces")
+        hashable = [name for name, kind in df.dtypes if not re.search("map<|variant", kind)]
+        piece = F.pmod(F.hash(*hashable, F.spark_partition_id()), "_pieces")
         return self._join(df, "left").select(*df.columns, F.coalesce(piece, F.lit(0)).alias(_SALT))
 
     def replicate(self, df: DataFrame) -> DataFrame:

@@ -42,12 +42,20 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
+    def read_start(self, path: str, size: int) -> bytes:
+        """Read the first bytes of a file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    def publish(self, path: str, content: bytes) -> None:
         """Create a new small file, which appears whole or not at all."""
         draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, path)

@@ -233,7 +233,7 @@ class TableStore:
             "tables": {name: asdict(table) for name, table in tables.items()},
             "applied_batches": batches,
         }
-        self._files.publish_text(self._manifest(draft.version), json.dumps(manifest))
+        self._files.publish(self._manifest(draft.version), json.dumps(manifest).encode())
 
     def publish(self, name: str, df: DataFrame, by_year_of: str | None = None) -> DataFrame:
         """Replace a single table and return it as stored."""

@@ -91,5 +91,5 @@ class Replay:
             if not self._files.names(f"{home}/{attempt}"):
                 # An empty table is one empty batch, so that the job still publishes its tables.
                 numbered.drop("batch").limit(0).write.parquet(f"{home}/{attempt}/batch=0")
-            self._files.publish_text(completed, attempt)
+            self._files.publish(completed, attempt.encode())
         return f"{home}/{self._files.read_text(completed)}"
