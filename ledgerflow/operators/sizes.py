@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 _NOT_WORTH_SPREADING = 2**20
 _SMALLEST_SPLIT = 4 * 2**20
+_UNKNOWN = 2**63 - 1
 
 
 def input_bytes(df: DataFrame) -> int:
@@ -16,10 +17,8 @@ def input_bytes(df: DataFrame) -> int:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether the size that ``explain("cost")`` shows lets Spark broadcast ``df`` unasked."""
-    threshold = df.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold).groups()
     size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= int(number) * 1024 ** "bkmgtp".index(unit)
+    return int(size) <= _bytes_setting(df, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def on_all_cores(df: DataFrame) -> DataFrame:
@@ -28,3 +27,21 @@ def on_all_cores(df: DataFrame) -> DataFrame:
     if df.isStreaming or not _NOT_WORTH_SPREADING < input_bytes(df) < cores * _SMALLEST_SPLIT:
         return df
     return df.repartition(cores)
+
+
+def task_count(df: DataFrame) -> int:
+    """Partitions for costly work on all of ``df``: one per input split, and one per core at least.
+
+    Adaptive execution sizes partitions for cheap work, and would leave most cores idle.
+    """
+    spark = df.sparkSession
+    if (size := input_bytes(df)) >= _UNKNOWN:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    splits = size // _bytes_setting(df, "spark.sql.files.maxPartitionBytes") + 1
+    return max(splits, spark.sparkContext.defaultParallelism)
+
+
+def _bytes_setting(df: DataFrame, name: str) -> int:
+    setting = df.sparkSession.conf.get(name).strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit)
