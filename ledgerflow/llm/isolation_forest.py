@@ -1,4 +1,9 @@
-"""The isolation forest of Liu, Ting and Zhou: random splits single out unusual points early."""
+"""The isolation forest of Liu, Ting and Zhou: random splits single out unusual points early.
+
+As in the random cut forest of Guha et al., a feature is split with a probability in proportion to
+its range. A point is then not unusual for a small value of a feature that is mostly zero, but the
+features must share a scale.
+"""
 
 import math
 from dataclasses import dataclass
@@ -36,12 +41,12 @@ class IsolationForest:
             pending = [(1, 0, points[random.choice(len(points), sample_size, replace=False)])]
             while pending:
                 node, depth, held = pending.pop()
-                varying = np.flatnonzero((held != held[:1]).any(axis=0))
-                if depth == height or not len(varying):
+                if depth == height or (held == held[:1]).all():
                     leaf = (node << (height - depth)) - 2**height
                     path_lengths[tree, leaf] = depth + expected_depth(len(held))
                     continue
-                features[tree, node] = varying[random.integers(len(varying))]
+                ranges = np.ptp(held, axis=0)
+                features[tree, node] = random.choice(len(ranges), p=ranges / ranges.sum())
                 values = held[:, features[tree, node]]
                 splits[tree, node] = random.uniform(values.min(), values.max())
                 above = values > splits[tree, node]

@@ -95,12 +95,13 @@ def _words_in_repeated_windows(words: Words) -> np.ndarray:
 
 
 def _features(statistics: pa.StructArray) -> np.ndarray:
+    """Ratios of the counts, all on a scale where a difference of 1 is large."""
     n = {name: statistics.field(name).to_numpy() for name in STATISTICS}
     words = n["n_words"] + _PRIOR_WORDS
     characters = n["word_chars"] + _PRIOR_WORDS * _PRIOR_WORD_LENGTH
     return np.column_stack(
         [
-            characters / words,
+            characters / words / _PRIOR_WORD_LENGTH,
             n["n_symbols"] / words,
             n["n_repeat_words"] / words,
             n["n_upper_words"] / words,
@@ -132,7 +133,7 @@ def fit_quality(
     id_column: str = "doc_id",
     label: str = "quality",
     trees: int = 128,
-    sample_size: int = 256,
+    sample_size: int = 64,
     seed: int = 0,
 ) -> QualityModel:
     """Grow a forest on the `rule_statistics` that pass the base rules, and choose its threshold.
