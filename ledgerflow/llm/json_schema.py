@@ -38,8 +38,13 @@ def canonical_object(text: Column) -> Column:
 
     It is null for any other text, and for an object that has a key twice or an infinite number.
     """
-    written = F.to_json(F.try_parse_json(F.to_json(F.try_parse_json(text))))
-    return F.when(object_fields(parse_document(text, [])).isNotNull(), written)
+    written = F.to_json(F.try_parse_json(text))
+    # A number beyond the range of a double would come back as this word.
+    infinities = [F.regexp_count(form, F.lit("Infinity")) for form in (written, text)]
+    is_object = object_fields(parse_document(text, [])).isNotNull()
+    # The second pass gives 1e2 and 100 the same form.
+    uniform = F.to_json(F.try_parse_json(written))
+    return F.when(is_object & (infinities[0] == infinities[1]), uniform)
 
 
 def violations(value: Column, schema: Mapping | bool, path: Column | None = None) -> Column:
