@@ -54,9 +54,8 @@ def write_tables(folder, tables):
 def run_sql(folder, sql):
     """Run DuckDB SQL with the folder's input tables as views."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            if (path := Path(folder, f"{name}.parquet")).exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
