@@ -102,6 +102,14 @@ def test_discovery_sees_through_ids_that_overlap_by_chance(spark):
     assert ranked.index("child(y)=parent(b)") < ranked.index("child(noise)=parent(a)")
 
 
+def test_discovery_ranks_a_key_that_few_rows_use(spark):
+    codes = [(f"code {n}",) for n in range(20)]
+    used = codes + [(f"other {n}",) for n in range(380)]
+    tables = {"parent": frame(spark, codes, "code string"), "child": frame(spark, used, "x string")}
+    found = {row.relation: row.coverage for row in discover_relations(tables).collect()}
+    assert found["child(x)=parent(code)"] == 0.05
+
+
 def test_discovery_on_the_billing_tables(spark, sample_dir, awkward_dir):
     found = profiles.join_key_discovery(spark, sample_dir).where("likelihood_rank <= 12")
     best = {row.relation for row in found.collect()}
