@@ -2,43 +2,38 @@
 
 The quotes of a month are first reduced to a count and a sum of logarithms per pair. What is left
 is a linear system with one unknown per currency: the weighted Laplacian of the quote graph. It
-is solved by conjugate gradients with a diagonal preconditioner.
+is solved by conjugate gradients with a diagonal preconditioner, all months side by side, each with
+its own step sizes and its own stopping rule.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import month_start
+from ledgerflow.operators.columns import stack
 from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.joins import lookup_join
+from ledgerflow.operators.skew import find_hot_keys
 from ledgerflow.schemas import DATE, DESTINATION, FORWARD, SOURCE
 from ledgerflow.session import materialise
 
-# A month with this many links is about 70 MB, and holds all pairs of 1,400 currencies.
-MAX_LINKS_PER_TASK = 2_000_000
-
 _NODE = ["month_start", "currency_key"]
-_SOLUTION = "month_start date, currency_key bigint, log_value double, quote_count bigint"
-_RELATIVE_SQUARED_RESIDUAL = 1e-28
+_NEIGHBOUR = ["month_start", "neighbour"]
+_RELATIVE_SQUARED_RESIDUAL = 1e-24
+# In exact arithmetic a month needs at most one step per currency.
+_STEPS_PER_CURRENCY = 10
 
 
-def fit_currency_values(
-    rates: DataFrame, base: Column, max_links_per_task: int = MAX_LINKS_PER_TASK
-) -> DataFrame:
+def fit_currency_values(rates: DataFrame, base: Column) -> DataFrame:
     """Fit ``fitted_rate``, in units per base unit, to each month's currencies linked to the base.
 
-    Months with more links than one task should hold are solved across the cluster.
+    Raises:
+        ArithmeticError: A month is far from settled after the steps that it should need.
     """
     links = materialise(_links(rates).withColumn("is_base", base.eqNullSafe(F.col("currency_key"))))
-    sizes = links.groupBy("month_start").count()
-    large = [row[0] for row in sizes.where(F.col("count") > max_links_per_task).collect()]
-    is_large = F.col("month_start").isin(large)
-
-    solution = _solve_per_task(links.where(~is_large))
-    if large:
-        solution = solution.unionByName(_solve_across_tasks(links.where(is_large)))
+    solution = _solve(materialise(_linked_to_base(links).where("NOT is_base")))
     return solution.select(*_NODE, F.exp("log_value").alias("fitted_rate"), "quote_count")
 
 
@@ -61,71 +56,49 @@ def _links(rates: DataFrame) -> DataFrame:
     )
 
 
-def _solve_per_task(links: DataFrame) -> DataFrame:
-    # Defined here so that it travels with the task and executors need not install this package.
-    def solve(month: pd.DataFrame) -> pd.DataFrame:
-        keys, own = np.unique(month["currency_key"], return_inverse=True)
-        other, quotes = np.searchsorted(keys, month["neighbour"]), month["quotes"].to_numpy()
-        count = np.bincount(own, quotes)
-        is_base = np.bincount(own, month["is_base"]) > 0
-
-        linked = is_base.copy()
-        while (reached := other[linked[own] & ~linked[other]]).size:
-            linked[reached] = True
-        free = linked & ~is_base
-
-        value, residual = np.zeros(len(keys)), free * np.bincount(own, month["pull"])
-        direction = residual / count
-        error = residual @ direction
-        goal = error * _RELATIVE_SQUARED_RESIDUAL
-        while error > goal:
-            image = free * (count * direction - np.bincount(own, quotes * direction[other]))
-            step = error / (direction @ image)
-            value, residual = value + step * direction, residual - step * image
-            previous, error = error, residual @ (residual / count)
-            direction = residual / count + error / previous * direction
-
-        solved = {"currency_key": keys, "log_value": value, "quote_count": count.astype("int64")}
-        return pd.DataFrame(solved)[free].assign(month_start=month["month_start"].iloc[0])
-
-    return links.groupBy("month_start").applyInPandas(solve, _SOLUTION)
-
-
-def _solve_across_tasks(links: DataFrame) -> DataFrame:
-    """Take the same steps as `_solve_per_task` with joins, all months in one system."""
-    links = materialise(_linked_to_base(links).where("NOT is_base"))
-    residual, direction, count = F.col("residual"), F.col("direction"), F.col("quote_count")
+def _solve(links: DataFrame) -> DataFrame:
+    """Take steps of one join, one aggregation and one write until every month has settled."""
+    residual, direction, quotes = F.col("residual"), F.col("direction"), F.col("quote_count")
+    # A month has one row per currency here, however many quotes and pairs it has.
+    month = Window.partitionBy("month_start")
+    error = F.sum(residual * residual / quotes).over(month)
+    unsettled = F.col("error") > F.col("goal")
+    step = F.when(unsettled, F.col("error") / F.col("curvature")).otherwise(0.0)
+    turn = F.when(unsettled, F.col("new_error") / F.col("error")).otherwise(0.0)
+
     state = materialise(
         links.groupBy(*_NODE)
         .agg(F.sum("quotes").alias("quote_count"), F.sum("pull").alias("residual"))
-        .withColumns({"log_value": F.lit(0.0), "direction": residual / count})
+        .withColumns({"log_value": F.lit(0.0), "direction": residual / quotes, "error": error})
+        .withColumn("goal", F.col("error") * _RELATIVE_SQUARED_RESIDUAL)
+        .withColumn("most_steps", F.count("*").over(month) * _STEPS_PER_CURRENCY)
     )
-
-    def total(value: Column) -> float:
-        return state.agg(F.sum(value)).first()[0] or 0.0
-
-    error = total(residual * residual / count)
-    goal = error * _RELATIVE_SQUARED_RESIDUAL
-    while error > goal:
-        neighbours = state.select(*_NODE, "direction").toDF("month_start", "neighbour", "theirs")
-        drawn = (
-            lookup_join(links, neighbours, ["month_start", "neighbour"], "inner")
+    if state.isEmpty():
+        return state
+    carried = [F.max(name).alias(name) for name in state.columns if name not in _NODE]
+    hot = find_hot_keys(links, _NEIGHBOUR)
+    for steps in count(1):
+        theirs = state.select(*_NODE, "direction").toDF(*_NEIGHBOUR, "theirs")
+        drawn = lookup_join(links, theirs, _NEIGHBOUR, "inner", hot)
+        progress = Observation()
+        state = materialise(
+            stack([state, drawn.select(*_NODE, (F.col("quotes") * F.col("theirs")).alias("drawn"))])
             .groupBy(*_NODE)
-            .agg(F.sum(F.col("quotes") * F.col("theirs")).alias("drawn"))
-        )
-        image = count * direction - F.coalesce("drawn", F.lit(0.0))
-        state = state.join(drawn, _NODE, "left").withColumn("image", image)
-        state = materialise(state.drop("drawn"))
-        step = error / total(direction * F.col("image"))
-        state = state.withColumns(
-            {
-                "log_value": F.col("log_value") + step * direction,
-                "residual": residual - step * F.col("image"),
-            }
+            .agg(*carried, F.coalesce(F.sum("drawn"), F.lit(0.0)).alias("drawn"))
+            .withColumn("image", quotes * direction - F.col("drawn"))
+            .withColumn("curvature", F.sum(direction * F.col("image")).over(month))
+            .withColumn("log_value", F.col("log_value") + step * direction)
+            .withColumn("residual", residual - step * F.col("image"))
+            .withColumn("new_error", error)
+            .withColumn("direction", residual / quotes + turn * direction)
+            .withColumn("error", F.col("new_error"))
+            .select(*state.columns)
+            .observe(progress, F.min(F.when(unsettled, F.col("most_steps"))).alias("allowed"))
         )
-        previous, error = error, total(residual * residual / count)
-        state = state.withColumn("direction", residual / count + error / previous * direction)
-    return state.select(*_NODE, "log_value", "quote_count")
+        if progress.get["allowed"] is None:
+            return state
+        if steps >= progress.get["allowed"]:
+            raise ArithmeticError(f"The currency values have not settled after {steps} steps.")
 
 
 def _linked_to_base(links: DataFrame) -> DataFrame:

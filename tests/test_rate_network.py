@@ -82,7 +82,7 @@ def test_values_equal_ordinary_least_squares(spark, folder):
     assert_same_rows(fitted, expected_values(*stored(folder)))
 
 
-def test_months_too_large_for_one_task_give_the_same_values(spark):
+def test_months_of_different_sizes_settle_side_by_side(spark, either_size):
     pairs = {1: [(0, 1), (1, 2), (2, 0), (3, 2), (1, 0), (8, 9)], 2: [(0, 1)], 3: [(5, 6), (6, 7)]}
     rows = [
         (DAY.replace(month=month), a, b, Decimal(3 + a + 5 * b) / 4)
@@ -90,10 +90,17 @@ def test_months_too_large_for_one_task_give_the_same_values(spark):
         for a, b in pairs[month]
     ]
     rates = frame(spark, rows, RATES.schema)
-    fitted = fit_currency_values(rates, F.lit(0), max_links_per_task=2)
+    fitted = fit_currency_values(rates, F.lit(0))
     assert_same_rows(fitted, expected_values(rows, 0))
 
 
+def test_a_fit_that_does_not_settle_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("ledgerflow.rates.valuation._STEPS_PER_CURRENCY", 0)
+    rates = frame(spark, [(DAY, n, n + 1, Decimal(n + 2)) for n in range(4)], RATES.schema)
+    with pytest.raises(ArithmeticError, match="not settled"):
+        fit_currency_values(rates, F.lit(0))
+
+
 def test_without_a_base_currency_nothing_is_reachable(spark):
     rates, base = frame(spark, [(DAY, 1, 2, Decimal(2))], RATES.schema), F.lit(None).cast("bigint")
     assert shortest_routes(rates, base).isEmpty() and fit_currency_values(rates, base).isEmpty()
