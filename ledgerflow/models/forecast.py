@@ -1,6 +1,7 @@
 """Forecasting monthly revenue as a linear trend with a seasonal correction.
 
-Slope, level and season are all medians, so one unusual invoice does not bend the forecast.
+Slope, level and season are medians over the whole history, so one unusual invoice does not bend the
+forecast. Recent months weigh more, and most of all for the level.
 """
 
 from collections.abc import Callable
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.schemas import TOTAL
 
-HISTORY_MONTHS = 36
+# The age in months at which a month has half its weight.
+SHAPE_HALF_LIFE = 18
+LEVEL_HALF_LIFE = 6
 
 
 def forecast_revenue(lines: DataFrame, year: int) -> DataFrame:
@@ -19,7 +22,7 @@ def forecast_revenue(lines: DataFrame, year: int) -> DataFrame:
     month = F.col("month")
     totals = (
         lines.withColumn("month", (F.year("duedate") - year) * 12 + F.month("duedate") - 1)
-        .where(month.between(-HISTORY_MONTHS, 11))
+        .where(month < 12)
         .groupBy("month")
         .agg(F.sum("amount").alias("revenue"))
         .agg(F.map_from_entries(F.collect_list(F.struct("month", "revenue"))).alias("by_month"))
@@ -31,12 +34,11 @@ def forecast_revenue(lines: DataFrame, year: int) -> DataFrame:
     def trend(at: Column) -> Column:
         return F.col("level") + F.col("slope") * at
 
-    def miss(at: Column) -> Column:
-        return F.coalesce(billed(at) - trend(at), F.lit(0))
-
-    yearly_growth = _median(range(12 - HISTORY_MONTHS, 0), lambda at: billed(at) - billed(at - 12))
-    level = _median(range(-12, 0), lambda at: billed(at) - F.col("slope") * at)
-    season = _median(range(-HISTORY_MONTHS, 0, 12), lambda back: miss(month + back))
+    history = F.filter(F.map_keys("by_month"), lambda at: at < 0)
+    same_season = F.filter(history, lambda at: (month - at) % 12 == 0)
+    yearly_growth = _median(history, lambda at: billed(at) - billed(at - 12), SHAPE_HALF_LIFE)
+    level = _median(history, lambda at: billed(at) - F.col("slope") * at, LEVEL_HALF_LIFE)
+    season = _median(same_season, lambda at: billed(at) - trend(at), SHAPE_HALF_LIFE)
     return (
         totals.withColumn("slope", yearly_growth / 12)
         .withColumn("level", level)
@@ -49,8 +51,21 @@ def forecast_revenue(lines: DataFrame, year: int) -> DataFrame:
     )
 
 
-def _median(months: range, value: Callable[[Column], Column]) -> Column:
-    """The median of a value over the months in which it is not null; 0 if there are none."""
-    values = F.sort_array(F.array_compact(F.transform(F.lit(list(months)), value)))
-    lower, upper = (F.get(values, F.shiftright(F.size(values) - i, 1)) for i in (1, 0))
-    return F.coalesce((lower + upper).cast("double") / 2, F.lit(0))
+def _median(months: Column, value: Callable[[Column], Column], half_life: float) -> Column:
+    """The weighted median of a value over the months in which it is not null; 0 without any."""
+
+    def weighted(at: Column) -> Column:
+        weight = F.pow(2, at / half_life)
+        return F.struct(value(at).cast("double").alias("value"), weight.alias("weight"))
+
+    def middle(points: Column) -> Column:
+        def total(some: Column) -> Column:
+            return F.aggregate(some["weight"], F.lit(0.0), lambda a, b: a + b)
+
+        def reaches_half(_: Column, index: Column) -> Column:
+            return 2 * total(F.slice(points, 1, index + 1)) >= total(points)
+
+        return F.get(F.filter(points, reaches_half), 0)["value"]
+
+    points = F.filter(F.transform(months, weighted), lambda point: point["value"].isNotNull())
+    return F.coalesce(F.transform(F.array(F.sort_array(points)), middle)[0], F.lit(0.0))
