@@ -1,128 +1,119 @@
 """Linking invoice lines to the product they most likely bill.
 
 ``relid`` can be missing, and domain and hosting ids overlap. A line is never compared with all of
-its user's products. Its clues, which most lines of a product share, are looked up once in an
-index of the products, and the evidence for the few candidates found there is weighed.
+its user's products. Each of its clues is a key, and an as-of pass over all products under that key
+finds, per table, the one that fits the line's date. The evidence for these is then weighed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import DOMAIN_NAME, plain_name
-from ledgerflow.operators.columns import compute_once
+from ledgerflow.operators.columns import compute_once, stack
 from ledgerflow.operators.joins import lookup_join
+from ledgerflow.operators.ordered import over_earlier_rows, over_whole_group, scan_groups
 from ledgerflow.operators.sizes import on_all_cores
-from ledgerflow.operators.skew import find_hot_keys
 from ledgerflow.session import materialise
 
 # How the types of lines that bill each table's products begin, in any case.
 TYPE_PREFIXES = {"domain": "domain", "hosting": "hosting|addon|setup"}
 # The points that each kind of evidence gives a candidate, 100 in all.
-POINTS = {"id": 40, "name": 30, "type": 15, "billing_day": 8, "lifetime": 7}
+POINTS = {"id": 40, "name": 30, "type": 15, "lifetime": 8, "billing_day": 7}
 
+_CLUES = ["relid", "type", "description", "duedate"]
 _LINK = ["source_table", "product_id", "product_name", "evidence", "score"]
 
 
 def link_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``source_table``, ``product_id``, ``product_name``, ``evidence`` and ``score``.
 
-    They are null on lines that seem to bill no product. A link needs the id or the name, and
-    both if the line's type points to the other table. Only a line that offers neither, and does
-    not have ``relid`` 0, is linked by its type and dates.
+    They are null on lines that seem to bill no product. A link needs the id or one of the names
+    in the description, and both if the line's type points to the other table. Only a line that
+    offers neither, and does not have ``relid`` 0, is linked by its type and dates.
     """
-    name = F.lower(F.regexp_extract(F.coalesce("description", F.lit("")), DOMAIN_NAME, 0))
+    described = lines.withColumn("clues_id", F.xxhash64(F.to_json(F.struct(*_CLUES))))
+    searches = materialise(_searches(on_all_cores(described)))
+    candidates = _fitting_products(searches, _listings(products))
+    best = materialise(_scored(candidates).groupBy("userid", "clues_id").agg(F.max("link")))
+    linked = lookup_join(described, best.toDF("userid", "clues_id", "link"), ["userid", "clues_id"])
+    return linked.select(*lines.columns, *[f"link.{field}" for field in _LINK])
+
+
+def _keys(product_id: Column, billing_day: Column, names: Column) -> Column:
+    """One row per ``key``: the id, and each name alone and with the day of the month."""
+
+    def with_name(name: Column) -> Column:
+        return F.array(F.concat(F.lit(":"), name), F.concat(billing_day, F.lit(":"), name))
+
+    keys = F.array_append(F.flatten(F.transform(names, with_name)), product_id.cast("string"))
+    return F.explode(F.array_compact(keys)).alias("key")
+
+
+def _searches(lines: DataFrame) -> DataFrame:
+    description = F.lower(F.coalesce("description", F.lit("")))
+    found = F.regexp_extract_all(description, F.lit(DOMAIN_NAME), 0)
     hints = [F.when(F.col("type").rlike(f"(?i)^ *({p})"), t) for t, p in TYPE_PREFIXES.items()]
-    clues = F.struct(
-        F.col("relid").alias("id"),
-        name.alias("name"),
-        F.coalesce(*hints).alias("type"),
-        F.day("duedate").alias("billing_day"),
+    clues = {"names": F.array_distinct(found), "hint": F.coalesce(*hints)}
+    names = F.when(_has_no_clue(), F.array(F.lit(""))).otherwise(F.col("names"))
+    key = _keys(F.col("relid"), F.day("duedate"), names)
+    return compute_once(lines.dropna(subset="userid"), clues).select(
+        "userid", key, "clues_id", "relid", "names", "hint", F.col("duedate").alias("day")
     )
-    hot = find_hot_keys(lines, ["userid"])
-    described = on_all_cores(lines).withColumn("clues", clues)
-    described = described.withColumn("clues_id", F.xxhash64("clues"))
-    asked = described.select("userid", "clues_id", "clues").distinct()
-    searches = _index_keys(F.col("clues.id"), F.col("clues.billing_day"), F.col("clues.name"))
-    found = lookup_join(
-        asked.withColumn("key", searches), _index(products), ["userid", "key"], "inner", hot
-    )
-    shortlists = materialise(_shortlists(found))
-    joined = lookup_join(described, shortlists, ["clues_id", "userid"], hot=hot)
-    best = F.array_max(F.transform("candidates", _final_score))
-    linked = compute_once(joined, {"best": best})
-    return linked.select(*lines.columns, *[f"best.{field}" for field in _LINK])
 
 
-def _index_keys(product_id: Column, billing_day: Column, *names: Column) -> Column:
-    """One row per key: the id, and each name alone and with the day of the month."""
-    keys = [F.concat(F.lit("#"), product_id)]
-    for name in names:
-        keys += [F.concat(F.lit(":"), name), F.concat(billing_day, F.lit(":"), name)]
-    return F.explode(F.array(*keys))
+def _has_no_clue() -> Column:
+    return F.isnull("relid") & (F.size("names") == 0)
 
 
-def _index(products: DataFrame) -> DataFrame:
-    """Per user, key and table, the product registered first and the one that runs longest."""
+def _listings(products: DataFrame) -> DataFrame:
     product = F.struct(
-        "id",
-        plain_name("domain").alias("name"),
-        F.col("source_table").alias("type"),
-        F.day("nextduedate").alias("billing_day"),
-        "registered",
-        "nextduedate",
+        "nextduedate", "registered", "id", plain_name("domain").alias("name"), "source_table"
     )
-    held = products.dropna(subset=["id", "userid"]).select("userid", product.alias("product"))
-    # Products are also listed under the empty name, where lines without a name find them.
-    names = F.col("product.name"), F.lit("")
-    keys = _index_keys(F.col("product.id"), F.col("product.billing_day"), *names)
-    oldest = F.min(F.struct("product.registered", "product"))["product"]
-    longest = F.max(F.struct("product.nextduedate", "product"))["product"]
-    return (
-        held.withColumn("key", keys)
-        .where("key IS NOT NULL")
-        .groupBy("userid", "key", "product.type")
-        .agg(F.array_distinct(F.array(oldest, longest)).alias("products"))
-        .select("userid", "key", F.explode("products").alias("product"))
+    # Products are also listed under the empty name, where lines without a clue find them.
+    key = _keys(F.col("id"), F.day("nextduedate"), F.array(plain_name("domain"), F.lit("")))
+    since = F.coalesce("registered", F.lit("0001-01-01").cast("date"))
+    return products.dropna(subset=["id", "userid"]).select(
+        "userid", key, since.alias("day"), product.alias("product")
     )
 
 
-def _shortlists(found: DataFrame) -> DataFrame:
-    """Gather each set of clues' candidates: at most two per table under each of three keys."""
-    kinds = ("id", "name", "type", "billing_day")
-    agrees = {kind: F.col(f"clues.{kind}") == F.col(f"product.{kind}") for kind in kinds}
-    no_other_clue = F.isnull("clues.id") & (F.col("clues.name") == "")
+def _fitting_products(searches: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per search and table, the product that runs longest of those registered by the line's date.
+
+    So it is in force whenever any is. If none is registered yet, it is the first to be.
+    """
+    scans = {}
+    for table in TYPE_PREFIXES:
+        own = F.when(F.col("product.source_table") == table, F.struct("day", "product"))
+        scans[f"running_{table}"] = over_earlier_rows(F.max, own["product"])
+        scans[f"first_{table}"] = over_whole_group(F.min, own)
+    events = stack([listings, searches]).withColumn("is_search", F.isnull("product"))
+    scanned = scan_groups(events, ["userid", "key"], ["day", "is_search"], scans)
+    fitting = [F.coalesce(f"running_{table}", f"first_{table}.product") for table in TYPE_PREFIXES]
+    product = F.explode(F.array_compact(F.array(*fitting))).alias("product")
+    return scanned.where("is_search").select(*searches.columns, product)
+
+
+def _scored(candidates: DataFrame) -> DataFrame:
+    """Keep the plausible candidates, each as a ``link`` that sorts by score."""
+    product, day = F.col("product"), F.col("day")
+    agrees = {
+        "id": F.col("relid") == product["id"],
+        "name": F.array_contains("names", product["name"]),
+        "type": F.col("hint") == product["source_table"],
+        "billing_day": F.day(day) == F.day(product["nextduedate"]),
+        "lifetime": day.between(product["registered"], product["nextduedate"]),
+    }
     plausible = F.when(~agrees["type"], agrees["id"] & agrees["name"]).otherwise(
-        agrees["id"] | agrees["name"] | (no_other_clue & agrees["type"])
-    )
-    candidate = F.struct(
-        sum(F.when(it, POINTS[kind]).otherwise(0) for kind, it in agrees.items()).alias("points"),
-        F.concat_ws(",", *[F.when(it, kind) for kind, it in agrees.items()]).alias("evidence"),
-        "product",
-    )
-    # Only those that the date of a line could still put first are worth carrying to the lines.
-    close_enough = F.col("most_points") - POINTS["lifetime"]
-    contenders = F.array_distinct(F.filter("candidates", lambda c: c["points"] >= close_enough))
-    return (
-        found.where(plausible)
-        .select("userid", "clues_id", candidate.alias("candidate"))
-        .groupBy("userid", "clues_id")
-        .agg(
-            F.collect_list("candidate").alias("candidates"),
-            F.max("candidate.points").alias("most_points"),
-        )
-        .select("userid", "clues_id", contenders.alias("candidates"))
+        agrees["id"] | agrees["name"] | (_has_no_clue() & agrees["type"])
     )
-
-
-def _final_score(candidate: Column) -> Column:
-    """Add the evidence of the line's own date, in a struct that sorts by score."""
-    product = candidate["product"]
-    in_force = F.col("duedate").between(product["registered"], product["nextduedate"])
-    return F.struct(
-        (candidate["points"] + F.when(in_force, POINTS["lifetime"]).otherwise(0)).alias("score"),
-        product["registered"],
-        product["type"].alias("source_table"),
+    link = F.struct(
+        sum(F.when(it, POINTS[kind]).otherwise(0) for kind, it in agrees.items()).alias("score"),
+        (product["registered"] <= day).alias("existed"),
+        product["registered"].alias("registered"),
+        product["source_table"].alias("source_table"),
         product["id"].alias("product_id"),
         product["name"].alias("product_name"),
-        F.concat_ws(",", candidate["evidence"], F.when(in_force, "lifetime")).alias("evidence"),
+        F.concat_ws(",", *[F.when(it, kind) for kind, it in agrees.items()]).alias("evidence"),
     )
+    return candidates.where(plausible).select("userid", "clues_id", link.alias("link"))

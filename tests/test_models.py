@@ -1,6 +1,7 @@
 """The models on held-out data, and that held-out lines never reach them."""
 
 import datetime as dt
+from decimal import Decimal
 
 import numpy as np
 import pytest
@@ -84,6 +85,12 @@ def test_the_forecast_is_close(spark, folder):
     assert error <= (0.08 if folder.endswith("sf0.1") else 0.2) * float(sum(r[2] for r in rows))
 
 
+def test_the_forecast_learns_from_history_of_any_age(spark):
+    old = [(dt.date(2012, month, 1), Decimal(50)) for month in range(1, 13)]
+    forecast = forecast_revenue(frame(spark, old, "duedate date, amount decimal(17,2)"), 2021)
+    assert tuples(forecast.select("forecast_revenue").distinct()) == [(50.0,)]
+
+
 def test_segments_are_tight_and_stable(spark, folder):
     users = models.user_segments(spark, folder).toArrow().to_pandas()
     logs = np.log1p(users[["line_count", "total_amount", "product_count"]].astype(float).clip(0))
@@ -140,6 +147,21 @@ def test_linkage_weighs_id_name_type_and_dates(spark, either_size):
     assert {row[:7]: row[8:10] for row in tuples(links)} == expected
 
 
+def test_linkage_finds_the_product_in_force_and_reads_every_name(spark, either_size):
+    terms = [(dt.date(year, 1, 1), dt.date(year + 2, 12, 31)) for year in (2014, 2017, 2020)]
+    hosted = [(n, 1, 1, start, "b.test", None, end) for n, (start, end) in enumerate(terms, 1)]
+    domain = frame(spark, [(9, 1, None, terms[0][0], "c.test", None, terms[2][1])], DOMAIN.schema)
+    expected = {
+        (1, 1, "Hosting", None, "Plan - b.test", None, dt.date(2018, 5, 2)): ("hosting", 2),
+        (2, 1, "Hosting", None, "Plan - b.test", None, dt.date(2010, 5, 2)): ("hosting", 1),
+        (3, 1, "Hosting", None, "Plan - b.test", None, dt.date(2030, 5, 2)): ("hosting", 3),
+        (4, 1, None, None, "Moved from old.test to c.test", None, None): ("domain", 9),
+    }
+    products = all_products(domain, frame(spark, hosted, HOSTING.schema))
+    links = link_lines(frame(spark, expected, INVOICE.schema), products)
+    assert {row[:7]: row[8:10] for row in tuples(links)} == expected
+
+
 def test_linkage_keeps_every_line_once(spark, awkward_dir, either_size):
     links = accounts.invoice_product_linkage(spark, awkward_dir)
     assert_same_rows(links[INVOICE.columns], read_dated(spark, awkward_dir, INVOICE))
