@@ -3,7 +3,8 @@
 Comparing every request with every version of its pair would be quadratic, so the work is split:
 
 1. Dates that are stored and never deleted are visible to every request. The nearest of them
-   limits how far a request has to look.
+   limits how far a request has to look. If no other date can be nearer, and that one has had its
+   last change, the request is answered here.
 2. For the other dates, each block of 62 days has a bit mask of the dates that exist, which
    changes over time. A request reads the masks of the blocks within its limit, as of its time.
 3. With the date chosen, one more as-of pass finds the version that was in force.
@@ -16,7 +17,7 @@ from ledgerflow.operators.columns import stack
 from ledgerflow.operators.joins import lookup_join, with_true_size
 from ledgerflow.operators.nearest import nearest_join
 from ledgerflow.operators.ordered import Scan, over_earlier_rows, over_whole_group, scan_groups
-from ledgerflow.operators.skew import HotKeys, find_hot_keys
+from ledgerflow.operators.skew import HotKeys, find_hot_keys, is_tiny
 from ledgerflow.rates.changes import rate_events
 from ledgerflow.rates.conversion import converted
 from ledgerflow.schemas import DATE, FORWARD, PAIR, RATE_KEY
@@ -33,7 +34,14 @@ def convert_as_known(requests: DataFrame, rates: DataFrame, changes: DataFrame)
     """
     hot = find_hot_keys(requests.select(*PAIR).union(changes.select(*PAIR)), PAIR)
     versions = materialise(_versions_in_force(rates, changes))
-    dated = _choose_dates(requests, versions, hot)
+    flips = _flips(versions)
+    final = versions.where("steady AND valid_to IS NULL").drop("steady", "valid_to")
+    nearest = nearest_join(requests.distinct(), final, PAIR, DATE, "rate_date", hot)
+    rows = materialise(_with_blocks_to_probe(nearest, flips, hot))
+    changes_later = (F.col("valid_from") > F.col("requested_at")).eqNullSafe(True)
+    is_open = (F.size("blocks") > 0) | changes_later
+
+    dated = _choose_dates(rows.where(is_open), requests.columns, flips)
     latest = over_earlier_rows(F.max, F.col("version"))
     updates = versions.select(
         *PAIR,
@@ -41,9 +49,10 @@ def convert_as_known(requests: DataFrame, rates: DataFrame, changes: DataFrame)
         F.col("valid_from").alias("requested_at"),
         F.struct("change_id", "rate").alias("version"),
     )
+    traced = _as_of(dated, updates, [*PAIR, "rate_date"], latest).select("*", "state.*")
     return (
-        _as_of(dated, updates, [*PAIR, "rate_date"], latest, hot)
-        .select(*requests.columns, "rate_date", "state.rate", "state.change_id")
+        stack([rows.where(~is_open), traced])
+        .select(*requests.columns, "rate_date", "rate", "change_id")
         .withColumn("converted_amount", converted())
     )
 
@@ -74,13 +83,10 @@ def _versions_in_force(rates: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def _choose_dates(requests: DataFrame, versions: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add to each distinct request the nearest ``rate_date`` that existed at its time."""
-    steady = versions.where("steady AND valid_to IS NULL").select(*PAIR, "rate_date")
-    rows = nearest_join(requests, steady, PAIR, DATE, "rate_date", hot)
-
+def _flips(versions: DataFrame) -> DataFrame:
+    """The times at which a date that is not steady appears or disappears, as a bit of its block."""
     day_number = F.unix_date("rate_date")
-    flips = (
+    return (
         versions.where("NOT steady")
         .select(
             *PAIR,
@@ -90,9 +96,13 @@ def _choose_dates(requests: DataFrame, versions: DataFrame, hot: HotKeys) -> Dat
         )
         .dropna()
     )
-    probes = _blocks_to_probe(rows, flips, hot)
+
+
+def _choose_dates(rows: DataFrame, request: list[str], flips: DataFrame) -> DataFrame:
+    """Give each request the nearest ``rate_date`` that existed at its time."""
+    probes = rows.select(*request, "rate_date", F.explode_outer("blocks").alias("block"))
     mask = over_earlier_rows(F.bit_xor, F.col("flip"))
-    masked = _as_of(probes, flips, [*PAIR, "block"], mask, hot)
+    masked = _as_of(probes, flips, [*PAIR, "block"], mask)
 
     in_block = _nearest_set_bits(F.col("state"), F.unix_date(DATE) - F.col("block"))
     offsets = [F.datediff("rate_date", DATE), *in_block]
@@ -100,11 +110,11 @@ def _choose_dates(requests: DataFrame, versions: DataFrame, hot: HotKeys) -> Dat
     ranks = [2 * F.abs(offset) + (offset > 0).cast("int") for offset in offsets]
     best = F.min(F.least(*ranks))
     offset = F.shiftright(best, 1) * F.when(best % 2 == 1, 1).otherwise(-1)
-    return masked.groupBy(*requests.columns).agg(F.date_add(DATE, offset).alias("rate_date"))
+    return masked.groupBy(*request).agg(F.date_add(DATE, offset).alias("rate_date"))
 
 
-def _blocks_to_probe(rows: DataFrame, flips: DataFrame, hot: HotKeys) -> DataFrame:
-    """Repeat each request per ``block`` that could beat its steady ``rate_date``, at least once."""
+def _with_blocks_to_probe(rows: DataFrame, flips: DataFrame, hot: HotKeys) -> DataFrame:
+    """List for each request the ``blocks`` that could beat its steady ``rate_date``."""
     blocks = with_true_size(
         flips.groupBy(*PAIR, "block")
         .agg(F.min("requested_at").alias("since"))
@@ -120,23 +130,19 @@ def _blocks_to_probe(rows: DataFrame, flips: DataFrame, hot: HotKeys) -> DataFra
         return asked.isNotNull() & in_reach & (entry["since"] <= F.col("requested_at"))
 
     candidates = F.filter("blocks", could_win)["block"]
-    return lookup_join(rows, blocks, PAIR, hot=hot).select(
-        *rows.columns, F.explode_outer(candidates).alias("block")
-    )
+    joined = lookup_join(rows, blocks, PAIR, hot=hot)
+    return joined.withColumn("blocks", F.coalesce(candidates, F.array()))
 
 
-def _as_of(
-    probes: DataFrame, updates: DataFrame, group: list[str], state: Scan, hot: HotKeys
-) -> DataFrame:
+def _as_of(probes: DataFrame, updates: DataFrame, group: list[str], state: Scan) -> DataFrame:
     """Give each probe the ``state`` after its group's updates up to and at its own time."""
     events = stack(
         [updates.withColumn("is_probe", F.lit(False)), probes.withColumn("is_probe", F.lit(True))]
     )
-    if hot:
-        # Hot and other groups are read separately, which would repeat all the steps so far.
+    if not is_tiny(events):
+        # Sampling for hot groups, and reading them apart, would repeat all the steps so far.
         events = materialise(events)
-        hot = find_hot_keys(events, group)
-    scanned = scan_groups(events, group, ["requested_at", "is_probe"], {"state": state}, hot)
+    scanned = scan_groups(events, group, ["requested_at", "is_probe"], {"state": state})
     return scanned.where("is_probe").select(*probes.columns, "state")
 
 
