@@ -1,6 +1,8 @@
 """The Spark session and the shared folder that holds intermediate results."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -37,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
     Where that is unset, the context's checkpoint folder serves. Only a local session may have
-    neither, and then gets a temporary folder.
+    neither, and then gets a temporary folder that lasts until the program ends.
     """
     context = spark.sparkContext
     if named := spark.conf.get("spark.checkpoint.dir", None):
@@ -45,7 +47,9 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerflow-"))
+        folder = tempfile.mkdtemp(prefix="ledgerflow-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
