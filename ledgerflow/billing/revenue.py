@@ -84,6 +84,30 @@ def by_billed_product(lines: DataFrame, products: DataFrame) -> DataFrame:
     return sum_totals(_line_totals(lines, *PRODUCT).join(types, PRODUCT), "product_type")
 
 
+def by_product_and_purchase(labelled: DataFrame, products: DataFrame) -> DataFrame:
+    """Total every labelled line once: by due month, label and the active product that it bills.
+
+    A domain beats hosting, and a line without an active product has the ``source_table`` none.
+    """
+    active = (
+        products.where(F.col("status") == ACTIVE)
+        .groupBy("userid", F.col("id").alias("relid"))
+        .agg(F.min(F.struct("source_table", "type")).alias("product"))
+    )
+    return (
+        labelled.groupBy(*PRODUCT, month_start("duedate"), "purchase_type")
+        .agg(F.count("*").alias("lines"), F.sum("amount").alias("billed"))
+        .join(active, PRODUCT, "left")
+        .groupBy(
+            "month_start",
+            F.coalesce("product.source_table", F.lit("none")).alias("source_table"),
+            F.col("product.type").alias("product_type"),
+            "purchase_type",
+        )
+        .agg(F.sum("lines").alias("line_count"), F.sum("billed").cast(TOTAL).alias("total_revenue"))
+    )
+
+
 def overcount(lines: DataFrame, domain: DataFrame) -> DataFrame:
     """Reconcile per month what was billed with what the active-product report shows."""
     active = domain.where(F.col("status") == ACTIVE).groupBy("userid").count()

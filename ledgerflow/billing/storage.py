@@ -13,7 +13,8 @@ from ledgerflow.operators.keyed import latest_per_key
 from ledgerflow.operators.skew import HotKeys, find_hot_keys
 from ledgerflow.schemas import INVOICE, Table
 from ledgerflow.session import materialise
-from ledgerflow.sources.store import Commit, TableStore, stored_year, years_of
+from ledgerflow.sources.deliveries import accept_files, check_kind, without_files
+from ledgerflow.sources.store import Commit, TableStore
 
 # The stored invoice table. Files written before the label was added read it as null.
 LABELLED_INVOICE = StructType([*INVOICE.schema, StructField("purchase_type", StringType())])
@@ -26,6 +27,17 @@ def labelled_table(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     return conform(label_purchases(lines, hot=hot), LABELLED_INVOICE)
 
 
+def replace_invoices(commit: Commit, lines: DataFrame, hot: HotKeys | None = None) -> None:
+    """Replace the invoice table by typed lines, labelled.
+
+    Added lines can only ever turn a first purchase into a renewal, so each year's first purchases
+    are a part of their own, and the bulk of the table is never written again.
+    """
+    is_first = "int(purchase_type <=> 'new')"
+    commit.replace(INVOICE.name, labelled_table(lines, hot), "duedate", is_first, buckets=2)
+    commit.drop(MERGED_FILES)
+
+
 def read_invoices(store: TableStore) -> DataFrame:
     """Read the stored invoice table, with a null label where none was written."""
     return store.read(INVOICE.name, schema=LABELLED_INVOICE)
@@ -39,41 +51,52 @@ def load_extracts(
     Raises:
         LoadRejected: In strict mode, before anything is written, if any row is faulty.
     """
-    loads = [(table.name, extract, promote(extract, table)) for table, extract in extracts]
+    checked = {table.name: promote(extract, table) for table, extract in extracts}
     if strict:
-        for name, _, rows in loads:
+        for name, rows in checked.items():
             require_clean(rows.rejected, name)
-    for name, extract, rows in loads:
-        commit.replace(f"{name}_quarantine", rows.rejected)
-        if name == INVOICE.name:
+    for table, extract in extracts:
+        accepted, rejected = checked[table.name]
+        commit.replace(f"{table.name}_quarantine", rejected.limit(0) if strict else rejected)
+        if table is INVOICE:
             # Sampling the extract reads two columns; sampling the accepted rows would check all.
-            hot = find_hot_keys(extract, PRODUCT)
-            commit.replace(name, labelled_table(rows.accepted, hot), by_year_of="duedate")
-            commit.drop(MERGED_FILES)
+            replace_invoices(commit, accepted, find_hot_keys(extract, PRODUCT))
         else:
-            commit.replace(name, rows.accepted)
+            commit.replace(table.name, accepted)
 
 
-def upsert_products(stored: DataFrame, delivered: DataFrame, table: Table) -> DataFrame:
-    """Keep each key's row from the latest file; older files that come again change nothing."""
+def upsert_products(commit: Commit, stored: DataFrame, records: DataFrame, table: Table) -> None:
+    """Store each key's row from the latest good file; files that come again change nothing."""
+    checked = materialise(check_kind(records, table.name, table))
+    delivered = accept_files(commit, checked, f"rejected_{table.name}_files")
     rows = stack([stored, delivered.select(*table.columns, "file_id", "record_no")])
     latest = latest_per_key(rows, table.key, ["file_id", "record_no"])
-    return latest.select(*table.columns, "file_id")
+    commit.replace(table.name, latest.select(*table.columns, "file_id"))
+
+
+def merge_invoice_files(commit: Commit, records: DataFrame) -> DataFrame:
+    """`merge_invoice_lines` for the good invoice files that are not yet in `MERGED_FILES`."""
+    if commit.has(MERGED_FILES):
+        records = without_files(records, commit.read(MERGED_FILES))
+    checked = materialise(check_kind(records, INVOICE.name, INVOICE))
+    added = accept_files(commit, checked, "rejected_invoice_files")
+    commit.append(MERGED_FILES, added.select("file_kind", "file_id").distinct())
+    return merge_invoice_lines(commit, added)
 
 
 def merge_invoice_lines(commit: Commit, added: DataFrame) -> DataFrame:
     """Append lines to the stored invoice table, and return the effect on each product.
 
-    Only products that gain lines are relabelled, and only years with a change are rewritten.
-    The result can be read until the commit ends.
+    Only products that gain lines are relabelled, and only the parts in which a stored label
+    changes are rewritten. The result can be read until the commit ends.
     """
     gaining = with_true_size(added.select(*PRODUCT).distinct())
 
-    def stored_lines(how: str, years: list[int] | None = None) -> DataFrame:
-        stored = conform(commit.read(INVOICE.name, years), LABELLED_INVOICE)
-        return lookup_join(stored, gaining, PRODUCT, how)
+    def of_gaining(stored: DataFrame, how: str) -> DataFrame:
+        return lookup_join(conform(stored, LABELLED_INVOICE), gaining, PRODUCT, how)
 
-    earlier = stored_lines("left_semi").withColumnRenamed("purchase_type", "former_type")
+    earlier = of_gaining(commit.read(INVOICE.name), "left_semi")
+    earlier = earlier.withColumnRenamed("purchase_type", "former_type")
     both = stack(
         [
             earlier.withColumn("is_added", F.lit(False)),
@@ -81,10 +104,17 @@ def merge_invoice_lines(commit: Commit, added: DataFrame) -> DataFrame:
         ]
     )
     relabelled = materialise(label_purchases(both))
-    years = years_of(relabelled.where("is_added OR NOT former_type <=> purchase_type"), "duedate")
-    rewritten = relabelled.where(stored_year("duedate").isin(years))
-    merged = conform(stack([stored_lines("left_anti", years), rewritten]), LABELLED_INVOICE)
-    commit.replace_years(INVOICE.name, merged, years)
+    changed = relabelled.where("NOT is_added AND NOT former_type <=> purchase_type")
+    as_stored = {"purchase_type": F.col("former_type"), "new_type": F.col("purchase_type")}
+    parts = commit.parts_of(INVOICE.name, changed.withColumns(as_stored))
+    written = (
+        relabelled.withColumns(as_stored)
+        .where(F.col("is_added") | commit.part(INVOICE.name).isin(parts))
+        .withColumn("purchase_type", F.col("new_type"))
+    )
+    neighbours = of_gaining(commit.read_parts(INVOICE.name, parts), "left_anti")
+    merged = conform(stack([neighbours, written]), LABELLED_INVOICE)
+    commit.replace_parts(INVOICE.name, merged, parts)
     return _effects(relabelled)
 
 

@@ -1,4 +1,7 @@
-"""Command line: ``python -m ledgerflow <job> --input <folder> [--output <folder>] [options]``."""
+"""Command line:
+
+``python -m ledgerflow <job> --input <folder>... [--output <folder>] [options]``
+"""
 
 import argparse
 import datetime
@@ -25,7 +28,13 @@ def build_parser() -> argparse.ArgumentParser:
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
-        command.add_argument("--input", required=True, help="folder with the input tables")
+        command.add_argument(
+            "--input",
+            required=True,
+            nargs="+",
+            action="extend",
+            help="input folders or table stores; each table is read from the first that has it",
+        )
         command.add_argument("--output", required=_writes(job), help="folder of the table store")
         command.add_argument("--show", type=int, default=20, help="rows to print (default: 20)")
         for parameter in inspect.signature(job).parameters.values():
@@ -71,10 +80,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(
-    spark: SparkSession, name: str, data_dir: str, out_dir: str | None, options: dict[str, object]
+    spark: SparkSession, name: str, data_dir: list[str], out_dir: str | None, options: dict
 ) -> DataFrame:
     job = JOBS[name]
     if _writes(job):
-        return job(spark, data_dir, out_dir, **options)
+        return job(spark, data_dir, out_dir=out_dir, **options)
     result = job(spark, data_dir, **options)
     return TableStore(spark, out_dir).publish(name, result) if out_dir else result

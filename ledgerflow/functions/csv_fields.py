@@ -8,6 +8,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_ENDS_OPEN = rf'\A(?:(?:{_OPEN_FIELD}"|(?!"))[^,]*+,)*+{_OPEN_FIELD}\z'
+
+
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a line ends inside a quoted field; only a quote at a field's start opens one."""
+    whole = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), whole.rlike(_ENDS_OPEN)).otherwise(starts_in_quotes)
 
 
 def raw_fields(record: Column) -> Column:

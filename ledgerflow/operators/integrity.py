@@ -52,11 +52,13 @@ def row_faults(table: Table) -> dict[str, Column]:
     return missing | too_long
 
 
-def note_repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Give the reason ``duplicate_key`` to all rows of a key that occurs more than once."""
+def note_repeated_keys(
+    df: DataFrame, key: Sequence[str], reason: str = "duplicate_key"
+) -> DataFrame:
+    """Give a ``reason`` to all rows of a key that occurs more than once."""
     repeated = df.dropna(subset=list(key)).groupBy(*key).count().where("count > 1").drop("count")
     flagged = flag_present(df, with_true_size(repeated), "_repeated")
-    return note_faults(flagged, {"duplicate_key": F.col("_repeated")}).drop("_repeated")
+    return note_faults(flagged, {reason: F.col("_repeated")}).drop("_repeated")
 
 
 def note_all_but_first(

@@ -1,6 +1,7 @@
 """Ready-made reports and jobs over an input folder.
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that also take
-``out_dir`` publish tables in a `TableStore` there, or in a new scratch folder if it is left out.
+Each is a function of ``(spark, data_dir)`` that returns a DataFrame. ``data_dir`` is a folder of
+input tables, a `TableStore`, or a list of them. Those that also take ``out_dir`` publish tables in
+a store there, or in a new scratch folder if it is left out.
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL for the tests.
 """

@@ -6,59 +6,61 @@ from ledgerflow.billing import products
 from ledgerflow.billing.accounts import group_linked_users, summarise_accounts
 from ledgerflow.billing.linkage import link_lines
 from ledgerflow.schemas import DOMAIN, DOMAIN_EXTRACT, HOSTING, HOSTING_EXTRACT, INVOICE
-from ledgerflow.sources.inputs import read_dated, read_table
+from ledgerflow.sources.inputs import Folders, read_dated, read_table
 
 
-def domains_with_hosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def domains_with_hosting(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Pair every domain with every hosting subscription of the same user."""
     domain, hosting = read_dated(spark, data_dir, DOMAIN), read_dated(spark, data_dir, HOSTING)
     return products.pair_with_hosting(domain, hosting)
 
 
-def domains_with_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+def domains_with_invoices(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Pair every domain with every invoice line of the same user."""
     domain, lines = read_dated(spark, data_dir, DOMAIN), read_dated(spark, data_dir, INVOICE)
     return products.pair_with_invoices(domain, lines)
 
 
-def hosting_domain_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def hosting_domain_name_match(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Relate hosting subscriptions to registered domains by name, where ids fail to."""
     hosting = read_table(spark, data_dir, HOSTING_EXTRACT)
     return products.match_by_name(hosting, read_table(spark, data_dir, DOMAIN_EXTRACT))
 
 
-def orphan_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_invoice_lines(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find billed products that their user holds neither as a domain nor as a subscription."""
     lines = read_dated(spark, data_dir, INVOICE)
     return products.unheld_products(lines, _undated_products(spark, data_dir))
 
 
-def renewals_due(spark: SparkSession, data_dir: str, year: int = 2022, month: int = 1) -> DataFrame:
+def renewals_due(
+    spark: SparkSession, data_dir: Folders, year: int = 2022, month: int = 1
+) -> DataFrame:
     """List the active products that fall due in a month, with what they were last billed."""
     lines = read_dated(spark, data_dir, INVOICE)
     return products.falling_due(_dated_products(spark, data_dir), lines, year, month)
 
 
-def user_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_account_summary(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Summarise each user's domains, hosting and billing in one row."""
     lines = read_dated(spark, data_dir, INVOICE)
     return summarise_accounts(_undated_products(spark, data_dir), lines)
 
 
-def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_accounts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Group the users connected, directly or through others, by a shared domain name."""
     return group_linked_users(_undated_products(spark, data_dir))
 
 
-def invoice_product_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_product_linkage(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Link each invoice line to the domain or subscription that it most likely bills."""
     return link_lines(read_dated(spark, data_dir, INVOICE), _dated_products(spark, data_dir))
 
 
-def _dated_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def _dated_products(spark: SparkSession, data_dir: Folders) -> DataFrame:
     return products.all_products(*[read_dated(spark, data_dir, t) for t in (DOMAIN, HOSTING)])
 
 
-def _undated_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def _undated_products(spark: SparkSession, data_dir: Folders) -> DataFrame:
     extracts = [read_table(spark, data_dir, t) for t in (DOMAIN_EXTRACT, HOSTING_EXTRACT)]
     return products.all_products(*extracts)

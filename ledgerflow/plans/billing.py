@@ -22,7 +22,7 @@ from ledgerflow.schemas import (
     RATES,
     Table,
 )
-from ledgerflow.sources.inputs import read_dated, read_parquet_or_csv, read_table
+from ledgerflow.sources.inputs import Folders, read_dated, read_parquet_or_csv, read_table
 from ledgerflow.sources.store import TableStore
 
 DEFAULT_DUE_DATE = datetime.date(2019, 10, 1)
@@ -30,7 +30,7 @@ DEFAULT_DUE_DATE = datetime.date(2019, 10, 1)
 
 def billing_report_run(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     out_dir: str | None = None,
     due_date: datetime.date = DEFAULT_DUE_DATE,
     strict: bool = False,
@@ -52,7 +52,7 @@ def billing_report_run(
 
 
 def invoice_table_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the invoice extract typed, checked and labelled new or renew.
 
@@ -65,7 +65,7 @@ def invoice_table_build(
 
 
 def product_tables_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Store the domain and hosting extracts typed and checked, and return both tables.
 
@@ -78,74 +78,77 @@ def product_tables_build(
     return both.select("source_table", *PRODUCT_COLUMNS)
 
 
-def purchase_labels(spark: SparkSession, data_dir: str, label_all: bool = False) -> DataFrame:
+def purchase_labels(spark: SparkSession, data_dir: Folders, label_all: bool = False) -> DataFrame:
     """Number each product's lines by due date, and label the first new and the others renew."""
     return purchases.label_purchases(read_dated(spark, data_dir, INVOICE), label_all)
 
 
-def product_invoices_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_invoices_newest_first(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List each product's lines from most to least recent, with the purchase before each."""
     return purchases.newest_first(read_dated(spark, data_dir, INVOICE))
 
 
 def user_invoice_history(
-    spark: SparkSession, data_dir: str, userid: int | None = None, per_user: int = 10
+    spark: SparkSession, data_dir: Folders, userid: int | None = None, per_user: int = 10
 ) -> DataFrame:
     """Show the earliest labelled lines of every user, or of one."""
-    return purchases.earliest_lines(_lines_of(spark, data_dir, userid), per_user)
+    lines = _of_user(read_dated(spark, data_dir, INVOICE), userid)
+    return purchases.earliest_lines(lines, per_user)
 
 
 def invoices_in_period(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     year: int = 2018,
     month: int | None = 8,
     userid: int | None = None,
 ) -> DataFrame:
     """Select the invoice lines due in a calendar month or year, of every user or of one."""
-    return _lines_of(spark, data_dir, userid).where(in_period(F.col("duedate"), year, month))
+    lines = _of_user(read_dated(spark, data_dir, INVOICE, year), userid)
+    return lines.where(in_period(F.col("duedate"), year, month))
 
 
-def ambiguous_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_invoice_lines(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find lines that share invoice, user, product, type and description: double billing."""
     return purchases.ambiguous_lines(read_dated(spark, data_dir, INVOICE))
 
 
-def new_and_renew_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_and_renew_revenue(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Split monthly revenue per line type into new purchases and renewals."""
     return purchases.revenue_by_purchase_type(purchase_labels(spark, data_dir))
 
 
-def renewal_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def renewal_cohorts(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Follow each year's new products: how many are still billed later, and for how much."""
     return purchases.cohorts(read_dated(spark, data_dir, INVOICE))
 
 
-def active_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_products(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Pair every invoice line with the active domains of its user."""
     return revenue.active_product_lines(*_lines_and_domains(spark, data_dir))
 
 
-def revenue_by_product_type(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+def revenue_by_product_type(spark: SparkSession, data_dir: Folders, top: int = 10) -> DataFrame:
     """Report the revenue of active products by type, for every due date at once."""
     return revenue.top_product_types(*_lines_and_domains(spark, data_dir), top)
 
 
 def revenue_by_billed_product(
-    spark: SparkSession, data_dir: str, due_date: datetime.date = DEFAULT_DUE_DATE
+    spark: SparkSession, data_dir: Folders, due_date: datetime.date = DEFAULT_DUE_DATE
 ) -> DataFrame:
     """Report one day's revenue by the active product each line bills, no line counted twice."""
-    lines, domain = _lines_and_domains(spark, data_dir)
+    lines = read_dated(spark, data_dir, INVOICE, due_date.year)
+    domain = read_table(spark, data_dir, DOMAIN_EXTRACT)
     products = all_products(domain, read_table(spark, data_dir, HOSTING_EXTRACT))
     return revenue.by_billed_product(lines.where(F.col("duedate") == due_date), products)
 
 
-def revenue_overcount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_overcount_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show how much the active-product report counts repeatedly, and how much it omits."""
     return revenue.overcount(*_lines_and_domains(spark, data_dir))
 
 
-def revenue_in_other_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_in_other_currencies(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Restate monthly revenue in every currency quoted against the billing currency."""
     return revenue.in_other_currencies(
         read_dated(spark, data_dir, INVOICE),
@@ -155,20 +158,21 @@ def revenue_in_other_currencies(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def top_invoiced_users(
-    spark: SparkSession, data_dir: str, year: int = 2018, month: int = 8, top: int = 10
+    spark: SparkSession, data_dir: Folders, year: int = 2018, month: int = 8, top: int = 10
 ) -> DataFrame:
     """Find the users with the most invoice lines due in one month."""
-    return revenue.most_invoiced_users(read_dated(spark, data_dir, INVOICE), year, month, top)
+    return revenue.most_invoiced_users(read_dated(spark, data_dir, INVOICE, year), year, month, top)
 
 
-def _extracts(spark: SparkSession, data_dir: str, *tables: Table) -> list[tuple[Table, DataFrame]]:
+def _extracts(
+    spark: SparkSession, data_dir: Folders, *tables: Table
+) -> list[tuple[Table, DataFrame]]:
     return [(table, read_parquet_or_csv(spark, data_dir, table.as_extract())) for table in tables]
 
 
-def _lines_of(spark: SparkSession, data_dir: str, userid: int | None) -> DataFrame:
-    lines = read_dated(spark, data_dir, INVOICE)
+def _of_user(lines: DataFrame, userid: int | None) -> DataFrame:
     return lines if userid is None else lines.where(F.col("userid") == userid)
 
 
-def _lines_and_domains(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _lines_and_domains(spark: SparkSession, data_dir: Folders) -> tuple[DataFrame, DataFrame]:
     return read_dated(spark, data_dir, INVOICE), read_table(spark, data_dir, DOMAIN_EXTRACT)

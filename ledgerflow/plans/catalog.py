@@ -20,9 +20,11 @@ from ledgerflow.plans import (
     rates,
     service,
     streams,
+    upkeep,
 )
 
 MODULES = (
+    upkeep,
     rates,
     rate_audits,
     conversions,

@@ -12,16 +12,16 @@ from ledgerflow.rates.currencies import base_currency
 from ledgerflow.rates.reverse import mirror_rates
 from ledgerflow.rates.sql_function import register_conversion
 from ledgerflow.schemas import CHANGES, CURRENCIES, FORWARD, RATE_KEY, RATES, REQUESTS
-from ledgerflow.sources.inputs import read_table
+from ledgerflow.sources.inputs import Folders, read_table
 
 
-def amounts_convert(spark: SparkSession, data_dir: str) -> DataFrame:
+def amounts_convert(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Convert every requested amount at the rate nearest in time, past or future."""
     converted = conversion.convert_amounts(*_requests_and_rates(spark, data_dir))
     return converted.select("request_id", "rate_date", "rate", "converted_amount").distinct()
 
 
-def amounts_convert_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def amounts_convert_in_sql(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Convert from a SQL select list, for the asked date and for the day of the request."""
     requests, rates = _requests_and_rates(spark, data_dir)
     register_conversion(rates)
@@ -38,7 +38,7 @@ def amounts_convert_in_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def amounts_convert_mirrored(spark: SparkSession, data_dir: str) -> DataFrame:
+def amounts_convert_mirrored(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Convert in either direction of a pair, using mirrored rates where none is stored."""
     requests, rates = _requests_and_rates(spark, data_dir)
     available = mirror_rates(rates.select(*RATE_KEY, FORWARD))
@@ -49,21 +49,21 @@ def amounts_convert_mirrored(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def amounts_convert_via_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def amounts_convert_via_base(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Convert pairs that have no direct rate by going through the base currency."""
     base = base_currency(read_table(spark, data_dir, CURRENCIES))
     converted = conversion.convert_via_base(*_requests_and_rates(spark, data_dir), base)
     return converted.select("request_id", "route", "rate", "converted_amount").distinct()
 
 
-def amounts_convert_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+def amounts_convert_as_known(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Convert each amount with the rate table as it stood when the request was made."""
     changes = read_table(spark, data_dir, CHANGES)
     converted = convert_as_known(*_requests_and_rates(spark, data_dir), changes)
     return converted.select("request_id", "rate_date", "rate", "change_id", "converted_amount")
 
 
-def conversion_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_restatement(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the conversions whose result changes once the change log is applied."""
     requests, rates = _requests_and_rates(spark, data_dir)
     changed = apply_changes(rates, deciding_changes(read_table(spark, data_dir, CHANGES)))
@@ -71,27 +71,27 @@ def conversion_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.restatements(requests, rates, changed)["request_id", *results].distinct()
 
 
-def conversion_totals_by_rate_basis(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_totals_by_rate_basis(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compare monthly totals at the nearest daily rate, the monthly and the yearly mean."""
     requests, rates = _requests_and_rates(spark, data_dir)
     return conversion.totals_by_rate_basis(requests.drop("requested_at").distinct(), rates)
 
 
-def conversion_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_coverage(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show per requested pair whether same-day, earlier, later or no rates serve it."""
     requests, rates = _requests_and_rates(spark, data_dir)
     return conversion.coverage(requests.select("request_id", *RATE_KEY).distinct(), rates)
 
 
-def conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def conversion_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Check the conversion against a manual calculation on every quoted date."""
     return conversion.audit_conversion(read_table(spark, data_dir, RATES))
 
 
-def rate_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_calendar_fill(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Give every calendar day of each pair's history the nearest stored rate."""
     return conversion.rate_calendar(read_table(spark, data_dir, RATES))
 
 
-def _requests_and_rates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _requests_and_rates(spark: SparkSession, data_dir: Folders) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, REQUESTS), read_table(spark, data_dir, RATES)

@@ -6,29 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.billing.products import PRODUCT_COLUMNS, all_products
-from ledgerflow.billing.storage import (
-    MERGED_FILES,
-    labelled_table,
-    merge_invoice_lines,
-    upsert_products,
-)
+from ledgerflow.billing.storage import merge_invoice_files, replace_invoices, upsert_products
 from ledgerflow.operators.columns import stack
-from ledgerflow.operators.integrity import note_faults, note_repeated_keys, row_faults
+from ledgerflow.operators.integrity import note_repeated_keys
 from ledgerflow.operators.keyed import first_per_key
 from ledgerflow.rates.currencies import note_unknown_currencies
 from ledgerflow.schemas import CURRENCIES, DATE, DOMAIN, HOSTING, INVOICE, RATE_KEY, RATES, Table
 from ledgerflow.session import materialise
-from ledgerflow.sources.csv import data_records, parse_records, rejected_files, without_files
-from ledgerflow.sources.inputs import read_dated, read_deliveries, read_table
+from ledgerflow.sources.csv import data_records
+from ledgerflow.sources.deliveries import TABLE_OF_KIND, accept_files, check_kind, parse_kind
+from ledgerflow.sources.inputs import Folders, or_stored, read_dated, read_deliveries, read_table
 from ledgerflow.sources.store import Commit, TableStore
 
-TABLE_OF_KIND = {"rates": RATES, "domain": DOMAIN, "hosting": HOSTING, "invoice": INVOICE}
 
-
-def csv_delivery_check(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_delivery_check(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
+) -> DataFrame:
     """Count each file's unreadable records, and store them in ``bad_records`` with a reason."""
     records = read_deliveries(spark, data_dir)
-    checked = [_parse_kind(records, kind) for kind in TABLE_OF_KIND]
+    checked = [parse_kind(records, kind) for kind in TABLE_OF_KIND]
     unknown = data_records(records).where(~F.col("file_kind").isin(*TABLE_OF_KIND))
     checked.append(unknown.withColumn("reason", F.lit("unknown_kind")))
     bad = stack([df.select(*records.columns, "reason") for df in checked]).dropna(subset="reason")
@@ -37,29 +33,33 @@ def csv_delivery_check(spark: SparkSession, data_dir: str, out_dir: str | None =
     is_bad = F.isnotnull("reason")
     return (
         stack([records, bad])
-        .groupBy("file_id", "file_kind")
+        .groupBy("file_id", "file_kind", "file_name")
         .agg(
             F.count_if(~is_bad & (F.col("record_no") != 1)).alias("data_records"),
             F.count_if(is_bad).alias("bad_records"),
             F.min(F.when(is_bad, F.col("record_no"))).alias("first_bad_record_no"),
         )
+        .drop("file_name")
     )
 
 
-def rate_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rate_csv_load(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
     """Load rate files that keep all constraints; where they overlap, the earliest wins."""
-    checked = _check_kind(read_deliveries(spark, data_dir), "rates", RATES)
-    checked = note_unknown_currencies(checked, read_table(spark, data_dir, CURRENCIES))
+    checked = check_kind(read_deliveries(spark, data_dir), "rates", RATES)
     store = TableStore(spark, out_dir)
+    known = read_table(spark, or_stored(data_dir, store), CURRENCIES)
+    checked = note_unknown_currencies(checked, known)
     with store.commit() as commit:
         checked = note_repeated_keys(materialise(checked), ["file_id", *RATE_KEY])
-        accepted = _accept_files(commit, checked, "rejected_rate_files")
+        accepted = accept_files(commit, checked, "rejected_rate_files")
         loaded = first_per_key(accepted.select(*RATES.columns, "file_id"), RATE_KEY, ["file_id"])
         commit.replace("delivered_rates", loaded, by_year_of=DATE)
     return store.read("delivered_rates")
 
 
-def invoice_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def invoice_csv_load(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
+) -> DataFrame:
     """Load invoice files into the typed staging table ``staged_invoice``."""
     store = TableStore(spark, out_dir)
     with store.commit() as commit:
@@ -67,7 +67,9 @@ def invoice_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store.read("staged_invoice")
 
 
-def product_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def product_csv_load(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
+) -> DataFrame:
     """Load product files into ``staged_domain`` and ``staged_hosting``, and return both."""
     store = TableStore(spark, out_dir)
     with store.commit() as commit:
@@ -78,7 +80,7 @@ def product_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def domain_delivery_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
     """Upsert domain files into the stored domain table, which starts from the extract."""
     store = TableStore(spark, out_dir)
@@ -88,14 +90,12 @@ def domain_delivery_upsert(
         extract = note_repeated_keys(read_dated(spark, data_dir, DOMAIN), DOMAIN.key)
         stored = extract.where("reason IS NULL").dropna(subset=DOMAIN.required)[DOMAIN.columns]
     with store.commit() as commit:
-        checked = materialise(_check_kind(read_deliveries(spark, data_dir), "domain", DOMAIN))
-        delivered = _accept_files(commit, checked, "rejected_domain_files")
-        commit.replace(DOMAIN.name, upsert_products(stored, delivered, DOMAIN))
+        upsert_products(commit, stored, read_deliveries(spark, data_dir), DOMAIN)
     return store.read(DOMAIN.name)
 
 
 def invoice_delivery_merge(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
     """Append new invoice files to the labelled invoice table; return the effect per product.
 
@@ -103,36 +103,16 @@ def invoice_delivery_merge(
     """
     store = TableStore(spark, out_dir)
     if not store.has(INVOICE.name):
-        extract = labelled_table(read_dated(spark, data_dir, INVOICE))
-        store.publish(INVOICE.name, extract, by_year_of="duedate")
-    records = read_deliveries(spark, data_dir)
-    if store.has(MERGED_FILES):
-        records = without_files(records, store.read(MERGED_FILES))
+        with store.commit() as commit:
+            replace_invoices(commit, read_dated(spark, data_dir, INVOICE))
     with store.commit() as commit:
-        checked = materialise(_check_kind(records, "invoice", INVOICE))
-        added = _accept_files(commit, checked, "rejected_invoice_files")
-        commit.append(MERGED_FILES, added.select("file_kind", "file_id").distinct())
-        commit.replace("delivery_effects", merge_invoice_lines(commit, added))
+        effects = merge_invoice_files(commit, read_deliveries(spark, data_dir))
+        commit.replace("delivery_effects", effects)
     return store.read("delivery_effects")
 
 
-def _parse_kind(records: DataFrame, kind: str) -> DataFrame:
-    of_kind = data_records(records).where(F.col("file_kind") == kind)
-    return parse_records(of_kind, TABLE_OF_KIND[kind])
-
-
-def _check_kind(records: DataFrame, kind: str, rules: Table) -> DataFrame:
-    return note_faults(_parse_kind(records, kind), row_faults(rules)).drop("record_text")
-
-
-def _accept_files(commit: Commit, checked: DataFrame, report: str) -> DataFrame:
-    """Store the list of rejected files as ``report``, and return the records of the others."""
-    commit.replace(report, rejected_files(checked))
-    return without_files(checked, commit.read(report))
-
-
 def _load_staging(commit: Commit, records: DataFrame, table: Table) -> None:
     # Staging has no keys, so only the user is required.
-    checked = _check_kind(records, table.name, replace(table, required=("userid",)))
-    accepted = _accept_files(commit, materialise(checked), f"rejected_{table.name}_files")
+    checked = check_kind(records, table.name, replace(table, required=("userid",)))
+    accepted = accept_files(commit, materialise(checked), f"rejected_{table.name}_files")
     commit.replace(f"staged_{table.name}", accepted.select("file_id", *table.columns))

@@ -74,15 +74,18 @@ QUALIFY row_number() OVER (PARTITION BY {KEY} ORDER BY file_id) = 1
 
 INVOICE_CSV_LOAD = f"SELECT * EXCLUDE (record_no, readable) FROM {_accepted('invoice', INVOICE)}"
 
-PRODUCT_CSV_LOAD = f"""
+PRODUCT_RECORDS = f"""
 SELECT 'domain' AS file_kind, file_id, id, userid, type, NULL::BIGINT AS packageid,
-    registrationdate AS registered, domain, status, nextduedate
+    registrationdate AS registered, domain, status, nextduedate, record_no
 FROM {_accepted("domain", DOMAIN)}
 UNION ALL
-SELECT 'hosting', file_id, id, userid, NULL, packageid, regdate, domain, domainstatus, nextduedate
+SELECT 'hosting', file_id, id, userid, NULL, packageid, regdate, domain, domainstatus, nextduedate,
+    record_no
 FROM {_accepted("hosting", HOSTING)}
 """
 
+PRODUCT_CSV_LOAD = f"SELECT * EXCLUDE (record_no) FROM ({PRODUCT_RECORDS})"
+
 DOMAIN_DELIVERY_UPSERT = f"""
 SELECT id, userid, type, registrationdate, domain, status, nextduedate, file_id
 FROM (

@@ -8,12 +8,12 @@ from ledgerflow.models import line_types, renewals
 from ledgerflow.models.forecast import forecast_revenue
 from ledgerflow.models.segments import segment_users
 from ledgerflow.schemas import INVOICE, INVOICE_EXTRACT
-from ledgerflow.sources.inputs import read_dated, read_table
+from ledgerflow.sources.inputs import Folders, read_dated, read_table
 from ledgerflow.sources.store import TableStore
 
 
 def renewal_prediction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2020
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, year: int = 2020
 ) -> DataFrame:
     """Predict which products billed in a year are billed again in the next.
 
@@ -29,7 +29,7 @@ def renewal_prediction(
 
 
 def invoice_type_prediction(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, before_year: int = 2021
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, before_year: int = 2021
 ) -> DataFrame:
     """Learn line types from the years before one, and predict them for all other lines.
 
@@ -45,11 +45,11 @@ def invoice_type_prediction(
     return store.read("type_predictions")
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
+def revenue_forecast(spark: SparkSession, data_dir: Folders, year: int = 2021) -> DataFrame:
     """Forecast a year's revenue month by month, and compare it with what was billed."""
     return forecast_revenue(read_dated(spark, data_dir, INVOICE), year)
 
 
-def user_segments(spark: SparkSession, data_dir: str, segments: int = 6) -> DataFrame:
+def user_segments(spark: SparkSession, data_dir: Folders, segments: int = 6) -> DataFrame:
     """Cluster users by how often, for how much and for how many products they are billed."""
     return segment_users(read_table(spark, data_dir, INVOICE_EXTRACT), segments)

@@ -6,50 +6,50 @@ from ledgerflow.billing.purchases import LINE_IDENTITY
 from ledgerflow.profiling import candidates, keys, relations, sketches
 from ledgerflow.profiling.discovery import discover_relations
 from ledgerflow.schemas import DOMAIN, EXTRACTS, HOSTING, INVOICE, INVOICE_EXTRACT, Table
-from ledgerflow.sources.inputs import read_dated, read_table, report_on_each
+from ledgerflow.sources.inputs import Folders, read_dated, read_table, report_on_each
 
 _TABLES = (INVOICE, HOSTING, DOMAIN)
 
 
-def relationship_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def relationship_report(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Score the 28 candidate join keys by the pairs of rows they match, best first."""
     tried = candidates.SINGLE_COLUMN + candidates.TWO_COLUMN
     return relations.match_counts(_extracts(spark, data_dir), tried)
 
 
-def foreign_key_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreign_key_trial(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Test whether any candidate would hold as a foreign key, and by how much it fails."""
     tried = candidates.SINGLE_COLUMN + candidates.BILLED_PRODUCT
     return relations.try_foreign_keys(_extracts(spark, data_dir), tried)
 
 
-def join_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_key_discovery(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Propose and rank relationships among all columns, without a list of candidates."""
     return discover_relations({t.name: read_dated(spark, data_dir, t) for t in _TABLES})
 
 
-def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_profile(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Count rows, values and distinct values per column, to tell which columns are keys."""
     return report_on_each(spark, data_dir, EXTRACTS, lambda rows, _: keys.profile_columns(rows))
 
 
-def invoice_key_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def invoice_key_search(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Measure how close each combination of five columns comes to identifying a line."""
     lines = read_table(spark, data_dir, INVOICE_EXTRACT)
     return keys.search_keys(lines, LINE_IDENTITY, selective=["description", "invoiceid"])
 
 
-def key_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_profile_approx(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate the distinct values of every column, as a cheap first look for keys."""
     return report_on_each(spark, data_dir, EXTRACTS, lambda df, _: sketches.estimate_columns(df))
 
 
-def key_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_overlap_approx(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate how many distinct values each single-column candidate shares."""
     return sketches.estimate_overlaps(_extracts(spark, data_dir), candidates.SINGLE_COLUMN)
 
 
-def heavy_join_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_join_keys_approx(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the values that fill 1% of an id column or more, which inflate joins on it."""
 
     def heavy(rows: DataFrame, table: Table) -> DataFrame:
@@ -59,15 +59,15 @@ def heavy_join_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_on_each(spark, data_dir, EXTRACTS, heavy)
 
 
-def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def amount_quantiles_approx(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate typical and extreme invoice amounts per line type and year."""
     return sketches.amount_quantiles(read_dated(spark, data_dir, INVOICE))
 
 
-def billed_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def billed_users_approx(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Estimate the users invoiced in each month and in the twelve months ending with it."""
     return sketches.billed_users(read_dated(spark, data_dir, INVOICE))
 
 
-def _extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _extracts(spark: SparkSession, data_dir: Folders) -> dict[str, DataFrame]:
     return {table.name: read_table(spark, data_dir, table.as_extract()) for table in _TABLES}

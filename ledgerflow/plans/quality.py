@@ -22,10 +22,10 @@ from ledgerflow.schemas import (
     RATES,
     Table,
 )
-from ledgerflow.sources.inputs import read_table, report_on_each
+from ledgerflow.sources.inputs import Folders, read_table, report_on_each
 
 
-def staged_dates_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def staged_dates_check(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show how every date text in the extracts is read; a null date would fail the load."""
     dates = {table.as_extract().name: table.date_columns for table in (DOMAIN, HOSTING, INVOICE)}
 
@@ -38,7 +38,7 @@ def staged_dates_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_keys(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the values that break a primary key or the uniqueness of currency codes."""
 
     def repeats(rows: DataFrame, table: Table) -> DataFrame:
@@ -49,7 +49,7 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_on_each(spark, data_dir, tables, repeats)
 
 
-def orphan_currency_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_currency_keys(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the rates, quotes and changes that name a currency outside the dimension."""
     known = read_table(spark, data_dir, CURRENCIES).select("currency_key")
 
@@ -61,7 +61,7 @@ def orphan_currency_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_on_each(spark, data_dir, [RATES, QUOTES, CHANGES], orphans)
 
 
-def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def null_violations(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the rows that lack a value in a required or primary-key column."""
 
     def missing(rows: DataFrame, table: Table) -> DataFrame:
@@ -72,7 +72,7 @@ def null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_on_each(spark, data_dir, [*EXTRACTS, QUOTES], missing)
 
 
-def length_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def length_violations(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List the texts that are longer than their column's declared width."""
 
     def too_long(rows: DataFrame, table: Table) -> DataFrame:

@@ -8,52 +8,52 @@ from ledgerflow.rates.means import audit_means
 from ledgerflow.rates.routes import shortest_routes
 from ledgerflow.rates.valuation import fit_currency_values
 from ledgerflow.schemas import CURRENCIES, RATES
-from ledgerflow.sources.inputs import read_table
+from ledgerflow.sources.inputs import Folders, read_table
 
 
-def monthly_mean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_mean_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show each stored monthly mean beside a recomputed one."""
     return audit_means(read_table(spark, data_dir, RATES), "month")
 
 
-def yearly_mean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def yearly_mean_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Show each stored yearly mean beside a recomputed one."""
     return audit_means(read_table(spark, data_dir, RATES), "year")
 
 
-def reverse_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def reverse_rate_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Check per pair and year that forward, inverse and reverse rates exist and agree."""
     return audits.reverse_consistency(read_table(spark, data_dir, RATES))
 
 
-def cross_rate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_rate_audit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Compare each quoted rate with the one implied through the base currency on its day."""
     base = base_currency(read_table(spark, data_dir, CURRENCIES))
     return audits.cross_rates(read_table(spark, data_dir, RATES), base)
 
 
-def rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_gaps(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find the stretches of working days on which a pair has no rate."""
     return audits.gaps(read_table(spark, data_dir, RATES))
 
 
-def rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_spikes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find mistyped rates, which distort conversions and means."""
     return audits.spikes(read_table(spark, data_dir, RATES))
 
 
-def rate_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def rate_trend_fit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Fit a trend to each pair's year, to show the drift that a yearly mean hides."""
     return audits.yearly_trends(read_table(spark, data_dir, RATES))
 
 
-def currency_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def currency_routes(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Find each day's shortest chain of quotes from the base to every currency, and its rate."""
     base = base_currency(read_table(spark, data_dir, CURRENCIES))
     return shortest_routes(read_table(spark, data_dir, RATES), base)
 
 
-def currency_values_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def currency_values_fit(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Derive one consistent monthly rate per currency from all quoted pairs together."""
     base = base_currency(read_table(spark, data_dir, CURRENCIES))
     return fit_currency_values(read_table(spark, data_dir, RATES), base)

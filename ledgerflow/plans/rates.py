@@ -4,31 +4,52 @@ import datetime
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerflow.operators.columns import stack
 from ledgerflow.operators.integrity import note_violations, require_clean, split_by_reason
-from ledgerflow.rates import changes, currencies, means, quotes, reverse, selection
+from ledgerflow.rates import changes, currencies, means, quotes, reverse, selection, storage
 from ledgerflow.rates.assembly import rate_candidates
-from ledgerflow.rates.storage import merge_into_store, publish_rates, seed_rates
-from ledgerflow.schemas import CHANGES, CURRENCIES, DATE, QUOTES, RATES
+from ledgerflow.schemas import CHANGES, CURRENCIES, QUOTES, RATES
 from ledgerflow.session import materialise
-from ledgerflow.sources.inputs import read_parquet_or_csv, read_table
+from ledgerflow.sources.inputs import Folders, or_stored, read_parquet_or_csv, read_table
 from ledgerflow.sources.store import TableStore
 
 
+def currency_table_build(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load the currencies under their widths and unique code; show the rates that rely on each.
+
+    The currencies may be Parquet or CSV. Faulty rows, and all holders of a shared code, go to
+    ``currency_quarantine``; with ``strict``, one of them writes nothing.
+    """
+    store = TableStore(spark, out_dir)
+    rates = read_table(spark, or_stored(data_dir, store), RATES)
+    with store.commit() as commit:
+        checked = currencies.check_currencies(read_parquet_or_csv(spark, data_dir, CURRENCIES))
+        loaded, rejected = split_by_reason(materialise(checked))
+        if strict:
+            require_clean(rejected, CURRENCIES.name)
+        commit.replace(CURRENCIES.name, loaded.select(*CURRENCIES.columns))
+        commit.replace("currency_quarantine", rejected)
+    listed = stack([store.read(CURRENCIES.name), store.read("currency_quarantine")])
+    outcome = F.coalesce(F.substring_index("reason", ":", 1), F.lit("loaded")).alias("outcome")
+    return currencies.with_dependent_rates(listed.select(*CURRENCIES.columns, outcome), rates)
+
+
 def rate_table_build(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Build the rate table from the feed, its mirrors and external quotes, with all four means.
 
     The inputs may be Parquet or CSV, and the quotes may be absent. The currency and rate tables
     are replaced together with their quarantines and the audits of the means. With ``strict``, one
-    faulty currency or feed row publishes nothing.
+    faulty currency or feed row publishes nothing, nor does an overlong text or a shared code.
     """
-    # An overlong name or symbol is no ground for dropping all rates of a currency.
-    keys_only = replace(CURRENCIES, widths={})
-    listed = split_by_reason(
-        note_violations(read_parquet_or_csv(spark, data_dir, CURRENCIES), keys_only)
-    )
+    offered = read_parquet_or_csv(spark, data_dir, CURRENCIES)
+    # An overlong name or a shared code is no ground for dropping all rates of a currency.
+    listed = split_by_reason(note_violations(offered, replace(CURRENCIES, widths={})))
     feed = read_parquet_or_csv(spark, data_dir, RATES)
     quoted = read_parquet_or_csv(spark, data_dir, QUOTES, optional=True)
 
@@ -37,9 +58,11 @@ def rate_table_build(
         known = materialise(listed.accepted.select(*CURRENCIES.columns))
         chosen, dropped = split_by_reason(materialise(rate_candidates(feed, quoted, known)))
         if strict:
-            require_clean(listed.rejected, CURRENCIES.name)
+            faulty = split_by_reason(currencies.check_currencies(offered)).rejected
+            require_clean(faulty, CURRENCIES.name)
             require_clean(dropped.where("origin = 'feed'"), RATES.name)
-        commit.replace(RATES.name, means.refresh_means(chosen[RATES.columns]), by_year_of=DATE)
+        built = means.refresh_means(chosen[RATES.columns])
+        storage.replace_rates(commit, built, means_current=True)
         commit.replace(CURRENCIES.name, known)
         commit.replace("currency_quarantine", listed.rejected)
         commit.replace("rate_quarantine", dropped)
@@ -49,41 +72,57 @@ def rate_table_build(
     return store.read(RATES.name)
 
 
-def rate_means_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the rate table with all four monthly and yearly means recomputed."""
-    refreshed = means.refresh_means(read_table(spark, data_dir, RATES))
-    return publish_rates(TableStore(spark, out_dir), refreshed)
+def rate_means_refresh(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
+) -> DataFrame:
+    """Bring all four monthly and yearly means of the stored rate table up to date."""
+    store = TableStore(spark, out_dir)
+    storage.ensure_current_means(store, data_dir)
+    return store.read(RATES.name, schema=RATES.schema)
 
 
 def rate_mean_update_one(
-    spark: SparkSession, data_dir: str, period: str = "year", direction: str = "source_destination"
+    spark: SparkSession,
+    data_dir: Folders,
+    period: str = "year",
+    direction: str = "source_destination",
+    out_dir: str | None = None,
 ) -> DataFrame:
-    """Recompute one mean column and leave the other three as stored."""
+    """Recompute one mean column of the stored rates and leave the other three as they are."""
     rate_column, mean_column = means.mean_columns(period, direction)
-    return means.with_mean(read_table(spark, data_dir, RATES), period, rate_column, mean_column)
+    store = TableStore(spark, out_dir)
+    rates = storage.current_rates(store, data_dir)
+    updated = means.with_mean(rates, period, rate_column, mean_column)
+    return (storage.publish_rates(store, updated) if out_dir else updated).select(*RATES.columns)
 
 
-def rate_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rate_changes_merge(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
+) -> DataFrame:
     """Merge the change log into the stored rate table and keep its means right.
 
     Each run trusts its log to be no older than the last; `rate_changes_stream` does not.
     """
     store = TableStore(spark, out_dir)
-    seed_rates(store, means.refresh_means(read_table(spark, data_dir, RATES)))
+    storage.ensure_current_means(store, data_dir)
     with store.commit() as commit:
         decided = changes.deciding_changes(read_table(spark, data_dir, CHANGES))
-        merge_into_store(commit, materialise(decided))
+        storage.merge_into_store(commit, materialise(decided))
     return store.read(RATES.name, schema=RATES.schema)
 
 
-def rates_keyed_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the rate table with the log's updates applied to existing rows only."""
-    rates, log = read_table(spark, data_dir, RATES), read_table(spark, data_dir, CHANGES)
-    return publish_rates(TableStore(spark, out_dir), changes.correct_rates(rates, log))
+def rates_keyed_update(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
+) -> DataFrame:
+    """Apply the log's updates to the stored rates, adding and removing no row."""
+    store = TableStore(spark, out_dir)
+    rates, log = storage.current_rates(store, data_dir), read_table(spark, data_dir, CHANGES)
+    corrected = storage.publish_rates(store, changes.correct_rates(rates, log))
+    return corrected.select(*RATES.columns, "change_id")
 
 
 def rate_version_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
     """Store every version that a rate had under the change log, with the time it was in force."""
     rates, log = read_table(spark, data_dir, RATES), read_table(spark, data_dir, CHANGES)
@@ -91,48 +130,56 @@ def rate_version_history(
 
 
 def external_quotes_append(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
-    """Add external quotes to the stored rates in both directions, and return their rows.
+    """Add external quotes to the stored rates in both directions, and return the added rows.
 
     No rate is overwritten, so the same quotes add nothing twice; see ``rejected_quotes``.
     """
     store = TableStore(spark, out_dir)
     checked = quotes.check_quotes(
         read_table(spark, data_dir, QUOTES),
-        seed_rates(store, read_table(spark, data_dir, RATES)),
-        read_table(spark, data_dir, CURRENCIES),
+        storage.seed_rates(store, data_dir),
+        read_table(spark, or_stored(data_dir, store), CURRENCIES),
     )
     with store.commit() as commit:
         accepted, rejected = split_by_reason(materialise(checked))
         commit.append(RATES.name, quotes.both_directions(accepted, "quote_id"))
+        commit.replace("accepted_quotes", accepted)
         commit.replace("rejected_quotes", rejected)
-    return store.read(RATES.name).where("quote_id IS NOT NULL").select(*RATES.columns, "quote_id")
+    return quotes.both_directions(store.read("accepted_quotes"), "quote_id")
 
 
-def rates_mirror(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store every rate with its reverse direction; ``unmirrored_rates`` says why some have none."""
-    rates = read_table(spark, data_dir, RATES)
+def rates_mirror(spark: SparkSession, data_dir: Folders, out_dir: str | None = None) -> DataFrame:
+    """Add its reverse to every stored rate; ``unmirrored_rates`` says why some get none."""
     store = TableStore(spark, out_dir)
     with store.commit() as commit:
-        commit.replace(RATES.name, reverse.mirror_rates(rates), by_year_of=DATE)
-        commit.replace("unmirrored_rates", reverse.unmirrored(rates))
-    return store.read(RATES.name)
+        storage.replace_rates(commit, reverse.mirror_rates(storage.current_rates(store, data_dir)))
+        stored = commit.read(RATES.name).withColumnRenamed("mirror_obstacle", "reason")
+        commit.replace("unmirrored_rates", stored.dropna(subset="reason")[*RATES.columns, "reason"])
+    return store.read(RATES.name).select(*RATES.columns, "is_mirror")
 
 
-def rates_backfill_inverse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill missing inverse rates from the forward rate."""
-    return reverse.backfill_inverse(read_table(spark, data_dir, RATES))
+def rates_backfill_inverse(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
+) -> DataFrame:
+    """Fill the missing inverses of the stored rates from the forward rate."""
+    store = TableStore(spark, out_dir)
+    filled = reverse.backfill_inverse(storage.current_rates(store, data_dir))
+    filled = storage.publish_rates(store, filled) if out_dir else filled
+    return filled.select(*RATES.columns, "backfilled")
 
 
-def rates_by_source(spark: SparkSession, data_dir: str, tag: str = quotes.QUOTE_TAG) -> DataFrame:
+def rates_by_source(
+    spark: SparkSession, data_dir: Folders, tag: str = quotes.QUOTE_TAG
+) -> DataFrame:
     """Select the rates that came from one source."""
     return selection.tagged(read_table(spark, data_dir, RATES), tag)
 
 
 def rates_in_period(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     year: int = 2019,
     month: int | None = 12,
     source: int | None = None,
@@ -145,7 +192,7 @@ def rates_in_period(
 
 def rates_on_date(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Folders,
     date: datetime.date = datetime.date(2019, 12, 2),
     source: int | None = None,
     destination: int | None = None,
@@ -155,18 +202,18 @@ def rates_on_date(
     return selection.on_date(rates, date)
 
 
-def rates_preview(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
+def rates_preview(spark: SparkSession, data_dir: Folders, rows: int = 100) -> DataFrame:
     """Show the first rows of the rate table in key order."""
     return selection.preview(read_table(spark, data_dir, RATES), rows)
 
 
-def rates_with_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
+def rates_with_currencies(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Attach the code, name and symbol of both currencies to each rate."""
     rates, listed = read_table(spark, data_dir, RATES), read_table(spark, data_dir, CURRENCIES)
     return currencies.with_currencies(rates, listed)
 
 
-def rates_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def rates_by_currency(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """List each currency's outgoing and incoming rates, one sheet per day."""
     rates, listed = read_table(spark, data_dir, RATES), read_table(spark, data_dir, CURRENCIES)
     return currencies.daily_sheets(listed, rates)

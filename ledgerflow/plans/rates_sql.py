@@ -128,3 +128,14 @@ SELECT currency_key, conversion_date, currency_code,
 FROM currency_d LEFT JOIN currency_conversion_f ON currency_key IN ({PAIR})
 GROUP BY 1, 2, 3
 """
+
+CURRENCY_TABLE_BUILD = """
+SELECT *,
+    CASE WHEN length(rtrim(currency_code, ' ')) > 3 OR length(rtrim(currency_name, ' ')) > 200
+            OR length(rtrim(currency_symbol, ' ')) > 4 THEN 'too_long'
+        WHEN count(*) OVER (PARTITION BY currency_code) > 1 THEN 'duplicate_code'
+        ELSE 'loaded' END AS outcome,
+    (SELECT count(*) FROM currency_conversion_f
+        WHERE currency_key IN (source_currency_key, destination_currency_key)) AS dependent_rates
+FROM currency_d
+"""

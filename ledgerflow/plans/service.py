@@ -9,12 +9,12 @@ from ledgerflow.rates.lookups import RESPONSE_SCHEMA, lookup_rates, responses
 from ledgerflow.rates.storage import seed_rates
 from ledgerflow.schemas import CURRENCIES, LOOKUPS, RATE_NUMBERS, RATES, SUBMISSIONS, TAG
 from ledgerflow.session import materialise
-from ledgerflow.sources.inputs import read_table
+from ledgerflow.sources.inputs import Folders, or_stored, read_table
 from ledgerflow.sources.store import TableStore
 
 
 def rate_submissions_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
     """Add valid JSON submissions with new keys to the stored rates, and return each outcome.
 
@@ -22,8 +22,8 @@ def rate_submissions_ingest(
     ``rejected_submissions``.
     """
     store = TableStore(spark, out_dir)
-    stored = seed_rates(store, read_table(spark, data_dir, RATES))
-    currencies = read_table(spark, data_dir, CURRENCIES)
+    stored = seed_rates(store, data_dir)
+    currencies = read_table(spark, or_stored(data_dir, store), CURRENCIES)
     parsed = submissions.parse_submissions(read_table(spark, data_dir, SUBMISSIONS))
     with store.commit() as commit:
         checked = submissions.check_submissions(materialise(parsed), stored, currencies)
@@ -34,25 +34,27 @@ def rate_submissions_ingest(
     return store.read("submission_outcomes")
 
 
-def submission_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def submission_errors(spark: SparkSession, data_dir: Folders) -> DataFrame:
     """Tell senders which fields of their submissions fail validation."""
     parsed = submissions.parse_submissions(read_table(spark, data_dir, SUBMISSIONS))
     return parsed.select("submission_id", F.inline("errors"))
 
 
 def rate_lookups_answer(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
 ) -> DataFrame:
     """Look up the exact key of every request, and write one JSON response for each."""
     lookups, rates = read_table(spark, data_dir, LOOKUPS), read_table(spark, data_dir, RATES)
-    answered = lookup_rates(lookups, rates)
-    with TableStore(spark, out_dir).commit() as commit:
+    store, answered = TableStore(spark, out_dir), lookup_rates(lookups, rates)
+    with store.commit() as commit:
         commit.replace("lookup_responses", responses(answered), file_format="json")
-    numbers = [F.col(name).cast("double") for name in RATE_NUMBERS]
-    return answered.select("lookup_id", "status", *numbers, TAG)
+    found = [f"rate.{name}" for name in (*RATE_NUMBERS, TAG)]
+    return store.read("lookup_responses").select("lookup_id", "status", *found)
 
 
-def rates_json_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def rates_json_export(
+    spark: SparkSession, data_dir: Folders, out_dir: str | None = None
+) -> DataFrame:
     """Export the rates as JSON lines with explicit nulls, and return the export as read back."""
     exported = conform(read_table(spark, data_dir, RATES), RESPONSE_SCHEMA)
     store = TableStore(spark, out_dir)

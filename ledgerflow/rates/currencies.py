@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.columns import stack
-from ledgerflow.operators.integrity import note_faults
+from ledgerflow.operators.integrity import note_faults, note_repeated_keys, note_violations
 from ledgerflow.operators.joins import lookup_join
 from ledgerflow.operators.keyed import flag_present
-from ledgerflow.schemas import DATE, DESTINATION, FORWARD, PAIR, SOURCE
+from ledgerflow.schemas import CURRENCIES, DATE, DESTINATION, FORWARD, PAIR, SOURCE
 
 
 def base_currency(currencies: DataFrame) -> Column:
@@ -15,6 +15,20 @@ def base_currency(currencies: DataFrame) -> Column:
     return currencies.agg(F.min("currency_key")).scalar()
 
 
+def check_currencies(currencies: DataFrame) -> DataFrame:
+    """Give a ``reason`` to rows that break a constraint, and to all holders of a shared code."""
+    checked = note_violations(currencies, CURRENCIES)
+    return note_repeated_keys(checked, ["currency_code"], "duplicate_code")
+
+
+def with_dependent_rates(currencies: DataFrame, rates: DataFrame) -> DataFrame:
+    """Count in ``dependent_rates`` the rates that have the currency on either side, or both."""
+    sides = rates.select(F.explode(F.array_distinct(F.array(*PAIR))).alias("currency_key"))
+    counted = currencies.join(sides.groupBy("currency_key").count(), "currency_key", "left")
+    dependent = F.coalesce("count", F.lit(0)).alias("dependent_rates")
+    return counted.select(*currencies.columns, dependent)
+
+
 def note_unknown_currencies(df: DataFrame, currencies: DataFrame) -> DataFrame:
     """Give the reason ``unknown_currency`` to rows with a side that is null or not listed."""
     for side in PAIR:

@@ -50,13 +50,12 @@ def with_mirrors(rates: DataFrame, wanted: Column) -> DataFrame:
 
 
 def mirror_rates(rates: DataFrame) -> DataFrame:
-    """Return all rates and the mirror of each that is not `unmirrored`."""
-    return with_mirrors(_note_obstacles(rates), F.isnull("reason")).drop("reason")
+    """Return all rates and their mirrors.
 
-
-def unmirrored(rates: DataFrame) -> DataFrame:
-    """List the rates whose reverse is stored or that cannot be inverted, with the ``reason``."""
-    return _note_obstacles(rates).where("reason IS NOT NULL")
+    A rate whose reverse is stored or that cannot be inverted has a ``mirror_obstacle`` instead.
+    """
+    mirrored = with_mirrors(_note_obstacles(rates.drop("mirror_obstacle")), F.isnull("reason"))
+    return mirrored.withColumnRenamed("reason", "mirror_obstacle")
 
 
 def _note_obstacles(rates: DataFrame) -> DataFrame:

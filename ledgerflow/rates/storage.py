@@ -1,25 +1,68 @@
-"""The stored rate table, kept in one folder per year so that changes rewrite little."""
+"""The stored rate table, kept in parts by year and bucket of pairs so that changes rewrite little.
+
+A pair's year, which is what a mean depends on, always lies in one part.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 
+from ledgerflow.operators.sizes import input_bytes
 from ledgerflow.rates.changes import merge_changes
-from ledgerflow.schemas import DATE, RATES
-from ledgerflow.sources.store import Commit, TableStore, years_of
+from ledgerflow.rates.means import refresh_means
+from ledgerflow.schemas import DATE, DESTINATION, RATES, SOURCE
+from ledgerflow.sources.inputs import Folders, read_table
+from ledgerflow.sources.store import Commit, TableStore
+
+BUCKETS_SETTING = "spark.ledgerflow.rateBuckets"
+
+_MEANS_CURRENT = "means are current"
+_BYTES_OF_ONE_BUCKET = 2**16
+_MOST_BUCKETS = 4096
+
+
+def replace_rates(commit: Commit, rates: DataFrame, means_current: bool = False) -> None:
+    """Replace the rate table.
 
+    Unless `BUCKETS_SETTING` is set, the number of buckets and their size both grow with the square
+    root of the table.
+    """
+    fitting = min(max(math.isqrt(input_bytes(rates) // _BYTES_OF_ONE_BUCKET), 1), _MOST_BUCKETS)
+    buckets = int(rates.sparkSession.conf.get(BUCKETS_SETTING, str(fitting)))
+    commit.replace(RATES.name, rates, DATE, f"hash({SOURCE}, {DESTINATION})", buckets)
+    if means_current:
+        commit.set_note(RATES.name, _MEANS_CURRENT)
 
-def publish_rates(store: TableStore, rates: DataFrame) -> DataFrame:
+
+def publish_rates(store: TableStore, rates: DataFrame, means_current: bool = False) -> DataFrame:
     """Replace the store's rate table and return it as stored."""
-    return store.publish(RATES.name, rates, by_year_of=DATE)
+    with store.commit() as commit:
+        replace_rates(commit, rates, means_current)
+    return store.read(RATES.name)
+
+
+def current_rates(store: TableStore, folders: Folders) -> DataFrame:
+    """The store's rate table, or that of the input if the store has none yet."""
+    stored = store.has(RATES.name)
+    return store.read(RATES.name) if stored else read_table(store.spark, folders, RATES)
+
+
+def seed_rates(store: TableStore, folders: Folders) -> DataFrame:
+    """Return the store's rate table, which starts as that of the input."""
+    rates = current_rates(store, folders)
+    return rates if store.has(RATES.name) else publish_rates(store, rates)
 
 
-def seed_rates(store: TableStore, rates: DataFrame) -> DataFrame:
-    """Return the store's rate table, which starts as ``rates`` if there is none yet."""
-    return store.read(RATES.name) if store.has(RATES.name) else publish_rates(store, rates)
+def ensure_current_means(store: TableStore, folders: Folders) -> None:
+    """Like `seed_rates`, and recompute all means unless the last writer left them current."""
+    if store.note(RATES.name) != _MEANS_CURRENT:
+        publish_rates(store, refresh_means(current_rates(store, folders)), means_current=True)
 
 
 def merge_into_store(commit: Commit, decided: DataFrame) -> None:
-    """Apply one change per key and keep the means right, rewriting only the years touched."""
-    years = years_of(decided, DATE)
-    if years:
-        merged = merge_changes(commit.read(RATES.name, years), decided)
-        commit.replace_years(RATES.name, merged, years)
+    """Apply one change per key to a table with current means, rewriting only the parts touched."""
+    if parts := commit.parts_of(RATES.name, decided):
+        merged = merge_changes(commit.read_parts(RATES.name, parts), decided)
+        note = commit.note(RATES.name)
+        commit.replace_parts(RATES.name, merged, parts)
+        commit.set_note(RATES.name, note)

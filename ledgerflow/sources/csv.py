@@ -2,96 +2,114 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DecimalType, LongType
 
-from ledgerflow.functions.csv_fields import field_text, is_well_formed, raw_fields
+from ledgerflow.functions.csv_fields import ends_in_quotes, field_text, is_well_formed, raw_fields
 from ledgerflow.functions.dates import day_first_date, iso_date
 from ledgerflow.functions.numbers import parse_decimal, parse_integer
 from ledgerflow.operators.columns import compute_once
 from ledgerflow.operators.integrity import first_fault
-from ledgerflow.operators.joins import lookup_join
 from ledgerflow.operators.sizes import on_all_cores
 from ledgerflow.schemas import Table
 from ledgerflow.session import materialise
 
-# An unclosed quote would join the rest of its file into one record. Beyond this many lines it
-# is reported as several malformed records, so that no task has to hold it whole.
-MAX_LINES_PER_RECORD = 10_000
+_SPLIT = ["file_path", "split"]
 
 
 def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read CSV files as ``file_path``, ``record_no`` and ``record_text``.
+    """Read CSV files, or all under a folder, as ``file_path``, ``record_no`` and ``record_text``.
 
     A record is numbered by the line on which it starts, and line 1 is the header. Quoted fields
-    may hold line breaks, and unlike with Spark's ``multiLine`` option a large file is still read
-    by many tasks: a line starts a record if an even number of quotes precede it in the file.
+    may hold any number of line breaks, and unlike with Spark's ``multiLine`` option a large file is
+    still read by many tasks. A quote opens a field only at the field's start. If it never closes,
+    its line is one malformed record, and the lines after it are records of their own.
     """
     lines = materialise(
-        spark.read.text(list(paths), lineSep="\n").select(
+        spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("position"),
-            F.regexp_count("value", F.lit('"')).alias("quotes"),
+            F.array(*[ends_in_quotes(F.col("value"), s) for s in (False, True)]).alias("ends_open"),
             "value",
         )
     )
-    placed = _place_lines(lines)
-    overrun = F.floor((F.col("line_no") - F.col("record_no")) / MAX_LINES_PER_RECORD)
     parts = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
     text = F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "")
-    # The stray quote keeps the remainder of an overlong record from passing as data.
-    cut_mark = F.when(F.col("overrun") > 0, '..."').otherwise("")
+    return _place_lines(lines).groupBy("file_path", "record_no").agg(text.alias("record_text"))
+
+
+def _given(outcomes: str, starts_open: Column) -> Column:
+    """Choose from a pair of outcomes: for a start outside of quotes, and for one inside."""
+    return F.get(outcomes, starts_open.cast("int"))
+
+
+def _with_starts_open(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """Chain ``ends_open`` of lines or splits into ``starts_open``, for both starts of the first.
+
+    A piece keeps the state, swaps it, or sets it whatever it was. So the state is the one that was
+    set last, swapped once for every swap since.
+    """
+    from_closed, from_open = F.col("ends_open")[0], F.col("ends_open")[1]
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    swapped = F.col("swapped")
+    last_set = F.last(F.when(from_closed == from_open, from_closed != swapped), ignorenulls=True)
+    states = [F.coalesce("last_set", F.lit(first)) != swapped for first in (False, True)]
     return (
-        placed.groupBy("file_path", "record_no", overrun.alias("overrun"))
-        .agg(F.min("line_no").alias("first_line"), text.alias("text"))
-        .select(
-            "file_path",
-            F.col("first_line").alias("record_no"),
-            F.concat(cut_mark, "text").alias("record_text"),
-        )
+        pieces.withColumn("swapped", F.count_if(from_closed & ~from_open).over(earlier) % 2 == 1)
+        .withColumn("last_set", last_set.over(earlier))
+        .select(*pieces.columns, F.array(*states).alias("starts_open"))
     )
 
 
 def _place_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``line_no`` and the ``record_no`` of the record that it belongs to.
 
-    Lines are counted within their split, and one summary row per split carries the counts on.
+    Each split is followed for both states that it may start in, and one summary row per split
+    then tells which of them is true.
     """
-    in_split = Window.partitionBy("file_path", "split").orderBy("position")
+    in_split = Window.partitionBy(*_SPLIT).orderBy("position")
     # The header is never checked, so a stray quote in it must not swallow the lines after it.
     is_header = (F.col("split") == 0) & (F.col("line") == 1)
-    counted = (
-        lines.withColumn("line", F.row_number().over(in_split))
-        .withColumn("quotes", F.when(is_header, 0).otherwise(F.col("quotes")))
-        .withColumn("odd", (F.sum("quotes").over(in_split) - F.col("quotes")) % 2)
+    ends_open = F.when(is_header, F.lit([False, False])).otherwise(F.col("ends_open"))
+    lines = lines.withColumn("line", F.row_number().over(in_split))
+    lines = _with_starts_open(lines.withColumn("ends_open", ends_open), in_split)
+
+    line_no = F.col("lines_before") + F.col("line")
+    starts_record = ~_given("starts_open", F.col("split_starts_open"))
+    record_no = F.coalesce(F.max(F.when(starts_record, line_no)).over(in_split), "open_record")
+    closed = F.coalesce(F.nullif("record_no", "unclosed_record"), "line_no")
+    return (
+        lines.join(_summarise_splits(lines), _SPLIT)
+        .withColumns({"line_no": line_no, "record_no": record_no})
+        .withColumn("record_no", closed)
     )
 
-    # Which lines start a record depends on whether the split begins inside quotes; note both.
-    last_starts = [F.max(F.when(F.col("odd") == odd, F.col("line"))) for odd in (0, 1)]
-    summaries = counted.groupBy("file_path", "split").agg(
+
+def _summarise_splits(lines: DataFrame) -> DataFrame:
+    starts = [F.col("starts_open")[case] for case in (0, 1)]
+    splits = lines.groupBy(*_SPLIT).agg(
         F.count("*").alias("lines"),
-        F.sum("quotes").alias("quotes"),
-        F.array(*last_starts).alias("last_start"),
-    )
-    earlier_splits = (
-        Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+        F.array(*[F.max_by(_given("ends_open", s), "line") for s in starts]).alias("ends_open"),
+        F.array(*[F.max(F.when(~s, F.col("line"))) for s in starts]).alias("last_start"),
     )
-    carried = summaries.withColumns(
-        {
-            "lines_before": F.coalesce(F.sum("lines").over(earlier_splits), F.lit(0)),
-            "open_quote": F.coalesce(F.sum("quotes").over(earlier_splits), F.lit(0)) % 2,
-        }
-    )
-    last_start = F.col("lines_before") + F.get("last_start", F.col("open_quote").cast("int"))
-    carried = carried.withColumn("open_record", F.max(last_start).over(earlier_splits))
-
-    line_no = F.col("lines_before") + F.col("line")
-    latest_start = F.max(F.when(F.col("odd") == F.col("open_quote"), line_no)).over(in_split)
-    joined = counted.join(carried.drop("quotes"), ["file_path", "split"])
-    return joined.withColumns(
-        {"line_no": line_no, "record_no": F.coalesce(latest_start, "open_record")}
+    in_file = Window.partitionBy("file_path").orderBy("split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts_open = F.col("starts_open")[0]
+    last_start = F.col("lines_before") + _given("last_start", starts_open)
+    never_closes = F.last(_given("ends_open", starts_open)).over(whole)
+    return (
+        _with_starts_open(splits, in_file)
+        .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier), F.lit(0)))
+        .select(
+            *_SPLIT,
+            "lines_before",
+            starts_open.alias("split_starts_open"),
+            F.max(last_start).over(earlier).alias("open_record"),
+            F.when(never_closes, F.max(last_start).over(whole)).alias("unclosed_record"),
+        )
     )
 
 
@@ -130,22 +148,3 @@ def _typed(text: Column, data_type: DataType, day_first: bool) -> Column:
     if isinstance(data_type, DateType):
         return day_first_date(text) if day_first else iso_date(F.trim(text))
     return text
-
-
-def rejected_files(checked: DataFrame) -> DataFrame:
-    """List the delivered files that hold a record with a ``reason``, naming the first."""
-    return (
-        checked.where("reason IS NOT NULL")
-        .groupBy("file_kind", "file_id")
-        .agg(
-            F.count("*").alias("bad_records"),
-            F.min("record_no").alias("first_bad_record_no"),
-            F.min_by("reason", "record_no").alias("reason"),
-        )
-    )
-
-
-def without_files(records: DataFrame, files: DataFrame) -> DataFrame:
-    """Drop all records of the listed files."""
-    key = ["file_kind", "file_id"]
-    return lookup_join(records, files.select(*key), key, "left_anti")

@@ -1,16 +1,33 @@
-"""Reading the tables of an input folder under their declared schemas."""
+"""Reading input tables under their declared schemas, from plain folders and from table stores."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.columns import conform, parse_dates, stack
+from ledgerflow.operators.joins import lookup_join
 from ledgerflow.schemas import CSV_RECORDS, Table
+from ledgerflow.session import materialise
 from ledgerflow.sources.csv import data_records, parse_records, read_csv_records
 from ledgerflow.sources.files import Files
+from ledgerflow.sources.store import TableStore
 
-_DELIVERY_PATH = r"/([^/]+)/(\d+)[^/]*\z"
+# One input folder or store, or several: each table comes from the first that has it.
+Folders = str | Sequence[str]
+
+_DELIVERY_PATH = r".*/deliveries/(?:([^/]+)/)?(.+)"
+_DELIVERY_NAME = r"\A(\d+)\.csv(?:\.gz|\.bz2)?\z"
+
+
+def each_folder(folders: Folders) -> list[str]:
+    """The input folders, in order of precedence."""
+    return [str(f) for f in folders] if isinstance(folders, list | tuple) else [str(folders)]
+
+
+def or_stored(folders: Folders, store: TableStore) -> list[str]:
+    """The input folders, and after them the store that a job writes to."""
+    return [*each_folder(folders), store.root]
 
 
 def table_path(folder: str, table: Table) -> str:
@@ -18,58 +35,119 @@ def table_path(folder: str, table: Table) -> str:
     return f"{folder}/{table.name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read an input table as it is."""
-    return spark.read.schema(table.schema).parquet(table_path(folder, table))
-
+def _find(
+    spark: SparkSession, folders: Folders, table: Table, *other_names: str, stored_as: str = ""
+) -> str | TableStore:
+    """The first path that the table, or one of its other forms, has; or the first store with it."""
+    for folder in each_folder(folders):
+        files = Files(spark, folder)
+        for path in (table_path(folder, table), *[f"{folder}/{name}" for name in other_names]):
+            if files.exists(path):
+                return path
+        if stored_as and (store := TableStore(spark, folder)).has(stored_as):
+            return store
+    raise FileNotFoundError(f"There is no table {table.name} in {', '.join(each_folder(folders))}.")
+
+
+def read_table(spark: SparkSession, folders: Folders, table: Table) -> DataFrame:
+    """Read an input table as it is. In a store, a billing table stands in for its extract."""
+    name = table.name.removeprefix("stg_")
+    found = _find(spark, folders, table, stored_as=name)
+    if isinstance(found, str):
+        return spark.read.schema(table.schema).parquet(found)
+    stored = found.read(name)
+    as_text = [c for c, kind in stored.dtypes if kind == "date" and c not in table.date_columns]
+    rendered = stored.withColumns({c: F.date_format(c, "d/M/yyyy") for c in as_text})
+    return conform(rendered, table.schema)
+
+
+def read_dated(
+    spark: SparkSession, folders: Folders, table: Table, due_year: int | None = None
+) -> DataFrame:
+    """Read a stored billing table, or all rows of its extract with unreadable dates as null.
 
-def read_dated(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read all rows of a billing table's extract, with unreadable dates as null."""
-    return parse_dates(read_table(spark, folder, table.as_extract()), table.date_columns)
+    Args:
+        due_year: Keep the invoice lines of one year; the others are not even parsed.
+    """
+    extract = table.as_extract()
+    found = _find(spark, folders, extract, stored_as=table.name)
+    if isinstance(found, str):
+        rows = spark.read.schema(extract.schema).parquet(found)
+        if due_year is not None:
+            rows = rows.where(F.col("duedate").contains(f"/{due_year:04d}"))
+        rows = parse_dates(rows, table.date_columns)
+    else:
+        rows = found.read(table.name, None if due_year is None else [due_year], table.schema)
+    return rows if due_year is None else rows.where(F.year("duedate") == due_year)
+
+
+def read_stream(spark: SparkSession, folders: Folders, table: Table, batch_bytes: int) -> DataFrame:
+    """Stream a table's present and future files in place, oldest first.
+
+    A batch takes whole files up to ``batch_bytes``, and at least one.
+    """
+    # By default Spark skips, without a word, files that are a week older than the newest.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "100000d"}
+    # Only a pattern may name a single file as well as a folder.
+    pattern = _find(spark, folders, table).removesuffix(".parquet") + "{.parquet}"
+    return spark.readStream.schema(table.schema).options(**options).parquet(pattern)
 
 
 def report_on_each(
     spark: SparkSession,
-    folder: str,
+    folders: Folders,
     tables: Sequence[Table],
     report: Callable[[DataFrame, Table], DataFrame],
 ) -> DataFrame:
     """Run one report on several tables, and stack the results behind a ``table_name``."""
-    reports = {table.name: report(read_table(spark, folder, table), table) for table in tables}
+    reports = {table.name: report(read_table(spark, folders, table), table) for table in tables}
     return stack([df.select(F.lit(name).alias("table_name"), "*") for name, df in reports.items()])
 
 
 def read_parquet_or_csv(
-    spark: SparkSession, folder: str, table: Table, optional: bool = False
+    spark: SparkSession, folders: Folders, table: Table, optional: bool = False
 ) -> DataFrame:
     """Read a table from Parquet if it is there, else from a CSV file with a header.
 
     The CSV file of an extract may be named with or without ``stg_``. Its rows come with their
-    place, their text and a ``reason`` if they cannot be read, which the load's checks keep.
-    An ``optional`` table is empty if neither file exists.
+    place, their text and a ``reason`` if they cannot be read, which the load's checks keep; they
+    are parsed once, however often they are used. An ``optional`` table is empty if neither exists.
     """
-    files = Files(spark, folder)
-    if files.exists(table_path(folder, table)):
-        return read_table(spark, folder, table)
-    for name in (table.name, table.name.removeprefix("stg_")):
-        if files.exists(path := f"{folder}/{name}.csv"):
-            return parse_records(data_records(read_csv_records(spark, [path])), table)
-    if optional:
+    names = f"{table.name}.csv", f"{table.name.removeprefix('stg_')}.csv"
+    try:
+        path = _find(spark, folders, table, *names)
+    except FileNotFoundError:
+        if not optional:
+            raise
         return conform(spark.range(0).drop("id"), table.schema)
-    raise FileNotFoundError(f"{folder} has neither {table.name}.parquet nor {table.name}.csv.")
+    if path.endswith(".parquet"):
+        return spark.read.schema(table.schema).parquet(path)
+    return materialise(parse_records(data_records(read_csv_records(spark, [path])), table))
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Read delivered CSV files as ``file_id``, ``file_kind``, ``record_no`` and ``record_text``.
+def read_deliveries(spark: SparkSession, folders: Folders) -> DataFrame:
+    """Read delivered CSV files as the columns of `CSV_RECORDS`, ``file_name`` and ``file_fault``.
 
-    They lie in ``deliveries/<kind>/<number>.csv``, numbered in order of delivery, or have
-    already been landed record by record in the table ``csv_records``.
+    They lie in ``deliveries/<kind>/<number>.csv``, numbered in order of delivery, or have already
+    been landed record by record in the table ``csv_records``. A file with any other name, or with
+    the number of another file of its kind, has no ``file_id``, and its ``file_fault`` says why.
     """
-    if not Files(spark, folder).exists(f"{folder}/deliveries"):
-        return read_table(spark, folder, CSV_RECORDS)
-    return read_csv_records(spark, [f"{folder}/deliveries/*/[0-9]*.csv"]).select(
-        F.regexp_extract("file_path", _DELIVERY_PATH, 2).cast("bigint").alias("file_id"),
-        F.regexp_extract("file_path", _DELIVERY_PATH, 1).alias("file_kind"),
-        "record_no",
-        "record_text",
+    paths = [f"{folder}/deliveries" for folder in each_folder(folders)]
+    path = next((path for path in paths if Files(spark, path).exists(path)), None)
+    if path is None:
+        unnamed = dict.fromkeys(["file_name", "file_fault"], F.lit(None).cast("string"))
+        return read_table(spark, folders, CSV_RECORDS).withColumns(unnamed)
+
+    records = materialise(read_csv_records(spark, [path]))
+    kind, name = (F.regexp_extract("file_path", _DELIVERY_PATH, group) for group in (1, 2))
+    number = F.regexp_extract(name, _DELIVERY_NAME, 1).try_cast("bigint")
+    is_shared = F.count("*").over(Window.partitionBy(kind, number)) > 1
+    fault = F.when(number.isNull(), "bad_file_name").when(is_shared, "repeated_file_number")
+    files = materialise(
+        records.where("record_no = 1")
+        .select("file_path")
+        .withColumns({"file_kind": kind, "file_name": name, "file_fault": fault})
+        .withColumn("file_id", F.when(F.isnull("file_fault"), number))
     )
+    named = lookup_join(records, files, ["file_path"], "inner")
+    return named.select(*CSV_RECORDS.columns, "file_name", "file_fault")

@@ -23,31 +23,34 @@ from ledgerflow.operators.keyed import latest_per_key
 from ledgerflow.session import discarding_intermediates, scratch_folder
 from ledgerflow.sources.files import Files
 
-# The number of appends or upserts after which `Commit.compact` folds a table's folders.
+# The number of appends or upserts after which `Commit.compact` folds a part's folders.
 MAX_FOLDERS = 16
 CONCURRENT_WRITES = 4
 
+# With more buckets, rows are gathered by part first, or every task would write a file into each.
+_FEW_BUCKETS = 4
 _WHOLE_TABLE = "all"
 _JSON_OPTIONS = {"ignoreNullFields": "false"}
 
 
-def stored_year(date_column: str) -> Column:
-    """The year under which a row is stored; 0 if it has no date."""
-    return F.coalesce(F.year(date_column), F.lit(0))
-
-
-def years_of(df: DataFrame, date_column: str) -> list[int]:
-    """The stored years that the rows fall in, a list that the calendar bounds."""
-    return [row[0] for row in df.select(stored_year(date_column)).distinct().collect()]
-
-
 @dataclass
 class _StoredTable:
     schema: dict
     file_format: str = "parquet"
     by_year_of: str | None = None
+    bucket_of: str | None = None
+    buckets: int = 1
     upsert_key: list[str] | None = None
     folders: dict[str, list[str]] = field(default_factory=dict)
+    note: str | None = None
+
+    def part(self) -> Column:
+        """The part in which a row is stored: its year, 0 without a date, and any bucket."""
+        if self.by_year_of is None:
+            return F.lit(_WHOLE_TABLE)
+        year = F.coalesce(F.year(self.by_year_of), F.lit(0))
+        bucket = F.pmod(F.expr(self.bucket_of), self.buckets) if self.buckets > 1 else F.lit(None)
+        return F.concat_ws("_", year, bucket)
 
 
 @dataclass
@@ -60,19 +63,41 @@ class Snapshot:
     tables: dict[str, _StoredTable] = field(default_factory=dict)
     applied_batches: dict[str, int] = field(default_factory=dict)
 
+    def parts(self, name: str, years: Iterable[int] | None = None) -> list[str]:
+        """All parts of a table, or those of some years if it is stored by year."""
+        if name not in self.tables:
+            raise FileNotFoundError(f"The store {self.root} has no table {name}.")
+        table = self.tables[name]
+        if years is None or not table.by_year_of:
+            return list(table.folders)
+        wanted = set(map(str, years))
+        return [part for part in table.folders if part.partition("_")[0] in wanted]
+
+    def parts_of(self, name: str, rows: DataFrame) -> list[str]:
+        """The parts of a table that rows belong in, a list that the calendar and buckets bound."""
+        return [row[0] for row in rows.select(self.tables[name].part()).distinct().collect()]
+
     def folders(self, name: str, years: Iterable[int] | None = None) -> list[str]:
         """The folders that hold a table, or some years of a table that is stored by year."""
-        table = self.tables[name]
-        parts = table.folders if years is None or not table.by_year_of else map(str, years)
-        return [f"{self.root}/{path}" for part in parts for path in table.folders.get(part, [])]
+        return self._folders(name, self.parts(name, years))
+
+    def _folders(self, name: str, parts: Iterable[str]) -> list[str]:
+        stored = self.tables[name].folders
+        return [f"{self.root}/{path}" for part in parts for path in stored.get(part, [])]
 
     def read(
         self, name: str, years: Iterable[int] | None = None, schema: StructType | None = None
     ) -> DataFrame:
         """Read a table. Columns of ``schema`` that were added after a file was written are null."""
+        return self.read_parts(name, self.parts(name, years), schema)
+
+    def read_parts(
+        self, name: str, parts: Iterable[str], schema: StructType | None = None
+    ) -> DataFrame:
+        """Read some parts of a table."""
         table = self.tables[name]
         schema = schema or StructType.fromJson(table.schema)
-        folders = self.folders(name, years)
+        folders = self._folders(name, parts)
         rows = self.spark.read.load(folders, format=table.file_format, schema=schema)
         if table.upsert_key and len(folders) > 1:
             rows = latest_per_key(rows, table.upsert_key, ["_version"])
@@ -101,6 +126,19 @@ class Commit:
         self._await(name)
         return self._snapshot.read(name, years)
 
+    def part(self, name: str) -> Column:
+        """The part of a table that a row belongs in."""
+        return self._snapshot.tables[name].part()
+
+    def parts_of(self, name: str, rows: DataFrame) -> list[str]:
+        """The parts of a table that rows belong in."""
+        return self._snapshot.parts_of(name, rows)
+
+    def read_parts(self, name: str, parts: Iterable[str]) -> DataFrame:
+        """Read some parts of a table."""
+        self._await(name)
+        return self._snapshot.read_parts(name, parts)
+
     def last_appended(self, name: str) -> DataFrame:
         """Read back the rows of the latest `append` to a table that is not stored by year."""
         self._await(name)
@@ -110,26 +148,36 @@ class Commit:
         return self._snapshot.spark.read.load(folder, format=table.file_format, schema=schema)
 
     def replace(
-        self, name: str, df: DataFrame, by_year_of: str | None = None, file_format: str = "parquet"
+        self,
+        name: str,
+        df: DataFrame,
+        by_year_of: str | None = None,
+        bucket_of: str | None = None,
+        buckets: int = 1,
+        file_format: str = "parquet",
     ) -> None:
-        """Create or replace a table, optionally with one folder per year of a date column."""
+        """Create or replace a table.
+
+        Args:
+            by_year_of: A date column; each of its years is a part that can be replaced alone.
+            bucket_of: An integer SQL expression, by which each year is divided into ``buckets``.
+        """
         self._await(name)
-        self._snapshot.tables[name] = _StoredTable({}, file_format, by_year_of)
+        self._snapshot.tables[name] = _StoredTable({}, file_format, by_year_of, bucket_of, buckets)
         self.append(name, df)
 
-    def replace_years(self, name: str, df: DataFrame, years: Iterable[int]) -> None:
-        """Replace what ``read(name, years)`` returns; a year left without rows disappears."""
+    def replace_parts(self, name: str, df: DataFrame, parts: Iterable[str]) -> None:
+        """Drop some parts of a table and add rows, which may belong in any part."""
         self._await(name)
-        table = self._snapshot.tables[name]
-        for part in map(str, years) if table.by_year_of else [_WHOLE_TABLE]:
-            table.folders.pop(part, None)
+        for part in parts:
+            self._snapshot.tables[name].folders.pop(part, None)
         self.append(name, df)
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows, and any new columns, to a table; it is created if need be."""
         self._await(name)
         table = self._snapshot.tables.setdefault(name, _StoredTable({}))
-        table.schema = _widened(table.schema, df.schema)
+        table.schema, table.note = _widened(table.schema, df.schema), None
         path = f"{name}/{self._snapshot.version:08d}-{uuid.uuid4().hex[:12]}"
         write = inheritable_thread_target(self._snapshot.spark)(self._write)
         self._running[name] = self._writers.submit(write, df, table, path)
@@ -150,11 +198,19 @@ class Commit:
         self._snapshot.tables.pop(name, None)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table if many small writes have made it slow to read."""
+        """Rewrite the parts of a table that many small writes have made slow to read."""
         self._await(name)
-        table = self._snapshot.tables.get(name)
-        if table and any(len(folders) >= MAX_FOLDERS for folders in table.folders.values()):
-            self.replace(name, self.read(name), table.by_year_of, table.file_format)
+        stored = self._snapshot.tables[name].folders if self.has(name) else {}
+        if parts := [part for part, folders in stored.items() if len(folders) >= MAX_FOLDERS]:
+            self.replace_parts(name, self.read_parts(name, parts), parts)
+
+    def note(self, name: str) -> str | None:
+        """What `set_note` recorded since the table was last written."""
+        return self._snapshot.tables[name].note
+
+    def set_note(self, name: str, note: str | None) -> None:
+        """Record a fact about a table's rows, which holds until the table is next written."""
+        self._snapshot.tables[name].note = note
 
     def finish_writes(self) -> None:
         """Wait for all writes."""
@@ -177,8 +233,10 @@ class Commit:
         if table.by_year_of is None:
             df.write.save(folder, table.file_format, **options)
             return {_WHOLE_TABLE: path}
-        dated = df.withColumn("stored_year", stored_year(table.by_year_of))
-        dated.write.save(folder, table.file_format, partitionBy="stored_year", **options)
+        placed = df.withColumn("stored_part", table.part())
+        if table.buckets > _FEW_BUCKETS:
+            placed = placed.hint("rebalance", "stored_part")
+        placed.write.save(folder, table.file_format, partitionBy="stored_part", **options)
         return {name.partition("=")[2]: f"{path}/{name}" for name in self._files.names(folder)}
 
 
@@ -209,6 +267,10 @@ class TableStore:
         """Whether the table has been published."""
         return name in self.snapshot().tables
 
+    def note(self, name: str) -> str | None:
+        """What `Commit.set_note` recorded since the table was last written."""
+        return self.snapshot().tables[name].note if self.has(name) else None
+
     def read(
         self, name: str, years: Iterable[int] | None = None, schema: StructType | None = None
     ) -> DataFrame:
@@ -253,8 +315,8 @@ class TableStore:
             for written in self._files.names(f"{self.root}/{name}"):
                 folder = f"{self.root}/{name}/{written}"
                 if folder not in used and written[:8] <= f"{snapshot.version:08d}":
-                    years = [f"{folder}/{n}" for n in self._files.names(folder) if "=" in n]
-                    superseded += [path for path in years or [folder] if path not in used]
+                    parts = [f"{folder}/{n}" for n in self._files.names(folder) if "=" in n]
+                    superseded += [path for path in parts or [folder] if path not in used]
         return superseded
 
     def _manifest(self, version: int) -> str:

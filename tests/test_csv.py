@@ -3,13 +3,12 @@
 import datetime as dt
 import gzip
 import random
-import shutil
 from decimal import Decimal
 
 import pytest
 
 from ledgerflow.plans import billing, deliveries, rates
-from ledgerflow.plans.catalog import expected_sql
+from ledgerflow.plans.catalog import expected_sql, jobs_in
 from ledgerflow.schemas import INVOICE
 from ledgerflow.sources import csv
 from ledgerflow.sources.store import TableStore
@@ -72,12 +71,38 @@ def test_compressed_files_are_read(spark, tmp_path):
     assert records_in(spark, path) == [(1, "h"), (2, '1,"a\nb"'), (4, "2,c")]
 
 
-def test_an_unclosed_quote_does_not_gather_the_rest_of_the_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv, "MAX_LINES_PER_RECORD", 10)
-    (path := tmp_path / "open.csv").write_text('h\n1,2,"open\n' + "1,2,a,3,d,1,,\n" * 30)
-    records = csv.data_records(csv.read_csv_records(spark, [str(path)]))
-    found = tuples(csv.parse_records(records, INVOICE).select("record_no", "reason"))
-    assert sorted(found) == [(line, "malformed") for line in (2, 12, 22, 32)]
+@pytest.mark.parametrize("faulty", ['1,2,"open', '1,2,a,3,5" disk,1,,', '1,2,"a"b",3,d,1,,'])
+def test_a_stray_quote_costs_only_its_own_line(spark, tmp_path, faulty):
+    (tmp_path / "invoice.csv").write_text(f"h\n{faulty}\n" + "1,2,a,3,d,1,,\n" * 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        loaded = billing.invoice_table_build(spark, str(tmp_path), str(tmp_path / "out"))
+    assert loaded.count() == 100
+    quarantine = TableStore(spark, tmp_path / "out").read("invoice_quarantine")
+    assert tuples(quarantine["record_no", "record_text", "reason"]) == [(2, faulty, "malformed")]
+
+
+def test_a_record_may_have_any_number_of_lines(spark, tmp_path):
+    record = '1,"' + "line\n" * 10_001 + '"'
+    (path := tmp_path / "long.csv").write_text(f"h\n{record}\n2,b\n")
+    assert records_in(spark, path) == [(1, "h"), (2, record), (10_004, "2,b")]
+
+
+def test_random_quotes_are_followed_as_by_a_plain_scanner(spark, tmp_path):
+    text = "".join(random.Random(2).choices('""",,a\n', k=3000)) + '\nx",x"'
+    expected, state, start = [(1, "h")], "field start", 0
+    for at, character in enumerate(text + "\n"):
+        if state == "quoted":
+            state = "after quote" if character == '"' else state
+        elif character == '"' and state != "plain":
+            state = "quoted"
+        else:
+            state = "field start" if character in ",\n" else "plain"
+            if character == "\n":
+                expected.append((2 + text.count("\n", 0, start), text[start:at]))
+                start = at + 1
+    (path := tmp_path / "random.csv").write_text(f"h\n{text}")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        assert records_in(spark, path) == expected
 
 
 def test_the_billing_job_gives_the_same_from_csv_files(spark, awkward_dir, tmp_path):
@@ -100,11 +125,43 @@ def test_the_rate_job_gives_the_same_from_csv_files(spark, awkward_dir, tmp_path
     assert_matches_sql(result, awkward_dir, expected_sql(rates.rate_table_build))
 
 
-@pytest.mark.parametrize("job", [deliveries.invoice_csv_load, deliveries.rate_csv_load])
-def test_deliveries_load_the_same_from_real_files(spark, sample_dir, tmp_path, job):
-    shutil.copy(f"{sample_dir}/currency_d.parquet", tmp_path)
+def deliver(folder, name, *records):
+    (path := folder / "deliveries" / name).parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{record}\n" for record in records).encode())
+
+
+@pytest.mark.parametrize("job", jobs_in(deliveries).values())
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_deliveries_load_the_same_from_real_files(spark, request, tables, tmp_path, job):
+    folder = request.getfixturevalue(tables)
     files = "SELECT file_kind, file_id, list(record_text ORDER BY record_no) FROM csv_records"
-    for kind, number, texts in tuples(run_sql(sample_dir, f"{files} GROUP BY ALL")):
-        (folder := tmp_path / "deliveries" / kind).mkdir(parents=True, exist_ok=True)
-        (folder / f"{number}.csv").write_bytes("\n".join(texts).encode())
-    assert_matches_sql(job(spark, str(tmp_path)), sample_dir, expected_sql(job))
+    for kind, number, texts in tuples(run_sql(folder, f"{files} GROUP BY ALL")):
+        deliver(tmp_path, f"{kind}/{number}.csv", *texts)
+    result, sql = job(spark, [str(tmp_path), folder]), expected_sql(job)
+    if job is deliveries.csv_delivery_check:
+        # In a file, a record is numbered by its line.
+        result = result.drop("first_bad_record_no")
+        sql = f"SELECT * EXCLUDE (first_bad_record_no) FROM ({sql})"
+    assert_matches_sql(result, folder, sql)
+
+
+def test_every_delivered_file_is_loaded_or_rejected(spark, tmp_path):
+    write_tables(tmp_path, {"stg_invoice": []})
+    misnamed = ["2021-03-01.csv", "2021-03-02.csv", "march.csv", "old/5.csv", "9" * 30 + ".csv"]
+    for name in [*misnamed, "7.csv", "007.csv", "8.csv"]:
+        deliver(tmp_path, f"invoice/{name}", "header", "1,2,a,3,d,1,,")
+    deliver(tmp_path, "invoice/notes.txt", "header")
+    store = TableStore(spark, tmp_path / "out")
+    for _ in range(2):
+        deliveries.invoice_delivery_merge(spark, str(tmp_path), store.root)
+        assert store.read("invoice").count() == 1
+        assert dict(tuples(store.read("rejected_invoice_files")["file_name", "reason"])) == {
+            **dict.fromkeys([*misnamed, "notes.txt"], "bad_file_name"),
+            **dict.fromkeys(["7.csv", "007.csv"], "repeated_file_number"),
+        }
+
+
+def test_currencies_load_the_same_from_a_csv_file(spark, awkward_dir, tmp_path):
+    write_csv(tmp_path / "currency_d.csv", awkward_tables(seed=1)["currency_d"])
+    result = rates.currency_table_build(spark, [str(tmp_path), awkward_dir])
+    assert_matches_sql(result, awkward_dir, expected_sql(rates.currency_table_build))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerflow.billing.storage import labelled_table, read_invoices
 from ledgerflow.operators.columns import conform
 from ledgerflow.operators.integrity import LoadRejected
-from ledgerflow.plans import billing, deliveries, rates, service
+from ledgerflow.plans import billing, deliveries, rates, service, upkeep
 from ledgerflow.plans.catalog import JOBS, expected_sql
 from ledgerflow.rates import means
 from ledgerflow.rates.lookups import RESPONSE_SCHEMA
@@ -35,6 +35,9 @@ def reasons(df):
 @pytest.mark.parametrize(
     ("job", "table"),
     [
+        (upkeep.rate_store_upkeep, RATES.name),
+        (upkeep.billing_store_upkeep, "invoice"),
+        (rates.currency_table_build, "currency_d"),
         (rates.rate_table_build, RATES.name),
         (rates.rate_changes_merge, RATES.name),
         (rates.external_quotes_append, RATES.name),
@@ -77,7 +80,7 @@ def test_rows_without_a_mirror_are_listed(spark, tmp_path, store):
     assert reasons(store.read("unmirrored_rates")) == expected
 
 
-def test_a_merge_drops_an_emptied_year_and_leaves_untouched_groups_alone(spark, tmp_path, store):
+def test_a_merge_drops_an_emptied_year_and_corrects_stale_means(spark, tmp_path, store):
     stale = [None, Decimal(7)]
     stored = [(DAY.replace(year), 1, 2, Decimal(2), *stale) for year in (2019, 2020, 2021)]
     stored.append((DAY, 1, 3, Decimal(2), *stale))
@@ -85,12 +88,11 @@ def test_a_merge_drops_an_emptied_year_and_leaves_untouched_groups_alone(spark,
     log.append((2, NOON, "insert", DAY.replace(day=2), 1, 2, Decimal(4)))
     folder = write_tables(tmp_path, {RATES.name: stored, "rate_changes": log})
     store.publish(RATES.name, read_table(spark, folder, RATES), by_year_of="conversion_date")
-    first_year = store.snapshot().folders(RATES.name, [2019])
 
     merged = rates.rate_changes_merge(spark, folder, store.root)
     month_means = {(row[0].year, row[2]): row[5] for row in tuples(merged)}
-    assert month_means == {(2019, 2): 7, (2021, 2): 3, (2021, 3): 7}
-    assert store.snapshot().folders(RATES.name, [2019, 2020]) == first_year
+    assert month_means == {(2019, 2): 2, (2021, 2): 3, (2021, 3): 2}
+    assert store.snapshot().folders(RATES.name, [2020]) == []
 
 
 @pytest.mark.parametrize("period", means.PERIODS)
@@ -158,6 +160,7 @@ def test_loaded_and_quarantined_rows_add_up(spark, awkward_dir, store):
         billing.product_tables_build,
         billing.billing_report_run,
         rates.rate_table_build,
+        rates.currency_table_build,
     ],
 )
 def test_a_strict_load_writes_nothing(spark, awkward_dir, tmp_path, job):

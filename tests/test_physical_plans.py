@@ -12,6 +12,7 @@ from ledgerflow.sources.inputs import read_table
 from tests.support import assert_same_rows, settings
 
 REPORTS = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
+REPORTS += ["rate_mean_update_one", "rates_backfill_inverse"]
 
 
 @pytest.fixture
@@ -38,6 +39,9 @@ def test_no_cross_join_row_wise_python_or_global_window(spark, awkward_dir, expl
         ("rates_by_source", "EqualTo(exchgrates_source,EXTERNAL_APP)"),
         ("revenue_by_product_type", "EqualTo(status,Active)"),
         ("top_invoiced_users", "ReadSchema: struct<userid:bigint,duedate:string>"),
+        ("top_invoiced_users", "StringContains(duedate,/2018)"),
+        ("invoices_in_period", "StringContains(duedate,/2018)"),
+        ("revenue_by_billed_product", "StringContains(duedate,/2019)"),
         ("user_invoice_history", "10, Partial"),
     ],
 )
@@ -45,6 +49,11 @@ def test_work_is_pushed_down(spark, sample_dir, explain, name, expected):
     assert expected in explain(JOBS[name](spark, sample_dir))
 
 
+@pytest.mark.parametrize("name", ["rate_lookups_answer", "rates_mirror"])
+def test_a_stored_result_is_read_back_and_not_computed_again(spark, awkward_dir, explain, name):
+    assert not re.search("Join|Window", explain(JOBS[name](spark, awkward_dir)))
+
+
 def test_a_filtered_date_is_parsed_once(spark, sample_dir, explain):
     assert explain(JOBS["top_invoiced_users"](spark, sample_dir)).count("regexp_replace") == 1
 

@@ -43,7 +43,8 @@ def test_replacing_years_leaves_the_others_in_place(spark, store):
     replaced = store.snapshot().folders("a", [2019, 2020])
     untouched = store.snapshot().folders("a", [2018])
     with store.commit() as commit:
-        commit.replace_years("a", frame(spark, [(rows[1][0], 2)], "day date, v int"), [2019, 2020])
+        parts = commit.parts_of("a", frame(spark, rows[1:3], "day date, v int"))
+        commit.replace_parts("a", frame(spark, [(rows[1][0], 2)], "day date, v int"), parts)
     assert_same_rows(store.read("a"), [rows[0], (rows[1][0], 2), (None, 1)])
     assert store.snapshot().folders("a", [2018, 2020]) == untouched
     assert store.superseded_folders() == replaced
@@ -68,3 +69,25 @@ def test_upserts_are_merged_and_folded(spark, store, monkeypatch):
         expected |= dict(rows)
         assert_same_rows(store.read("a"), list(expected.items()))
         assert len(store.snapshot().folders("a")) <= 3
+
+
+def test_only_the_part_with_many_folders_is_compacted(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 2)
+    old, new = (frame(spark, [(dt.date(year, 5, 1),)], "day date") for year in (2018, 2019))
+    store.publish("a", old.union(new), by_year_of="day")
+    untouched = store.snapshot().folders("a", [2018])
+    with store.commit() as commit:
+        commit.append("a", new)
+        commit.compact("a")
+    assert store.snapshot().folders("a", [2018]) == untouched
+    assert (len(store.snapshot().folders("a")), store.read("a").count()) == (2, 3)
+
+
+def test_a_note_holds_until_the_table_is_written(spark, store):
+    with store.commit() as commit:
+        commit.replace("a", spark.range(1))
+        commit.set_note("a", "checked")
+    assert TableStore(spark, store.root).note("a") == "checked"
+    with store.commit() as commit:
+        commit.append("a", spark.range(1))
+    assert store.note("a") is None
