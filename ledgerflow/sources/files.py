@@ -23,9 +23,9 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def make_folder(self, folder: str) -> None:
-        """Create a folder and its parents."""
-        self._system.mkdirs(self._path(folder))
+    def qualified(self, path: str) -> str:
+        """The path with the scheme of its file system."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
 
     def rename(self, source: str, target: str) -> None:
         """Rename a file or folder, never replacing another."""
