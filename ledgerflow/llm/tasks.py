@@ -1,6 +1,7 @@
 """Running NumPy code on the executors, over blocks of text of bounded size."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterator
 from importlib import resources
@@ -19,20 +20,22 @@ from ledgerflow.sources.files import Files
 BLOCK_BYTES = 2**20
 
 _ARCHIVE = "ledgerflow-code.zip"
+_shipping = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this library importable on all present and future executors, once per application."""
-    context = spark.sparkContext
-    if any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(resources.files("ledgerflow"), "ledgerflow"):
-            archive.writestr(name, source)
-    path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    Files(spark, path).publish(path, content.getvalue())
-    context.addPyFile(path)
+    with _shipping:
+        if any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, source in _sources(resources.files("ledgerflow"), "ledgerflow"):
+                archive.writestr(name, source)
+        path = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
+        files = Files(spark, path)
+        files.publish(path, content.getvalue())
+        spark.sparkContext.addPyFile(files.qualified(path))
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
