@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerflow.llm import queries, queries_sql
+from ledgerflow.llm.__main__ import main
 from ledgerflow.session import materialise
 from tests.llm.support import documents, prose, with_clashing_columns
 from tests.support import assert_matches_sql, assert_same_rows, frame, tuples
@@ -61,3 +62,11 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
 )
 def test_a_report_matches_its_sql(spark, sample_dir, report, sql):
     assert_matches_sql(report(spark, sample_dir), sample_dir, sql)
+
+
+def test_the_command_line_writes_a_report_and_its_files(spark, tmp_path):
+    folder = write_inputs(tmp_path, documents(spark, ["one two", None]), [])
+    main(["token_shards", "--input", folder, "--output", str(tmp_path / "out")])
+    report = spark.read.parquet(str(tmp_path / "out" / "report"))
+    assert_same_rows(report["doc_id", "start", "n_tokens"], [(0, 0, 3), (1, 3, 1)])
+    assert (tmp_path / "out" / "files" / f"tokens-{0:016d}.pfor").exists()
