@@ -1,8 +1,9 @@
 """Deduplicating web archives with revisit records, and resolving those records again.
 
 Only headers are shuffled by payload digest, pre-aggregated to one original per digest, so a payload
-that a third of the crawl shares is no burden on any task. Tables of records are described in
-`ledgerflow.llm.warc`.
+that a third of the crawl shares is no burden on any task. Payloads move only if the list of
+revisits is too large to broadcast, and then once and evenly, by record. Tables of records are
+described in `ledgerflow.llm.warc`.
 """
 
 from pyspark.sql import Column, DataFrame
