@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.json_fields import object_fields, parse_document
+from ledgerflow.llm.rows import let
 
 _ANNOTATIONS = {"$schema", "$id", "title", "description", "default", "examples", "format"}
 # For each keyword that is a limit: the type it applies to, and how a value breaks it.
@@ -38,13 +38,23 @@ def canonical_object(text: Column) -> Column:
 
     It is null for any other text, and for an object that has a key twice or an infinite number.
     """
-    written = F.to_json(F.try_parse_json(text))
-    # A number beyond the range of a double would come back as this word.
-    infinities = [F.regexp_count(form, F.lit("Infinity")) for form in (written, text)]
-    is_object = object_fields(parse_document(text, [])).isNotNull()
-    # The second pass gives 1e2 and 100 the same form.
-    uniform = F.to_json(F.try_parse_json(written))
-    return F.when(is_object & (infinities[0] == infinities[1]), uniform)
+    # The parser ignores what follows a value, so the text goes into a list before its own digest,
+    # which it cannot hold itself. It is exactly one value if the digest comes out second.
+    guard = F.md5(text)
+
+    def only_value(listed: Column) -> Column:
+        is_single = F.try_variant_get(listed, "$[1]", "string") == guard
+        return F.when(is_single, F.to_json(F.try_variant_get(listed, "$[0]", "variant")))
+
+    def uniform(written: Column) -> Column:
+        # A number beyond the range of a double comes back as this word.
+        before, after = (F.regexp_count(form, F.lit("Infinity")) for form in (text, written))
+        is_finite = ~written.contains("Infinity") | (before == after)
+        # The second pass gives 1e2 and 100 the same form.
+        return F.when(written.startswith("{") & is_finite, F.to_json(F.try_parse_json(written)))
+
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), guard, F.lit('"]')))
+    return let(let(listed, only_value), uniform)
 
 
 def violations(value: Column, schema: Mapping | bool, path: Column | None = None) -> Column:
@@ -55,11 +65,23 @@ def violations(value: Column, schema: Mapping | bool, path: Column | None = None
     """
     path = F.lit("$") if path is None else path
     nothing = F.array().cast("array<string>")
-    if isinstance(schema, bool):
-        found = [_when(F.lit(not schema), path, "not allowed")]
-    else:
-        found = [each for keyword in schema for each in _check(value, schema, keyword, path)]
-    return F.when(value.isNotNull(), F.concat(nothing, *found)).otherwise(nothing)
+
+    def unpacked(variant: Column) -> Column:
+        fields = F.try_variant_get(variant, "$", "map<string, variant>").alias("fields")
+        return F.struct(variant.alias("variant"), F.to_json(variant).alias("json"), fields)
+
+    def check_all(node: Column) -> Column:
+        found = [each for keyword in schema for each in _check(node, schema, keyword, path)]
+        return F.concat(nothing, *found)
+
+    def check(variant: Column) -> Column:
+        if isinstance(schema, bool):
+            found = _when(F.lit(not schema), path, "not allowed")
+        else:
+            found = let(unpacked(variant), check_all)
+        return F.when(variant.isNotNull(), found).otherwise(nothing)
+
+    return let(value, check)
 
 
 def _when(broken: Column, path: Column, keyword: str) -> Column:
@@ -69,11 +91,11 @@ def _when(broken: Column, path: Column, keyword: str) -> Column:
 def _is(value: Column, kind: str) -> Column:
     if kind == "integer":
         return _is(value, "number") & (_as(value, "number", "double") % 1 == 0)
-    return F.left(F.to_json(value), F.lit(1)).isin(*_FIRST_CHARACTERS[kind])
+    return value["json"].substr(1, 1).isin(*_FIRST_CHARACTERS[kind])
 
 
 def _as(value: Column, kind: str, sql_type: str) -> Column:
-    return F.when(_is(value, kind), F.try_variant_get(value, "$", sql_type))
+    return F.when(_is(value, kind), F.try_variant_get(value["variant"], "$", sql_type))
 
 
 def _magnitude(value: Column, kind: str) -> Column:
@@ -87,11 +109,12 @@ def _magnitude(value: Column, kind: str) -> Column:
 def _equals(value: Column, constant: object) -> Column:
     if isinstance(constant, int | float) and not isinstance(constant, bool):
         return _magnitude(value, "number").eqNullSafe(float(constant))
-    return F.to_json(value) == F.to_json(F.parse_json(F.lit(json.dumps(constant))))
+    return value["json"] == F.to_json(F.parse_json(F.lit(json.dumps(constant))))
 
 
 def _check(value: Column, schema: Mapping, keyword: str, path: Column) -> Iterator[Column]:
-    rule, fields = schema[keyword], _as(value, "object", "map<string, variant>")
+    """Check one keyword on a value given as its ``variant``, its ``json`` and any ``fields``."""
+    rule, fields = schema[keyword], value["fields"]
 
     def below(name: Column | str) -> Column:
         return F.concat(path, F.lit("."), F.lit(name))
@@ -103,7 +126,7 @@ def _check(value: Column, schema: Mapping, keyword: str, path: Column) -> Iterat
         allowed = [_equals(value, option) for option in (rule if keyword == "enum" else [rule])]
         yield _when(~reduce(operator.or_, allowed, F.lit(False)), path, keyword)
     elif keyword == "anyOf":
-        allowed = [F.size(violations(value, option, path)) == 0 for option in rule]
+        allowed = [F.size(violations(value["variant"], option, path)) == 0 for option in rule]
         yield _when(~reduce(operator.or_, allowed), path, keyword)
     elif keyword in _LIMITS:
         kind, breaks = _LIMITS[keyword]

@@ -1,11 +1,18 @@
 """Adding results to rows whose other columns may have any name or type."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.joins import lookup_join
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often ``body`` names it; this also works inside lambdas."""
+    return F.transform(F.array(value), body)[0]
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     """A name for a working column that no column of ``df`` has."""
     taken = {name.lower() for name in df.columns}

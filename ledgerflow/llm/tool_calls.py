@@ -2,7 +2,8 @@
 
 A table of messages has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (a list of ``id``,
 ``name``, ``arguments`` as JSON text, and ``depends_on``, the ids of other calls) and, on messages
-of the role ``tool``, the ``tool_call_id`` that they answer. Other columns are ignored.
+of the role ``tool``, the ``tool_call_id`` that they answer. The last two may be missing from a table
+of plain chats. Other columns are ignored.
 
 A call may depend on calls of its own or an earlier turn. Turns are therefore in topological order
 already, and sorting is left only among the calls of one message, which takes no shuffle.
@@ -14,9 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.json_schema import canonical_object, violations
+from ledgerflow.llm.rows import let
 from ledgerflow.operators.columns import stack
 from ledgerflow.session import materialise
 
+TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
+
 _KEY = ["conversation", "call_id"]
 _BYTES_PER_MESSAGE = 100
 
@@ -31,13 +35,15 @@ def format_conversations(
     Faulty calls and results are kept, and named in ``problems`` as `link_messages` describes.
 
     Rows without a ``conv_id`` form one conversation, messages without a turn come last, different
-    messages of one turn are ordered by a hash, and repeated rows count once.
+    messages of one turn are ordered by a hash, and repeated rows count once. Texts are kept whole,
+    and an empty table gives no rows.
 
     Args:
         tools: The JSON Schema of each tool's arguments, by the tool's name.
         max_bytes: A larger conversation is not gathered in one task. It gets a row per message,
             to be read in order of ``part``, which is null otherwise.
     """
+    messages = _with_tool_columns(messages)
     size = F.octet_length(F.concat_ws("", "text", F.to_json("tool_calls"))) + _BYTES_PER_MESSAGE
     oversized = materialise(
         messages.groupBy(F.struct("conv_id").alias("conversation"))
@@ -72,7 +78,7 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
     ``unknown_dependency``, ``later_dependency`` or ``dependency_cycle``. A result that answers no
     single call stays in its turn as an ``orphan_result``.
     """
-    messages = _with_sorted_calls(messages)
+    messages = _with_sorted_calls(_with_tool_columns(messages))
     is_result = F.col("role").eqNullSafe("tool")
     results = messages.where(is_result).withColumn("call_id", F.col("tool_call_id"))
     calls = materialise(_checked_calls(messages, tools))
@@ -96,7 +102,7 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
         "missing_id": F.col("call_id").isNull(),
         "duplicate_id": call != F.col("last_call"),
         "missing_result": answer.isNull(),
-        "duplicate_result": answer != F.col("last_result"),
+        "duplicate_result": is_linked & (answer != F.col("last_result")),
         "result_before_call": is_linked & (answer["turn"] < F.col("place.turn")),
     }
     judged = calls.join(uses, _KEY, "left")
@@ -115,6 +121,13 @@ def _named(conditions: Mapping[str, Column]) -> Column:
     return F.array_compact(names.cast("array<string>"))
 
 
+def _with_tool_columns(messages: DataFrame) -> DataFrame:
+    for name, kind in (("tool_calls", TOOL_CALLS), ("tool_call_id", "string")):
+        if name not in messages.columns:
+            messages = messages.withColumn(name, F.lit(None).cast(kind))
+    return messages
+
+
 def _with_sorted_calls(messages: DataFrame) -> DataFrame:
     def tidied(call: Column) -> Column:
         given = F.coalesce(F.nullif(F.trim(call["arguments"]), F.lit("")), F.lit("{}"))
@@ -166,8 +179,7 @@ def _topologically_sorted(calls: Column) -> Column:
         start = F.struct(F.slice(own, 1, 0).alias("done"), own.alias("waiting"))
         return F.aggregate(own, start, next_layer, finish)
 
-    # Passing the calls through a lambda evaluates them once, however often `sort` names them.
-    return F.transform(F.array(calls), sort)[0]
+    return let(calls, sort)
 
 
 def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:

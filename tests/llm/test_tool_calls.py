@@ -110,6 +110,11 @@ def test_nulls_ties_long_texts_and_an_empty_table(spark):
     assert formatted(spark, {}).collect() == []
 
 
+def test_plain_chats_need_no_tool_columns(spark):
+    chats = frame(spark, [(1, 0, "user", "hi")], MESSAGE).drop("tool_calls", "tool_call_id")
+    assert format_conversations(chats, {}).first().json == '[{"content":"hi","role":"user"}]'
+
+
 def test_only_one_well_formed_object_has_a_canonical_form(spark):
     refused = ["[]", "1", '{"a":1', '{"a":1}{}', '{"a":1,"a":2}', "{'a':1}", '{"a":NaN}', None]
     expected = {'{"b": 1,\n"B": {"é": true, "a": "\\/"}}': '{"B":{"a":"/","é":true},"b":1}'}
