@@ -2,6 +2,10 @@
 
 Each stage works on everything that the one before it kept. Its result is written as Parquet and
 read again, so a lost executor costs at most a part of one stage.
+
+All stages but the last return whole input rows unchanged, with any further columns whatever their
+names. They read whole texts of any length, allow null in every column, and turn an empty table
+into an empty table.
 """
 
 import argparse
@@ -18,30 +22,48 @@ from ledgerflow.session import build_session, discarding_intermediates, material
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not clearly in one of the languages of the corpus."""
+    """Drop the documents that are not clearly in one of the languages of the corpus.
+
+    Null, empty and letterless texts go. Rows without a ``lang`` teach nothing but are judged like
+    the others, repeated rows alike; a tie between two languages is clear enough.
+    """
     docs = on_all_cores(docs)
     return keep_identified(docs, fit_languages(docs))
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    That is the one with the least id, null last; of repeated or tied rows exactly one stays. All
+    texts without words are copies of each other.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the ``benchmark`` table."""
+    """Drop the documents that contain an item of the ``benchmark`` table.
+
+    Only the text counts, so repeated rows stay or go together, and null or empty texts stay.
+    """
     return drop_contaminated(docs, queries.read(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words."""
+    """Drop and repeat documents until each source has its share of the words.
+
+    A null source is a source of its own, a text without words stays once, and repeated rows get
+    the same number of copies each. Copies keep their id.
+    """
     return mix_sources(docs, cyclic_weights(docs, queries.SOURCE_WEIGHTS))
 
 
 def write_token_shards(
     spark: SparkSession, docs: DataFrame, sf_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write every row, repeats included, as token ids, and list where each one lies."""
+    """Write every row, repeats included, as token ids, and list where each one lies.
+
+    Rows are written by ascending id, null last. A null or empty text is the end id alone.
+    """
     return queries.export_tokens(docs, out_dir, tokenizer_dir=None)
 
 
