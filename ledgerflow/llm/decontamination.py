@@ -166,6 +166,7 @@ def with_leaks(
     Each entry has the ``item_id``, the number of ``shared`` shingles and the exact ``containment``,
     in order of the ids. The list is empty for a clean, null or empty text. Only the text counts, so
     repeated rows agree; a repeated item is listed once, and one without an id with a null id.
+    Texts of any length are searched in full. Without items all are clean; no rows give no rows.
     """
     first, *others = _searches(items, text, search)
     if not others:

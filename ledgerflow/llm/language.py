@@ -123,7 +123,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     """Add ``lang_pred`` and its probability ``score``, replacing columns of these names.
 
     A text that is null or has no letter gets `UNDETERMINED` and 0, as does every text under a
-    model that had nothing to learn from. Only the text counts, so repeated rows agree.
+    model that had nothing to learn from. Only the whole text counts, so repeated rows agree, and a
+    tie goes to the first code. An empty table gives no rows.
     """
     return with_fields(docs, _prediction(docs.sparkSession, model, text))
 

@@ -180,8 +180,8 @@ def judge_quality(
 ) -> DataFrame:
     """Fit and apply in one read of the texts: a row per input row with id, counts and verdict.
 
-    Rows with a null or repeated id are judged like all others, by their text alone. Other columns
-    are left out.
+    Rows with a null or repeated id are judged like all others, by their whole text alone; a null
+    or empty one fails the base rules. Other columns are left out. An empty table gives no rows.
     """
     counted = rule_statistics(docs.select(id_column, text), text)
     statistics = materialise(counted.select(id_column, *STATISTICS, "base_failed"))

@@ -53,7 +53,7 @@ def responses_of_pages(
 
     The payload is the HTML in UTF-8, and empty for null. A null URL becomes ``about:blank`` and a
     null id leaves its field out. Rows equal in all three are the same capture and share a record
-    id. Other columns are ignored.
+    id. Other columns are ignored, and an empty table gives no records.
     """
     page, payload = F.col("page"), F.col("payload")
     captures = pages.select(

@@ -65,7 +65,8 @@ def near_duplicate_groups(
 
     That is the least id that a chain of fingerprints within ``max_distance`` bits reaches. Null
     and empty texts share the fingerprint zero. A row with a null id links like any other but never
-    names its group. Repeated rows are all returned, and other columns are left out.
+    names its group. Repeated rows are all returned, and other columns are left out. Texts of any
+    length count in full, and an empty table gives no rows.
     """
     member = F.col(id_column).alias("member")
     members = docs.select(member, _fingerprint(docs, text, shingle_words))

@@ -220,7 +220,7 @@ def score_toxicity(
     """Add ``score``, from 0 to 1, and ``predicted``: 1 from the threshold up, else 0.
 
     Columns of these names are replaced. Only the whole text counts, so repeated rows agree. A null
-    or empty text scores like any other without a telling n-gram.
+    or empty text scores like any other without a telling n-gram. An empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
