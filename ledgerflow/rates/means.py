@@ -53,7 +53,7 @@ def audit_means(rates: DataFrame, period: str) -> DataFrame:
     """Show each distinct stored mean of a pair, period and direction beside recomputed ones.
 
     ``recomputed_mean`` covers the rows that hold that stored mean, ``period_mean`` all rows of
-    the period; the stored mean ``agrees`` if it equals the latter.
+    the period; the stored mean ``agrees`` if it equals the latter. Only totals are shuffled.
     """
 
     def audited(direction: str) -> Column:
@@ -66,20 +66,28 @@ def audit_means(rates: DataFrame, period: str) -> DataFrame:
 
     calendar = {"year": F.year(DATE)} | ({"month": F.month(DATE)} if period == "month" else {})
     group = [*PAIR, *calendar, "direction"]
+    whole_period = [F.sum(name).over(Window.partitionBy(*group)) for name in ("total", "rates")]
     return (
         rates.withColumns(calendar)
         .select(*PAIR, *calendar, F.inline(F.array(*map(audited, DIRECTIONS))))
-        .withColumn("period_mean", F.avg("rate").over(Window.partitionBy(*group)).cast(RATE))
         .groupBy(*group, "stored_mean")
         .agg(
             F.count("*").alias("row_count"),
-            F.avg("rate").cast(RATE).alias("recomputed_mean"),
-            F.max("period_mean").alias("period_mean"),
+            F.sum("rate").alias("total"),
+            F.count("rate").alias("rates"),
         )
+        .withColumn("recomputed_mean", _mean(F.col("total"), F.col("rates")))
+        .withColumn("period_mean", _mean(*whole_period))
         .withColumn("agrees", F.col("stored_mean").eqNullSafe(F.col("period_mean")))
+        .drop("total", "rates")
     )
 
 
+def _mean(total: Column, count: Column) -> Column:
+    # A narrower total leaves the quotient enough places to be rounded only once.
+    return F.try_divide(total.cast("decimal(30,12)"), count).cast(RATE)
+
+
 def _require(what: str, value: str, allowed: Sequence[str]) -> None:
     if value not in allowed:
         raise ValueError(f"Unknown {what} {value!r}; expected one of {', '.join(allowed)}.")
