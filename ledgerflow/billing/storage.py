@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from ledgerflow.billing.purchases import PRODUCT, label_purchases
 from ledgerflow.functions.ordering import sort_key
 from ledgerflow.operators.columns import conform, stack
-from ledgerflow.operators.integrity import promote, require_clean
+from ledgerflow.operators.integrity import check_extract, promote, require_clean
 from ledgerflow.operators.joins import lookup_join, with_true_size
 from ledgerflow.operators.keyed import latest_per_key
 from ledgerflow.operators.skew import HotKeys, find_hot_keys
@@ -21,10 +21,13 @@ LABELLED_INVOICE = StructType([*INVOICE.schema, StructField("purchase_type", Str
 # Lists the delivered files whose lines the stored invoice table holds.
 MERGED_FILES = "merged_invoice_files"
 
+_BUCKET = "CASE WHEN userid IS NULL THEN 2 WHEN purchase_type = 'new' THEN 1 ELSE 0 END"
+_PART_WITHOUT_DATE_AND_USER = "0_2"
+
 
 def labelled_table(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
-    """Shape typed lines as the stored invoice table."""
-    return conform(label_purchases(lines, hot=hot), LABELLED_INVOICE)
+    """Add the stored invoice table's label to typed lines."""
+    return label_purchases(lines, hot=hot).drop("purchase_order")
 
 
 def replace_invoices(commit: Commit, lines: DataFrame, hot: HotKeys | None = None) -> None:
@@ -33,8 +36,7 @@ def replace_invoices(commit: Commit, lines: DataFrame, hot: HotKeys | None = Non
     Added lines can only ever turn a first purchase into a renewal, so each year's first purchases
     are a part of their own, and the bulk of the table is never written again.
     """
-    is_first = "int(purchase_type <=> 'new')"
-    commit.replace(INVOICE.name, labelled_table(lines, hot), "duedate", is_first, buckets=2)
+    commit.replace(INVOICE.name, labelled_table(lines, hot), "duedate", _BUCKET, buckets=3)
     commit.drop(MERGED_FILES)
 
 
@@ -55,14 +57,25 @@ def load_extracts(
     if strict:
         for name, rows in checked.items():
             require_clean(rows.rejected, name)
-    for table, extract in extracts:
-        accepted, rejected = checked[table.name]
-        commit.replace(f"{table.name}_quarantine", rejected.limit(0) if strict else rejected)
+    # Loading the invoices waits for their write, so the other writes are started first.
+    for table, extract in sorted(extracts, key=lambda pair: pair[0] is INVOICE):
         if table is INVOICE:
-            # Sampling the extract reads two columns; sampling the accepted rows would check all.
-            replace_invoices(commit, accepted, find_hot_keys(extract, PRODUCT))
+            _load_invoices(commit, extract)
         else:
-            commit.replace(table.name, accepted)
+            commit.replace(table.name, checked[table.name].accepted)
+            commit.replace(f"{table.name}_quarantine", checked[table.name].rejected)
+
+
+def _load_invoices(commit: Commit, extract: DataFrame) -> None:
+    """Read and check the large extract once: faulty lines ride along into a part of their own."""
+    # They have no user, and get a product each so that they do not pile up in one task.
+    scattered = F.xxhash64("rejected", F.spark_partition_id())
+    relid = F.when(F.isnull("rejected"), F.col("relid")).otherwise(scattered)
+    lines = check_extract(extract, INVOICE).withColumn("relid", relid)
+    # Sampling the extract reads two columns; sampling the checked lines would check them all.
+    replace_invoices(commit, lines, find_hot_keys(extract, PRODUCT))
+    faulty = commit.split_off(INVOICE.name, _PART_WITHOUT_DATE_AND_USER, "rejected")
+    commit.replace("invoice_quarantine", faulty.select("rejected.*"))
 
 
 def upsert_products(commit: Commit, stored: DataFrame, records: DataFrame, table: Table) -> None:

@@ -81,18 +81,30 @@ def split_by_reason(df: DataFrame) -> Checked:
     return Checked(df.where("reason IS NULL").drop("reason"), df.where("reason IS NOT NULL"))
 
 
-def promote(extract: DataFrame, table: Table) -> Checked:
-    """Type the day-first dates of an extract and check it; rejected rows keep their text."""
+def check_extract(extract: DataFrame, table: Table) -> DataFrame:
+    """Type the day-first dates of an extract and check it.
+
+    On a faulty row all of the table's columns are null, and ``rejected`` holds the row as it came
+    with its ``reason``.
+    """
     dates = {name: f"_{name}" for name in table.date_columns}
     typed = compute_once(extract, {dates[name]: day_first_date(F.col(name)) for name in dates})
     unreadable = {f"unreadable:{name}": F.isnotnull(name) & F.isnull(dates[name]) for name in dates}
-    accepted, rejected = split_by_reason(note_violations(note_faults(typed, unreadable), table))
-    return Checked(
-        accepted.select(*[F.col(dates.get(name, name)).alias(name) for name in table.columns]),
-        rejected.drop(*dates.values()),
+    checked, is_good = note_violations(note_faults(typed, unreadable), table), F.isnull("reason")
+    as_it_came = F.struct(*checked.drop(*dates.values()).columns)
+    return checked.select(
+        *[F.when(is_good, F.col(dates.get(name, name))).alias(name) for name in table.columns],
+        F.when(~is_good, as_it_came).alias("rejected"),
     )
 
 
+def promote(extract: DataFrame, table: Table) -> Checked:
+    """Separate the good and the faulty rows of `check_extract`."""
+    checked = check_extract(extract, table)
+    accepted = checked.where("rejected IS NULL").drop("rejected")
+    return Checked(accepted, checked.where("rejected IS NOT NULL").select("rejected.*"))
+
+
 def require_clean(rejected: DataFrame, table_name: str) -> None:
     """Raise `LoadRejected` if any row was rejected."""
     example = rejected.select("reason").first()

@@ -173,6 +173,13 @@ class Commit:
             self._snapshot.tables[name].folders.pop(part, None)
         self.append(name, df)
 
+    def split_off(self, name: str, part: str, column: str) -> DataFrame:
+        """Take a part out of a table, with a column that only it fills, and return its rows."""
+        rows, table = self.read_parts(name, [part]), self._snapshot.tables[name]
+        table.folders.pop(part, None)
+        table.schema = rows.drop(column).schema.jsonValue()
+        return rows
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows, and any new columns, to a table; it is created if need be."""
         self._await(name)

@@ -37,7 +37,6 @@ def reasons(df):
     [
         (upkeep.rate_store_upkeep, RATES.name),
         (upkeep.billing_store_upkeep, "invoice"),
-        (rates.currency_table_build, "currency_d"),
         (rates.rate_table_build, RATES.name),
         (rates.rate_changes_merge, RATES.name),
         (rates.external_quotes_append, RATES.name),
@@ -59,6 +58,16 @@ def test_a_second_run_changes_nothing(spark, awkward_dir, store, job, table):
     assert_same_rows(store.read(table), first)
 
 
+def test_no_holder_of_a_shared_code_is_loaded_and_a_rerun_doubles_nothing(spark, tmp_path, store):
+    listed = [(1, "EUR  "), (2, "USD"), (3, "USD", None, "dollar"), (4, "usd")]
+    folder = write_tables(tmp_path, {"currency_d": listed, RATES.name: [(DAY, 1, 1), (DAY, 1, 2)]})
+    outcomes = [(1, "loaded", 2), (2, "duplicate_code", 1), (3, "too_long", 0), (4, "loaded", 0)]
+    for _ in range(2):
+        built = rates.currency_table_build(spark, folder, store.root)
+        assert_same_rows(built["currency_key", "outcome", "dependent_rates"], outcomes)
+        assert_same_rows(store.read("currency_d")[["currency_key"]], [(1,), (4,)])
+
+
 def test_the_rate_build_explains_every_dropped_candidate(spark, tmp_path, store):
     feed = [(DAY, 1, 2, Decimal(2)), (DAY, 1, 3, Decimal(0)), (DAY, 1, 9, Decimal(5))]
     quotes = [(1, NOON, DAY, 2, 1, Decimal(4)), (2, NOON, DAY, 2, 2, Decimal(1))]
