@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.rows import unused_name, with_fields, with_lookup
 from ledgerflow.operators.joins import lookup_join
 from ledgerflow.operators.ordered import number_rows
 from ledgerflow.session import materialise
@@ -53,11 +52,11 @@ class Mix:
         """The source, wrapped so that null joins like any other."""
         return F.struct(F.col(self.source).cast("string").alias("source"))
 
-    def measures(self) -> Column:
-        """A document's ``size`` in words, and its own repeatable ``draw`` between 0 and 1."""
+    def measures(self) -> list[Column]:
+        """A document's ``key``, its ``size`` in words, and its repeatable ``draw`` from 0 to 1."""
         size = F.coalesce(F.regexp_count(self.text, F.lit(WORD)), F.lit(0)).cast("bigint")
         bits = F.shiftrightunsigned(F.xxhash64(self.id_column, self.text, F.lit(self.seed)), 12)
-        return F.struct(size.alias("size"), ((bits + 0.5) / 2**52).alias("draw"))
+        return [self.key().alias("key"), size.alias("size"), ((bits + 0.5) / 2**52).alias("draw")]
 
     def exposure(self, size: Column) -> Column:
         """What the multiplier is multiplied with in the exponent."""
@@ -79,46 +78,46 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float], source: str = "sourc
 
 
 def plan_copies(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target``, ``rate``, ``copies`` and ``taken`` to each row.
+    """Give each row's id and source with its ``size``, ``rate``, ``copies`` and words ``taken``.
 
-    Columns of these names are replaced. Sizes are in words; a null or empty text has none, and one
-    copy if tilted by size. Null is a source like any other, and a source without a positive
-    weight gets no copies. Rows with the same id and text get the same copies.
+    ``source_size`` and ``target`` are those of its source, and other columns are left out. Sizes
+    are in words; a null or empty text has none, and one copy if tilted by size. Null is a source
+    like any other, and a source without a positive weight gets no copies. Rows with the same id,
+    text and source get the same copies. A text is never cut, and an empty table gives no rows.
 
     Args:
         weights: The source column and ``weight``; the weights of a repeated source add up.
     """
-    measured = docs.select(mix.key().alias("key"), mix.measures().alias("measures"))
-    measured = materialise(measured.select("key", "measures.*"))
-    sizes = materialise(measured.groupBy("key", "size").agg(F.sum("size").alias("words")))
-    sources = _solve_dual(sizes, _targets(sizes, weights, mix), mix)
-    sources = sources.join(_round_in_lots(measured, sources, mix), "key", "left")
-    sources = materialise(sources.select("key", F.struct("*").alias("value")))
-
-    plan, own = unused_name(docs, "_plan"), unused_name(docs, "_measures")
-    planned = with_lookup(docs.withColumn(own, mix.measures()), mix.key(), sources, plan)
-    source, size = F.col(plan), F.col(own)["size"]
-    rate = mix.rate(size, source["multiplier"])
-    lot = _lot(rate, F.col(own)["draw"])
-    rounded_up = (lot < source["first_left"]) | F.array_contains(source["also_taken"], lot)
-    copies = F.when(rounded_up, F.ceil(rate)).otherwise(F.floor(rate))
-    result = F.struct(
-        size.alias("size"),
-        source["source_size"].alias("source_size"),
-        source["target"].alias("target"),
-        rate.alias("rate"),
-        copies.alias("copies"),
-        (copies * size).alias("taken"),
-    )
-    return with_fields(planned, result).drop(plan, own)
+    row = F.struct(mix.id_column, mix.source).alias("row")
+    measured = materialise(docs.select(row, *mix.measures()))
+    planned = _with_copies(measured, _balance(measured, weights, mix), mix)
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return planned.select("row.*", "size", "source_size", "target", "rate", "copies", taken)
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame:
     """Return each row unchanged, as many times as `plan_copies` says."""
-    row = unused_name(docs, "_row")
-    packed = docs.select(mix.id_column, mix.text, mix.source, F.struct("*").alias(row))
+    measured = materialise(docs.select(*mix.measures()))
+    rows = docs.select(F.struct("*").alias("row"), *mix.measures())
     copy = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return plan_copies(packed, weights, mix).select(row, copy).select(f"{row}.*")
+    return _with_copies(rows, _balance(measured, weights, mix), mix).select("row", copy)[["row.*"]]
+
+
+def _balance(measured: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
+    """One row per source, from which each document can tell its copies by itself."""
+    sizes = materialise(measured.groupBy("key", "size").agg(F.sum("size").alias("words")))
+    sources = _solve_dual(sizes, _targets(sizes, weights, mix), mix)
+    return materialise(sources.join(_round_in_lots(measured, sources, mix), "key", "left"))
+
+
+def _with_copies(measured: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
+    rate, lot = F.col("rate"), _lot(F.col("rate"), F.col("draw"))
+    rounded_up = (lot < F.col("first_left")) | F.array_contains("also_taken", lot)
+    return (
+        lookup_join(measured, sources, ["key"])
+        .withColumn("rate", mix.rate(F.col("size"), F.col("multiplier")))
+        .withColumn("copies", F.when(rounded_up, F.ceil(rate)).otherwise(F.floor(rate)))
+    )
 
 
 def _targets(sizes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:

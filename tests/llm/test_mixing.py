@@ -38,7 +38,7 @@ def assert_balanced(rows):
         assert all((r.source_size, r.target) == (sizes[source], pytest.approx(target)) for r in own)
         assert all(r.copies <= 3 and abs(r.copies - r.rate) < 1 for r in own)
         assert sum(r.rate * r.size for r in own) == pytest.approx(target, rel=1e-5)
-        assert abs(sum(r.taken for r in own) - target) <= max(r.size for r in own)
+        assert abs(sum(r.copies * r.size for r in own) - target) <= max(r.size for r in own)
         tilts = [math.log(r.rate) / r.size for r in own if r.size and 1e-200 < r.rate < 3]
         assert tilts == pytest.approx(tilts[:1] * len(tilts))
 
@@ -65,7 +65,8 @@ def test_hot_capped_null_and_empty_sources(spark, either_size):
     rows += [(5000, None, None, "void"), (5001, "w " * 100_000, None, "hot")]
     docs = with_clashing_columns(documents(spark, rows))
     planned = plan_copies(docs, cyclic_weights(docs, (1, 2, 3))).collect()
-    assert len(planned) == len(rows) and all(r.size == len(words(r.text)) for r in planned)
+    sizes = [(key, len(words(text))) for key, text, *_ in rows]
+    assert_same_rows([(row.doc_id, row.size) for row in planned], sizes)
     assert_balanced(planned)
 
 
