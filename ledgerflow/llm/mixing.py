@@ -191,8 +191,9 @@ def _lot(rate: Column, draw: Column) -> Column:
 def _round_in_lots(measured: DataFrame, sources: DataFrame, mix: Mix) -> DataFrame:
     """Choose the lots that round up: all before ``first_left``, and those in ``also_taken``.
 
-    Lots are taken in order while they fit the words that rounding down leaves missing, and at last
-    the smallest one left if that comes nearer. So a source misses its target by at most half a lot.
+    The lots should add up to the words that rounding down leaves missing. After a first `_walk`, a
+    second starts with the smallest lot that did not fit, and the one that ends nearer counts. So a
+    source misses its target by at most half a lot.
     """
     rate = mix.rate(F.col("size"), F.col("multiplier"))
     rounding_loss = (rate - F.floor(rate)) * F.col("size")
@@ -207,29 +208,46 @@ def _round_in_lots(measured: DataFrame, sources: DataFrame, mix: Mix) -> DataFra
             F.round(F.sum("missing"), 3).alias("missing"),
         )
     )
-    start = F.struct(
-        "missing",
-        F.lit(None).cast("bigint").alias("first_left"),
-        F.array().cast("array<bigint>").alias("also_taken"),
-        F.lit(None).cast("struct<words: bigint, lot: bigint>").alias("smallest_left"),
+    no_lots, forced = F.array().cast("array<bigint>"), F.col("first.smallest_left")
+    others = F.filter("lots", lambda lot: lot["lot"] != forced["lot"])
+    second = _walk(others, F.col("missing") - forced["words"], F.array(forced["lot"]))
+    nearer = F.when(F.abs("second.missing") < F.abs("first.missing"), F.col("second"))
+    end = nearer.otherwise(F.col("first"))
+    return (
+        lots.withColumn("first", _walk(F.col("lots"), F.col("missing"), no_lots))
+        .withColumn("second", second)
+        .select(
+            "key",
+            F.coalesce(end["first_left"], F.lit(_LOTS + 1)).alias("first_left"),
+            end["also_taken"].alias("also_taken"),
+        )
     )
 
+
+def _walk(lots: Column, missing: Column, taken: Column) -> Column:
+    """Take each lot in turn if it fits, and at last the smallest one left if that comes nearer."""
+
     def offer(state: Column, lot: Column) -> Column:
         noted = F.when(state["first_left"].isNull(), state["also_taken"]).otherwise(
             F.array_append(state["also_taken"], lot["lot"])
         )
-        taken = state.withField("missing", state["missing"] - lot["words"])
+        filled = state.withField("missing", state["missing"] - lot["words"])
         by_size = F.struct(lot["words"].alias("words"), lot["lot"].alias("lot"))
         left = state.withField("first_left", F.coalesce(state["first_left"], lot["lot"]))
         return F.when(
-            lot["words"] <= state["missing"], taken.withField("also_taken", noted)
+            lot["words"] <= state["missing"], filled.withField("also_taken", noted)
         ).otherwise(left.withField("smallest_left", F.least(state["smallest_left"], by_size)))
 
-    walked = lots.select("key", F.aggregate("lots", start, offer).alias("end"))
-    nearer = F.col("end.smallest_left.words") < 2 * F.col("end.missing")
-    last = F.when(nearer, F.array("end.smallest_left.lot")).otherwise(F.array())
-    return walked.select(
-        "key",
-        F.coalesce("end.first_left", F.lit(_LOTS + 1)).alias("first_left"),
-        F.concat("end.also_taken", last).alias("also_taken"),
+    def finish(state: Column) -> Column:
+        last = state["smallest_left"]
+        over = state.withField("missing", state["missing"] - last["words"])
+        over = over.withField("also_taken", F.array_append(state["also_taken"], last["lot"]))
+        return F.when(last["words"] < 2 * state["missing"], over).otherwise(state)
+
+    start = F.struct(
+        missing.alias("missing"),
+        F.lit(None).cast("bigint").alias("first_left"),
+        taken.alias("also_taken"),
+        F.lit(None).cast("struct<words: bigint, lot: bigint>").alias("smallest_left"),
     )
+    return F.aggregate(lots, start, offer, finish)
