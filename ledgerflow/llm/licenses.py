@@ -154,7 +154,10 @@ class LicenseIndex:
         found = [[] for _ in texts]
         for text, candidates in self._candidates(words).items():
             own = words.of_text(text)
-            matches = [m for t, hits in candidates for m in t.matches(own, hits, min_coverage)]
+            present, matches = set(own), []
+            for template, hits in candidates:
+                if all(template.words[place] in present for place in template.required):
+                    matches += template.matches(own, hits, min_coverage)
             if matches:
                 found[text] = _report(matches, blanked[text].as_py())
         return pa.array(found, _MATCHES)
@@ -214,7 +217,8 @@ def scan_licenses(
     A match has its ``license``, its ``coverage`` (the share of the template's words that were
     aligned, without regard to case and punctuation) and its characters from ``start`` up to
     ``end``, counted from 0. Of overlapping matches the best stays, on a tie the first by name. The
-    list is empty for a null or empty text. Only the text counts, so repeated rows agree.
+    list is empty for a null or empty text. Only the text counts, so repeated rows agree. An empty
+    table gives no rows.
 
     Args:
         templates: Pairs of licence and wording; words in braces must all be matched.
