@@ -2,8 +2,8 @@
 
 A table of messages has ``conv_id``, ``turn``, ``role``, ``text``, ``tool_calls`` (a list of ``id``,
 ``name``, ``arguments`` as JSON text, and ``depends_on``, the ids of other calls) and, on messages
-of the role ``tool``, the ``tool_call_id`` that they answer. The last two may be missing from a table
-of plain chats. Other columns are ignored.
+of the role ``tool``, the ``tool_call_id`` that they answer. The last two may be missing from a
+table of plain chats. Other columns are ignored.
 
 A call may depend on calls of its own or an earlier turn. Turns are therefore in topological order
 already, and sorting is left only among the calls of one message, which takes no shuffle.
