@@ -8,9 +8,14 @@ complete distance.
 A segment's table is spread over *cells* by its leading bits. Only that part of the ball is
 shuffled; the rest is enumerated inside the cell. Crowded cells are cut into *tiles* of bounded
 size, and a tile returns a spanning forest of its links, never all its pairs.
+
+The near copies of one text crowd a few segment values, where comparing them all with each other
+would be quadratic. Such codes are first linked to their neighbours in sorted order, which joins
+nearly all of them. The search then skips the pairs that are connected already, and no others.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import combinations
@@ -23,10 +28,16 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import ragged
 from ledgerflow.llm.tasks import ship_package
 from ledgerflow.operators.columns import stack
+from ledgerflow.operators.components import connected_components
 from ledgerflow.operators.joins import lookup_join
 from ledgerflow.session import materialise
 
+_LINKS = "a bigint, b bigint"
+_CELL = ["segment", "cell"]
 _PAIRS_AT_ONCE = 2**20
+_CROWDED_SHARE_OF_A_TILE = 1 / 8
+_ROTATIONS = (0, 16, 32, 48)
+_SORTED_NEIGHBOURS = 16
 
 
 @dataclass(frozen=True)
@@ -37,6 +48,10 @@ class Segment:
     bits: int
     radius: int
 
+    def leading(self, bits: int) -> Column:
+        """The first bits of this segment of the column ``code``."""
+        return F.shiftrightunsigned("code", self.shift + self.bits - bits).bitwiseAND(2**bits - 1)
+
 
 def cut_segments(count: int, max_distance: int) -> list[Segment]:
     """Cut codes evenly, with radii such that missing them all takes over ``max_distance`` bits."""
@@ -82,44 +97,101 @@ def near_code_links(
         tile_rows: About the most stored codes that one call of the search holds.
         segments: The cut of the codes. Like ``tile_rows``, it changes only the cost.
     """
+    ship_package(codes.sparkSession)
     codes = codes.toDF("code")
     count = codes.count()
     segments = segments or cheapest_segments(count, max_distance)
-    cell_bits = min((2 * count // tile_rows).bit_length(), *[s.bits for s in segments])
-    visits = stack([_visits(codes, index, s, cell_bits) for index, s in enumerate(segments)])
-    visits_per_code = len(hamming_ball(cell_bits, max(s.radius for s in segments)))
+    shortest = min(segment.bits for segment in segments)
+    cell_bits = min((2 * count // tile_rows).bit_length(), shortest)
+    most_probes = tile_rows * len(hamming_ball(cell_bits, max(s.radius for s in segments)))
+
+    def visits(rows: DataFrame) -> DataFrame:
+        return stack([_visits(rows, index, s, cell_bits) for index, s in enumerate(segments)])
 
-    def search(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
+    def search_tile(key: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         return _search_tile(tile, segments[key[0].as_py()], cell_bits, max_distance)
 
-    ship_package(codes.sparkSession)
-    return (
-        _tiled(visits, tile_rows, tile_rows * visits_per_code)
-        .groupBy("segment", "cell", "stored_slice", "probe_slice")
-        .applyInArrow(search, "a bigint, b bigint")
-    )
+    def search(rows: DataFrame, cell: list[str]) -> DataFrame:
+        tiles = _tiled(rows, cell, tile_rows, most_probes)
+        return tiles.groupBy(*cell, "stored_slice", "probe_slice").applyInArrow(search_tile, _LINKS)
+
+    crowd = tile_rows * _CROWDED_SHARE_OF_A_TILE + 2 * count / 2**shortest
+    if (crowding := _codes_of_crowded_values(codes, segments, crowd)) is None:
+        return search(visits(codes), _CELL)
+    groups = connected_components(_links_in_sorted_order(crowding, max_distance))
+    labelled = materialise(codes.join(groups.toDF("code", "group"), "code", "left"))
+    return search(_without_pairs_of_the_core(visits(labelled)), [*_CELL, "half"]).union(groups)
+
+
+def _codes_of_crowded_values(
+    codes: DataFrame, segments: list[Segment], crowd: float
+) -> DataFrame | None:
+    values = F.posexplode(F.array(*[segment.leading(segment.bits) for segment in segments]))
+    entries, key = codes.select("code", values.alias("segment", "value")), ["segment", "value"]
+    crowded = materialise(entries.groupBy(*key).count().where(F.col("count") > crowd))
+    return None if crowded.isEmpty() else lookup_join(entries, crowded, key, "left_semi")[["code"]]
+
+
+def _links_in_sorted_order(codes: DataFrame, max_distance: int) -> DataFrame:
+    """Link each code to the near ones among its neighbours in Gray order, for some rotations."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, roots = batch["code"].to_numpy().view(np.uint64), np.arange(len(batch))
+            for gap in range(1, _SORTED_NEIGHBOURS + 1):
+                near = np.flatnonzero(np.bitwise_count(own[gap:] ^ own[:-gap]) <= max_distance)
+                _unite(roots, near, near + gap)
+            yield from _forest(own, roots).to_batches()
+
+    def fold_in(value: Column, shift: Column) -> Column:
+        return value.bitwiseXOR(F.call_function("shiftrightunsigned", value, shift))
+
+    def gray_rank(bits: int) -> Column:
+        turned = F.shiftleft("code", bits).bitwiseOR(F.shiftrightunsigned("code", 64 - bits))
+        # With a mask of its own, each order is cut into tasks at other places.
+        masked = turned.bitwiseXOR(F.xxhash64(F.lit(bits)))
+        return F.aggregate(F.lit([1, 2, 4, 8, 16, 32]), masked, fold_in)
+
+    order = F.posexplode(F.array(*map(gray_rank, _ROTATIONS)))
+    return codes.distinct().select("code", order).sort("pos", "col").mapInArrow(link, _LINKS)
 
 
 def _visits(codes: DataFrame, index: int, segment: Segment, cell_bits: int) -> DataFrame:
     """Send each code to its own cell and to the higher cells nearby; lower ones come to it."""
-    leading = F.shiftrightunsigned("code", segment.shift + segment.bits - cell_bits)
-    home = leading.bitwiseAND(2**cell_bits - 1)
-    flip = F.explode(F.lit(hamming_ball(cell_bits, segment.radius))).alias("flip")
+    home, flip = segment.leading(cell_bits), F.col("flip")
+    visit = {"segment": F.lit(index), "cell": home.bitwiseXOR(flip), "flips": F.bit_count(flip)}
     return (
-        codes.select("code", flip)
-        .withColumn("cell", home.bitwiseXOR(F.col("flip")))
+        codes.withColumn("flip", F.explode(F.lit(hamming_ball(cell_bits, segment.radius))))
+        .withColumns({**visit, "stores": flip == 0, "asks": F.lit(True)})
         .where(F.col("cell") >= home)
-        .select(F.lit(index).alias("segment"), "cell", "code", F.bit_count("flip").alias("flips"))
     )
 
 
-def _tiled(visits: DataFrame, most_stored: int, most_probes: int) -> DataFrame:
+def _without_pairs_of_the_core(visits: DataFrame) -> DataFrame:
+    """Halve each cell so that the codes of its largest group, its core, never meet each other.
+
+    In one half every code asks for the others, and in the other half the others ask for the core.
+    """
+    sizes = visits.where("stores AND group IS NOT NULL").groupBy(*_CELL, "group").count()
+    core = F.max(F.struct("count", "group"))["group"].alias("core")
+    in_core, is_core_half = (F.col("group") == F.col("core")).eqNullSafe(True), F.col("half")
+    halves = F.when(F.isnull("core"), F.lit([False])).otherwise(F.lit([False, True]))
+    return (
+        lookup_join(visits, materialise(sizes.groupBy(*_CELL).agg(core)), _CELL)
+        .withColumn("half", F.explode(halves))
+        .withColumn("stores", F.col("stores") & (in_core == is_core_half))
+        .withColumn("asks", ~(in_core & is_core_half))
+        .where("stores OR asks")
+    )
+
+
+def _tiled(visits: DataFrame, cell: list[str], most_stored: int, most_probes: int) -> DataFrame:
     """Slice a crowded cell's stored codes and its probes, with a tile for each pair of slices."""
     crowded = materialise(
-        visits.groupBy("segment", "cell")
+        visits.groupBy(*cell)
         .agg(
-            F.ceil(F.count_if(F.col("flips") == 0) / most_stored).alias("stored_slices"),
-            F.ceil(F.count("*") / most_probes).alias("probe_slices"),
+            F.ceil(F.count_if("stores") / most_stored).alias("stored_slices"),
+            F.ceil(F.count_if("asks") / most_probes).alias("probe_slices"),
         )
         .where("stored_slices > 1 OR probe_slices > 1")
     )
@@ -128,19 +200,25 @@ def _tiled(visits: DataFrame, most_stored: int, most_probes: int) -> DataFrame:
     own_stored = F.pmod(F.xxhash64("code"), stored_slices)
     own_probe = F.pmod(F.hash("code"), probe_slices)
 
-    def place(stored_slice: Column, probe_slice: Column) -> Column:
-        return F.struct(
+    # A code joins its column of the grid of tiles as a probe, and then the rest of its row.
+    step = F.col("step")
+    stored_slice = F.when(step < stored_slices, step).otherwise(own_stored)
+    probe_slice = (own_probe + F.greatest(step - stored_slices + 1, F.lit(0))) % probe_slices
+    first = F.when(F.col("asks"), 0).otherwise(stored_slices)
+    rest_of_row = F.when(F.col("stores"), probe_slices - F.col("asks").cast("int")).otherwise(0)
+    last = stored_slices - 1 + rest_of_row
+    return (
+        lookup_join(visits, crowded, cell)
+        .withColumn("step", F.explode(F.sequence(first, last)))
+        .select(
+            *cell,
+            "code",
+            "flips",
             stored_slice.alias("stored_slice"),
             probe_slice.alias("probe_slice"),
-            ((F.col("flips") == 0) & (stored_slice == own_stored)).alias("is_stored"),
-            (probe_slice == own_probe).alias("is_probe"),
+            (F.col("stores") & (stored_slice == own_stored)).alias("is_stored"),
+            (F.col("asks") & (probe_slice == own_probe)).alias("is_probe"),
         )
-
-    probing = F.transform(F.sequence(F.lit(0), stored_slices - 1), lambda i: place(i, own_probe))
-    stored = F.transform(F.sequence(F.lit(0), probe_slices - 1), lambda j: place(own_stored, j))
-    only_stored = F.filter(stored, lambda tile: tile["is_stored"] & ~tile["is_probe"])
-    return lookup_join(visits, crowded, ["segment", "cell"]).select(
-        *visits.columns, F.inline(F.concat(probing, only_stored))
     )
 
 
@@ -162,7 +240,10 @@ def _search_tile(tile: pa.Table, segment: Segment, cell_bits: int, max_distance:
             b = stored[ragged.ranges(first[run], found[run])]
             near = np.bitwise_count(codes[a] ^ codes[b]) <= max_distance
             _unite(roots, a[near], b[near])
+    return _forest(codes, roots)
+
 
+def _forest(codes: np.ndarray, roots: np.ndarray) -> pa.Table:
     linked, signed = roots != np.arange(len(codes)), codes.view(np.int64)
     return pa.table({"a": signed[linked], "b": signed[roots[linked]]})
 

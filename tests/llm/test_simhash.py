@@ -69,6 +69,16 @@ def test_a_dense_cluster_gives_few_links(spark):
     assert near_code_links(spark.range(2000), 4).count() <= 3 * 2000
 
 
+def test_a_crowd_of_near_copies_with_its_fringe_equals_brute_force(spark, either_size):
+    flipped = np.random.default_rng(1).random((1500, 64)) < np.linspace(0, 0.9, 64) ** 8 + 0.02
+    codes = set(np.packbits(flipped, axis=1).view(np.int64).ravel().tolist())
+    links = tuples(near_code_links(frame(spark, list(zip(codes)), "code bigint"), 4, tile_rows=128))
+    near = [(a, b) for a in codes for b in codes if ((a ^ b) % 2**64).bit_count() <= 4]
+    expected = least_connected(codes, near)
+    assert 10 < len(set(expected.values())) < len(codes) / 2
+    assert least_connected(codes, links) == expected
+
+
 def test_more_codes_get_longer_segments():
     assert [len(cheapest_segments(codes, 4)) for codes in (10**5, 10**10)] == [3, 2]
 
