@@ -93,8 +93,8 @@ def write_tokens(
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         documents, ids = [], bytearray()
         for key, own in _encoded(batches, definition.value):
-            documents.append((key, len(own) // 4 + 1))
-            ids += own + end
+            documents.append((key, len(own) + 1))
+            ids += own.tobytes() + end
             if len(ids) >= 4 * shard_tokens:
                 yield pa.record_batch({"shard": [Shard.pack(documents, ids, percentile)]})
                 documents, ids = [], bytearray()
@@ -119,15 +119,15 @@ def _in_order(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     rows = rows.withColumns({"content": F.xxhash64("text"), "split": F.spark_partition_id()})
     order = F.asc_nulls_last("id"), "content", "split"
     ranged = rows.repartitionByRange(task_count(docs), *order)
-    return ranged.sortWithinPartitions(*order).select("id", F.col("text").cast("binary"))
+    return ranged.sortWithinPartitions(*order).select("id", "text")
 
 
 def _encoded(
     batches: Iterator[pa.RecordBatch], definition: str
-) -> Iterator[tuple[int | None, bytes]]:
+) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in batches:
         for block in blocks(batch["text"]):
-            ids = shared_encoder(definition).encode(batch["text"][block].to_pylist())
+            ids = shared_encoder(definition).encode(batch["text"][block])
             yield from zip(batch["id"][block].to_pylist(), ids)
 
 

@@ -2,13 +2,20 @@
 
 from array import array
 from functools import lru_cache
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# About 140 MB per Python worker.
-MAX_REMEMBERED_WORDS = 1_000_000
+from ledgerflow.llm.words import Words, utf8
 
-_LONGEST_REMEMBERED_WORD = 64
+# Per Python worker; about a million words with their ids.
+MAX_REMEMBERED_BYTES = 40 * 2**20
+
+_KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
+_CHUNK_BYTES = 2**20
 _WORDS_PER_CALL = 2000
 # Stands between the words of one call, so that their ids can be told apart.
 _DIVIDER = b"^"
@@ -16,7 +23,7 @@ _PROBE = " Two  words,\tit's 12 34 .\n\nNew\r\nline ́e ΟΔΟΣ of the\vend\f-
 
 
 class Encoder:
-    """Turns UTF-8 texts into token ids, as the bytes of 32-bit integers.
+    """Turns texts into token ids.
 
     Where a tokenizer drops white space and never merges across it, a text's ids are those of its
     words one after the other, and they are looked up by word. Other tokenizers get whole texts.
@@ -26,34 +33,45 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        self._known: list[pa.RecordBatch] = []
         self._divider = self._ids(_DIVIDER)
         by_word = b"".join(map(self._ids, _PROBE.split()))
         self.works_by_word = bool(self._divider) and by_word == self._ids(_PROBE)
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, without added special tokens."""
         if not self.works_by_word:
-            return list(map(self._ids, texts))
-        if len(self._known) > MAX_REMEMBERED_WORDS:
-            # Frequent words come early, so the newer half is the one to forget.
-            for _ in range(len(self._known) - MAX_REMEMBERED_WORDS // 2):
-                self._known.popitem()
-        words = [text.split() for text in texts]
-        new = list(set().union(*words).difference(self._known))
-        for at in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[at : at + _WORDS_PER_CALL])
-        encoded = [b"".join(map(self._known.__getitem__, own)) for own in words]
-        for word in new:
-            if len(word) > _LONGEST_REMEMBERED_WORD:
-                del self._known[word]
-        return encoded
-
-    def _learn(self, words: list[bytes]) -> None:
+            return [np.frombuffer(self._ids(t.encode()), np.uint32) for t in texts.to_pylist()]
+        words = Words.of(texts)
+        coded = words.as_arrow().dictionary_encode()
+        data, offsets = utf8(self._look_up(coded.dictionary).take(coded.indices))
+        return np.split(data.view(np.uint32), offsets[words.first[1:-1]] // 4)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words, as bytes. Only words that are not known yet are encoded."""
+        known = pa.Table.from_batches(self._known, _KNOWN)
+        places = pc.index_in(known["word"], words.cast(pa.string()))
+        found, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[found] = False
+        calls = batched(utf8(words.filter(is_new))[0].tobytes().split(), _WORDS_PER_CALL)
+        ids = [own for call in calls for own in self._each(call)]
+        new = pa.record_batch([words.filter(is_new), ids], schema=_KNOWN)
+        self._remember(new)
+        both = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new["ids"]])
+        return both.take(np.argsort(np.concatenate([found, np.flatnonzero(is_new)])))
+
+    def _remember(self, new: pa.RecordBatch) -> None:
+        if self._known and self._known[-1].nbytes < _CHUNK_BYTES:
+            new = pa.concat_batches([self._known.pop(), new])
+        self._known.append(new)
+        while sum(chunk.nbytes for chunk in self._known) > MAX_REMEMBERED_BYTES:
+            # Frequent words come early, so the newest are the ones to forget.
+            del self._known[len(self._known) * 3 // 4 :]
+
+    def _each(self, words: tuple[bytes, ...]) -> list[bytes]:
         pieces = self._ids((b" " + _DIVIDER + b" ").join(words)).split(self._divider)
-        if len(pieces) != len(words) or any(len(piece) % 4 for piece in pieces):
-            pieces = map(self._ids, words)
-        self._known.update(zip(words, pieces))
+        is_split_right = len(pieces) == len(words) and not any(len(piece) % 4 for piece in pieces)
+        return pieces if is_split_right else list(map(self._ids, words))
 
     def _ids(self, text: bytes) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)

@@ -1,6 +1,7 @@
 """Token shards read back exactly what the tokenizer gives."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -54,14 +55,14 @@ def test_documents_round_trip_in_order(spark, sample_dir, tokenizer_dir, tmp_pat
 
 
 def test_the_word_cache_stays_bounded_and_exact(tokenizer_dir, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 2000)
     definition = (tokenizer_dir / "word_bpe_49k.json").read_text()
     encoder, plain = tokenizing.Encoder(definition), Tokenizer.from_str(definition)
     assert encoder.works_by_word
     for seed in range(20):
         text = prose(100, seed, ("a", "^", "'s", "́", "Σ", "7", " ", "é", ".", "th"))
-        (ids,) = encoder.encode([text.encode()])
-        assert np.frombuffer(ids, np.uint32).tolist() == plain.encode(text).ids
+        (ids,) = encoder.encode(pa.array([text]))
+        assert ids.tolist() == plain.encode(text).ids
 
 
 def test_a_damaged_shard_is_refused():
