@@ -34,6 +34,8 @@ STATISTICS = (
     "n_lines",
     "n_upper_words",
     "n_punctuation",
+    "n_symbol_words",
+    "n_doubled_words",
 )
 
 _IS_SYMBOL = np.array([byte in SYMBOLS for byte in range(256)])
@@ -66,6 +68,9 @@ def _count(texts: pa.Array) -> pa.StructArray:
         [line for line in raw[start:stop].tobytes().split(b"\n") if line.strip()]
         for start, stop in zip(bounds, bounds[1:])
     ]
+    each = words.as_arrow()
+    is_doubled = np.append(np.asarray(pc.equal(each[1:], each[:-1])), False)[: len(each)]
+    is_doubled[words.first[1:][words.counts > 0] - 1] = False
     return struct_of(
         n_words=words.counts,
         word_chars=ragged.sums(data & 0xC0 != 0x80, offsets) - words.counts,
@@ -73,8 +78,10 @@ def _count(texts: pa.Array) -> pa.StructArray:
         n_dup_lines=[len(own) - len(set(own)) for own in lines],
         n_repeat_words=_words_in_repeated_windows(words),
         n_lines=[len(own) for own in lines],
-        n_upper_words=ragged.sums(np.asarray(pc.utf8_is_upper(words.as_arrow())), words.first),
+        n_upper_words=ragged.sums(np.asarray(pc.utf8_is_upper(each)), words.first),
         n_punctuation=ragged.sums(_IS_PUNCTUATION.take(data), offsets),
+        n_symbol_words=ragged.sums(_IS_SYMBOL.take(data[words.starts[:-1]]), words.first),
+        n_doubled_words=ragged.sums(is_doubled, words.first),
     )
 
 
@@ -105,6 +112,8 @@ def _features(statistics: pa.StructArray) -> np.ndarray:
             n["n_symbols"] / words,
             n["n_repeat_words"] / words,
             n["n_upper_words"] / words,
+            n["n_symbol_words"] / words,
+            n["n_doubled_words"] / words,
             n["n_punctuation"] / characters,
             n["n_dup_lines"] / (n["n_lines"] + _PRIOR_WORDS),
         ]
