@@ -51,9 +51,9 @@ def whole_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def blocks(texts: pa.Array) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about `BLOCK_BYTES`."""
-    return ragged.runs(pc.binary_length(texts).to_numpy() + 1, BLOCK_BYTES)
+def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Cut a batch into runs of whole texts of about ``block_bytes``."""
+    return ragged.runs(pc.binary_length(texts).to_numpy() + 1, block_bytes)
 
 
 def per_text(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import pfor, ragged
 from ledgerflow.llm.binary_files import for_each_file, write_chunks
 from ledgerflow.llm.tasks import blocks, ship_package, whole_text
-from ledgerflow.llm.tokenizing import shared_encoder
+from ledgerflow.llm.tokenizing import BYTES_PER_CALL, shared_encoder
 from ledgerflow.operators.sizes import task_count
 from ledgerflow.sources.files import Files
 
@@ -126,9 +126,11 @@ def _encoded(
     batches: Iterator[pa.RecordBatch], definition: str
 ) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in batches:
-        for block in blocks(batch["text"]):
+        for block in blocks(batch["text"], BYTES_PER_CALL):
             ids = shared_encoder(definition).encode(batch["text"][block])
             yield from zip(batch["id"][block].to_pylist(), ids)
+        # Arrow would keep the freed memory, also while this worker waits for its next task.
+        pa.default_memory_pool().release_unused()
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

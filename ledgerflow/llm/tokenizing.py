@@ -13,11 +13,14 @@ from ledgerflow.llm.words import Words, utf8
 
 # Per Python worker; about a million words with their ids.
 MAX_REMEMBERED_BYTES = 40 * 2**20
+# Each call of `Encoder.encode` scans all remembered words, so it should get about this much text.
+BYTES_PER_CALL = 4 * 2**20
 
 _KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _CHUNK_BYTES = 2**20
-_WORDS_PER_CALL = 2000
-# Stands between the words of one call, so that their ids can be told apart.
+# The tokenizer is fastest on strings of about this many words.
+_WORDS_PER_STRING = 200
+# Stands between the words of one string, so that their ids can be told apart.
 _DIVIDER = b"^"
 _PROBE = " Two  words,\tit's 12 34 .\n\nNew\r\nline ́e ΟΔΟΣ of the\vend\f- 中 文 ".encode()
 
@@ -53,12 +56,14 @@ class Encoder:
         places = pc.index_in(known["word"], words.cast(pa.string()))
         found, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
         is_new[found] = False
-        calls = batched(utf8(words.filter(is_new))[0].tobytes().split(), _WORDS_PER_CALL)
-        ids = [own for call in calls for own in self._each(call)]
+        groups = batched(utf8(words.filter(is_new))[0].tobytes().split(), _WORDS_PER_STRING)
+        ids = [own for group in groups for own in self._each(group)]
         new = pa.record_batch([words.filter(is_new), ids], schema=_KNOWN)
         self._remember(new)
         both = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new["ids"]])
-        return both.take(np.argsort(np.concatenate([found, np.flatnonzero(is_new)])))
+        in_both = np.empty(len(words), np.int32)
+        in_both[np.concatenate([found, np.flatnonzero(is_new)])] = np.arange(len(words))
+        return both.take(in_both)
 
     def _remember(self, new: pa.RecordBatch) -> None:
         if self._known and self._known[-1].nbytes < _CHUNK_BYTES:
