@@ -22,39 +22,46 @@ _LIMITS = {
     "minItems": ("array", operator.lt),
     "maxItems": ("array", operator.gt),
 }
-# The characters with which each type's JSON text can start.
-_FIRST_CHARACTERS = {
-    "object": "{",
-    "array": "[",
-    "string": '"',
-    "number": "-0123456789",
-    "boolean": "tf",
-    "null": "n",
+# Spark's names for the kinds of variant that make up each JSON type.
+_KINDS = {
+    "object": ["OBJECT"],
+    "array": ["ARRAY"],
+    "string": ["STRING"],
+    "number": ["BIGINT", "DECIMAL", "DOUBLE"],
+    "boolean": ["BOOLEAN"],
+    "null": ["VOID"],
 }
+# Only a number with an exponent, or with more digits than a decimal holds, is read as a double.
+_MAY_HOLD_A_DOUBLE = r"\d[eE]|[\d.]{38}"
 
 
 def canonical_object(text: Column) -> Column:
-    """One JSON object with sorted keys, no white space and uniform escapes, at every depth.
+    """Parse one JSON object into a variant that ``to_json`` writes in canonical form.
 
-    It is null for any other text, and for an object that has a key twice or an infinite number.
+    That form has sorted keys, no white space and uniform numbers and escapes, at every depth. The
+    result is null for any other text, and for an object that has a key twice or an infinite number.
     """
     # The parser ignores what follows a value, so the text goes into a list before its own digest,
     # which it cannot hold itself. It is exactly one value if the digest comes out second.
-    guard = F.md5(text)
+    def only_value(guard: Column) -> Column:
+        def first(listed: Column) -> Column:
+            is_single = F.try_variant_get(listed, "$[1]", "string") == guard
+            return F.when(is_single, F.try_variant_get(listed, "$[0]", "variant"))
 
-    def only_value(listed: Column) -> Column:
-        is_single = F.try_variant_get(listed, "$[1]", "string") == guard
-        return F.when(is_single, F.to_json(F.try_variant_get(listed, "$[0]", "variant")))
+        listed = F.concat(F.lit("["), text, F.lit(',"'), guard, F.lit('"]'))
+        return let(F.try_parse_json(listed), first)
 
-    def uniform(written: Column) -> Column:
+    def parsed_again(written: Column) -> Column:
         # A number beyond the range of a double comes back as this word.
         before, after = (F.regexp_count(form, F.lit("Infinity")) for form in (text, written))
-        is_finite = ~written.contains("Infinity") | (before == after)
+        return F.when(before == after, F.try_parse_json(written))
+
+    def uniform(value: Column) -> Column:
         # The second pass gives 1e2 and 100 the same form.
-        return F.when(written.startswith("{") & is_finite, F.to_json(F.try_parse_json(written)))
+        again = let(F.to_json(value), parsed_again)
+        return F.when(text.rlike(_MAY_HOLD_A_DOUBLE), again).otherwise(value)
 
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), guard, F.lit('"]')))
-    return let(let(listed, only_value), uniform)
+    return F.when(text.rlike(r"\A\s*\{"), let(let(F.md5(text), only_value), uniform))
 
 
 def violations(value: Column, schema: Mapping | bool, path: Column | None = None) -> Column:
@@ -66,10 +73,6 @@ def violations(value: Column, schema: Mapping | bool, path: Column | None = None
     path = F.lit("$") if path is None else path
     nothing = F.array().cast("array<string>")
 
-    def unpacked(variant: Column) -> Column:
-        fields = F.try_variant_get(variant, "$", "map<string, variant>").alias("fields")
-        return F.struct(variant.alias("variant"), F.to_json(variant).alias("json"), fields)
-
     def check_all(node: Column) -> Column:
         found = [each for keyword in schema for each in _check(node, schema, keyword, path)]
         return F.concat(nothing, *found)
@@ -78,12 +81,23 @@ def violations(value: Column, schema: Mapping | bool, path: Column | None = None
         if isinstance(schema, bool):
             found = _when(F.lit(not schema), path, "not allowed")
         else:
-            found = let(unpacked(variant), check_all)
+            found = let(_unpacked(variant), check_all)
         return F.when(variant.isNotNull(), found).otherwise(nothing)
 
     return let(value, check)
 
 
+def _unpacked(variant: Column) -> Column:
+    """A value as its ``variant``, its ``kind`` and, if it is an object, its ``fields``."""
+
+    def described(fields: Column) -> Column:
+        name = F.regexp_extract(F.schema_of_variant(variant), "[A-Z]+", 0)
+        kind = F.when(fields.isNotNull(), "OBJECT").otherwise(name)
+        return F.struct(variant.alias("variant"), kind.alias("kind"), fields.alias("fields"))
+
+    return let(F.try_variant_get(variant, "$", "map<string, variant>"), described)
+
+
 def _when(broken: Column, path: Column, keyword: str) -> Column:
     return F.when(broken, F.array(F.concat(path, F.lit(f": {keyword}")))).otherwise(F.array())
 
@@ -91,7 +105,7 @@ def _when(broken: Column, path: Column, keyword: str) -> Column:
 def _is(value: Column, kind: str) -> Column:
     if kind == "integer":
         return _is(value, "number") & (_as(value, "number", "double") % 1 == 0)
-    return value["json"].substr(1, 1).isin(*_FIRST_CHARACTERS[kind])
+    return value["kind"].isin(_KINDS[kind])
 
 
 def _as(value: Column, kind: str, sql_type: str) -> Column:
@@ -109,11 +123,13 @@ def _magnitude(value: Column, kind: str) -> Column:
 def _equals(value: Column, constant: object) -> Column:
     if isinstance(constant, int | float) and not isinstance(constant, bool):
         return _magnitude(value, "number").eqNullSafe(float(constant))
-    return value["json"] == F.to_json(F.parse_json(F.lit(json.dumps(constant))))
+    if isinstance(constant, str):
+        return _as(value, "string", "string").eqNullSafe(constant)
+    return F.to_json(value["variant"]) == F.to_json(F.parse_json(F.lit(json.dumps(constant))))
 
 
 def _check(value: Column, schema: Mapping, keyword: str, path: Column) -> Iterator[Column]:
-    """Check one keyword on a value given as its ``variant``, its ``json`` and any ``fields``."""
+    """Check one keyword on an `_unpacked` value."""
     rule, fields = schema[keyword], value["fields"]
 
     def below(name: Column | str) -> Column:

@@ -185,11 +185,10 @@ def _topologically_sorted(calls: Column) -> Column:
 def _checked_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     """One narrow row per call, with the problems that show without other messages."""
     calls = messages.select("conversation", "place", F.posexplode("calls").alias("step", "call"))
-    calls = calls.select("*", F.parse_json("call.arguments").alias("parsed"))
-    name = F.col("call.name")
-    broken = F.when(F.col("parsed").isNull(), F.array(F.lit("invalid_arguments")))
+    name, arguments = F.col("call.name"), F.col("call.arguments")
+    broken = F.when(arguments.isNull(), F.array(F.lit("invalid_arguments")))
     for tool, schema in tools.items():
-        broken = broken.when(name == tool, violations(F.col("parsed"), schema))
+        broken = broken.when(name == tool, violations(arguments, schema))
     faults = {
         "unknown_tool": name.isNull() | ~name.isin(*tools),
         "dependency_cycle": F.col("call.in_cycle"),
@@ -242,7 +241,7 @@ def _json() -> Column:
 
     def written(call: Column) -> Column:
         return F.struct(
-            F.parse_json(call["arguments"]).alias("arguments"),
+            call["arguments"].alias("arguments"),
             unless_empty(call["depends_on"]).alias("depends_on"),
             call["id"].alias("id"),
             call["name"].alias("name"),

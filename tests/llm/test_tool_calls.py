@@ -118,9 +118,12 @@ def test_plain_chats_need_no_tool_columns(spark):
 def test_only_one_well_formed_object_has_a_canonical_form(spark):
     refused = ["[]", "1", '{"a":1', '{"a":1}{}', '{"a":1,"a":2}', "{'a':1}", '{"a":NaN}', None]
     expected = {'{"b": 1,\n"B": {"é": true, "a": "\\/"}}': '{"B":{"a":"/","é":true},"b":1}'}
-    expected |= dict.fromkeys([*refused, '{"a":1e999}'])
+    expected |= dict.fromkeys([*refused, '{"a":1e999}', '{"a":' + "9" * 400 + "}", '{},"x"'])
+    hundreds = ["100", "1e2", "100.00", "1.0E+2", "100." + "0" * 36, "100." + "0" * 50]
+    expected |= {f'\n {{"a": {number}}}': '{"a":100}' for number in hundreds}
     texts = frame(spark, [(text,) for text in expected], "text string")
-    assert dict(tuples(texts.select("text", canonical_object(F.col("text"))))) == expected
+    written = F.to_json(canonical_object(F.col("text")))
+    assert dict(tuples(texts.select("text", written))) == expected
 
 
 def test_schema_keywords(spark):
