@@ -14,7 +14,8 @@ from tests.support import AS_IF_LARGE, INPUT_TABLES, settings, write_tables
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A task gets a second attempt, so that tests can make the first one fail.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",

@@ -108,3 +108,15 @@ def settings(spark, values):
     finally:
         for name, value in before.items():
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def lose_shuffle_output(spark):
+    """Forget every other map output, as Spark does for a lost executor, so those tasks rerun."""
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffles = tracker.shuffleStatuses().iterator()
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        for index, status in list(enumerate(shuffle._2().mapStatuses()))[::2]:
+            if status is not None:
+                shuffle._2().removeMapOutput(index, status.location())
+    tracker.incrementEpoch()

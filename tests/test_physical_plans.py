@@ -9,7 +9,7 @@ from ledgerflow.plans.catalog import JOBS
 from ledgerflow.rates.sql_function import register_conversion
 from ledgerflow.schemas import RATES
 from ledgerflow.sources.inputs import read_table
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, lose_shuffle_output, settings
 
 REPORTS = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
 REPORTS += ["rate_mean_update_one", "rates_backfill_inverse"]
@@ -78,15 +78,5 @@ def test_the_sql_function_lets_spark_split_a_hot_key(spark, sample_dir, explain)
 def test_results_survive_the_loss_of_shuffle_output(spark, awkward_dir, as_if_large, name):
     result = JOBS[name](spark, awkward_dir)
     before = list(map(tuple, result.collect()))
-
-    # Forget every other map output, as Spark does for a lost executor, so that those tasks rerun.
-    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    shuffles = tracker.shuffleStatuses().iterator()
-    while shuffles.hasNext():
-        shuffle = shuffles.next()
-        for index, status in list(enumerate(shuffle._2().mapStatuses()))[::2]:
-            if status is not None:
-                shuffle._2().removeMapOutput(index, status.location())
-    tracker.incrementEpoch()
-
+    lose_shuffle_output(spark)
     assert_same_rows(list(map(tuple, result.collect())), before)
