@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.rows import let
 
-_ANNOTATIONS = {"$schema", "$id", "title", "description", "default", "examples", "format"}
+# The keywords of the standard that put no condition on a value.
+_ANNOTATIONS = {
+    *("$schema", "$id", "$comment", "$defs", "definitions", "title", "description"),
+    *("default", "examples", "format", "deprecated", "readOnly", "writeOnly"),
+}
 # For each keyword that is a limit: the type it applies to, and how a value breaks it.
 _LIMITS = {
     "minimum": ("number", operator.lt),
@@ -21,6 +25,8 @@ _LIMITS = {
     "maxLength": ("string", operator.gt),
     "minItems": ("array", operator.lt),
     "maxItems": ("array", operator.gt),
+    "minProperties": ("object", operator.lt),
+    "maxProperties": ("object", operator.gt),
 }
 # Spark's names for the kinds of variant that make up each JSON type.
 _KINDS = {
@@ -64,13 +70,40 @@ def canonical_object(text: Column) -> Column:
     return F.when(text.rlike(r"\A\s*\{"), let(let(F.md5(text), only_value), uniform))
 
 
-def violations(value: Column, schema: Mapping | bool, path: Column | None = None) -> Column:
+def violations(value: Column, schema: Mapping | bool) -> Column:
     """List what a variant breaks, each as ``<path>: <keyword>``; nothing for an absent value.
 
     Raises:
-        ValueError: The schema uses a keyword that is not checked here, such as ``$ref``.
+        ValueError: The schema uses a keyword that is not checked here, such as ``if``, or a
+            ``$ref`` that is recursive or leads out of the schema.
     """
-    path = F.lit("$") if path is None else path
+    return _violations(value, _resolved(schema, schema), F.lit("$"))
+
+
+def _resolved(schema: Mapping | bool, root: Mapping, trail: tuple[str, ...] = ()) -> Mapping | bool:
+    """The schema with each ``$ref`` holding its target instead of the pointer to it."""
+
+    def target(pointer: str) -> Mapping | bool:
+        if pointer in trail or not pointer.startswith("#/"):
+            raise ValueError(f"The recursive or external reference {pointer} is not supported.")
+        names = [name.replace("~1", "/").replace("~0", "~") for name in pointer.split("/")[1:]]
+        return _resolved(reduce(operator.getitem, names, root), root, (*trail, pointer))
+
+    def resolve(keyword: str, rule: object) -> object:
+        if keyword in ("items", "additionalProperties", "not"):
+            return _resolved(rule, root, trail)
+        if keyword in ("allOf", "anyOf", "oneOf"):
+            return [_resolved(option, root, trail) for option in rule]
+        if keyword == "properties":
+            return {name: _resolved(own, root, trail) for name, own in rule.items()}
+        return target(rule) if keyword == "$ref" else rule
+
+    if isinstance(schema, bool):
+        return schema
+    return {keyword: resolve(keyword, rule) for keyword, rule in schema.items()}
+
+
+def _violations(value: Column, schema: Mapping | bool, path: Column) -> Column:
     nothing = F.array().cast("array<string>")
 
     def check_all(node: Column) -> Column:
@@ -115,6 +148,8 @@ def _as(value: Column, kind: str, sql_type: str) -> Column:
 def _magnitude(value: Column, kind: str) -> Column:
     if kind == "string":
         return F.length(_as(value, kind, "string"))
+    if kind == "object":
+        return F.array_size(F.map_keys(value["fields"]))
     if kind == "array":
         return F.array_size(_as(value, kind, "array<variant>"))
     return _as(value, kind, "double")
@@ -135,15 +170,28 @@ def _check(value: Column, schema: Mapping, keyword: str, path: Column) -> Iterat
     def below(name: Column | str) -> Column:
         return F.concat(path, F.lit("."), F.lit(name))
 
+    def fits(option: Mapping | bool) -> Column:
+        return F.size(_violations(value["variant"], option, path)) == 0
+
     if keyword == "type":
         allowed = [_is(value, kind) for kind in ([rule] if isinstance(rule, str) else rule)]
         yield _when(~reduce(operator.or_, allowed), path, keyword)
     elif keyword in ("enum", "const"):
         allowed = [_equals(value, option) for option in (rule if keyword == "enum" else [rule])]
         yield _when(~reduce(operator.or_, allowed, F.lit(False)), path, keyword)
+    elif keyword in ("allOf", "$ref"):
+        options = rule if keyword == "allOf" else [rule]
+        yield from (_violations(value["variant"], option, path) for option in options)
     elif keyword == "anyOf":
-        allowed = [F.size(violations(value["variant"], option, path)) == 0 for option in rule]
-        yield _when(~reduce(operator.or_, allowed), path, keyword)
+        yield _when(~reduce(operator.or_, map(fits, rule)), path, keyword)
+    elif keyword == "oneOf":
+        yield _when(sum(fits(option).cast("int") for option in rule) != 1, path, keyword)
+    elif keyword == "not":
+        yield _when(fits(rule), path, keyword)
+    elif keyword == "uniqueItems":
+        items = F.transform(_as(value, "array", "array<variant>"), lambda item: F.to_json(item))
+        repeats = F.array_size(F.array_distinct(items)) < _magnitude(value, "array")
+        yield _when(F.lit(rule) & repeats, path, keyword)
     elif keyword in _LIMITS:
         kind, breaks = _LIMITS[keyword]
         yield _when(breaks(_magnitude(value, kind), rule), path, keyword)
@@ -152,15 +200,15 @@ def _check(value: Column, schema: Mapping, keyword: str, path: Column) -> Iterat
     elif keyword == "required":
         yield from (_when(~F.map_contains_key(fields, name), below(name), keyword) for name in rule)
     elif keyword == "properties":
-        yield from (violations(fields[name], own, below(name)) for name, own in rule.items())
+        yield from (_violations(fields[name], own, below(name)) for name, own in rule.items())
     elif keyword == "additionalProperties":
         others = F.filter(F.map_keys(fields), lambda k: ~k.isin(*schema.get("properties", {})))
-        each = F.transform(others, lambda name: violations(fields[name], rule, below(name)))
+        each = F.transform(others, lambda name: _violations(fields[name], rule, below(name)))
         yield F.coalesce(F.flatten(each), F.array())
     elif keyword == "items":
         each = F.transform(
             _as(value, "array", "array<variant>"),
-            lambda item, index: violations(item, rule, F.printf(F.lit("%s[%d]"), path, index)),
+            lambda item, index: _violations(item, rule, F.printf(F.lit("%s[%d]"), path, index)),
         )
         yield F.coalesce(F.flatten(each), F.array())
     elif keyword not in _ANNOTATIONS:
