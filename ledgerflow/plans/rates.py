@@ -104,10 +104,8 @@ def rate_changes_merge(
     Each run trusts its log to be no older than the last; `rate_changes_stream` does not.
     """
     store = TableStore(spark, out_dir)
-    storage.ensure_current_means(store, data_dir)
-    with store.commit() as commit:
-        decided = changes.deciding_changes(read_table(spark, data_dir, CHANGES))
-        storage.merge_into_store(commit, materialise(decided))
+    decided = changes.deciding_changes(read_table(spark, data_dir, CHANGES))
+    storage.publish_changes(store, data_dir, decided)
     return store.read(RATES.name, schema=RATES.schema)
 
 
@@ -137,12 +135,10 @@ def external_quotes_append(
     No rate is overwritten, so the same quotes add nothing twice; see ``rejected_quotes``.
     """
     store = TableStore(spark, out_dir)
-    checked = quotes.check_quotes(
-        read_table(spark, data_dir, QUOTES),
-        storage.seed_rates(store, data_dir),
-        read_table(spark, or_stored(data_dir, store), CURRENCIES),
-    )
-    with store.commit() as commit:
+    offered = read_table(spark, data_dir, QUOTES)
+    known = read_table(spark, or_stored(data_dir, store), CURRENCIES)
+    with storage.adding_rates(store, data_dir) as (commit, stored):
+        checked = quotes.check_quotes(offered, stored, known)
         accepted, rejected = split_by_reason(materialise(checked))
         commit.append(RATES.name, quotes.both_directions(accepted, "quote_id"))
         commit.replace("accepted_quotes", accepted)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerflow.operators.columns import conform
 from ledgerflow.rates import submissions
 from ledgerflow.rates.lookups import RESPONSE_SCHEMA, lookup_rates, responses
-from ledgerflow.rates.storage import seed_rates
+from ledgerflow.rates.storage import adding_rates
 from ledgerflow.schemas import CURRENCIES, LOOKUPS, RATE_NUMBERS, RATES, SUBMISSIONS, TAG
 from ledgerflow.session import materialise
 from ledgerflow.sources.inputs import Folders, or_stored, read_table
@@ -22,10 +22,9 @@ def rate_submissions_ingest(
     ``rejected_submissions``.
     """
     store = TableStore(spark, out_dir)
-    stored = seed_rates(store, data_dir)
     currencies = read_table(spark, or_stored(data_dir, store), CURRENCIES)
     parsed = submissions.parse_submissions(read_table(spark, data_dir, SUBMISSIONS))
-    with store.commit() as commit:
+    with adding_rates(store, data_dir) as (commit, stored):
         checked = submissions.check_submissions(materialise(parsed), stored, currencies)
         checked = materialise(checked)
         commit.append(RATES.name, checked.where("reason IS NULL").select(*RATES.columns))

@@ -13,7 +13,7 @@ from ledgerflow.billing.products import all_products
 from ledgerflow.billing.revenue import by_product_and_purchase
 from ledgerflow.plans import deliveries, rates, service
 from ledgerflow.rates.lookups import answer_requests
-from ledgerflow.rates.storage import seed_rates
+from ledgerflow.rates.storage import adding_rates
 from ledgerflow.schemas import DOMAIN, HOSTING, INVOICE, LOOKUPS, RATE_KEY, RATES, REQUESTS
 from ledgerflow.sources.inputs import Folders, read_deliveries, read_parquet_or_csv, read_table
 from ledgerflow.sources.store import TableStore
@@ -80,10 +80,9 @@ def _run(
 
 
 def _add_delivered_rates(spark: SparkSession, data_dir: Folders, out_dir: str) -> None:
-    store = TableStore(spark, out_dir)
     delivered = deliveries.rate_csv_load(spark, data_dir, out_dir)
-    unstored = delivered.join(seed_rates(store, data_dir).select(*RATE_KEY), RATE_KEY, "left_anti")
-    with store.commit() as commit:
+    with adding_rates(TableStore(spark, out_dir), data_dir) as (commit, stored):
+        unstored = delivered.join(stored.select(*RATE_KEY), RATE_KEY, "left_anti")
         commit.append(RATES.name, unstored.select(*RATES.columns))
 
 

@@ -4,13 +4,16 @@ A pair's year, which is what a mean depends on, always lies in one part.
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from ledgerflow.operators.sizes import input_bytes
-from ledgerflow.rates.changes import merge_changes
+from ledgerflow.rates.changes import apply_changes, merge_changes
 from ledgerflow.rates.means import refresh_means
 from ledgerflow.schemas import DATE, DESTINATION, RATES, SOURCE
+from ledgerflow.session import materialise
 from ledgerflow.sources.inputs import Folders, read_table
 from ledgerflow.sources.store import Commit, TableStore
 
@@ -53,12 +56,38 @@ def seed_rates(store: TableStore, folders: Folders) -> DataFrame:
     return rates if store.has(RATES.name) else publish_rates(store, rates)
 
 
+@contextmanager
+def adding_rates(store: TableStore, folders: Folders) -> Iterator[tuple[Commit, DataFrame]]:
+    """Open a commit in which the rate table exists, and give the rates that it starts with.
+
+    A store without the table gets that of the input, written while the block does its own work.
+    """
+    rates = current_rates(store, folders)
+    with store.commit() as commit:
+        if not commit.has(RATES.name):
+            replace_rates(commit, rates)
+        yield commit, rates
+
+
 def ensure_current_means(store: TableStore, folders: Folders) -> None:
     """Like `seed_rates`, and recompute all means unless the last writer left them current."""
     if store.note(RATES.name) != _MEANS_CURRENT:
         publish_rates(store, refresh_means(current_rates(store, folders)), means_current=True)
 
 
+def publish_changes(store: TableStore, folders: Folders, decided: DataFrame) -> None:
+    """Apply one change per key to the `current_rates`, and leave all means current.
+
+    Stale means need the whole table rewritten, and the changes then go into that one write.
+    """
+    if store.note(RATES.name) == _MEANS_CURRENT:
+        with store.commit() as commit:
+            merge_into_store(commit, materialise(decided))
+    else:
+        changed = apply_changes(current_rates(store, folders), decided)
+        publish_rates(store, refresh_means(changed), means_current=True)
+
+
 def merge_into_store(commit: Commit, decided: DataFrame) -> None:
     """Apply one change per key to a table with current means, rewriting only the parts touched."""
     if parts := commit.parts_of(RATES.name, decided):

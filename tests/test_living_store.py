@@ -63,6 +63,14 @@ def test_rate_writers_in_a_row_lose_only_deleted_rows(spark, awkward_dir, store)
     assert service.rates_json_export(spark, store.root).count() == len(keys)
 
 
+@pytest.mark.parametrize(
+    "job", [rates.rate_changes_merge, rates.external_quotes_append, service.rate_submissions_ingest]
+)
+def test_a_first_run_publishes_once_and_writes_no_rate_twice(spark, awkward_dir, store, job):
+    job(spark, awkward_dir, out_dir=store.root)
+    assert store.snapshot().version == 1 and store.superseded_folders() == []
+
+
 def test_quotes_that_come_again_return_no_rows(spark, awkward_dir, store):
     first, second = (rates.external_quotes_append(spark, awkward_dir, store.root) for _ in "12")
     assert first.count() > 0 and second.isEmpty()
