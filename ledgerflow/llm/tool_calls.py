@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.json_schema import canonical_object, violations
 from ledgerflow.llm.rows import let
 from ledgerflow.operators.columns import stack
+from ledgerflow.operators.skew import find_hot_keys
 from ledgerflow.session import materialise
 
 TOOL_CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -82,13 +83,13 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
     is_result = F.col("role").eqNullSafe("tool")
     results = messages.where(is_result).withColumn("call_id", F.col("tool_call_id"))
     calls = materialise(_checked_calls(messages, tools))
-    uses = materialise(_uses_of_ids(calls, results)).hint("shuffle_hash")
+    uses = materialise(_uses_of_ids(calls, results))
 
     call, answer = F.col("first_call"), F.col("first_result")
     is_linked = F.coalesce(call == F.col("last_call"), F.lit(False))
     behind_call = call["place"].withField("step", call["step"])
     behind_call = behind_call.withField("result", F.col("place.message"))
-    linked = results.join(uses, _KEY, "left").withColumns(
+    linked = _with_uses(results, uses).withColumns(
         {
             "place": F.when(is_linked, behind_call).otherwise(F.col("place")),
             "name": F.when(is_linked, call["name"]),
@@ -105,8 +106,7 @@ def link_messages(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFram
         "duplicate_result": is_linked & (answer != F.col("last_result")),
         "result_before_call": is_linked & (answer["turn"] < F.col("place.turn")),
     }
-    judged = calls.join(uses, _KEY, "left")
-    judged = judged.withColumn("problems", F.concat("problems", _named(faults)))
+    judged = _with_uses(calls, uses).withColumn("problems", F.concat("problems", _named(faults)))
     complaints = stack([judged, _checked_dependencies(calls, uses)]).where(F.size("problems") > 0)
 
     problems = F.transform("problems", lambda name: F.struct("call_id", name.alias("problem")))
@@ -220,6 +220,13 @@ def _uses_of_ids(calls: DataFrame, results: DataFrame) -> DataFrame:
     )
 
 
+def _with_uses(rows: DataFrame, uses: DataFrame) -> DataFrame:
+    """Hash-join by call id. An id, or the lack of one, that very many rows share is salted."""
+    hot = find_hot_keys(rows, _KEY)
+    copied = hot.replicate(uses).hint("shuffle_hash")
+    return hot.salt(rows).join(copied, [*_KEY, *hot.salt_columns], "left").drop(*hot.salt_columns)
+
+
 def _checked_dependencies(calls: DataFrame, uses: DataFrame) -> DataFrame:
     needs = calls.withColumnRenamed("call_id", "caller").select(
         "conversation", "place", "caller", F.explode("depends_on").alias("call_id")
@@ -228,7 +235,7 @@ def _checked_dependencies(calls: DataFrame, uses: DataFrame) -> DataFrame:
         "unknown_dependency": F.col("first_call").isNull(),
         "later_dependency": F.col("first_call.place") > F.col("place"),
     }
-    return needs.join(uses, _KEY, "left").select(
+    return _with_uses(needs, uses).select(
         "conversation", "place", F.col("caller").alias("call_id"), _named(faults).alias("problems")
     )
 

@@ -1,6 +1,7 @@
 """Tool-call linking. All chat turns and tools are made up for the tests."""
 
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.json_schema import canonical_object, violations
 from ledgerflow.llm.tool_calls import format_conversations
 from tests.llm.support import with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import AS_IF_LARGE, frame, settings, tuples
 
 MESSAGE = """conv_id bigint, turn bigint, role string, text string, tool_call_id string,
     tool_calls array<struct<id: string, name: string, arguments: string,
@@ -100,6 +101,17 @@ def test_an_oversized_conversation_comes_in_parts_with_the_same_content(spark):
     assert [m for part in parts for m in json.loads(part.json)] == json.loads(whole.json)
 
 
+def test_a_hot_call_id_is_salted_and_gives_the_same_result(spark, capsys):
+    turns = [asks(0, call("hot"))] + [asks(n, call(f"c{n}", "hot")) for n in range(1, 20)]
+    turns += [answers(20 + n, key, str(n)) for n in range(20) for key in ("hot", None)]
+    (plain,) = formatted(spark, {1: turns}).collect()
+    with settings(spark, AS_IF_LARGE):
+        salted = formatted(spark, {1: turns})
+        assert salted.collect() == [plain] and plain.n_messages == len(turns)
+        salted.explain()
+    assert re.search("ShuffledHashJoin.*_salt", capsys.readouterr().out)
+
+
 def test_nulls_ties_long_texts_and_an_empty_table(spark):
     long = "x" * 3_000_000
     turns = [(None, None, None), (1, "user", "a"), (1, "user", "b"), (0, "user", long), (2, "", "")]
