@@ -56,13 +56,20 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     return ragged.runs(pc.binary_length(texts).to_numpy() + 1, block_bytes)
 
 
+def releasing_memory[Batch](batches: Iterator[Batch]) -> Iterator[Batch]:
+    """Give back what each batch's work freed; Arrow would keep it, even in an idle worker."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def per_text(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], column: str, result_type: str
 ) -> Column:
     """Apply ``compute``, which gives one value for each text of a block, to a text column."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing_memory(batches):
             yield pa.concat_arrays([compute(texts[block]) for block in blocks(texts)])
 
     ship_package(spark)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm import pfor, ragged
 from ledgerflow.llm.binary_files import for_each_file, write_chunks
-from ledgerflow.llm.tasks import blocks, ship_package, whole_text
+from ledgerflow.llm.tasks import blocks, releasing_memory, ship_package, whole_text
 from ledgerflow.llm.tokenizing import BYTES_PER_CALL, shared_encoder
 from ledgerflow.operators.sizes import task_count
 from ledgerflow.sources.files import Files
@@ -125,12 +125,10 @@ def _in_order(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 def _encoded(
     batches: Iterator[pa.RecordBatch], definition: str
 ) -> Iterator[tuple[int | None, np.ndarray]]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         for block in blocks(batch["text"], BYTES_PER_CALL):
             ids = shared_encoder(definition).encode(batch["text"][block])
             yield from zip(batch["id"][block].to_pylist(), ids)
-        # Arrow would keep the freed memory, also while this worker waits for its next task.
-        pa.default_memory_pool().release_unused()
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +143,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for path, content in (file for batch in batches for file in zip(*batch.columns)):
+    files = (file for batch in releasing_memory(batches) for file in zip(*batch.columns))
+    for path, content in files:
         if not (name := _SHARD_NAME.fullmatch(path.as_py())):
             raise ValueError(f"{path} is not a finished token shard.")
         shard = Shard(memoryview(content.as_buffer()))
