@@ -14,7 +14,7 @@ from ledgerflow.llm.words import Words, utf8
 # Per Python worker; about a million words with their ids.
 MAX_REMEMBERED_BYTES = 40 * 2**20
 # Each call of `Encoder.encode` scans all remembered words, so it should get about this much text.
-BYTES_PER_CALL = 4 * 2**20
+BYTES_PER_CALL = 2 * 2**20
 
 _KNOWN = pa.schema({"word": pa.string(), "ids": pa.binary()})
 _CHUNK_BYTES = 2**20
