@@ -2,7 +2,8 @@
 
 The model is a decision list. Every clue, such as a word, a whole wording or a band of amounts,
 becomes a rule that names its most frequent type, and a line follows its most reliable rule. The
-rules are a table, so neither the vocabulary nor the number of types is limited.
+rules are a table, so neither the vocabulary nor the number of types is limited. Clues and profiles
+are joined by 64-bit hashes, so a long description is never copied for each of its words.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -36,20 +37,27 @@ def predict_types(lines: DataFrame, is_example: Column) -> DataFrame:
 
     others = materialise(with_profile(lines.where(~is_example)))
     asked = _with_clues(others.select(*_PROFILE).distinct())
+    # Spark takes the clues to be as few as their profiles, and in an inner join may broadcast them.
     answers = (
-        lookup_join(asked, rules, ["clue"], "inner")
-        .groupBy(*_PROFILE)
+        lookup_join(asked, rules, ["clue"], "left")
+        .groupBy("profile_id")
         .agg(F.max(F.struct("reliability", "label"))["label"].alias("predicted_type"))
     )
-    predicted = lookup_join(others, materialise(answers), _PROFILE)
+    predicted = lookup_join(_with_profile_id(others), materialise(answers), ["profile_id"])
     return predicted.select(*lines.columns, "predicted_type")
 
 
+def _with_profile_id(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("profile_id", F.xxhash64(*_PROFILE))
+
+
 def _with_clues(profiles: DataFrame) -> DataFrame:
-    """Repeat each profile per clue. All share the empty clue, so some rule always applies."""
+    """Repeat each profile's id per clue. All share the empty clue, so some rule always applies."""
     wording, band = F.concat(F.lit("="), "wording"), F.concat(F.lit("$"), "amount_band")
     whole = F.array(F.lit(""), wording, band, F.concat(wording, band))
-    return profiles.withColumn("clue", F.explode(F.array_union(whole, F.split("wording", " "))))
+    clue = F.explode(F.array_union(whole, F.split("wording", " ")))
+    clues = _with_profile_id(profiles).withColumn("clue", clue).drop(*_PROFILE)
+    return clues.withColumn("clue", F.xxhash64("clue"))
 
 
 def _learn_rules(examples: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """The models on held-out data, and that held-out lines never reach them."""
 
 import datetime as dt
+import random
 from decimal import Decimal
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -9,9 +11,11 @@ from pyspark.sql import functions as F
 
 from ledgerflow.billing.linkage import link_lines
 from ledgerflow.billing.products import all_products
+from ledgerflow.models import line_types
 from ledgerflow.models.forecast import forecast_revenue
 from ledgerflow.models.renewals import predict_renewals
 from ledgerflow.models.segments import segment_users
+from ledgerflow.operators.joins import lookup_join
 from ledgerflow.plans import accounts, models
 from ledgerflow.plans.sql_fragments import LINES
 from ledgerflow.schemas import DOMAIN, HOSTING, INVOICE
@@ -76,6 +80,25 @@ def test_without_examples_no_type_is_predicted(spark, tmp_path):
     assert models.invoice_type_prediction(spark, folder).first().predicted_type is None
 
 
+def test_a_long_description_is_not_copied_for_each_of_its_words(spark, monkeypatch):
+    joined_bytes = []
+
+    def measuring_join(facts, lookup, *options):
+        for side in (facts, lookup):
+            joined_bytes.append(side.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0])
+        return lookup_join(facts, lookup, *options)
+
+    monkeypatch.setattr(line_types, "lookup_join", measuring_join)
+    # A note of random letters, made up for the test.
+    generator = random.Random(3)
+    note = " ".join("".join(generator.choices(ascii_lowercase, k=8)) for _ in range(500))
+    rows = [(note, "fee", True), ("Plan", "hosting", True), (note, None, False)]
+    lines = frame(spark, rows, "description string, known_type string, trains boolean, amount int")
+    predictions = line_types.predict_types(lines, F.col("trains"))
+    assert tuples(predictions.select("description", "predicted_type")) == [(note, "fee")]
+    assert max(joined_bytes) < 20 * len(note)
+
+
 def test_the_forecast_is_close(spark, folder):
     rows = sorted(tuples(models.revenue_forecast(spark, folder)))
     sql = f"""SELECT date_trunc('month', duedate)::DATE, sum(amount) FROM {LINES}
