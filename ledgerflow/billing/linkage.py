@@ -3,16 +3,20 @@
 ``relid`` can be missing, and domain and hosting ids overlap. A line is never compared with all of
 its user's products. Each of its clues is a key, and an as-of pass over all products under that key
 finds, per table, the one that fits the line's date. The evidence for these is then weighed.
+
+A line only bills products of its own user, so one shuffle by user brings together all that these
+steps need. Only the users who are too large for one task are shuffled by key instead.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import DOMAIN_NAME, plain_name
 from ledgerflow.operators.columns import compute_once, stack
 from ledgerflow.operators.joins import lookup_join
 from ledgerflow.operators.ordered import over_earlier_rows, over_whole_group, scan_groups
-from ledgerflow.operators.sizes import on_all_cores
+from ledgerflow.operators.sizes import on_all_cores, small_task_count
+from ledgerflow.operators.skew import NO_HOT_KEYS, HotKeys, find_hot_keys
 from ledgerflow.session import materialise
 
 # How the types of lines that bill each table's products begin, in any case.
@@ -21,6 +25,7 @@ TYPE_PREFIXES = {"domain": "domain", "hosting": "hosting|addon|setup"}
 POINTS = {"id": 40, "name": 30, "type": 15, "lifetime": 8, "billing_day": 7}
 
 _CLUES = ["relid", "type", "description", "duedate"]
+_SAME_CLUES = ["userid", "clues_id"]
 _LINK = ["source_table", "product_id", "product_name", "evidence", "score"]
 
 
@@ -31,72 +36,112 @@ def link_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     in the description, and both if the line's type points to the other table. Only a line that
     offers neither, and does not have ``relid`` 0, is linked by its type and dates.
     """
-    described = lines.withColumn("clues_id", F.xxhash64(F.to_json(F.struct(*_CLUES))))
-    searches = materialise(_searches(on_all_cores(described)))
-    candidates = _fitting_products(searches, _listings(products))
-    best = materialise(_scored(candidates).groupBy("userid", "clues_id").agg(F.max("link")))
-    linked = lookup_join(described, best.toDF("userid", "clues_id", "link"), ["userid", "clues_id"])
-    return linked.select(*lines.columns, *[f"link.{field}" for field in _LINK])
+    rows = stack([lines.select("userid", F.struct("*").alias("line")), _listings(products)])
+    tasks = small_task_count(rows)
+    linked = []
+    if hot := find_hot_keys(rows, ["userid"]):
+        hot_rows, rows = hot.split(rows)
+        linked.append(_link_across_tasks(hot_rows))
+    linked.append(_link_within_tasks(rows.repartition(tasks, "userid")))
+    return stack(linked).select("line.*", *[f"link.{field}" for field in _LINK])
 
 
-def _keys(product_id: Column, billing_day: Column, names: Column) -> Column:
-    """One row per ``key``: the id, and each name alone and with the day of the month."""
+def _link_within_tasks(rows: DataFrame) -> DataFrame:
+    """Give each ``line`` its ``link``, without a shuffle if the rows are partitioned by user."""
+    searches = _scored(_fitting_products(_events(rows), NO_HOT_KEYS))
+    best = F.max("link").over(Window.partitionBy(*_SAME_CLUES))
+    return searches.select("line", best.alias("link")).where(F.isnotnull("line"))
 
-    def with_name(name: Column) -> Column:
-        return F.array(F.concat(F.lit(":"), name), F.concat(billing_day, F.lit(":"), name))
 
-    keys = F.array_append(F.flatten(F.transform(names, with_name)), product_id.cast("string"))
-    return F.explode(F.array_compact(keys)).alias("key")
+def _link_across_tasks(rows: DataFrame) -> DataFrame:
+    """Give each ``line`` its ``link``, however many rows share a user or a key."""
+    events = materialise(_events(on_all_cores(rows)).drop("line"))
+    best = _scored(_fitting_products(events)).groupBy(*_SAME_CLUES).agg(F.max("link").alias("link"))
+    lines = rows.where(F.isnotnull("line")).select("userid", _clues_id().alias("clues_id"), "line")
+    return lookup_join(lines, materialise(best), _SAME_CLUES).select("line", "link")
+
+
+def _listings(products: DataFrame) -> DataFrame:
+    product = F.struct(
+        "nextduedate", "registered", "id", plain_name("domain").alias("name"), "source_table"
+    )
+    return products.dropna(subset=["id", "userid"]).select("userid", product.alias("product"))
+
 
+def _events(rows: DataFrame) -> DataFrame:
+    """One row per ``key`` that a line searches or that a product is listed under.
 
-def _searches(lines: DataFrame) -> DataFrame:
-    description = F.lower(F.coalesce("description", F.lit("")))
+    Of the searches of a line, only the first carries the ``line`` itself.
+    """
+    line, product = F.col("line"), F.col("product")
+    description = F.lower(F.coalesce(line["description"], F.lit("")))
     found = F.regexp_extract_all(description, F.lit(DOMAIN_NAME), 0)
-    hints = [F.when(F.col("type").rlike(f"(?i)^ *({p})"), t) for t, p in TYPE_PREFIXES.items()]
-    clues = {"names": F.array_distinct(found), "hint": F.coalesce(*hints)}
+    hints = [F.when(line["type"].rlike(f"(?i)^ *({p})"), t) for t, p in TYPE_PREFIXES.items()]
+    clues = {
+        "clues_id": _clues_id(),
+        "relid": line["relid"],
+        "names": F.array_distinct(found),
+        "hint": F.coalesce(*hints),
+        "day": line["duedate"],
+    }
     names = F.when(_has_no_clue(), F.array(F.lit(""))).otherwise(F.col("names"))
-    key = _keys(F.col("relid"), F.day("duedate"), names)
-    return compute_once(lines.dropna(subset="userid"), clues).select(
-        "userid", key, "clues_id", "relid", "names", "hint", F.col("duedate").alias("day")
+    searched = _keys(F.col("relid"), F.day("day"), names)
+    # Products are also listed under the empty name, where lines without a clue find them.
+    own_names = F.array(product["name"], F.lit(""))
+    listed = _keys(product["id"], F.day(product["nextduedate"]), own_names)
+    keys = F.posexplode(F.when(F.isnull(product), searched).otherwise(listed)).alias("pos", "key")
+    return (
+        compute_once(rows, clues)
+        .select("*", keys)
+        .select("userid", "key", *clues, "product", F.when(F.col("pos") == 0, line).alias("line"))
     )
 
 
-def _has_no_clue() -> Column:
-    return F.isnull("relid") & (F.size("names") == 0)
+def _clues_id() -> Column:
+    return F.xxhash64(F.to_json(F.struct(*[F.col("line")[name].alias(name) for name in _CLUES])))
 
 
-def _listings(products: DataFrame) -> DataFrame:
-    product = F.struct(
-        "nextduedate", "registered", "id", plain_name("domain").alias("name"), "source_table"
-    )
-    # Products are also listed under the empty name, where lines without a clue find them.
-    key = _keys(F.col("id"), F.day("nextduedate"), F.array(plain_name("domain"), F.lit("")))
-    since = F.coalesce("registered", F.lit("0001-01-01").cast("date"))
-    return products.dropna(subset=["id", "userid"]).select(
-        "userid", key, since.alias("day"), product.alias("product")
-    )
+def _keys(product_id: Column, billing_day: Column, names: Column) -> Column:
+    """The id, and each name alone and with the day of the month."""
 
+    def with_name(name: Column) -> Column:
+        return F.array(F.concat(F.lit(":"), name), F.concat(billing_day, F.lit(":"), name))
 
-def _fitting_products(searches: DataFrame, listings: DataFrame) -> DataFrame:
+    keys = F.array_append(F.flatten(F.transform(names, with_name)), product_id.cast("string"))
+    return F.array_compact(keys)
+
+
+def _has_no_clue() -> Column:
+    return F.isnull("relid") & (F.size("names") == 0)
+
+
+def _fitting_products(events: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Per search and table, the product that runs longest of those registered by the line's date.
 
     So it is in force whenever any is. If none is registered yet, it is the first to be.
     """
-    scans = {}
+    scans, fitting = {}, {}
     for table in TYPE_PREFIXES:
         own = F.when(F.col("product.source_table") == table, F.struct("day", "product"))
         scans[f"running_{table}"] = over_earlier_rows(F.max, own["product"])
         scans[f"first_{table}"] = over_whole_group(F.min, own)
-    events = stack([listings, searches]).withColumn("is_search", F.isnull("product"))
-    scanned = scan_groups(events, ["userid", "key"], ["day", "is_search"], scans)
-    fitting = [F.coalesce(f"running_{table}", f"first_{table}.product") for table in TYPE_PREFIXES]
-    product = F.explode(F.array_compact(F.array(*fitting))).alias("product")
-    return scanned.where("is_search").select(*searches.columns, product)
+        fitting[table] = F.coalesce(f"running_{table}", f"first_{table}.product")
+    is_search = F.isnull("product")
+    since = F.coalesce("product.registered", F.lit("0001-01-01").cast("date"))
+    day = F.when(is_search, F.col("day")).otherwise(since)
+    events = events.withColumns({"day": day, "is_search": is_search})
+    scanned = scan_groups(events, ["userid", "key"], ["day", "is_search"], scans, hot)
+    return scanned.where("is_search").withColumns(fitting)
+
+
+def _scored(searches: DataFrame) -> DataFrame:
+    """Add the best ``link`` to one of the products that fit each search."""
+    return searches.withColumn("link", F.greatest(*[_link(F.col(t)) for t in TYPE_PREFIXES]))
 
 
-def _scored(candidates: DataFrame) -> DataFrame:
-    """Keep the plausible candidates, each as a ``link`` that sorts by score."""
-    product, day = F.col("product"), F.col("day")
+def _link(product: Column) -> Column:
+    """A link that sorts by score; null unless the product is a plausible candidate."""
+    day = F.col("day")
     agrees = {
         "id": F.col("relid") == product["id"],
         "name": F.array_contains("names", product["name"]),
@@ -116,4 +161,4 @@ def _scored(candidates: DataFrame) -> DataFrame:
         product["name"].alias("product_name"),
         F.concat_ws(",", *[F.when(it, kind) for kind, it in agrees.items()]).alias("evidence"),
     )
-    return candidates.where(plausible).select("userid", "clues_id", link.alias("link"))
+    return F.when(plausible, link)

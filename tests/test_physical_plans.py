@@ -5,11 +5,12 @@ import re
 
 import pytest
 
+from ledgerflow.operators.skew import HOT_KEY_ROWS_SETTING
 from ledgerflow.plans.catalog import JOBS
 from ledgerflow.rates.sql_function import register_conversion
 from ledgerflow.schemas import RATES
 from ledgerflow.sources.inputs import read_table
-from tests.support import assert_same_rows, lose_shuffle_output, settings
+from tests.support import AS_IF_LARGE, assert_same_rows, lose_shuffle_output, settings
 
 REPORTS = [name for name, job in JOBS.items() if "out_dir" not in inspect.signature(job).parameters]
 REPORTS += ["rate_mean_update_one", "rates_backfill_inverse"]
@@ -58,6 +59,18 @@ def test_a_filtered_date_is_parsed_once(spark, sample_dir, explain):
     assert explain(JOBS["top_invoiced_users"](spark, sample_dir)).count("regexp_replace") == 1
 
 
+def test_lines_are_linked_in_one_shuffle_with_nothing_written(spark, awkward_dir, explain):
+    plan = explain(JOBS["invoice_product_linkage"](spark, awkward_dir))
+    assert plan.count("Exchange") == 1 and "intermediate" not in plan
+
+
+@pytest.mark.parametrize("hot_key_rows", ["6", "1000"])
+def test_links_are_the_same_when_large_users_are_split(spark, sample_dir, hot_key_rows):
+    whole = JOBS["invoice_product_linkage"](spark, sample_dir).toArrow()
+    with settings(spark, {**AS_IF_LARGE, HOT_KEY_ROWS_SETTING: hot_key_rows}):
+        assert_same_rows(JOBS["invoice_product_linkage"](spark, sample_dir), whole)
+
+
 def test_the_sql_function_lets_spark_split_a_hot_key(spark, sample_dir, explain):
     scaled_down = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
