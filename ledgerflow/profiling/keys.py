@@ -7,13 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.columns import stack
+from ledgerflow.operators.counts import partial_counts
 from ledgerflow.operators.ordered import over_whole_group, scan_groups
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
     """Count rows, values and distinct values of each column; a key has all three equal."""
     cells = F.posexplode(F.array(*[F.col(name).cast("string") for name in df.columns]))
-    values = df.select(cells).groupBy("pos", "col").count()
+    cell = ["pos", "col"]
+    values = partial_counts(df.select(cells), cell).groupBy(cell).agg(F.sum("count").alias("count"))
     # These rows count nothing, and keep every column in the report when the table is empty.
     positions = df.sparkSession.range(0, len(df.columns), 1, 1).selectExpr("int(id) AS pos")
     return (

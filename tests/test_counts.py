@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.counts import partial_counts
+from ledgerflow.profiling.keys import profile_columns
 from ledgerflow.profiling.relations import Relation, key, match_histogram
 from tests.support import assert_same_rows
 
@@ -36,3 +37,8 @@ def test_join_keys_are_counted_in_small_tasks(spark, capsys, rows):
     tables = {"child": spark.range(rows), "parent": spark.range(10)}
     histogram = match_histogram(tables, [Relation(key("child", "id"), key("parent", "id"))])
     assert counting_tasks(histogram, capsys) >= rows / 10**6
+
+
+@pytest.mark.parametrize("rows", [10**8, 10**9])
+def test_columns_are_profiled_in_small_tasks(spark, capsys, rows):
+    assert counting_tasks(profile_columns(spark.range(rows)), capsys) >= rows / 10**6
