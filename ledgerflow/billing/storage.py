Leave stored renewals out of relabelling in invoice_delivery_merge

Symptom: A delivery of 5% more lines scanned the stored invoice table five times, shuffled all of it twice and wrote nearly all of it again.
Evidence: With 2.6M stored lines, 1.27M were relabelled and 2.71M written. Each join and the window sampled keys anew, and identical first lines swapped labels on ties, which marked the renewal parts as changed.
Fix: A stored renewal cannot change its label or decide another, so only new and unlabelled lines are relabelled with the added ones, after one shared sample. Renewals are only counted, from two columns.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 976 -> 832 s, shuffle 2.04 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.98 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4416 -> 2587 s, shuffle 27.54 -> 14.76 GB, spill 3.11 -> 0.00 GB, read 25.81 -> 12.98 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 1049 -> 772 MB; with hot keys, at 1 GB of input CPU 1073 -> 902 s, shuffle 1.93 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.13 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -8,7 +8,7 @@ from ledgerflow.billing.purchases import PRODUCT, label_purchases
 from ledgerflow.functions.ordering import sort_key
 from ledgerflow.operators.columns import conform, stack
 from ledgerflow.operators.integrity import check_extract, promote, require_clean
-from ledgerflow.operators.joins import lookup_join, with_true_size
+from ledgerflow.operators.joins import lookup_join, needed_rows, with_true_size
 from ledgerflow.operators.keyed import latest_per_key
 from ledgerflow.operators.skew import HotKeys, find_hot_keys
 from ledgerflow.schemas import INVOICE, Table
@@ -100,15 +100,16 @@ def merge_invoice_files(commit: Commit, records: DataFrame) -> DataFrame:
 def merge_invoice_lines(commit: Commit, added: DataFrame) -> DataFrame:
     """Append lines to the stored invoice table, and return the effect on each product.
 
-    Only products that gain lines are relabelled, and only the parts in which a stored label
-    changes are rewritten. The result can be read until the commit ends.
+    A stored renewal has an earlier line, so it keeps its label and decides no other. Only the
+    remaining lines of products that gain lines are relabelled, and only the parts in which a
+    stored label changes are rewritten. The result can be read until the commit ends.
     """
     gaining = with_true_size(added.select(*PRODUCT).distinct())
+    renewals, candidates = _split_renewals(commit.read(INVOICE.name))
+    # One sample of the keys serves both joins and the labelling.
+    hot = find_hot_keys(stack([candidates[PRODUCT], added[PRODUCT]]), PRODUCT)
 
-    def of_gaining(stored: DataFrame, how: str) -> DataFrame:
-        return lookup_join(conform(stored, LABELLED_INVOICE), gaining, PRODUCT, how)
-
-    earlier = of_gaining(commit.read(INVOICE.name), "left_semi")
+    earlier = lookup_join(candidates, gaining, PRODUCT, "left_semi", hot)
     earlier = earlier.withColumnRenamed("purchase_type", "former_type")
     both = stack(
         [
@@ -116,7 +117,7 @@ def merge_invoice_lines(commit: Commit, added: DataFrame) -> DataFrame:
             added.select(*INVOICE.columns, F.lit(True).alias("is_added")),
         ]
     )
-    relabelled = materialise(label_purchases(both))
+    relabelled = materialise(label_purchases(both, hot=hot))
     changed = relabelled.where("NOT is_added AND NOT former_type <=> purchase_type")
     as_stored = {"purchase_type": F.col("former_type"), "new_type": F.col("purchase_type")}
     parts = commit.parts_of(INVOICE.name, changed.withColumns(as_stored))
@@ -125,18 +126,28 @@ def merge_invoice_lines(commit: Commit, added: DataFrame) -> DataFrame:
         .where(F.col("is_added") | commit.part(INVOICE.name).isin(parts))
         .withColumn("purchase_type", F.col("new_type"))
     )
-    neighbours = of_gaining(commit.read_parts(INVOICE.name, parts), "left_anti")
-    merged = conform(stack([neighbours, written]), LABELLED_INVOICE)
+    kept, others = _split_renewals(commit.read_parts(INVOICE.name, parts))
+    neighbours = lookup_join(others, gaining, PRODUCT, "left_anti", hot)
+    merged = conform(stack([kept, neighbours, written]), LABELLED_INVOICE)
     commit.replace_parts(INVOICE.name, merged, parts)
-    return _effects(relabelled)
+    return _effects(relabelled, needed_rows(renewals, gaining, PRODUCT))
+
+
+def _split_renewals(stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Return the renewals, and the lines that may be their product's first: new or unlabelled."""
+    lines = conform(stored, LABELLED_INVOICE)
+    is_renewal = F.col("purchase_type").eqNullSafe("renew")
+    return lines.where(is_renewal), lines.where(~is_renewal)
 
 
-def _effects(lines: DataFrame) -> DataFrame:
+def _effects(lines: DataFrame, renewals: DataFrame) -> DataFrame:
+    # A product's renewals take part as one row with their count. It is null otherwise, so last.
+    counted = stack([lines, renewals.groupBy(*PRODUCT).count()])
     first = F.min(sort_key(["duedate", "invoiceid", "is_added"]))
-    stored = F.count_if(~F.col("is_added"))
+    stored = F.count_if(~F.col("is_added")) + F.coalesce(F.sum("count"), F.lit(0))
     effect = F.when(stored == 0, "new_product").when(first["is_added"], "backdated")
     return (
-        lines.dropna(subset=PRODUCT)
+        counted.dropna(subset=PRODUCT)
         .groupBy(*PRODUCT)
         .agg(
             stored.alias("stored_lines"),
@@ -145,4 +156,5 @@ def _effects(lines: DataFrame) -> DataFrame:
             first["invoiceid"].alias("first_invoiceid"),
             effect.otherwise("renewed").alias("effect"),
         )
+        .where("added_lines > 0")
     )
