Keep renewals in files that billing_store_upkeep can skip

Symptom: Applying deliveries read every stored invoice line, more than once, to find the few that may be a product's first.
Evidence: Unlabelled lines shared their files with the renewals, so the filter on the label could skip nothing: each pass read 2.6M lines to keep under 0.36M.
Fix: Unlabelled lines are stored with the year's first purchases, and Parquet's statistics skip the renewal files. A backdated line now rewrites that year's unlabelled lines too. Existing stores keep their layout and still merge correctly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1399 -> 1308 s, shuffle 3.23 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 2.37 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 604 -> 503 MB; at 6 GB of input CPU 5745 -> 3864 s, shuffle 34.39 -> 21.30 GB, spill 2.25 -> 0.00 GB, read 27.83 -> 15.07 GB, longest task 32 -> 13 s, peak JVM execution memory of a task 1015 -> 772 MB; with hot keys, at 1 GB of input CPU 1496 -> 1176 s, shuffle 3.08 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.54 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 604 -> 503 MB.

@@ -21,7 +21,7 @@ LABELLED_INVOICE = StructType([*INVOICE.schema, StructField("purchase_type", Str
 # Lists the delivered files whose lines the stored invoice table holds.
 MERGED_FILES = "merged_invoice_files"
 
-_BUCKET = "CASE WHEN userid IS NULL THEN 2 WHEN purchase_type = 'new' THEN 1 ELSE 0 END"
+_BUCKET = "CASE WHEN userid IS NULL THEN 2 WHEN purchase_type = 'renew' THEN 0 ELSE 1 END"
 _PART_WITHOUT_DATE_AND_USER = "0_2"
 
 
@@ -33,8 +33,8 @@ def labelled_table(lines: DataFrame, hot: HotKeys | None = None) -> DataFrame:
 def replace_invoices(commit: Commit, lines: DataFrame, hot: HotKeys | None = None) -> None:
     """Replace the invoice table by typed lines, labelled.
 
-    Added lines can only ever turn a first purchase into a renewal, so each year's first purchases
-    are a part of their own, and the bulk of the table is never written again.
+    Added lines never change a renewal, so each year's renewals are a part of their own. The bulk
+    of the table is never written again, and Parquet's statistics let a relabelling skip it.
     """
     commit.replace(INVOICE.name, labelled_table(lines, hot), "duedate", _BUCKET, buckets=3)
     commit.drop(MERGED_FILES)

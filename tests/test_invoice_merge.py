@@ -7,6 +7,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerflow.billing import storage
 from ledgerflow.schemas import INVOICE
@@ -60,6 +61,25 @@ def test_copies_of_a_first_purchase_cause_no_rewrite(store):
     assert before < set(store.snapshot().folders(INVOICE.name))
 
 
+def test_renewals_have_files_of_their_own_that_a_merge_can_skip(store):
+    lines = [line(7, 1), line(7, 2), line(7, 3, description=None), line(7, 4, invoiceid=None)]
+    build(store, [*lines, line(None, 1), line(7, 1, userid=None)])
+    merge(store, [line(7, 5), line(7, 6, description=None)])
+    stored = storage.read_invoices(store).select(F.input_file_name(), "purchase_type")
+    with_renewals = {path for path, label in tuples(stored) if label == "renew"}
+    assert {label for path, label in tuples(stored) if path in with_renewals} == {"renew"}
+
+
+def test_a_store_that_keeps_unlabelled_lines_with_renewals_still_merges(spark, store):
+    stored = [line(7, 2, description=None), line(7, 4), line(8, 2), line(8, 4)]
+    added = [line(7, 3), line(8, 1)]
+    labelled = storage.labelled_table(frame(spark, stored, INVOICE.schema))
+    with store.commit() as commit:
+        commit.replace(INVOICE.name, labelled, "duedate", "if(purchase_type = 'new', 1, 0)", 3)
+    merge(store, added)
+    assert_fully_labelled(store, stored + added)
+
+
 def test_incomplete_and_repeated_lines_merge_like_any_other(store, either_size):
     stored = [line(1, 2, description=None), line(1, 3), line(2, 2, invoiceid=None), line(2, 3)]
     stored += [line(3, 2), line(3, 2), line(3, 4, description=None), line(4, None), line(4, None)]
