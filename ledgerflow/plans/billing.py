@@ -9,6 +9,7 @@ from ledgerflow.billing import purchases, revenue
 from ledgerflow.billing.products import PRODUCT_COLUMNS, all_products
 from ledgerflow.billing.storage import load_extracts, read_invoices
 from ledgerflow.functions.dates import in_period
+from ledgerflow.operators.skew import find_hot_keys
 from ledgerflow.profiling.candidates import SINGLE_COLUMN, TWO_COLUMN
 from ledgerflow.profiling.relations import match_counts
 from ledgerflow.rates.currencies import base_currency
@@ -80,7 +81,9 @@ def product_tables_build(
 
 def purchase_labels(spark: SparkSession, data_dir: Folders, label_all: bool = False) -> DataFrame:
     """Number each product's lines by due date, and label the first new and the others renew."""
-    return purchases.label_purchases(read_dated(spark, data_dir, INVOICE), label_all)
+    lines = read_dated(spark, data_dir, INVOICE)
+    hot = find_hot_keys(lines, purchases.PRODUCT, at_scan=True)
+    return purchases.label_purchases(lines, label_all, hot)
 
 
 def product_invoices_newest_first(spark: SparkSession, data_dir: Folders) -> DataFrame:
