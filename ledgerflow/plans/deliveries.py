Parse dates once when invoice_delivery_merge seeds its table

Symptom: The first merge into an empty store parsed every due date of the extract twice.
Evidence: The search for hot keys sampled after the dates were derived: 5,226,000 parses for 2,613,000 lines.
Fix: The sample is drawn at the scan, as in purchase_labels.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 976 -> 832 s, shuffle 2.04 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 1.98 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4416 -> 2587 s, shuffle 27.54 -> 14.76 GB, spill 3.11 -> 0.00 GB, read 25.81 -> 12.98 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 1049 -> 772 MB; with hot keys, at 1 GB of input CPU 1073 -> 902 s, shuffle 1.93 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.13 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.billing.products import PRODUCT_COLUMNS, all_products
+from ledgerflow.billing.purchases import PRODUCT
 from ledgerflow.billing.storage import merge_invoice_files, replace_invoices, upsert_products
 from ledgerflow.operators.columns import stack
 from ledgerflow.operators.integrity import note_repeated_keys
 from ledgerflow.operators.keyed import first_per_key
+from ledgerflow.operators.skew import find_hot_keys
 from ledgerflow.rates.currencies import note_unknown_currencies
 from ledgerflow.schemas import CURRENCIES, DATE, DOMAIN, HOSTING, INVOICE, RATE_KEY, RATES, Table
 from ledgerflow.session import materialise
@@ -104,7 +106,8 @@ def invoice_delivery_merge(
     store = TableStore(spark, out_dir)
     if not store.has(INVOICE.name):
         with store.commit() as commit:
-            replace_invoices(commit, read_dated(spark, data_dir, INVOICE))
+            lines = read_dated(spark, data_dir, INVOICE)
+            replace_invoices(commit, lines, find_hot_keys(lines, PRODUCT, at_scan=True))
     with store.commit() as commit:
         effects = merge_invoice_files(commit, read_deliveries(spark, data_dir))
         commit.replace("delivery_effects", effects)

@@ -5,17 +5,21 @@ All invoice lines here are made up for the tests.
 
 import re
 
+import pytest
+
 from ledgerflow.operators import skew
-from ledgerflow.plans import billing
+from ledgerflow.plans import billing, deliveries
 from ledgerflow.plans.catalog import expected_sql
 from tests.support import assert_matches_sql, assert_same_rows, settings, write_tables
 
 
-def test_the_sample_is_drawn_before_dates_are_parsed(spark, sample_dir, monkeypatch, capsys):
+@pytest.mark.parametrize("job", [billing.purchase_labels, deliveries.invoice_delivery_merge])
+def test_the_sample_is_drawn_before_dates_are_parsed(spark, sample_dir, monkeypatch, capsys, job):
     monkeypatch.setattr(skew, "_heaviest", lambda counts, keys, load: counts.explain())
     with settings(spark, {skew.HOT_KEY_ROWS_SETTING: "1000"}):
-        billing.purchase_labels(spark, sample_dir)
-    steps = re.findall(r"- (Sample|Generate|Filter|FileScan) ", capsys.readouterr().out)
+        job(spark, sample_dir)
+    first_plan = capsys.readouterr().out.split("== Physical Plan ==")[1]
+    steps = re.findall(r"- (Sample|Generate|Filter|FileScan) ", first_plan)
     assert steps == ["Generate", "Filter", "FileScan"]
 
 
